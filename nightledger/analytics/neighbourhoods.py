@@ -1,4 +1,7 @@
-"""Comparing neighbourhoods by their guests' verdicts and by demand. All inputs are clean tables."""
+"""Comparing neighbourhoods by their guests' verdicts and by demand.
+
+Listings and reviews are clean tables. The calendar is typed, and may still repeat a night.
+"""
 
 from datetime import date
 
@@ -11,6 +14,7 @@ from nightledger.operators.filters import positive_price, require_present
 from nightledger.operators.grouping import group_count, group_sum
 from nightledger.operators.joins import join_groups
 from nightledger.operators.quantiles import exact_median, with_rank
+from nightledger.plans.night_sets import night_counts
 from nightledger.sources.scratch import written
 
 
@@ -18,18 +22,14 @@ def _with_activity(listings: DataFrame, reviews: DataFrame, calendar: DataFrame,
     """Add each listing's reviews in the year up to the snapshot and its counts of nights; null where it has none."""
     today, reviewed = F.lit(snapshot_date), F.col("review_date")
     recent = reviews.where((reviewed > F.add_months(today, -12)) & (reviewed <= today))
-    nights = calendar.groupBy("listing_id").agg(
-        F.count("*").alias("nights"),
-        F.count_if(F.col("available")).alias("open_nights"),
-        F.count_if(~F.col("available")).alias("blocked_nights"),
-    )
     counts = group_count(recent, ["listing_id"], "recent_reviews")
-    return listings.join(counts, "listing_id", "left").join(nights, "listing_id", "left")
+    return listings.join(counts, "listing_id", "left").join(night_counts(calendar), "listing_id", "left")
 
 
 def superhost_comparison(listings: DataFrame, reviews: DataFrame, calendar: DataFrame, snapshot_date: date) -> DataFrame:
     """Price, rating, recent reviews and availability of superhosts' listings and the others, per neighbourhood."""
     keys = ["neighbourhood", "host_is_superhost"]
+    listings = written(listings.select("listing_id", "host_id", *keys, "price", "review_scores_rating"))
     groups = _with_activity(listings, reviews, calendar, snapshot_date).groupBy(*keys).agg(
         F.count("*").alias("listing_count"),
         F.count_distinct("host_id").alias("host_count"),

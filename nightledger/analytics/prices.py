@@ -89,7 +89,8 @@ def listing_amenities(listings_raw: DataFrame) -> DataFrame:
 def amenity_price_premium(listings: DataFrame, amenities: DataFrame) -> DataFrame:
     """Per amenity, the geometric mean of its listings' prices relative to peers of their neighbourhood and room type."""
     segment = ["neighbourhood", "room_type"]
-    priced = listings.where(has_plausible_price()).select("listing_id", *segment, F.log("price").alias("log_price"))
+    log_price = F.log("price").alias("log_price")
+    priced = written(listings.where(has_plausible_price()).select("listing_id", *segment, log_price))
     peers = priced.groupBy(*segment).agg(F.avg("log_price").alias("peer_log_price"))
     premium = (F.col("log_price") - F.col("peer_log_price")).alias("premium")
     premiums = salted_join(priced, peers, segment).select("listing_id", premium)

@@ -1,23 +1,39 @@
-"""The market analyses, run over a data folder. Analyses that read the listings several times get them stored."""
+"""The market analyses, run over a data folder."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.analytics import guests, hosts, neighbourhoods, nights, places, prices
-from nightledger.plans.entities import LISTINGS
-from nightledger.plans.queries import clean_calendar, clean_listings, clean_reviews
+from nightledger.plans.entities import CALENDAR, LISTINGS
+from nightledger.plans.queries import clean_calendar, clean_listings, clean_reviews, typed
 from nightledger.sources.dataset import SNAPSHOT_DATE, load_table
-from nightledger.sources.scratch import written
 from nightledger.sources.warehouse import GOLD, Warehouse
 
 
-def _stored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return written(clean_listings(spark, data_dir))
+def _placed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_listings(spark, data_dir, through="neighbourhood")
+
+
+def _priced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_listings(spark, data_dir, through="price")
+
+
+def _dated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_reviews(spark, data_dir, through="review_date")
+
+
+def _guest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_reviews(spark, data_dir, through="reviewer_id")
+
+
+def _priced_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_calendar(spark, data_dir, through="price")
 
 
 def _day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nights.listing_day_facts(clean_calendar(spark, data_dir), clean_listings(spark, data_dir))
+    calendar = clean_calendar(spark, data_dir, through="adjusted_price")
+    return nights.listing_day_facts(calendar, _priced_listings(spark, data_dir))
 
 
 def listing_day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,17 +43,17 @@ def listing_day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's unbroken runs of available nights."""
-    return nights.open_stretches(clean_calendar(spark, data_dir))
+    return nights.open_stretches(clean_calendar(spark, data_dir, through="minimum_nights"))
 
 
 def host_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per host, derived from the listings."""
-    return hosts.host_directory(clean_listings(spark, data_dir))
+    return hosts.host_directory(_placed_listings(spark, data_dir))
 
 
 def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each neighbourhood's supply lies with large hosts."""
-    return hosts.host_concentration(_stored_listings(spark, data_dir))
+    return hosts.host_concentration(_placed_listings(spark, data_dir))
 
 
 def host_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,75 +63,74 @@ def host_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_review_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of hosts who review each other."""
-    return hosts.host_review_rings(clean_listings(spark, data_dir), clean_reviews(spark, data_dir))
+    return hosts.host_review_rings(clean_listings(spark, data_dir, through="host_id"), _guest_reviews(spark, data_dir))
 
 
 def pricing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price distribution at every level from neighbourhood to market."""
-    return prices.pricing_rollup(clean_listings(spark, data_dir))
+    return prices.pricing_rollup(_priced_listings(spark, data_dir))
 
 
 def price_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlations between price and listing attributes, per room type."""
-    return prices.price_factor_correlations(clean_listings(spark, data_dir))
+    return prices.price_factor_correlations(clean_listings(spark, data_dir, through="review_scores_location"))
 
 
 def amenity_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more listings with each amenity charge than their local peers."""
     amenities = prices.listing_amenities(load_table(spark, data_dir, LISTINGS.bronze_table))
-    return prices.amenity_price_premium(_stored_listings(spark, data_dir), amenities)
+    return prices.amenity_price_premium(_priced_listings(spark, data_dir), amenities)
 
 
 def price_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal and weekend price patterns per neighbourhood."""
-    return prices.price_seasonality(clean_calendar(spark, data_dir), clean_listings(spark, data_dir))
+    return prices.price_seasonality(_priced_nights(spark, data_dir), _placed_listings(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate nightly price percentiles per neighbourhood and month."""
-    return prices.approx_price_quantiles(clean_calendar(spark, data_dir), clean_listings(spark, data_dir))
+    return prices.approx_price_quantiles(_priced_nights(spark, data_dir), _placed_listings(spark, data_dir))
 
 
 def superhost_comparison(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
     """Superhosts' listings beside the others in each neighbourhood."""
-    return neighbourhoods.superhost_comparison(
-        _stored_listings(spark, data_dir), clean_reviews(spark, data_dir), clean_calendar(spark, data_dir), snapshot_date
-    )
+    listings, reviews = clean_listings(spark, data_dir, through="review_scores_rating"), _dated_reviews(spark, data_dir)
+    return neighbourhoods.superhost_comparison(listings, reviews, typed(spark, data_dir, CALENDAR), snapshot_date)
 
 
 def neighbourhood_desirability(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
     """Neighbourhoods ranked by location scores, recent reviews and how full their calendars are."""
-    return neighbourhoods.neighbourhood_desirability(
-        clean_listings(spark, data_dir), clean_reviews(spark, data_dir), clean_calendar(spark, data_dir), snapshot_date
-    )
+    listings, reviews = clean_listings(spark, data_dir, through="review_scores_location"), _dated_reviews(spark, data_dir)
+    return neighbourhoods.neighbourhood_desirability(listings, reviews, typed(spark, data_dir, CALENDAR), snapshot_date)
 
 
 def review_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly review volume per neighbourhood, with its trailing year and growth."""
-    return neighbourhoods.review_demand_trend(clean_reviews(spark, data_dir), clean_listings(spark, data_dir))
+    return neighbourhoods.review_demand_trend(_dated_reviews(spark, data_dir), _placed_listings(spark, data_dir))
 
 
 def guest_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each year's new reviewers come back in later years."""
-    return guests.guest_cohorts(clean_reviews(spark, data_dir))
+    return guests.guest_cohorts(_guest_reviews(spark, data_dir))
 
 
 def guest_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each listing draws returning guests."""
-    return guests.guest_flow_rank(clean_listings(spark, data_dir), clean_reviews(spark, data_dir))
+    listings = clean_listings(spark, data_dir, through="listing_id")
+    return guests.guest_flow_rank(listings, _guest_reviews(spark, data_dir))
 
 
 def approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a guest sketch per neighbourhood and year; return the estimates and totals drawn from them."""
-    sketches = guests.guest_sketches(clean_reviews(spark, data_dir), clean_listings(spark, data_dir))
+    sketches = guests.guest_sketches(_guest_reviews(spark, data_dir), _placed_listings(spark, data_dir))
     return guests.approx_distinct_guests(Warehouse.scratch(spark).materialize(sketches, "guest_sketches", GOLD))
 
 
 def nearby_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's five nearest competitors within 250 metres."""
-    return places.nearby_comparables(clean_listings(spark, data_dir))
+    return places.nearby_comparables(_priced_listings(spark, data_dir))
 
 
 def listing_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense hotspots of listings, across neighbourhood borders."""
-    return places.listing_hotspots(clean_listings(spark, data_dir))
+    return places.listing_hotspots(clean_listings(spark, data_dir, through="longitude"))

@@ -1,8 +1,7 @@
 """Reading typed values out of raw text.
 
 Spark's casts accept more than the feeds allow: a bare year as a date, tabs around a number, digits of other
-scripts. Each parser therefore guards its cast. The guards are string comparisons, because regular expressions
-double the cost of typing the calendar. Nothing here depends on the session's ANSI mode.
+scripts. Each parser therefore guards its cast. Nothing here depends on the session's ANSI mode.
 """
 
 from collections.abc import Callable
@@ -20,8 +19,10 @@ DEGREES = "decimal(21,18)"
 TRUE_FLAG = "t"
 NOT_APPLICABLE = "N/A"
 
+_DATE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
+
 # Zero or vanishingly small numbers with long exponents, which the decimal cast refuses or takes minutes over.
-_VANISHING = r"\A[+-]?(?:(?:0+\.?0*|\.0+)[eE]\+?[0-9]+|(?:[0-9]+\.?[0-9]*|\.[0-9]+)[eE]-0*[1-9][0-9]{3,})\z"
+_VANISHING = r"\A[+-]?(?:(?:0++\.?0*+|\.0++)[eE]\+?\d++|(?:\d++\.?\d*+|\.\d++)[eE]-0*+\d{4,})\z"
 
 
 def empty_to_null(text: Column) -> Column:
@@ -50,14 +51,14 @@ def month_start(day: Column | str) -> Column:
 
 
 def _has_numeric_ends(text: Column) -> Column:
-    # Signs, the point and the digits lie from "+" up to ":" in ASCII; control characters lie outside.
+    # The casts skip control characters at both ends. In ASCII those lie outside the range of signs, point and digits,
+    # and comparing takes half the time of matching a pattern.
     return text.between("+", ":") & F.substring(text, -1, 1).between(".", "9")
 
 
 def try_integer(text: Column, data_type: str = "int") -> Column:
     """ASCII digits with an optional sign and surrounding spaces; null for other text and on overflow."""
-    number = F.trim(text)
-    return F.when(_has_numeric_ends(number), number.try_cast(data_type))
+    return F.when(_has_numeric_ends(F.trim(text)), text.try_cast(data_type))
 
 
 def try_decimal(text: Column, data_type: str = AMOUNT) -> Column:
@@ -71,14 +72,7 @@ def try_decimal(text: Column, data_type: str = AMOUNT) -> Column:
 
 def try_date(text: Column) -> Column:
     """A real day written yyyy-MM-dd; null for other text."""
-    well_formed = (
-        (F.octet_length(text) == 10)
-        & text.between("0001-01-01", "9999-12-31")
-        & (F.substring(text, 5, 1) == "-")
-        & (F.substring(text, 8, 1) == "-")
-        & F.substring(text, 10, 1).between("0", "9")
-    )
-    return F.when(well_formed, text.try_cast("date"))
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
 @dataclass(frozen=True)
@@ -105,7 +99,7 @@ class Parser:
 
     def rejects(self, text: Column) -> Column:
         """Whether the text is malformed; never null."""
-        return self.or_null(text).isNull() & self._claims_value(text)
+        return self._claims_value(text) & self.or_null(text).isNull()
 
     def optional(self) -> "Parser":
         """The same parser, reading empty text as null."""

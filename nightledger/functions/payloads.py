@@ -1,8 +1,12 @@
 """JSON payloads and the free text inside them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nightledger.functions.columns import quoted
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -19,6 +23,11 @@ def json_object(text: Column) -> Column:
     return _complete_json(text, "map<string,string>")
 
 
+def json_record(text: Column, keys: Iterable[str]) -> Column:
+    """Like `json_object`, as a struct of the given keys. They match exactly, and a missing one is null."""
+    return _complete_json(text, "struct<" + ",".join(f"{quoted(key)}:string" for key in keys) + ">")
+
+
 def json_strings(text: Column) -> Column:
     """The strings in a JSON array, without its other elements; null unless the text is one complete array."""
     strings = F.filter(_complete_json(text, "array<variant>"), lambda item: F.schema_of_variant(item) == "STRING")

@@ -20,9 +20,10 @@ LOAD = ("snapshot_date", "loaded_at")
 TRACKED = ("price", "room_type", "minimum_nights", "host_is_superhost")
 
 
-def clean_archive(archive_raw: DataFrame) -> DataFrame:
+def clean_archive(archive_raw: DataFrame, through: str | None = None) -> DataFrame:
     """One typed row per snapshot and listing. Later loads correct a snapshot and add to it, and remove nothing."""
-    return keep_greatest(type_leniently(archive_raw, LISTINGS, LOAD), ["snapshot_date", "listing_id"], ["loaded_at"])
+    typed = type_leniently(archive_raw, LISTINGS, LOAD)
+    return keep_greatest(typed, ["snapshot_date", "listing_id"], ["loaded_at"], through)
 
 
 def store_snapshots(archive_raw: DataFrame, table: Table) -> None:

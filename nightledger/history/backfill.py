@@ -26,7 +26,7 @@ def rebuild_keeps_last_good(archive_raw: DataFrame, silver: Table) -> DataFrame:
     Returns, per snapshot, whether it succeeded and what the table served afterwards.
     """
     # One pass judges all snapshots, which is cheaper than letting each bad one fail halfway through its write.
-    malformed = all_present(LISTINGS.not_null, LISTINGS.not_empty) & (F.size(LISTINGS.malformed_values) > 0)
+    malformed = all_present(LISTINGS.not_null, LISTINGS.not_empty) & LISTINGS.is_malformed
     verdicts = archive_raw.groupBy("snapshot_date").agg(~F.bool_or(malformed)).collect()
     report = []
     for snapshot, sound in sorted(verdicts):

@@ -15,8 +15,8 @@ def _raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "listing_archive")
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.clean_archive(_raw_archive(spark, data_dir))
+def _archive(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
+    return archive.clean_archive(_raw_archive(spark, data_dir), through)
 
 
 def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,22 +28,23 @@ def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity periods of each listing's price, room type, minimum stay and host status."""
-    return archive.listing_history(_archive(spark, data_dir))
+    return archive.listing_history(_archive(spark, data_dir, through="minimum_nights"))
 
 
 def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings added, removed, kept and repriced from each snapshot to the next."""
-    return archive.snapshot_churn(_archive(spark, data_dir))
+    return archive.snapshot_churn(_archive(spark, data_dir, through="price"))
 
 
 def same_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained price index per neighbourhood that compares each listing with itself."""
-    return archive.same_listing_price_index(_archive(spark, data_dir))
+    return archive.same_listing_price_index(_archive(spark, data_dir, through="price"))
 
 
 def reviews_with_listing_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with its listing's last known price and host status on that day."""
-    return archive.reviews_with_listing_as_of(clean_reviews(spark, data_dir), _archive(spark, data_dir))
+    reviews = clean_reviews(spark, data_dir, through="review_date")
+    return archive.reviews_with_listing_as_of(reviews, _archive(spark, data_dir, through="price"))
 
 
 def upsert_listings(spark: SparkSession, data_dir: str, batch_count: int = 3) -> DataFrame:

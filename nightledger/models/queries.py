@@ -39,11 +39,13 @@ def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_demand_forecast(spark: SparkSession, data_dir: str, first_month: date = date(2024, 9, 1)) -> DataFrame:
     """A year of forecast monthly reviews per neighbourhood, beside what happened."""
-    counts = monthly_review_counts(clean_reviews(spark, data_dir), clean_listings(spark, data_dir))
+    reviews = clean_reviews(spark, data_dir, through="review_date")
+    counts = monthly_review_counts(reviews, clean_listings(spark, data_dir, through="neighbourhood"))
     return demand.review_demand_forecast(counts, first_month)
 
 
 def review_comment_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of guests' comments, and their shares in each neighbourhood."""
     reviews_raw = load_table(spark, data_dir, REVIEWS.bronze_table)
-    return themes.comment_themes(themes.review_comments(reviews_raw, clean_listings(spark, data_dir)))
+    listings = clean_listings(spark, data_dir, through="neighbourhood")
+    return themes.comment_themes(themes.review_comments(reviews_raw, listings))

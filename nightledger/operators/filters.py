@@ -37,10 +37,11 @@ def in_segment(frame: DataFrame, column: str, value: str) -> DataFrame:
     return frame.where(F.col(column) == value)
 
 
-def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that later filters reuse its value.
+def computed_once(frame: DataFrame, *names: str) -> DataFrame:
+    """The same rows, such that later filters reuse the values of these costly columns.
 
     Catalyst copies a projected expression into every filter that it pushes down, but it pushes no filter on
     a generator's output below the generator.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    fenced = frame.withColumn("_once", F.explode(F.array(F.struct(*names))))
+    return fenced.withColumns({name: F.col("_once")[name] for name in names}).drop("_once")

@@ -38,8 +38,16 @@ def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return ranked.where(F.col("rank_no") <= count)
 
 
-def keep_greatest(frame: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One whole row per key: the greatest by `by`, then by the other columns in order, with null lowest."""
+def keep_greatest(
+    frame: DataFrame, keys: Sequence[str], by: Sequence[str] = (), through: str | None = None
+) -> DataFrame:
+    """One whole row per key: the greatest by `by`, then by the other columns in order, with null lowest.
+
+    Spark cannot prune a column that takes part in the comparison. But later columns only decide between rows that
+    agree in the earlier ones, so naming the last column needed as `through` drops the rest and changes no value.
+    """
+    if through is not None:
+        frame = frame.drop(*frame.columns[frame.columns.index(through) + 1 :])
     return _keep_extreme(frame, keys, by, F.max)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import named
-from nightledger.functions.payloads import json_object, one_line, unify_line_breaks
+from nightledger.functions.payloads import json_object, json_record, one_line, unify_line_breaks
 from nightledger.operators.filters import computed_once
 from nightledger.sources.csv_files import HEADER, CsvRecords, header_names
 
@@ -28,18 +28,16 @@ def encode_records(records: CsvRecords) -> DataFrame:
     return records.keep_empty().frame.select(F.coalesce(*map(payload, records.headers)).alias("payload"))
 
 
-def with_fields(messages: DataFrame, strict: bool = False) -> DataFrame:
-    """Add `fields`, the payload as a map. A payload that is no JSON object gives null, or fails if `strict`."""
-    fields = json_object(F.col("payload"))
+def with_fields(messages: DataFrame, keys: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
+    """Add `fields`: the payload as a map, or as a struct of `keys`, which is faster to read from.
+
+    A payload that is no JSON object gives null, or fails the job if `strict`.
+    """
+    fields = json_object(F.col("payload")) if keys is None else json_record(F.col("payload"), keys)
     if strict:
         problem = F.format_string("No JSON object in topic %s, partition %d, offset %d", "topic", *POSITION)
         fields = F.coalesce(fields, F.raise_error(problem))
-    return computed_once(messages, "fields", fields)
-
-
-def field_values(columns: Sequence[str]) -> list[Column]:
-    """The values of these keys in `fields`, matched exactly; null for a missing key."""
-    return [F.col("fields")[name].alias(name) for name in columns]
+    return computed_once(messages.withColumn("fields", fields), "fields")
 
 
 def discover_columns(messages: DataFrame) -> list[str] | None:
@@ -56,8 +54,8 @@ def decode_messages(
 
     A payload that is no JSON object fails the job, unless `skip_unreadable` is set.
     """
-    decoded = with_fields(messages, strict=not skip_unreadable).where(F.col("fields").isNotNull())
-    return decoded.select(*carry, *field_values(columns))
+    decoded = with_fields(messages, columns, strict=not skip_unreadable)
+    return decoded.where(F.col("fields").isNotNull()).select(*carry, "fields.*")
 
 
 def flatten_text(frame: DataFrame) -> DataFrame:

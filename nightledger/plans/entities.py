@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -100,15 +101,15 @@ class Entity:
         return [field for field in self.fields if field.source in (*self.not_null, *self.not_empty)]
 
     @cached_property
-    def malformed_values(self) -> Column:
-        """Over a bronze row: an array with the `column_name` and `raw_value` of each malformed value."""
-        findings = []
-        for field in self.fields:
-            if isinstance(field.rule, Parser):
-                text = F.col(field.source)
-                finding = F.struct(F.lit(field.source).alias("column_name"), text.alias("raw_value"))
-                findings.append(F.when(field.rule.rejects(text), finding))
-        return F.array_compact(F.array(*findings))
+    def rejections(self) -> dict[str, Column]:
+        """For each bronze column that can hold a malformed value, whether it does."""
+        parsed = [field for field in self.fields if isinstance(field.rule, Parser)]
+        return {field.source: field.rule.rejects(F.col(field.source)) for field in parsed}
+
+    @cached_property
+    def is_malformed(self) -> Column:
+        """Whether a bronze row holds any malformed value; never null."""
+        return reduce(or_, self.rejections.values())
 
 
 LISTINGS = Entity(

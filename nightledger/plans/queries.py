@@ -36,6 +36,11 @@ def staged(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return silver.stage(load_table(spark, data_dir, entity.bronze_table), entity)
 
 
+def typed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """An entity's usable rows, typed as for its clean table but still with their repeats."""
+    return silver.type_leniently(load_table(spark, data_dir, entity.bronze_table), entity)
+
+
 def _stored_silver(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return Warehouse.scratch(spark).materialize(staged(spark, data_dir, entity), entity.silver_table, SILVER)
 
@@ -169,19 +174,19 @@ def stg_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_silver(spark, data_dir, CALENDAR)
 
 
-def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_listings(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
     """One typed row per listing, tolerant of malformed values and overlapping scrapes."""
-    return silver.clean_listings(load_table(spark, data_dir, LISTINGS.bronze_table))
+    return silver.clean_listings(load_table(spark, data_dir, LISTINGS.bronze_table), through)
 
 
-def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_reviews(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
     """One typed row per review."""
-    return silver.clean_reviews(load_table(spark, data_dir, REVIEWS.bronze_table))
+    return silver.clean_reviews(load_table(spark, data_dir, REVIEWS.bronze_table), through)
 
 
-def clean_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_calendar(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
     """One typed row per listing and night."""
-    return silver.clean_calendar(load_table(spark, data_dir, CALENDAR.bronze_table))
+    return silver.clean_calendar(load_table(spark, data_dir, CALENDAR.bronze_table), through)
 
 
 def neighbourhood_pricing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Bronze text to typed rows.
 
 Staging is strict and keeps repeats: it feeds the marts, and a malformed value should stop the refresh.
-Cleaning is tolerant and keeps one row per key: it feeds the analyses.
+Cleaning is tolerant and keeps one row per key: it feeds the analyses. One that needs only the columns up to some
+point names the last of them as `through`, and the others are not read.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import try_date
-from nightledger.operators.filters import in_segment, require_present
+from nightledger.operators.filters import computed_once, in_segment, require_present
 from nightledger.operators.grouping import keep_greatest
 from nightledger.operators.messages import POSITION, decode_messages
 from nightledger.plans.entities import CALENDAR, LISTINGS, REVIEWS, Entity
@@ -24,8 +25,9 @@ def stage(raw: DataFrame, entity: Entity, carry: Sequence[str] = ()) -> DataFram
 
 def type_leniently(raw: DataFrame, entity: Entity, carry: Sequence[Column | str] = ()) -> DataFrame:
     """Type the columns with null for empty and malformed values, and drop rows that then lack a key."""
+    required = [field.name for field in entity.required]
     typed = raw.select(*carry, *[field.lenient for field in entity.fields])
-    return require_present(typed, [field.name for field in entity.required])
+    return require_present(computed_once(typed, *required), required)
 
 
 def typed_messages(messages: DataFrame, entity: Entity) -> DataFrame:
@@ -35,17 +37,17 @@ def typed_messages(messages: DataFrame, entity: Entity) -> DataFrame:
     return type_leniently(decode_messages(own, entity.sources, envelope, skip_unreadable=True), entity, envelope)
 
 
-def clean_listings(listings_raw: DataFrame) -> DataFrame:
+def clean_listings(listings_raw: DataFrame, through: str | None = None) -> DataFrame:
     """One row per listing: the one scraped last, and among those the greatest."""
     typed = type_leniently(listings_raw, LISTINGS, [try_date(F.col("last_scraped")).alias("last_scraped")])
-    return keep_greatest(typed, LISTINGS.key, by=["last_scraped"]).drop("last_scraped")
+    return keep_greatest(typed, LISTINGS.key, ["last_scraped"], through).drop("last_scraped")
 
 
-def clean_reviews(reviews_raw: DataFrame) -> DataFrame:
+def clean_reviews(reviews_raw: DataFrame, through: str | None = None) -> DataFrame:
     """One row per review: the greatest of its versions."""
-    return keep_greatest(type_leniently(reviews_raw, REVIEWS), REVIEWS.key)
+    return keep_greatest(type_leniently(reviews_raw, REVIEWS), REVIEWS.key, through=through)
 
 
-def clean_calendar(calendar_raw: DataFrame) -> DataFrame:
+def clean_calendar(calendar_raw: DataFrame, through: str | None = None) -> DataFrame:
     """One row per listing and night: the greatest, so a night is available if any of its rows says so."""
-    return keep_greatest(type_leniently(calendar_raw, CALENDAR), CALENDAR.key)
+    return keep_greatest(type_leniently(calendar_raw, CALENDAR), CALENDAR.key, through=through)

@@ -34,7 +34,7 @@ def csv_file_audit(files: DataFrame, file_names: Sequence[str]) -> DataFrame:
     """Per file of these names: its ragged records, and the columns that only its namesakes have."""
     files = files.where(F.col("file_name").isin(*file_names))
     files = files.withColumn("content", F.ltrim("content", F.lit("\N{BYTE ORDER MARK}")))
-    counted = computed_once(files, "counts", _field_counts(F.col("content")))
+    counted = computed_once(files.withColumn("counts", _field_counts(F.col("content"))), "counts")
     width = F.coalesce(F.get("counts", 0), F.lit(0))
     names = _header_names(F.col("content"))
     shapes = counted.select(

@@ -1,4 +1,7 @@
-"""Listings whose prices, calendars or activity make them doubtful. All inputs are clean tables."""
+"""Listings whose prices, calendars or activity make them doubtful.
+
+Listings and reviews are clean tables. The calendar is typed, and may still repeat a night.
+"""
 
 from datetime import date
 from decimal import Decimal
@@ -9,13 +12,15 @@ from pyspark.sql import functions as F
 from nightledger.operators.filters import EXTREME_PRICE, has_plausible_price, require_present
 from nightledger.operators.joins import salted_join
 from nightledger.operators.quantiles import quantile, ranked_distribution
+from nightledger.plans.night_sets import night_counts, night_sets
+from nightledger.sources.scratch import written
 
 SEGMENT = ("neighbourhood", "room_type")
 
 
 def price_outliers(listings: DataFrame, fence: Decimal = Decimal("1.5")) -> DataFrame:
     """Prices that are not positive, extreme, or over `fence` interquartile ranges outside their segment's middle."""
-    priced = require_present(listings, ["price"]).select("listing_id", *SEGMENT, "price")
+    priced = written(require_present(listings, ["price"]).select("listing_id", *SEGMENT, "price"))
     quartiles = ranked_distribution(priced.where(has_plausible_price()), SEGMENT, "price").groupBy(*SEGMENT).agg(
         quantile("price", 0.25).cast("decimal(18,4)").alias("segment_q1"),
         quantile("price", 0.75).cast("decimal(18,4)").alias("segment_q3"),
@@ -34,12 +39,22 @@ def price_outliers(listings: DataFrame, fence: Decimal = Decimal("1.5")) -> Data
 
 def calendar_coverage(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each listing's calendar range and the holes in it; zeros for a listing without a calendar."""
-    # A clean calendar has one row per listing and date, which bounds the window.
-    day_before = F.lag("calendar_date").over(Window.partitionBy("listing_id").orderBy("calendar_date"))
-    days = calendar.select("listing_id", "calendar_date", (F.datediff("calendar_date", day_before) - 1).alias("gap"))
-    coverage = days.groupBy("listing_id").agg(
-        F.min("calendar_date").alias("first_date"),
-        F.max("calendar_date").alias("last_date"),
+    # Written in binary, a set runs from its last night down to its start, and a hole is a run of zeros between ones.
+    digits = F.bin("present")
+    zero_runs = F.transform(F.split(digits, "1"), lambda zeros: F.length(zeros))
+    spans = night_sets(calendar).select(
+        "listing_id",
+        F.date_add("start", F.element_at(zero_runs, -1)).alias("first_date"),
+        F.date_add("start", F.length(digits) - 1).alias("last_date"),
+        F.slice(zero_runs, 2, F.bit_count("present") - 1).alias("inner_gaps"),
+    )
+    # A listing has one set per 64 dates, which bounds the window.
+    night_before = F.lag("last_date").over(Window.partitionBy("listing_id").orderBy("last_date"))
+    spans = spans.withColumn("gaps", F.array_append("inner_gaps", F.datediff("first_date", night_before) - 1))
+    nights = spans.withColumn("gap", F.explode("gaps"))
+    coverage = nights.groupBy("listing_id").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
         F.count("*").alias("days_present"),
         F.sum("gap").alias("days_missing"),
         F.count_if(F.col("gap") > 0).alias("gap_count"),
@@ -52,16 +67,14 @@ def abandoned_listings(listings: DataFrame, reviews: DataFrame, calendar: DataFr
     """The listings with no review in the year before the snapshot and no available night from it on."""
     today = F.lit(snapshot_date)
     reviewed = reviews.groupBy("listing_id").agg(F.max("review_date").alias("latest_review"))
-    ahead = calendar.where(F.col("calendar_date") >= today).groupBy("listing_id").agg(
-        F.count("*").alias("calendar_days"), F.count_if("available").alias("open_days")
-    )
+    ahead = night_counts(calendar.where(F.col("calendar_date") >= today))
     activity = listings.join(reviewed, "listing_id", "left").join(ahead, "listing_id", "left")
     quiet = F.col("latest_review").isNull() | (F.col("latest_review") < F.add_months(today, -12))
-    return activity.where(quiet & (F.zeroifnull("open_days") == 0)).select(
+    return activity.where(quiet & (F.zeroifnull("open_nights") == 0)).select(
         "listing_id",
         "host_id",
         "neighbourhood",
         "latest_review",
         F.datediff(today, "latest_review").alias("days_since_review"),
-        F.zeroifnull("calendar_days").alias("calendar_days"),
+        F.zeroifnull("nights").alias("calendar_days"),
     )

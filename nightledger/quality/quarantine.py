@@ -19,10 +19,14 @@ def stage_or_quarantine(
     Rows that staging drops for a missing key go to neither.
     """
     checked = require_present(raw, entity.not_null, entity.not_empty)
-    malformed = F.size(entity.malformed_values) > 0
-    replace_together({silver: stage(checked.where(~malformed), entity, carry), quarantine: checked.where(malformed)})
+    good, bad = checked.where(~entity.is_malformed), checked.where(entity.is_malformed)
+    replace_together({silver: stage(good, entity, carry), quarantine: bad})
 
 
 def malformed_values(rows: DataFrame, entity: Entity) -> DataFrame:
     """Each bronze row once per malformed value, with that value's `column_name` and `raw_value`."""
-    return rows.select("*", F.inline(entity.malformed_values))
+    findings = [
+        F.when(rejected, F.struct(F.lit(column).alias("column_name"), F.col(column).alias("raw_value")))
+        for column, rejected in entity.rejections.items()
+    ]
+    return rows.select("*", F.inline(F.array_compact(F.array(*findings))))

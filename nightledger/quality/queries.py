@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.history.archive import LOAD
-from nightledger.plans.entities import ENTITIES, FILE_NAMES, LISTINGS, REVIEWS
-from nightledger.plans.queries import clean_calendar, clean_listings, clean_reviews, pricing_rows, staged
+from nightledger.plans.entities import CALENDAR, ENTITIES, FILE_NAMES, LISTINGS, REVIEWS
+from nightledger.plans.queries import clean_listings, clean_reviews, pricing_rows, staged, typed
 from nightledger.quality import checks, contract, file_audit, listing_health, profiles, reconciliation, topic_audit
 from nightledger.quality.quarantine import malformed_values, stage_or_quarantine
 from nightledger.sources.dataset import SNAPSHOT_DATE, load_table
-from nightledger.sources.scratch import written
 from nightledger.sources.warehouse import SILVER, Warehouse
 
 # The raw columns in which a single value can flood a mart.
@@ -92,28 +91,30 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze table's rows divided into keyless, duplicate, orphan and usable ones."""
-    listings = clean_listings(spark, data_dir)
+    listings = clean_listings(spark, data_dir, through="listing_id")
     raw = {entity: load_table(spark, data_dir, entity.bronze_table) for entity in ENTITIES}
     return reduce(DataFrame.union, [reconciliation.layer_reconciliation(raw[entity], entity, listings) for entity in raw])
 
 
 def review_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose reported reviews disagree with those loaded."""
-    return reconciliation.review_count_reconciliation(clean_listings(spark, data_dir), clean_reviews(spark, data_dir))
+    listings = clean_listings(spark, data_dir, through="last_review")
+    return reconciliation.review_count_reconciliation(listings, clean_reviews(spark, data_dir, through="review_date"))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings with a zero, extreme or locally unusual price."""
-    return listing_health.price_outliers(written(clean_listings(spark, data_dir)))
+    return listing_health.price_outliers(clean_listings(spark, data_dir, through="price"))
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days present in and missing from each listing's calendar."""
-    return listing_health.calendar_coverage(clean_listings(spark, data_dir), clean_calendar(spark, data_dir))
+    listings = clean_listings(spark, data_dir, through="listing_id")
+    return listing_health.calendar_coverage(listings, typed(spark, data_dir, CALENDAR))
 
 
 def abandoned_listings(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
     """The listings with no review for a year and no open night ahead."""
-    return listing_health.abandoned_listings(
-        clean_listings(spark, data_dir), clean_reviews(spark, data_dir), clean_calendar(spark, data_dir), snapshot_date
-    )
+    listings = clean_listings(spark, data_dir, through="neighbourhood")
+    reviews = clean_reviews(spark, data_dir, through="review_date")
+    return listing_health.abandoned_listings(listings, reviews, typed(spark, data_dir, CALENDAR), snapshot_date)

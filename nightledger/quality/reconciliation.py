@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from nightledger.functions.measures import total_or_zero
 from nightledger.operators.filters import all_present
 from nightledger.operators.grouping import group_count
-from nightledger.plans.entities import Entity
+from nightledger.plans.entities import CALENDAR, Entity
+from nightledger.plans.night_sets import nights_where, set_start
 
 
 def repeated_keys(staged: DataFrame, entity: Entity) -> DataFrame:
@@ -34,8 +35,12 @@ def layer_reconciliation(raw: DataFrame, entity: Entity, listings: DataFrame) ->
     has_key = all_present(typed.columns)
     # All keyless rows fall into one group with a null listing id.
     keyed = typed.select(*[F.when(has_key, F.col(name)).alias(name) for name in typed.columns])
-    keys = keyed.groupBy(*entity.key).agg(F.max("listing_id").alias("owner"), F.count("*").alias("rows"))
-    owners = keys.groupBy("owner").agg(F.sum("rows").alias("rows"), F.count("*").alias("keys"))
+    if entity == CALENDAR:
+        groups, key_count = keyed.groupBy("listing_id", set_start()), F.bit_count(nights_where(F.lit(True)))
+    else:
+        groups, key_count = keyed.groupBy(*entity.key), F.lit(1)
+    keys = groups.agg(F.max("listing_id").alias("owner"), F.count("*").alias("rows"), key_count.alias("keys"))
+    owners = keys.groupBy("owner").agg(F.sum("rows").alias("rows"), F.sum("keys").alias("keys"))
     keyless, usable = F.col("owner").isNull(), F.col("listing_id").isNotNull()
     orphan = ~keyless & ~usable
     return owners.join(listings.select("listing_id"), F.col("owner") == F.col("listing_id"), "left").agg(

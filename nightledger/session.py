@@ -15,6 +15,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, such as one that types all the listing columns. Spark then splits it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A megabyte of raw calendar holds about a million rows, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "64k",
+    # The sketches are small enough for a task to keep this many groups before it falls back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -46,14 +46,14 @@ def accepted_table(entity: Entity) -> str:
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Add each message's bronze columns, and the first `reason` for rejecting it, or null."""
-    sources = dict.fromkeys(source for entity in ENTITIES for source in entity.sources)
+    sources = list(dict.fromkeys(source for entity in ENTITIES for source in entity.sources))
     fields, topic = F.col("fields"), F.col("topic")
     reason = F.when(fields.isNull(), "not_an_object")
     for entity in ENTITIES:
         complete = all_present([field.source for field in entity.required])
-        fault = F.when(~complete, "missing_key").when(F.size(entity.malformed_values) > 0, "malformed_value")
+        fault = F.when(~complete, "missing_key").when(entity.is_malformed, "malformed_value")
         reason = reason.when(topic == entity.topic, fault)
-    records = with_fields(messages).withColumns({source: empty_to_null(fields[source]) for source in sources})
+    records = with_fields(messages, sources).withColumns({source: empty_to_null(fields[source]) for source in sources})
     return records.withColumn("reason", reason.otherwise("unknown_topic")).drop("fields")
 
 

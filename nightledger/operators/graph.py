@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.joins import ROWS_PER_TASK, salted_join
+from nightledger.operators.joins import ROWS_PER_PART, part_count, salted_join
 from nightledger.sources.scratch import written
 
 # Steps of the walk that are chained into one job before their results are combined.
@@ -56,7 +56,11 @@ def _link_smaller_neighbours(links: DataFrame, link_count: int) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, rows_per_task: int = ROWS_PER_TASK
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-7,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Each `node` with its weighted PageRank `score`, for distinct edges of `source`, `target` and `weight`.
 
@@ -65,7 +69,7 @@ def page_rank(
     no `x` has a greater relative error. Each pass walks the residual several steps and takes the best mix of
     them (restarted GMRES), which needs about half the steps of power iteration.
     """
-    routes, state = _routes(nodes, edges, damping, rows_per_task)
+    routes, state = _routes(nodes, edges, damping, rows_per_part)
     while True:
         for step in range(_STEPS_PER_PASS):
             state = _walk(state, routes, step)
@@ -74,15 +78,15 @@ def page_rank(
             return state.select("node", (F.col("x") / F.lit(total)).alias("score"))
 
 
-def _routes(nodes: DataFrame, edges: DataFrame, damping: float, rows_per_task: int) -> tuple[DataFrame, DataFrame]:
+def _routes(nodes: DataFrame, edges: DataFrame, damping: float, rows_per_part: int) -> tuple[DataFrame, DataFrame]:
     """The edges with their share of their source, and the first state. A hub's edges are split into `parts`."""
     fans = edges.groupBy("source").agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / rows_per_task).alias("parts")
+        F.sum("weight").alias("total"), part_count(F.count("*"), rows_per_part).alias("parts")
     )
     state = nodes.join(fans, F.col("node") == F.col("source"), "left").select(
         "node", F.coalesce("parts", F.lit(1)).alias("parts"), F.lit(0.0).alias("x"), F.lit(1.0).alias("step_0")
     )
-    moves = salted_join(edges, fans, ["source"], rows_per_task=rows_per_task).select(
+    moves = salted_join(edges, fans, ["source"], rows_per_part=rows_per_part).select(
         "source",
         F.pmod(F.xxhash64("target"), "parts").alias("part"),
         "target",

@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.grouping import group_count
 
-ROWS_PER_TASK = 1_000_000
+# A large key is cut into parts of about this many rows, which the shuffle deals out to the tasks.
+ROWS_PER_PART = 5_000
+_MAX_PARTS = 100_000
+
+# A whole table of up to this many parts is too small for its skew to matter.
+_PARTS_IN_SMALL_TABLE = 10
 
 # Bounds the broadcast list of keys to split. Any further key holds under 0.01% of the rows and is joined whole.
 _MAX_SPLIT_KEYS = 10_000
 
 
+def part_count(rows: Column, rows_per_part: int = ROWS_PER_PART) -> Column:
+    """Into how many parts a key with this many rows is cut."""
+    return F.least(F.ceil(rows / rows_per_part), F.lit(_MAX_PARTS))
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
@@ -31,28 +41,28 @@ def salted_join(
     how: str = "inner",
     condition: Column | None = None,
     fact_rows: int | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """`join_groups` for facts in which one key may hold a large share of the rows.
 
-    A key with more than `rows_per_task` facts is split into as many parts as it needs, and only its lookup
+    A key with more than `rows_per_part` facts is split into as many parts as it needs, and only its lookup
     rows are copied. Adaptive execution cannot do that when the lookup comes straight out of an aggregation.
-    The part follows from a hash of the row, so a retried task repeats its choice; exact copies of a row stay
-    together and should be counted first. Passing `fact_rows`, an upper bound on the number of facts, saves
-    the search for large keys when there can be none.
+    The part follows from the row and its input partition, so a retried task repeats its choice and exact copies
+    are spread too. Passing `fact_rows`, about how many facts there are, saves the search for large keys in a
+    small table.
     """
-    if fact_rows is not None and fact_rows <= rows_per_task:
+    if fact_rows is not None and fact_rows <= _PARTS_IN_SMALL_TABLE * rows_per_part:
         return join_groups(facts, lookup, keys, how, condition)
 
-    large = group_count(facts, keys, "_rows").where(F.col("_rows") > rows_per_task)
+    large = group_count(facts, keys, "_rows").where(F.col("_rows") > rows_per_part)
     largest = large.orderBy(F.desc("_rows"), *keys).limit(_MAX_SPLIT_KEYS)
-    splits = F.broadcast(largest.select(*keys, F.ceil(F.col("_rows") / rows_per_task).alias("_parts")))
+    splits = F.broadcast(largest.select(*keys, part_count(F.col("_rows"), rows_per_part).alias("_parts")))
     parts = F.coalesce("_parts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return join_groups(side, splits, keys, "left").withColumn("_salt", salt).drop("_parts")
 
-    spread = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), parts))
+    spread = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), parts))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
     return join_groups(spread, copied, [*keys, "_salt"], how, condition).drop("_salt")
 

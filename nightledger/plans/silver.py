@@ -17,9 +17,16 @@ from nightledger.operators.messages import POSITION, decode_messages
 from nightledger.plans.entities import CALENDAR, LISTINGS, REVIEWS, Entity
 
 
+def _with_absent_columns(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Bronze takes its columns from the data, so it lacks one that no record had. Unless required, it is null."""
+    present = {*raw.columns, *(field.source for field in entity.required)}
+    absent = [source for source in entity.sources if source not in present]
+    return raw.withColumns(dict.fromkeys(absent, F.lit(None).cast("string"))) if absent else raw
+
+
 def stage(raw: DataFrame, entity: Entity, carry: Sequence[str] = ()) -> DataFrame:
     """Drop rows that lack a key, then select, rename and type the columns. A malformed value fails the job."""
-    kept = require_present(raw, entity.not_null, entity.not_empty)
+    kept = require_present(_with_absent_columns(raw, entity), entity.not_null, entity.not_empty)
     return kept.select(*carry, *[field.strict for field in entity.fields])
 
 

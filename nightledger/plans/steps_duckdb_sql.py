@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from nightledger.functions import duckdb_sql as sql
 from nightledger.plans.duckdb_sql import (
+    CLEAN_LISTINGS,
     NEIGHBOURHOOD_PRICING,
     STG_CALENDAR,
     STG_LISTINGS,
@@ -52,10 +53,10 @@ ENTIRE_HOMES = f"SELECT * FROM ({STG_LISTINGS}) WHERE room_type = 'Entire home/a
 DISTINCT_REVIEWS = f"SELECT DISTINCT * FROM ({STG_REVIEWS})"
 CALENDAR_LISTING_PAIRS = f"""
     SELECT listing_id, calendar_date, available, nights.price, neighbourhood, neighbourhood_group
-    FROM ({STG_CALENDAR}) nights JOIN ({STG_LISTINGS}) USING (listing_id)"""
+    FROM ({STG_CALENDAR}) nights JOIN ({CLEAN_LISTINGS}) USING (listing_id)"""
 LISTING_REVIEW_PAIRS = f"""
-    SELECT listing_id, host_id, number_of_reviews, review_id, review_date
-    FROM ({STG_LISTINGS}) LEFT JOIN ({STG_REVIEWS}) USING (listing_id)"""
+    SELECT listing_id, host_id, review_id, review_date
+    FROM ({CLEAN_LISTINGS}) LEFT JOIN ({STG_REVIEWS}) USING (listing_id)"""
 LISTINGS_BY_AREA = f"SELECT neighbourhood_group, neighbourhood, room_type, listing_id FROM ({STG_LISTINGS}) ORDER BY ALL"
 LISTINGS_BY_REVIEWS = f"SELECT number_of_reviews, listing_id FROM ({STG_LISTINGS}) ORDER BY ALL DESC NULLS FIRST"
 

@@ -192,3 +192,8 @@ class Warehouse:
         """Every stored table by layer and name."""
         names = [(layer, name) for layer in self.root.names() for name in (self.root / layer).names()]
         return {key: table for key in names if (table := self.table(*key)).exists()}
+
+    def register_views(self) -> None:
+        """Make every stored table, as it is now, available to the session's SQL under its name."""
+        for (_, name), table in self.tables().items():
+            table.read().createOrReplaceTempView(quoted(name))

@@ -44,9 +44,9 @@ def _same(left, right) -> bool:
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """The frame has the statement's columns, types and rows, in any order. Only doubles may differ, by rounding."""
     actual, expected = _sorted(frame.toArrow()), _sorted(run_sql(statement, data_dir))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for name in actual.schema.names:
         if not actual[name].equals(expected[name]):
             for index, (left, right) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-                assert _same(left, right), (name, actual.slice(index, 1).to_pylist(), expected.slice(index, 1).to_pylist())
+                assert _same(left, right), (name, [table.slice(index, 1).to_pylist() for table in (actual, expected)])

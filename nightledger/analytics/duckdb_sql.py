@@ -18,7 +18,7 @@ LISTING_DAY_FACTS = f"""{_CLEAN}
 
 OPEN_STRETCHES = f"""{_CLEAN},
     marked AS (
-        SELECT *, CASE WHEN lag(calendar_date) OVER own IS DISTINCT FROM calendar_date - 1 THEN calendar_date END AS start
+        SELECT *, if(lag(calendar_date) OVER own IS DISTINCT FROM calendar_date - 1, calendar_date, NULL) AS start
         FROM calendar WHERE available WINDOW own AS (PARTITION BY listing_id ORDER BY calendar_date))
     SELECT listing_id, first_night, max(calendar_date) AS last_night, CAST(count(*) AS INTEGER) AS nights,
            first(minimum_nights ORDER BY calendar_date) AS minimum_nights,
@@ -59,7 +59,8 @@ HOST_MONTHLY_REVENUE = f"""
     FROM ({LISTING_DAY_FACTS}) WHERE host_id IS NOT NULL AND available IS NOT NULL GROUP BY ALL"""
 
 HOST_REVIEW_RINGS = f"""{_CLEAN},
-    reviewed AS (SELECT reviewer_id, host_id FROM reviews JOIN listings USING (listing_id) WHERE reviewer_id <> host_id),
+    reviewed AS (SELECT reviewer_id, host_id FROM reviews JOIN listings USING (listing_id)
+                 WHERE reviewer_id <> host_id),
     partners(host_id, partner) AS (FROM reviewed INTERSECT SELECT host_id, reviewer_id FROM reviewed),
     linked(host_id, partner) AS (
         FROM partners UNION
@@ -69,7 +70,8 @@ HOST_REVIEW_RINGS = f"""{_CLEAN},
     FROM linked GROUP BY host_id"""
 
 PRICING_ROLLUP = f"""{_CLEAN}
-    SELECT ['neighbourhood', 'group', 'market'][1 + grouping(neighbourhood) + grouping(neighbourhood_group)] AS area_level,
+    SELECT ['neighbourhood', 'group', 'market'][1 + grouping(neighbourhood) + grouping(neighbourhood_group)]
+               AS area_level,
            grouping(room_type) = 1 AS all_room_types, neighbourhood_group, neighbourhood, room_type,
            count(*) AS listing_count, {sql.mean("price")} AS avg_price, {sql.quantile("price", 0.25)} AS p25_price,
            {sql.quantile("price", 0.5)} AS median_price, {sql.quantile("price", 0.75)} AS p75_price
@@ -140,7 +142,8 @@ REVIEW_DEMAND_TREND = f"""{_CLEAN},
                FROM reviews JOIN listings USING (listing_id) WHERE neighbourhood IS NOT NULL),
     months AS (
         SELECT neighbourhood,
-               CAST(unnest(generate_series(min(month), (SELECT max(month) FROM placed), INTERVAL 1 MONTH)) AS DATE) AS month
+               CAST(unnest(generate_series(min(month), (SELECT max(month) FROM placed), INTERVAL 1 MONTH)) AS DATE)
+                   AS month
         FROM placed GROUP BY neighbourhood),
     series AS (
         SELECT neighbourhood, month, count(review_id) AS review_count,

@@ -17,7 +17,8 @@ _SKETCH_BITS = 14
 
 def guest_cohorts(reviews: DataFrame) -> DataFrame:
     """For the guests who first reviewed in each year, how many reviewed again in each later year."""
-    guest_years = group_count(require_present(reviews, ["reviewer_id"]), ["reviewer_id", F.year("review_date").alias("year")])
+    stays = require_present(reviews, ["reviewer_id"])
+    guest_years = group_count(stays, ["reviewer_id", F.year("review_date").alias("year")])
     # Both windows hold one row per year.
     placed = guest_years.withColumn("cohort_year", F.min("year").over(Window.partitionBy("reviewer_id")))
     cohorts = placed.groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_since")).agg(
@@ -50,7 +51,8 @@ def guest_sketches(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Per named neighbourhood and year: the review count and a small, mergeable sketch of the distinct guests."""
     stays = require_present(reviews, ["reviewer_id"]).select("listing_id", "review_id", "reviewer_id", "review_date")
     places = require_present(listings, ["neighbourhood"]).select("listing_id", "neighbourhood")
-    years = salted_join(stays, places, ["listing_id"]).groupBy("neighbourhood", F.year("review_date").alias("review_year"))
+    placed = salted_join(stays, places, ["listing_id"])
+    years = placed.groupBy("neighbourhood", F.year("review_date").alias("review_year"))
     return years.agg(F.count("*").alias("review_count"), F.hll_sketch_agg("reviewer_id", _SKETCH_BITS).alias("guests"))
 
 

@@ -82,7 +82,8 @@ def host_review_rings(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     pairs = reviewed.groupBy(F.least(writer, owner).alias("low"), F.greatest(writer, owner).alias("high"))
     partners = written(pairs.agg((F.min(writer) < F.max(writer)).alias("mutual")).where("mutual").drop("mutual"))
 
-    degrees = group_count(partners.select(F.explode(F.array("low", "high")).alias("host_id")), ["host_id"], "partner_count")
+    ends = partners.select(F.explode(F.array("low", "high")).alias("host_id"))
+    degrees = group_count(ends, ["host_id"], "partner_count")
     members = connected_components(partners).toDF("host_id", "ring_id")
     rings = salted_join(members, group_count(members, ["ring_id"], "ring_size"), ["ring_id"])
     return degrees.join(rings, "host_id")

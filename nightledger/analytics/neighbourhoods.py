@@ -26,7 +26,9 @@ def _with_activity(listings: DataFrame, reviews: DataFrame, calendar: DataFrame,
     return listings.join(counts, "listing_id", "left").join(night_counts(calendar), "listing_id", "left")
 
 
-def superhost_comparison(listings: DataFrame, reviews: DataFrame, calendar: DataFrame, snapshot_date: date) -> DataFrame:
+def superhost_comparison(
+    listings: DataFrame, reviews: DataFrame, calendar: DataFrame, snapshot_date: date
+) -> DataFrame:
     """Price, rating, recent reviews and availability of superhosts' listings and the others, per neighbourhood."""
     keys = ["neighbourhood", "host_is_superhost"]
     listings = written(listings.select("listing_id", "host_id", *keys, "price", "review_scores_rating"))
@@ -72,7 +74,8 @@ def review_demand_trend(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Monthly reviews per neighbourhood with quiet months filled in, a trailing year and year-on-year growth."""
     counts = written(monthly_review_counts(reviews, listings))
     last_month = F.lit(counts.agg(F.max("month")).first()[0]).cast("date")
-    spans = counts.groupBy("neighbourhood").agg(F.sequence(F.min("month"), last_month, F.expr("INTERVAL 1 MONTH")).alias("months"))
+    months = F.sequence(F.min("month"), last_month, F.expr("INTERVAL 1 MONTH"))
+    spans = counts.groupBy("neighbourhood").agg(months.alias("months"))
     series = spans.select("neighbourhood", F.explode("months").alias("month"))
     series = series.join(counts, ["neighbourhood", "month"], "left").fillna(0)
 

@@ -14,7 +14,8 @@ from nightledger.sources.scratch import written
 def _points(listings: DataFrame, *carry: str) -> DataFrame:
     latitude, longitude = F.col("latitude"), F.col("longitude")
     located = listings.where(latitude.between(-90, 90) & longitude.between(-180, 180))
-    return written(located.select(F.col("listing_id").alias("id"), position(latitude, longitude).alias("position"), *carry))
+    point = F.col("listing_id").alias("id"), position(latitude, longitude).alias("position")
+    return written(located.select(*point, *carry))
 
 
 def nearby_comparables(listings: DataFrame, count: int = 5, radius_m: int = 250) -> DataFrame:

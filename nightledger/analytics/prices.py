@@ -87,7 +87,7 @@ def listing_amenities(listings_raw: DataFrame) -> DataFrame:
 
 
 def amenity_price_premium(listings: DataFrame, amenities: DataFrame) -> DataFrame:
-    """Per amenity, the geometric mean of its listings' prices relative to peers of their neighbourhood and room type."""
+    """Per amenity, the geometric mean of its listings' prices relative to their neighbourhood and room type."""
     segment = ["neighbourhood", "room_type"]
     log_price = F.log("price").alias("log_price")
     priced = written(listings.where(has_plausible_price()).select("listing_id", *segment, log_price))
@@ -101,7 +101,8 @@ def amenity_price_premium(listings: DataFrame, amenities: DataFrame) -> DataFram
 
 def price_seasonality(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """Median prices by neighbourhood, month and weekend, and the mean price relative to each listing's own mean."""
-    period = [month_start("calendar_date").alias("month"), F.weekday("calendar_date").isin(*_WEEKEND).alias("is_weekend")]
+    is_weekend = F.weekday("calendar_date").isin(*_WEEKEND)
+    period = [month_start("calendar_date").alias("month"), is_weekend.alias("is_weekend")]
     nights, paid = F.col(FREQUENCY), F.col("price").cast("double") * F.col(FREQUENCY)
     # A listing has at most one row per date, which bounds the window.
     own = Window.partitionBy("listing_id")

@@ -94,14 +94,16 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def superhost_comparison(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
     """Superhosts' listings beside the others in each neighbourhood."""
-    listings, reviews = clean_listings(spark, data_dir, through="review_scores_rating"), _dated_reviews(spark, data_dir)
-    return neighbourhoods.superhost_comparison(listings, reviews, typed(spark, data_dir, CALENDAR), snapshot_date)
+    listings = clean_listings(spark, data_dir, through="review_scores_rating")
+    reviews, calendar = _dated_reviews(spark, data_dir), typed(spark, data_dir, CALENDAR)
+    return neighbourhoods.superhost_comparison(listings, reviews, calendar, snapshot_date)
 
 
 def neighbourhood_desirability(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
     """Neighbourhoods ranked by location scores, recent reviews and how full their calendars are."""
-    listings, reviews = clean_listings(spark, data_dir, through="review_scores_location"), _dated_reviews(spark, data_dir)
-    return neighbourhoods.neighbourhood_desirability(listings, reviews, typed(spark, data_dir, CALENDAR), snapshot_date)
+    listings = clean_listings(spark, data_dir, through="review_scores_location")
+    reviews, calendar = _dated_reviews(spark, data_dir), typed(spark, data_dir, CALENDAR)
+    return neighbourhoods.neighbourhood_desirability(listings, reviews, calendar, snapshot_date)
 
 
 def review_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:

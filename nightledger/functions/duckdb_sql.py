@@ -42,7 +42,8 @@ def is_object(text: str) -> str:
 def ratio(total: str, count: str) -> str:
     """A quotient to two places. DuckDB divides decimals as doubles, so this counts in millionths."""
     millionths = f"CAST(CAST({total} AS DECIMAL(28,6)) * 1000000 AS HUGEINT)"
-    cents = f"sign({millionths}) * ((abs({millionths}) + 5000 * ({count})) // (10000 * nullif({count}, 0)))"
+    size = f"nullif(abs(CAST({count} AS HUGEINT)), 0)"
+    cents = f"sign({millionths}) * sign({count}) * ((abs({millionths}) + 5000 * {size}) // (10000 * {size}))"
     return f"CAST(CAST({cents} AS DECIMAL(20,0)) * 0.01 AS DECIMAL(18,2))"
 
 

@@ -76,7 +76,8 @@ def snapshot_churn(archive: DataFrame) -> DataFrame:
     departure = F.when(F.col("leaves"), "removed")
     changes = F.stack(F.lit(2), "snapshot_date", arrival, "next_snapshot", departure).alias("snapshot_date", "change")
     change = F.col("change")
-    return rows.select("neighbourhood", changes).where(change.isNotNull()).groupBy("snapshot_date", "neighbourhood").agg(
+    events = rows.select("neighbourhood", changes).where(change.isNotNull())
+    return events.groupBy("snapshot_date", "neighbourhood").agg(
         F.count_if(change == "added").alias("added"),
         F.count_if(change == "removed").alias("removed"),
         F.count_if(change.isin("unchanged", "repriced")).alias("kept"),

@@ -75,7 +75,8 @@ PUBLICATION_VERDICTS = f"""{_SNAPSHOT_MARTS},
 
 REBUILD_ATTEMPTS = f"""
     WITH attempts AS (
-        SELECT snapshot_date, snapshot_date NOT IN (SELECT snapshot_date FROM ({MALFORMED_ARCHIVE_VALUES})) AS succeeded,
+        SELECT snapshot_date,
+               snapshot_date NOT IN (SELECT snapshot_date FROM ({MALFORMED_ARCHIVE_VALUES})) AS succeeded,
                count(*) FILTER (id <> '') AS size
         FROM listing_archive GROUP BY snapshot_date)
     SELECT attempts.snapshot_date, attempts.succeeded, good.snapshot_date AS serving_snapshot, good.size AS serving_rows

@@ -46,11 +46,11 @@ def price_factor_model(listings: DataFrame, penalty: float = 1.0) -> DataFrame:
 
 def price_prediction(listings: DataFrame) -> DataFrame:
     """A fair price for every listing, learned on a log scale from the plausible prices of the training rows."""
-    rows = listings.withColumn("usage", F.when(has_plausible_price(), train_or_test("listing_id")).otherwise("unpriced"))
+    usage = F.when(has_plausible_price(), train_or_test("listing_id")).otherwise("unpriced")
     counts = ("accommodates", "bedrooms", "beds", "minimum_nights", "reviews_per_month")
     plain = ("accommodates", "review_scores_rating", "review_scores_location", "host_is_superhost", "instant_bookable")
     predicted = fit_and_predict(
-        rows.withColumn("label", F.when(F.col("usage") == TRAIN, F.log("price"))),
+        listings.withColumns({"usage": usage, "label": F.when(usage == TRAIN, F.log("price"))}),
         numbers={f"log_{name}": damped(name) for name in counts} | {name: F.col(name) for name in plain},
         categories=["room_type", "property_type"],
         groups=["neighbourhood", "host_id"],

@@ -25,7 +25,8 @@ def fit_and_predict(
     number of rows' worth of evidence that a coefficient is zero. Predictions stay within the range of the labels.
     """
     train = require_present(rows, ["label"])
-    row_count, train_count, least, greatest = rows.agg(F.count("*"), F.count("label"), F.min("label"), F.max("label")).first()
+    overview = rows.agg(F.count("*"), F.count("label"), F.min("label"), F.max("label"))
+    row_count, train_count, least, greatest = overview.first()
     if least == greatest:
         return rows.withColumn("prediction", F.lit(least).cast("double"))
 

@@ -32,7 +32,8 @@ def rating_imputation(listings: DataFrame) -> DataFrame:
         groups=["neighbourhood", "host_id"],
         penalty=20,
     )
-    return predicted.select("listing_id", "usage", rating.alias("rating"), F.col("prediction").alias("predicted_rating"))
+    estimate = F.col("prediction").alias("predicted_rating")
+    return predicted.select("listing_id", "usage", rating.alias("rating"), estimate)
 
 
 def superhost_prediction(listings: DataFrame, penalty: float = 10) -> DataFrame:

@@ -31,7 +31,8 @@ _MIN_COMMENTS_PER_UPDATE = 4_000
 
 def review_comments(reviews_raw: DataFrame, listings: DataFrame) -> DataFrame:
     """Each clean review of a known listing that has a comment, with its `neighbourhood` and all its `words`."""
-    reviews = keep_greatest(type_leniently(reviews_raw, REVIEWS, ["comments"]).select(*REVIEWS.columns, "comments"), REVIEWS.key)
+    typed = type_leniently(reviews_raw, REVIEWS, ["comments"])
+    reviews = keep_greatest(typed.select(*REVIEWS.columns, "comments"), REVIEWS.key)
     comments = require_present(reviews, not_empty=["comments"]).select("listing_id", "review_id", "comments")
     placed = salted_join(comments, listings.select("listing_id", "neighbourhood"), ["listing_id"])
     words = F.regexp_extract_all(F.regexp_replace(F.lower("comments"), _MARKUP, " "), F.lit(_WORD), 0)
@@ -63,14 +64,16 @@ def comment_themes(comments: DataFrame, theme_count: int = 8, vocabulary_size: i
     arranged = comments.repartition(tasks, "review_id").sortWithinPartitions("review_id")
     counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(arranged)
     batch_share = min(1.0, max(1 / _UPDATES, _MIN_COMMENTS_PER_UPDATE / comments.count()))
-    model = LDA(k=theme_count, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0).fit(counted)
+    learner = LDA(k=theme_count, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0)
+    model = learner.fit(counted)
 
-    mixtures = model.transform(counted).select("neighbourhood", vector_to_array(F.col("topicDistribution")).alias("mix"))
+    mixtures = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
     weights = F.array(*[F.sum(F.col("mix")[topic]) for topic in range(theme_count)])
     places = written(mixtures.groupBy("neighbourhood").agg(weights.alias("mix")))
     (market,) = places.agg(weights).first()
 
-    terms = {row.topic: [vocabulary[index] for index in row.termIndices] for row in model.describeTopics(_TERMS_SHOWN).collect()}
+    described = model.describeTopics(_TERMS_SHOWN).collect()
+    terms = {row.topic: [vocabulary[index] for index in row.termIndices] for row in described}
     # Each comment's mixture adds up to 1, or to 0 without a known word.
     total = F.aggregate("mix", F.lit(0.0), lambda left, right: left + right)
     themes = [

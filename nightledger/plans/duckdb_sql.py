@@ -32,7 +32,8 @@ def _typed_columns(entity: Entity, text: str) -> list[str]:
 
 def staged(entity: Entity, source: str) -> str:
     """The staged rows of a source that has no malformed value."""
-    present = [f"raw.{name} IS NOT NULL" for name in entity.not_null] + [f"raw.{name} <> ''" for name in entity.not_empty]
+    present = [f"raw.{name} IS NOT NULL" for name in entity.not_null]
+    present += [f"raw.{name} <> ''" for name in entity.not_empty]
     return f"SELECT {', '.join(_typed_columns(entity, 'raw.{}'))} FROM {source} raw WHERE {' AND '.join(present)}"
 
 
@@ -102,7 +103,10 @@ def _control_totals(sources: dict[Entity, str], rows: str = "ALL", with_bronze:
     ]
     if with_bronze:
         tables += [("bronze", entity.bronze_table, f"FROM {source}", "NULL") for entity, source in sources.items()]
-    silver = [f"{entity.silver_table} AS (SELECT {rows} * FROM ({staged(entity, sources[entity])}))" for entity in sources]
+    silver = [
+        f"{entity.silver_table} AS (SELECT {rows} * FROM ({staged(entity, source)}))"
+        for entity, source in sources.items()
+    ]
     return f"WITH {', '.join(silver)} " + sql.union_all(
         f"""SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count,
                    CAST(sum({column}) AS DECIMAL(28,6)) AS control_total FROM ({table})"""
@@ -116,7 +120,8 @@ STG_CALENDAR = staged(CALENDAR, "calendar_raw")
 
 _SCRAPED_LISTINGS = typed(LISTINGS, "listings_raw", [f"{sql.day('last_scraped')} AS scraped"])
 CLEAN_LISTINGS = f"""
-    SELECT * EXCLUDE (scraped) FROM ({greatest_rows(_SCRAPED_LISTINGS, "listing_id", ["scraped", *LISTINGS.columns])})"""
+    SELECT * EXCLUDE (scraped)
+    FROM ({greatest_rows(_SCRAPED_LISTINGS, "listing_id", ["scraped", *LISTINGS.columns])})"""
 CLEAN_REVIEWS = greatest_rows(typed(REVIEWS, "reviews_raw"), "review_id", REVIEWS.columns)
 CLEAN_CALENDAR = greatest_rows(typed(CALENDAR, "calendar_raw"), "listing_id, calendar_date", CALENDAR.columns)
 
@@ -154,7 +159,8 @@ SPLIT_FILES = r"""
 
 _FILE_RECORDS = f"SELECT file_name, records[1] AS header, unnest(records[2:]) AS fields FROM ({SPLIT_FILES})"
 _FILE_CELLS = f"""
-    SELECT file_name, unnest(header) AS name, nullif(unnest(fields[:len(header)]), '') AS value FROM ({_FILE_RECORDS})"""
+    SELECT file_name, unnest(header) AS name, nullif(unnest(fields[:len(header)]), '') AS value
+    FROM ({_FILE_RECORDS})"""
 
 
 def file_records(entity: Entity, columns: Sequence[str], text: str = "coalesce({}, '')") -> str:

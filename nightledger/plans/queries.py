@@ -119,7 +119,9 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bronze_summary(warehouse).drop("column_no")
 
 
-def load_raw_database(spark: SparkSession, data_dir: str, database: Database | None = None, loads: int = 2) -> DataFrame:
+def load_raw_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, loads: int = 2
+) -> DataFrame:
     """Load the delivered files into a database, each load replacing the last; return what each column holds there.
 
     The default database lives inside this process. On a cluster, pass one that the executors can reach.

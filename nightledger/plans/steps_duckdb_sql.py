@@ -57,7 +57,8 @@ CALENDAR_LISTING_PAIRS = f"""
 LISTING_REVIEW_PAIRS = f"""
     SELECT listing_id, host_id, review_id, review_date
     FROM ({CLEAN_LISTINGS}) LEFT JOIN ({STG_REVIEWS}) USING (listing_id)"""
-LISTINGS_BY_AREA = f"SELECT neighbourhood_group, neighbourhood, room_type, listing_id FROM ({STG_LISTINGS}) ORDER BY ALL"
+LISTINGS_BY_AREA = f"""
+    SELECT neighbourhood_group, neighbourhood, room_type, listing_id FROM ({STG_LISTINGS}) ORDER BY ALL"""
 LISTINGS_BY_REVIEWS = f"SELECT number_of_reviews, listing_id FROM ({STG_LISTINGS}) ORDER BY ALL DESC NULLS FIRST"
 
 LISTINGS_PER_SEGMENT = f"""

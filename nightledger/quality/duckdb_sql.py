@@ -14,7 +14,8 @@ STAGING_TESTS = f"""
                count(*) - count(listing_id) AS failures FROM listings
         UNION ALL SELECT 'stg_listings', 'listing_id', 'unique', count(listing_id)
                   FROM (SELECT listing_id FROM listings GROUP BY 1 HAVING count(*) > 1)
-        UNION ALL SELECT 'stg_reviews', 'review_id', 'not_null', count(*) - count(review_id) FROM ({plans.STG_REVIEWS}))"""
+        UNION ALL SELECT 'stg_reviews', 'review_id', 'not_null', count(*) - count(review_id)
+                  FROM ({plans.STG_REVIEWS}))"""
 
 METRIC_COUNTS = {
     "completeness": "count(neighbourhood || room_type || avg_price || listing_count)",
@@ -140,7 +141,8 @@ REVIEW_COUNT_RECONCILIATION = f"""
 PRICE_OUTLIERS = f"""
     WITH listings AS (SELECT *, (neighbourhood, room_type) AS segment FROM ({plans.CLEAN_LISTINGS})),
          quartiles AS (
-             SELECT segment, {sql.quantile("price", 0.25, 4)} AS segment_q1, {sql.quantile("price", 0.75, 4)} AS segment_q3
+             SELECT segment, {sql.quantile("price", 0.25, 4)} AS segment_q1,
+                    {sql.quantile("price", 0.75, 4)} AS segment_q3
              FROM listings WHERE price > 0 AND price <= 10000 GROUP BY 1)
     SELECT listing_id, neighbourhood, room_type, price,
            CASE WHEN price <= 0 THEN 'not_positive' WHEN price > 10000 THEN 'extreme'
@@ -163,6 +165,7 @@ ABANDONED_LISTINGS = f"""
          ahead AS (SELECT listing_id, calendar_date, available FROM ({plans.CLEAN_CALENDAR})
                    WHERE calendar_date >= DATE '2025-09-23')
     SELECT listing_id, host_id, neighbourhood, latest_review,
-           CAST(DATE '2025-09-23' - latest_review AS INTEGER) AS days_since_review, count(calendar_date) AS calendar_days
+           CAST(DATE '2025-09-23' - latest_review AS INTEGER) AS days_since_review,
+           count(calendar_date) AS calendar_days
     FROM ({plans.CLEAN_LISTINGS}) LEFT JOIN reviews USING (listing_id) LEFT JOIN ahead USING (listing_id)
     WHERE coalesce(latest_review < DATE '2024-09-23', true) GROUP BY ALL HAVING count(*) FILTER (available) = 0"""

@@ -54,8 +54,8 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings, hosts and guests that hold at least 1% of a raw feed."""
     reports = [
-        profiles.dominant_values(load_table(spark, data_dir, table), column).select(F.lit(table).alias("table_name"), "*")
-        for table, column in WATCHED_KEYS
+        profiles.dominant_values(load_table(spark, data_dir, name), column).select(F.lit(name).alias("table_name"), "*")
+        for name, column in WATCHED_KEYS
     ]
     return reduce(DataFrame.union, reports)
 
@@ -93,7 +93,8 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze table's rows divided into keyless, duplicate, orphan and usable ones."""
     listings = clean_listings(spark, data_dir, through="listing_id")
     raw = {entity: load_table(spark, data_dir, entity.bronze_table) for entity in ENTITIES}
-    return reduce(DataFrame.union, [reconciliation.layer_reconciliation(raw[entity], entity, listings) for entity in raw])
+    reports = [reconciliation.layer_reconciliation(raw[entity], entity, listings) for entity in ENTITIES]
+    return reduce(DataFrame.union, reports)
 
 
 def review_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from nightledger.sources.scratch import written
 
 _PARTITION = ["topic", "partition_no"]
 
-# Offsets are unique within a partition, so a block of 2**20 offsets never holds more messages than that.
-_OFFSET_BLOCK_BITS = 20
+# Offsets are unique within a partition, so a block of 2**13 offsets never holds more messages than that.
+_OFFSET_BLOCK_BITS = 13
 
 # Folds partition and offset into one number, whose minimum Spark finds without sorting.
 _OFFSET_RANGE = Decimal(2**64)

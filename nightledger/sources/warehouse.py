@@ -72,8 +72,8 @@ class Table:
         if partition_by is None:
             frame.write.mode("append").parquet(folder.path)
             return Version(frame.schema.jsonValue(), [folder.name])
-        # Rebalancing gathers each partition into few files, and splits a large one over many tasks.
-        frame.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(folder.path)
+        # Partitions are months or coarser, so each task writes a few files and the rows need no further shuffle.
+        frame.write.mode("append").partitionBy(partition_by).parquet(folder.path)
         folders = [f"{folder.name}/{name}" for name in folder.names(f"{partition_by}=*")]
         return Version(frame.schema.jsonValue(), folders, partition_by)
 

@@ -11,8 +11,6 @@ from nightledger.plans.entities import CALENDAR, LISTINGS, REVIEWS
 from tests.builders import MARKET, listing, night, raw_table, review
 from tests.support import in_order, rows_of
 
-HOST_MEASURES = ("host_id", "total_listings", "total_reviews", "avg_rating", "avg_listing_price", "review_count_verified")
-
 
 def staged(spark, entity, rows=None):
     return silver.stage(raw_table(spark, entity, MARKET[entity] if rows is None else rows), entity)
@@ -31,7 +29,7 @@ def test_pricing_counts_only_positive_prices_and_rounds_half_cents_up(spark):
 )
 def test_host_measures_weigh_a_listing_by_its_reviews_or_once(spark, weighting, measures):
     hosts = gold.host_performance(staged(spark, LISTINGS), staged(spark, REVIEWS), weighting)
-    assert rows_of(hosts, *HOST_MEASURES) == [
+    assert rows_of(hosts.drop("host_name", "host_is_superhost", "host_response_rate")) == [
         (10, 2, *measures, 3),
         (20, 2, 0, None, Decimal("50.04"), 0),
         (30, 1, 0, None, None, 0),

@@ -2,7 +2,6 @@
 
 import random
 from datetime import date
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -65,7 +64,8 @@ def test_predicted_prices_beat_the_median_on_held_out_listings(spark, large_data
     result = queries.price_prediction(spark, large_data_dir).toPandas()
     assert len(result) == len(market) and np.isfinite(np.log(result.predicted_price)).all()
     train, test = (result[result.usage == usage].astype({"price": float}) for usage in ("train", "test"))
-    error, baseline = (np.log(guess / test.price).abs().mean() for guess in (test.predicted_price, train.price.median()))
+    guesses = test.predicted_price, train.price.median()
+    error, baseline = (np.log(guess / test.price).abs().mean() for guess in guesses)
     assert error <= 0.75 * baseline
 
 
@@ -108,7 +108,7 @@ def test_models_answer_without_training_rows_and_with_only_one(spark):
     assert rows_of(prices.price_factor_model(untrained)) == []
     assert rows_of(segments.market_segments(untrained)) == [(5, 0)]
     one_example = cleaned(spark, [held_out, listing(1, review_scores_rating=4.5)])
-    assert rows_of(reputation.rating_imputation(one_example)) == [(1, "train", Decimal("4.5"), 4.5), (5, "test", 3, 4.5)]
+    assert rows_of(reputation.rating_imputation(one_example)) == [(1, "train", 4.5, 4.5), (5, "test", 3, 4.5)]
 
 
 def test_segments_are_compact_and_listings_lie_nearest_their_own(spark, large_data_dir, market):

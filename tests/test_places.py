@@ -23,7 +23,8 @@ def _places() -> dict[int, tuple[float, float]]:
         offsets = [(generator.uniform(-degrees, degrees), generator.uniform(-degrees, degrees)) for _ in range(count)]
         return [(latitude + north, (longitude + east + 180) % 360 - 180) for north, east in offsets]
 
-    town, block, date_line = around(42.35, -71.06, 0.006, 150), around(42.35, -71.06, 1e-4, 40), around(0, 180, 1e-3, 20)
+    town, block = around(42.35, -71.06, 0.006, 150), around(42.35, -71.06, 1e-4, 40)
+    date_line = around(0, 180, 1e-3, 20)
     tower = [(42.3509, -71.06)] * 60
     pole = [(89.9996, longitude) for longitude in range(-180, 180, 45)]
     spots = [(round(north, 9), round(east, 9)) for north, east in [*town, *block, *tower, *date_line, *pole, (-30, 20)]]
@@ -31,7 +32,9 @@ def _places() -> dict[int, tuple[float, float]]:
 
 
 PLACES = _places()
-METRES = {one: {other: metres_between(PLACES[one], PLACES[other]) for other in PLACES if other != one} for one in PLACES}
+METRES = {
+    one: {other: metres_between(PLACES[one], PLACES[other]) for other in PLACES if other != one} for one in PLACES
+}
 UNLOCATED = [listing(10_001, latitude=None), listing(10_002, latitude=91), listing(10_003, longitude=-181)]
 
 

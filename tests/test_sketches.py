@@ -58,7 +58,8 @@ def test_price_percentiles_are_within_one_percent_of_their_rank(spark, data_dir)
 
 def test_guest_estimates_and_their_totals_are_within_five_percent(spark, large_data_dir):
     statement = f"""
-        SELECT neighbourhood, year(review_date) AS review_year, count(*) AS reviews, count(DISTINCT reviewer_id) AS guests
+        SELECT neighbourhood, year(review_date) AS review_year,
+               count(*) AS reviews, count(DISTINCT reviewer_id) AS guests
         FROM ({CLEAN_REVIEWS}) JOIN ({CLEAN_LISTINGS}) USING (listing_id)
         WHERE reviewer_id IS NOT NULL AND neighbourhood IS NOT NULL GROUP BY CUBE (1, 2)"""
     exact = run_sql(statement, large_data_dir).to_pandas()

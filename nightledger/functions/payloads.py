@@ -1,6 +1,6 @@
 """JSON payloads and the free text inside them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,12 +34,20 @@ def json_strings(text: Column) -> Column:
     return F.transform(strings, lambda item: item.cast("string"))
 
 
-def unify_line_breaks(text: Column) -> Column:
-    """The text with each CRLF or lone CR turned into LF."""
-    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+def _replaced(column: str, replacements: Mapping[str, str]) -> str:
+    # These rules run over every column of wide tables, and one SQL text is built far faster than nested calls.
+    text = quoted(column)
+    for old, new in replacements.items():
+        text = f"replace({text}, '{old}', '{new}')"
+    return text
 
 
-def one_line(text: Column) -> Column:
-    """The text with each line break or tab turned into one space; null for empty text."""
-    space = F.lit(" ")
-    return F.when(text != "", F.replace(F.replace(unify_line_breaks(text), F.lit("\n"), space), F.lit("\t"), space))
+def unify_line_breaks(column: str) -> Column:
+    """A text column with each CRLF or lone CR turned into LF."""
+    return F.expr(_replaced(column, {"\r\n": "\n", "\r": "\n"}))
+
+
+def one_line(column: str) -> Column:
+    """A text column with each line break or tab turned into one space; null for empty text."""
+    spaced = _replaced(column, dict.fromkeys(["\r\n", "\r", "\n", "\t"], " "))
+    return F.expr(f"CASE WHEN {quoted(column)} != '' THEN {spaced} END")

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.functions.columns import quoted
+
 # Nightly prices above this are treated as data errors or as ways to block a listing.
 EXTREME_PRICE = 10_000
 
@@ -43,5 +45,6 @@ def computed_once(frame: DataFrame, *names: str) -> DataFrame:
     Catalyst copies a projected expression into every filter that it pushes down, but it pushes no filter on
     a generator's output below the generator.
     """
-    fenced = frame.withColumn("_once", F.explode(F.array(F.struct(*names))))
-    return fenced.withColumns({name: F.col("_once")[name] for name in names}).drop("_once")
+    others = [name for name in frame.columns if name not in names]
+    fenced = frame.selectExpr(*map(quoted, others), f"inline(array(struct({', '.join(map(quoted, names))})))")
+    return fenced.selectExpr(*map(quoted, frame.columns))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.columns import named
 from nightledger.functions.payloads import json_object, json_record, one_line, unify_line_breaks
 from nightledger.operators.filters import computed_once
 from nightledger.sources.csv_files import HEADER, CsvRecords, header_names
@@ -22,7 +21,7 @@ def encode_records(records: CsvRecords) -> DataFrame:
     """
 
     def payload(header: str) -> Column:
-        values = [unify_line_breaks(named(name)).alias(name) for name in header_names(header)]
+        values = [unify_line_breaks(name).alias(name) for name in header_names(header)]
         return F.when(F.col(HEADER) == header, F.to_json(F.struct(*values)))
 
     return records.keep_empty().frame.select(F.coalesce(*map(payload, records.headers)).alias("payload"))
@@ -60,4 +59,4 @@ def decode_messages(
 
 def flatten_text(frame: DataFrame) -> DataFrame:
     """Put every text value on one line without tabs, and turn empty text into null."""
-    return frame.withColumns({name: one_line(named(name)) for name, kind in frame.dtypes if kind == "string"})
+    return frame.withColumns({name: one_line(name) for name, kind in frame.dtypes if kind == "string"})

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from nightledger.operators.filters import computed_once
 from nightledger.sources.scratch import written
 
 
@@ -19,7 +20,9 @@ def _earlier_rows(partition: str, order: str) -> WindowSpec:
 def _in_blocks(frame: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
     # Structs compare null fields as equal, so one column serves the join and the window with one shuffle.
     group = F.struct(*keys) if keys else F.lit(0)
-    return frame.withColumn("_block", F.struct(group.alias("group"), block.alias("number")))
+    rows = frame.withColumn("_block", F.struct(group.alias("group"), block.alias("number")))
+    # The summaries and the rows then ask for the same columns, so Spark shares the shuffles that produce them.
+    return computed_once(rows, *rows.columns)
 
 
 def running_total(frame: DataFrame, keys: Sequence[str], order: str, block: Column, value: str) -> DataFrame:

@@ -19,12 +19,13 @@ from nightledger.functions.measures import (
     rounded_percent,
 )
 from nightledger.functions.parsing import month_start
-from nightledger.operators.filters import in_segment, positive_price
+from nightledger.operators.filters import in_segment, positive_price, require_present
 from nightledger.operators.grouping import distinct_counts, group_count
 from nightledger.operators.joins import join_groups, salted_join
 from nightledger.operators.quantiles import FREQUENCY, quantile, rank_values
 from nightledger.operators.sorting import ascending, descending, sort_ascending, sort_descending, top_ranked
 from nightledger.plans.entities import CALENDAR, LISTINGS, REVIEWS, Entity
+from nightledger.sources.scratch import written
 
 ENTIRE_HOME = "Entire home/apt"
 AREA = ("neighbourhood", "neighbourhood_group")
@@ -79,15 +80,18 @@ def verified_review_counts(owners: DataFrame, reviews: DataFrame, keys: Sequence
     `owners` holds distinct rows of `listing_id` and `keys`. Nearly every review id belongs to one listing, and
     those add up from per-listing counts. Only the ids seen under several listings are joined one by one.
     """
-    spans = reviews.groupBy("review_id").agg(
-        F.min("listing_id").alias("listing_id"), (F.min("listing_id") < F.max("listing_id")).alias("shared")
-    )
-    sole = group_count(spans.where(~F.col("shared")), ["listing_id"], "reviews")
-    mentions = reviews.select("review_id", "listing_id").distinct()
-    shared = salted_join(mentions, spans.where("shared").select("review_id"), ["review_id"], "semi")
-    counts = owners.join(sole, "listing_id").select(*keys, "reviews").unionByName(
-        distinct_counts(salted_join(shared, owners, ["listing_id"]), keys, reviews="review_id")
+    first, last = F.min("listing_id"), F.max("listing_id")
+    ids = reviews.groupBy("review_id").agg(
+        first.alias("listing_id"), F.when(first < last, F.col("review_id")).alias("shared_id")
     )
+    tallies = written(group_count(ids, ["listing_id", "shared_id"], "reviews"))
+    counts = owners.join(tallies.where(F.col("shared_id").isNull()), "listing_id").select(*keys, "reviews")
+
+    shared_ids = require_present(tallies, ["shared_id"]).select(F.col("shared_id").alias("review_id"))
+    if not shared_ids.isEmpty():
+        mentions = salted_join(reviews.select("review_id", "listing_id"), written(shared_ids), ["review_id"], "semi")
+        owned = salted_join(written(mentions.distinct()), owners, ["listing_id"])
+        counts = counts.unionByName(distinct_counts(owned, keys, reviews="review_id"))
     return counts.groupBy(*keys).agg(F.sum("reviews").alias("review_count_verified"))
 
 

@@ -10,27 +10,37 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Unlike Spark's default type, this one has Parquet statistics, so filters on a time can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, such as one that types all the listing columns. Spark then splits it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A megabyte of raw calendar holds about a million rows, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "64k",
     # The sketches are small enough for a task to keep this many groups before it falls back to sorting.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Recording the Python call site of every column doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
 
 
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session the settings that suit these jobs, except for those that it already has a value for."""
+    for key, value in _DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this library's defaults. Sizing and `spark.checkpoint.dir` are left to the cluster."""
-    builder = SparkSession.builder.appName("nightledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("nightledger").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

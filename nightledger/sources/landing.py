@@ -26,6 +26,9 @@ from nightledger.sources.local import local_rows
 from nightledger.sources.locations import Location, literal_path
 from nightledger.sources.warehouse import Table
 
+# Cuts a large delivered file into pieces that later steps can read side by side.
+_RECORDS_PER_FILE = 1_000_000
+
 
 class LandingArea:
     """Landed records, in one batch per run and kind of file."""
@@ -80,7 +83,8 @@ class LandingArea:
         batch = self._batches.new_folder("batch")
         layouts = detect_layouts(self.spark, files)
         if layouts:
-            read_layouts(self.spark, layouts).frame.write.mode("append").parquet(batch.path)
+            writer = read_layouts(self.spark, layouts).frame.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+            writer.mode("append").parquet(batch.path)
         counts = self.read({batch.name: []}).frame.groupBy(F.col(SOURCE_FILE).alias("source_file")).count()
         headers = [(file, layouts[file].header if file in layouts else None) for file in files]
         entries = local_rows(self.spark, headers, "source_file string, header string")

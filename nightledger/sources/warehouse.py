@@ -68,12 +68,15 @@ class Table:
     def prepare(self, frame: DataFrame, partition_by: str | None = None) -> Version:
         """Write rows that no reader sees until they are passed to `publish`."""
         folder = self._data.new_folder("_write=part")
+        try:
+            # Partitions are weeks or coarser, so each task writes a few files and the rows need no further shuffle.
+            frame.write.parquet(folder.path, mode="append", partitionBy=partition_by)
+        except Exception:
+            folder.remove()
+            raise
         self._own_folders.append(folder)
         if partition_by is None:
-            frame.write.mode("append").parquet(folder.path)
             return Version(frame.schema.jsonValue(), [folder.name])
-        # Partitions are months or coarser, so each task writes a few files and the rows need no further shuffle.
-        frame.write.mode("append").partitionBy(partition_by).parquet(folder.path)
         folders = [f"{folder.name}/{name}" for name in folder.names(f"{partition_by}=*")]
         return Version(frame.schema.jsonValue(), folders, partition_by)
 

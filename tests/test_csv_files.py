@@ -46,6 +46,23 @@ def test_columns_are_matched_by_name_and_ragged_records_padded_or_cut(spark, tmp
     assert rows_of(kept) == [("1", "", "", ""), ("2", "", "", ""), ("3", "30", "", ""), ("4", "40", "", "")]
 
 
+@pytest.mark.parametrize(
+    ("odd_line", "odd_record", "is_divided"),
+    [
+        ('x,"$1,250 ""net"""', ("x", '$1,250 "net"'), True),
+        ('x,"a\nb"', ("x", "a\nb"), False),
+        (" ", (" ", None), False),
+    ],
+)
+def test_a_large_file_is_divided_only_if_each_line_is_a_record(spark, tmp_path, odd_line, odd_record, is_divided):
+    records = [(str(number), "$100.00") for number in range(30_000)]
+    lines = ["\N{BYTE ORDER MARK}id,price", *map(",".join, records), "", odd_line, "short"]
+    write_file(tmp_path / "calendar.csv", "\r\n".join(lines))
+    values = read_csv_text(spark, str(tmp_path), "calendar.csv").values()
+    assert (values.rdd.getNumPartitions() > 1) == is_divided
+    assert rows_of(values) == in_order([*records, odd_record, ("short", None)])
+
+
 def test_a_missing_kind_of_file_is_an_error(spark, tmp_path):
     write_file(tmp_path / "reviews.csv", "id\n1\n")
     with pytest.raises(FileNotFoundError, match="listings.csv"):

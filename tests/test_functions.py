@@ -55,7 +55,6 @@ def test_decimals_also_allow_a_point_and_an_exponent(spark):
         (parsing.flag_or_null, {"t": True, "T": False, "": False, None: None}),
         (parsing.empty_to_null, {"": None, " ": " "}),
         (parsing.sentinel_to_null, {"N/A": None, "n/a": "n/a", "": ""}),
-        (payloads.one_line, {"a\r\nb\rc\nd\te\\n": "a b c d e\\n", "\r\r\n": "  ", " ": " ", "": None}),
         (payloads.json_strings, {'["a", 1, null, ["b"], "\\u00e9"]': ["a", "é"], '["a"': None, '{"a": "b"}': None}),
     ],
 )
@@ -63,6 +62,11 @@ def test_text_rules(spark, rule, expected):
     assert outputs(spark, rule, expected) == expected
 
 
+def test_each_line_break_or_tab_becomes_one_space(spark):
+    expected = {"a\r\nb\rc\nd\te\\n": "a b c d e\\n", "\r\r\n": "  ", " ": " ", "": None}
+    assert outputs(spark, lambda _: payloads.one_line("text"), expected) == expected
+
+
 def test_dates_must_be_real_and_fully_written(spark):
     texts = ["2025", "2025-09", "2025-9-3", "2025-02-30", "2025-09-23 x", " 2025-09-23", "2025-09-23\n", "0000-01-01"]
     assert outputs(spark, parsing.try_date, texts) == dict.fromkeys(texts)

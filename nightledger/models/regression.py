@@ -24,15 +24,18 @@ def fit_and_predict(
     Group effects are added in the order given, so list wide groups first. `penalty` is the ridge penalty, as the
     number of rows' worth of evidence that a coefficient is zero. Predictions stay within the range of the labels.
     """
-    train = require_present(rows, ["label"])
-    overview = rows.agg(F.count("*"), F.count("label"), F.min("label"), F.max("label"))
-    row_count, train_count, least, greatest = overview.first()
+    overview = rows.agg(F.count("*"), F.count("label"), F.min("label"), F.avg("label"), F.max("label"))
+    row_count, train_count, least, mean, greatest = overview.first()
     if least == greatest:
         return rows.withColumn("prediction", F.lit(least).cast("double"))
 
-    rows = rows.withColumn("features", feature_vector(train, numbers, categories))
-    model = LinearRegression(solver="normal", regParam=penalty / train_count).fit(require_present(rows, ["label"]))
-    predicted = model.transform(rows).drop("features")
+    train = require_present(rows, ["label"])
+    features = feature_vector(train, numbers, categories)
+    # Without the widest group's effect in the labels, no feature is rewarded for merely hinting at the group.
+    grouped = _add_group_effect(train.withColumn("prediction", F.lit(mean)), groups[0], train_count)
+    within = grouped.select(features.alias("features"), (F.col("label") - F.col("prediction") + mean).alias("label"))
+    model = LinearRegression(solver="normal", regParam=penalty / train_count).fit(within)
+    predicted = model.transform(rows.withColumn("features", features)).drop("features")
     for group in groups:
         predicted = _add_group_effect(written(predicted), group, row_count)
     return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(least)), F.lit(greatest)))

@@ -1,7 +1,8 @@
 """What guests write about: a topic model over the review comments that silver drops."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,13 @@ THEME_SCHEMA = (
 )
 
 _LANGUAGES = ("english", "french", "german", "italian", "portuguese", "russian", "spanish")
-_MARKUP = r"</?[a-z][^<>]*>"
+_MARKUP = r"</?[A-Za-z][^<>]*+>"
 _WORD = r"\p{L}[\p{L}\p{M}]+"
 _TERMS_SHOWN = 6
 
+# How far a word that all themes use is held back when naming one (Sievert and Shirley, "LDAvis", 2014).
+_COMMON_WORD_DISCOUNT = 0.4
+
 # Online LDA learns from mini-batches. Together they amount to at least one pass, and to many over few comments.
 _UPDATES = 20
 _MIN_COMMENTS_PER_UPDATE = 4_000
@@ -35,8 +39,9 @@ def review_comments(reviews_raw: DataFrame, listings: DataFrame) -> DataFrame:
     reviews = keep_greatest(typed.select(*REVIEWS.columns, "comments"), REVIEWS.key)
     comments = require_present(reviews, not_empty=["comments"]).select("listing_id", "review_id", "comments")
     placed = salted_join(comments, listings.select("listing_id", "neighbourhood"), ["listing_id"])
-    words = F.regexp_extract_all(F.regexp_replace(F.lower("comments"), _MARKUP, " "), F.lit(_WORD), 0)
-    return placed.select("review_id", "neighbourhood", words.alias("words"))
+    prose = placed.withColumn("comments", F.regexp_replace("comments", _MARKUP, " "))
+    tokenizer = RegexTokenizer(inputCol="comments", outputCol="words", pattern=_WORD, gaps=False)
+    return tokenizer.transform(prose).select("review_id", "neighbourhood", "words")
 
 
 def _vocabulary(comments: DataFrame, size: int) -> list[str]:
@@ -47,6 +52,13 @@ def _vocabulary(comments: DataFrame, size: int) -> list[str]:
     return [row.word for row in common.collect() if row.word not in stop_words][:size]
 
 
+def _typical_terms(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    """For each topic, the words that are both frequent in it and peculiar to it."""
+    weights = model.topicsMatrix().toArray()
+    relevance = np.log(weights) - _COMMON_WORD_DISCOUNT * np.log(weights.sum(axis=1, keepdims=True))
+    return [", ".join(vocabulary[word] for word in np.argsort(-topic)[:_TERMS_SHOWN]) for topic in relevance.T]
+
+
 def comment_themes(comments: DataFrame, theme_count: int = 8, vocabulary_size: int = 5_000, seed: int = 1) -> DataFrame:
     """Themes of `review_comments` by latent Dirichlet allocation: one row per neighbourhood and theme.
 
@@ -72,19 +84,18 @@ def comment_themes(comments: DataFrame, theme_count: int = 8, vocabulary_size: i
     places = written(mixtures.groupBy("neighbourhood").agg(weights.alias("mix")))
     (market,) = places.agg(weights).first()
 
-    described = model.describeTopics(_TERMS_SHOWN).collect()
-    terms = {row.topic: [vocabulary[index] for index in row.termIndices] for row in described}
+    terms = _typical_terms(model, vocabulary)
     # Each comment's mixture adds up to 1, or to 0 without a known word.
     total = F.aggregate("mix", F.lit(0.0), lambda left, right: left + right)
     themes = [
         F.struct(
             F.lit(number).alias("theme_no"),
-            F.lit(", ".join(terms[topic])).alias("theme_terms"),
+            F.lit(terms[topic]).alias("theme_terms"),
             F.round(total).cast("bigint").alias("review_count"),
             (F.col("mix")[topic] / total).alias("theme_share"),
             F.lit(market[topic] / sum(market)).alias("market_share"),
         )
-        for number, topic in enumerate(sorted(terms, key=lambda topic: -market[topic]), start=1)
+        for number, topic in enumerate(sorted(range(theme_count), key=lambda topic: -market[topic]), start=1)
     ]
     shares = places.where(total > 0).select("neighbourhood", F.inline(F.array(*themes)))
     return shares.withColumn("lift", F.col("theme_share") / F.col("market_share"))

@@ -22,8 +22,9 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, such as one that types all the listing columns. Spark then splits it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A megabyte of raw calendar holds about a million rows, so even small files are worth splitting.
+    # A megabyte of calendar holds up to a million rows, so even small files and shuffles are worth several tasks.
     "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The sketches are small enough for a task to keep this many groups before it falls back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }

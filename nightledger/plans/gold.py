@@ -19,13 +19,13 @@ from nightledger.functions.measures import (
     rounded_percent,
 )
 from nightledger.functions.parsing import month_start
-from nightledger.operators.filters import in_segment, positive_price, require_present
-from nightledger.operators.grouping import distinct_counts, group_count
-from nightledger.operators.joins import join_groups, salted_join
+from nightledger.operators.filters import in_segment, positive_price
+from nightledger.operators.grouping import group_count
+from nightledger.operators.joins import salted_join
 from nightledger.operators.quantiles import FREQUENCY, quantile, rank_values
 from nightledger.operators.sorting import ascending, descending, sort_ascending, sort_descending, top_ranked
 from nightledger.plans.entities import CALENDAR, LISTINGS, REVIEWS, Entity
-from nightledger.sources.scratch import written
+from nightledger.plans.review_counts import aggregate_with_reviews
 
 ENTIRE_HOME = "Entire home/apt"
 AREA = ("neighbourhood", "neighbourhood_group")
@@ -74,27 +74,6 @@ def top_neighbourhoods(pricing: DataFrame, room_type: str = ENTIRE_HOME, count:
     return ranked.select("rank_no", "neighbourhood", "median_price", "avg_rating", "listing_count")
 
 
-def verified_review_counts(owners: DataFrame, reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`review_count_verified`, the distinct review ids of each group of listings that has any.
-
-    `owners` holds distinct rows of `listing_id` and `keys`. Nearly every review id belongs to one listing, and
-    those add up from per-listing counts. Only the ids seen under several listings are joined one by one.
-    """
-    first, last = F.min("listing_id"), F.max("listing_id")
-    ids = reviews.groupBy("review_id").agg(
-        first.alias("listing_id"), F.when(first < last, F.col("review_id")).alias("shared_id")
-    )
-    tallies = written(group_count(ids, ["listing_id", "shared_id"], "reviews"))
-    counts = owners.join(tallies.where(F.col("shared_id").isNull()), "listing_id").select(*keys, "reviews")
-
-    shared_ids = require_present(tallies, ["shared_id"]).select(F.col("shared_id").alias("review_id"))
-    if not shared_ids.isEmpty():
-        mentions = salted_join(reviews.select("review_id", "listing_id"), written(shared_ids), ["review_id"], "semi")
-        owned = salted_join(written(mentions.distinct()), owners, ["listing_id"])
-        counts = counts.unionByName(distinct_counts(owned, keys, reviews="review_id"))
-    return counts.groupBy(*keys).agg(F.sum("reviews").alias("review_count_verified"))
-
-
 def host_performance(listings: DataFrame, reviews: DataFrame, weighting: str = "joined") -> DataFrame:
     """Listings, reported and verified reviews, rating and price per host.
 
@@ -107,18 +86,16 @@ def host_performance(listings: DataFrame, reviews: DataFrame, weighting: str = "
     owned = listings.groupBy("listing_id", *HOST_KEY).agg(
         F.sum("number_of_reviews").alias("reported"), *mean_parts("review_scores_rating"), *mean_parts("price")
     )
-    verified = verified_review_counts(owned.select("listing_id", *HOST_KEY), reviews, HOST_KEY)
-    weight = F.lit(1)
-    if weighting == "joined":
-        owned = owned.join(group_count(reviews, ["listing_id"], "review_rows"), "listing_id", "left")
-        weight = F.coalesce("review_rows", weight)
-    hosts = owned.groupBy(*HOST_KEY).agg(
+    weight = F.coalesce("review_rows", F.lit(1)) if weighting == "joined" else F.lit(1)
+    return aggregate_with_reviews(
+        owned,
+        reviews,
+        HOST_KEY,
         F.count("*").alias("total_listings"),
         F.sum(F.col("reported") * weight).alias("total_reviews"),
         merged_mean("review_scores_rating", weight).alias("avg_rating"),
         merged_mean("price", weight).alias("avg_listing_price"),
     )
-    return join_groups(hosts, verified, HOST_KEY, "left").fillna({"review_count_verified": 0})
 
 
 def monthly_availability(calendar: DataFrame, listings: DataFrame) -> DataFrame:

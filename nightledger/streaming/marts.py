@@ -18,6 +18,7 @@ from nightledger.operators.joins import join_groups, salted_join
 from nightledger.operators.messages import SEND_ORDER
 from nightledger.plans import gold
 from nightledger.plans.entities import CALENDAR, LISTINGS, REVIEWS
+from nightledger.plans.review_counts import VERIFIED, aggregate_with_reviews
 from nightledger.plans.silver import typed_messages
 from nightledger.sources.scratch import written
 from nightledger.sources.warehouse import GOLD, SILVER, Table, Warehouse
@@ -79,11 +80,9 @@ def monthly_availability(messages: DataFrame, listings: DataFrame, warehouse: Wa
 def _host_review_counts(owners: DataFrame, reviews: DataFrame) -> DataFrame:
     reviews = written(salted_join(reviews, owners.select("listing_id"), LISTINGS.key, "semi"))
     latest = reviews.groupBy("listing_id").agg(F.max("review_date").alias("latest_review"))
-    hosts = owners.join(latest, "listing_id", "left").groupBy("host_id").agg(
-        F.count("*").alias("total_listings"), F.max("latest_review").alias("latest_review")
-    )
-    counted = hosts.join(gold.verified_review_counts(owners, reviews, ["host_id"]), "host_id", "left").fillna(0)
-    return counted.select("host_id", "total_listings", "review_count_verified", "latest_review")
+    measures = F.count("*").alias("total_listings"), F.max("latest_review").alias("latest_review")
+    hosts = aggregate_with_reviews(owners.join(latest, "listing_id", "left"), reviews, ["host_id"], *measures)
+    return hosts.select("host_id", "total_listings", VERIFIED, "latest_review")
 
 
 def host_review_counts(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

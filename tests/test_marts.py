@@ -1,5 +1,6 @@
 """Silver and gold over a market that is small enough to work out by hand."""
 
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -44,6 +45,25 @@ def test_a_review_id_under_several_listings_counts_once_per_host_variant(spark):
     assert counts == [(10, 50, 1, 2), (10, None, 2, 2), (None, None, 1, 1)]
 
 
+def test_host_counts_equal_those_over_all_pairs_when_ids_repeat_on_both_sides(spark):
+    generator = random.Random(10)
+
+    def pick(count):
+        return generator.choice([0, generator.randrange(count), generator.randrange(count)])
+
+    owned = [(pick(30), pick(25)) for _ in range(80)]
+    written = [(pick(35), pick(150)) for _ in range(400)]
+    expected = []
+    for host in sorted({host for _, host in owned}):
+        places = [place for place, owner in owned if owner == host]
+        pairs = [found for place in places for found in [number for at, number in written if at == place] or [None]]
+        expected.append((host, len(set(places)), len(pairs), len(set(pairs) - {None})))
+
+    listings = staged(spark, LISTINGS, [listing(place, host_id=host, number_of_reviews=1) for place, host in owned])
+    hosts = gold.host_performance(listings, staged(spark, REVIEWS, [review(*row) for row in written]))
+    assert rows_of(hosts, "host_id", "total_listings", "total_reviews", "review_count_verified") == expected
+
+
 @pytest.mark.parametrize("copies", [1, 3])
 def test_availability_counts_every_pair_of_night_and_listing_row(spark, copies):
     listings = staged(spark, LISTINGS, MARKET[LISTINGS] * copies)

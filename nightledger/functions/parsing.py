@@ -91,7 +91,7 @@ class Parser:
     def __call__(self, text: Column, label: str = "value") -> Column:
         """The typed value. Malformed text fails the job with a message that names `label` and the text."""
         failure = F.raise_error(F.concat(F.lit(f"Malformed {label}: '"), text, F.lit("'")))
-        return F.coalesce(self.or_null(text), F.when(self._claims_value(text), failure))
+        return F.coalesce(self.or_null(text), F.when(self.claims_value(text), failure))
 
     def or_null(self, text: Column) -> Column:
         """The typed value, or null for malformed text."""
@@ -99,7 +99,16 @@ class Parser:
 
     def rejects(self, text: Column) -> Column:
         """Whether the text is malformed; never null."""
-        return self._claims_value(text) & self.or_null(text).isNull()
+        return self.claims_value(text) & self.or_null(text).isNull()
+
+    def claims_value(self, text: Column) -> Column:
+        """Whether the text is anything but one of the ways to write null; never null."""
+        claims = text.isNotNull()
+        if self.allows_empty:
+            claims &= self._without_symbols(text) != ""
+        if self.sentinel is not None:
+            claims &= text != self.sentinel
+        return claims
 
     def optional(self) -> "Parser":
         """The same parser, reading empty text as null."""
@@ -110,14 +119,6 @@ class Parser:
             text = F.replace(text, F.lit(symbol))
         return text
 
-    def _claims_value(self, text: Column) -> Column:
-        claims = text.isNotNull()
-        if self.allows_empty:
-            claims &= self._without_symbols(text) != ""
-        if self.sentinel is not None:
-            claims &= text != self.sentinel
-        return claims
-
 
 cast_integer = Parser(try_integer)
 cast_id = Parser(partial(try_integer, data_type="bigint"))

@@ -100,11 +100,15 @@ class Entity:
         """The fields without which a row is of no use."""
         return [field for field in self.fields if field.source in (*self.not_null, *self.not_empty)]
 
+    @property
+    def parsed(self) -> list[Field]:
+        """The numbers and dates, which are the fields that can be malformed."""
+        return [field for field in self.fields if isinstance(field.rule, Parser)]
+
     @cached_property
     def rejections(self) -> dict[str, Column]:
         """For each bronze column that can hold a malformed value, whether it does."""
-        parsed = [field for field in self.fields if isinstance(field.rule, Parser)]
-        return {field.source: field.rule.rejects(F.col(field.source)) for field in parsed}
+        return {field.source: field.rule.rejects(F.col(field.source)) for field in self.parsed}
 
     @cached_property
     def is_malformed(self) -> Column:

@@ -41,7 +41,7 @@ def build_silver(
 def build_gold(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
     """Replace the marts from the stored silver tables."""
     silver = {entity: warehouse.read_layer(SILVER, entity.silver_table) for mart in marts for entity in mart.inputs}
-    warehouse.replace_tables(GOLD, {mart.name: mart.build(*map(silver.get, mart.inputs)) for mart in marts})
+    warehouse.replace_tables(GOLD, {mart.name: partial(mart.build, *map(silver.get, mart.inputs)) for mart in marts})
 
 
 def control_totals(warehouse: Warehouse, layers: Collection[str] = LAYERS) -> DataFrame:

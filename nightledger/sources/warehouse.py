@@ -7,7 +7,7 @@ that it is replacing. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,11 +145,19 @@ class Table:
                 raise ValueError(f"{self.location.path} holds {stored}, not {offered}")
 
 
-def replace_together(frames: Mapping[Table, DataFrame]) -> None:
-    """Replace one or more tables. If one of them cannot be built, all keep their old rows."""
-    spark = next(iter(frames)).location.spark
-    parts = side_by_side(spark, lambda table: table.prepare(frames[table]), frames)
-    for table, part in zip(frames, parts):
+# A table's new rows, or a function that builds them if that takes Spark jobs of its own.
+Rows = DataFrame | Callable[[], DataFrame]
+
+
+def replace_together(contents: Mapping[Table, Rows]) -> None:
+    """Replace one or more tables side by side. If one of them cannot be built, all keep their old rows."""
+
+    def prepare(table: Table) -> Version:
+        rows = contents[table]
+        return table.prepare(rows if isinstance(rows, DataFrame) else rows())
+
+    spark = next(iter(contents)).location.spark
+    for table, part in zip(contents, side_by_side(spark, prepare, contents)):
         table.publish(part)
 
 
@@ -187,9 +195,9 @@ class Warehouse:
         table.replace(frame, partition_by)
         return table.read()
 
-    def replace_tables(self, layer: str, frames: Mapping[str, DataFrame]) -> None:
+    def replace_tables(self, layer: str, contents: Mapping[str, Rows]) -> None:
         """`replace_together` for tables of one layer, by name."""
-        replace_together({self.table(layer, name): frame for name, frame in frames.items()})
+        replace_together({self.table(layer, name): rows for name, rows in contents.items()})
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """Every stored table by layer and name."""

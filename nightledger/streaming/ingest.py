@@ -1,8 +1,10 @@
 """Appending typed rows to silver as they arrive, each exactly once."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -44,17 +46,28 @@ def accepted_table(entity: Entity) -> str:
     return f"accepted_{entity.name}"
 
 
+def _fault(entity: Entity) -> Column:
+    """Why a record is unusable, if it is. A value that has no typed reading is malformed."""
+    complete = all_present([field.source for field in entity.required])
+    unread = [
+        F.col(entity.name)[field.name].isNull() & field.rule.claims_value(F.col(field.source))
+        for field in entity.parsed
+    ]
+    return F.when(~complete, "missing_key").when(reduce(or_, unread), "malformed_value")
+
+
 def validate_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's bronze columns, and the first `reason` for rejecting it, or null."""
+    """Add each message's typed reading under every entity's name, and the first `reason` for rejecting it, or null."""
     sources = list(dict.fromkeys(source for entity in ENTITIES for source in entity.sources))
-    fields, topic = F.col("fields"), F.col("topic")
+    fields = F.col("fields")
+    records = with_fields(messages, sources).withColumns({source: empty_to_null(fields[source]) for source in sources})
+    readings = {entity.name: F.struct(*[field.lenient for field in entity.fields]) for entity in ENTITIES}
+
     reason = F.when(fields.isNull(), "not_an_object")
     for entity in ENTITIES:
-        complete = all_present([field.source for field in entity.required])
-        fault = F.when(~complete, "missing_key").when(entity.is_malformed, "malformed_value")
-        reason = reason.when(topic == entity.topic, fault)
-    records = with_fields(messages, sources).withColumns({source: empty_to_null(fields[source]) for source in sources})
-    return records.withColumn("reason", reason.otherwise("unknown_topic")).drop("fields")
+        reason = reason.when(F.col("topic") == entity.topic, _fault(entity))
+    judged = records.withColumns(readings).withColumn("reason", reason.otherwise("unknown_topic"))
+    return judged.select(*messages.columns, *readings, "reason")
 
 
 def route_messages(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -67,7 +80,7 @@ def route_messages(messages: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         rows = {dead_letters: batch.where(rejected).select("topic", *POSITION, "reason", "payload")}
         for entity, table in accepted.items():
             valid = in_segment(batch, "topic", entity.topic).where(~rejected)
-            rows[table] = type_leniently(valid, entity, [*POSITION, "sent_at"])
+            rows[table] = valid.select(*POSITION, "sent_at", f"{entity.name}.*")
 
         def append_once(table: Table) -> None:
             if table.label() != label:

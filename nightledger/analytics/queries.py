@@ -37,102 +37,159 @@ def _day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_day_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store by month, and return, the calendar with listing attributes and one effective nightly price."""
+    """Store by month, and return, the calendar with listing attributes and one effective nightly price.
+
+    Saves every night-level analysis the same join and the same choice among three prices.
+    """
     return Warehouse.scratch(spark).materialize(_day_facts(spark, data_dir), "listing_day_facts", GOLD, "month")
 
 
 def open_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's unbroken runs of available nights."""
+    """Each listing's unbroken runs of available nights.
+
+    A run that is shorter than the minimum stay looks like supply but cannot be booked.
+    """
     return nights.open_stretches(clean_calendar(spark, data_dir, through="minimum_nights"))
 
 
 def host_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per host, derived from the listings."""
+    """One row per host, derived from the listings.
+
+    The feeds have no host table. This also shows which hosts the host mart splits into several rows.
+    """
     return hosts.host_directory(_placed_listings(spark, data_dir))
 
 
 def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each neighbourhood's supply lies with large hosts."""
+    """How far each neighbourhood's supply lies with large hosts.
+
+    Tells commercial letting apart from residents who rent out a room.
+    """
     return hosts.host_concentration(_placed_listings(spark, data_dir))
 
 
 def host_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's estimated monthly occupancy and revenue."""
+    """Each host's estimated monthly occupancy and revenue.
+
+    An upper bound, because a night that the host blocked looks the same as a booked one.
+    """
     return hosts.host_monthly_revenue(_day_facts(spark, data_dir))
 
 
 def host_review_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of hosts who review each other."""
+    """Groups of hosts who review each other.
+
+    Traded reviews make hosts look more popular than they are.
+    """
     return hosts.host_review_rings(clean_listings(spark, data_dir, through="host_id"), _guest_reviews(spark, data_dir))
 
 
 def pricing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price distribution at every level from neighbourhood to market."""
+    """The price distribution at every level from neighbourhood to market.
+
+    Medians cannot be added up, so each wider level is computed from the listings.
+    """
     return prices.pricing_rollup(_priced_listings(spark, data_dir))
 
 
 def price_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank correlations between price and listing attributes, per room type."""
+    """Rank correlations between price and listing attributes, per room type.
+
+    A quick way to see which attributes deserve a place in a price model.
+    """
     return prices.price_factor_correlations(clean_listings(spark, data_dir, through="review_scores_location"))
 
 
 def amenity_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more listings with each amenity charge than their local peers."""
+    """How much more listings with each amenity charge than their local peers.
+
+    Comparing with peers keeps an amenity from taking the credit for an expensive area.
+    """
     amenities = prices.listing_amenities(load_table(spark, data_dir, LISTINGS.bronze_table))
     return prices.amenity_price_premium(_priced_listings(spark, data_dir), amenities)
 
 
 def price_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal and weekend price patterns per neighbourhood."""
+    """Seasonal and weekend price patterns per neighbourhood.
+
+    Each listing is measured against its own mean, so the pattern is not one of who has a calendar.
+    """
     return prices.price_seasonality(_priced_nights(spark, data_dir), _placed_listings(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate nightly price percentiles per neighbourhood and month."""
+    """Approximate nightly price percentiles per neighbourhood and month.
+
+    For charts, where a sketch is close enough and cheaper than ranking every night.
+    """
     return prices.approx_price_quantiles(_priced_nights(spark, data_dir), _placed_listings(spark, data_dir))
 
 
 def superhost_comparison(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
-    """Superhosts' listings beside the others in each neighbourhood."""
+    """Superhosts' listings beside the others in each neighbourhood.
+
+    Shows whether the badge goes with higher prices, better ratings or fuller calendars.
+    """
     listings = clean_listings(spark, data_dir, through="review_scores_rating")
     reviews, calendar = _dated_reviews(spark, data_dir), typed(spark, data_dir, CALENDAR)
     return neighbourhoods.superhost_comparison(listings, reviews, calendar, snapshot_date)
 
 
 def neighbourhood_desirability(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
-    """Neighbourhoods ranked by location scores, recent reviews and how full their calendars are."""
+    """Neighbourhoods ranked by location scores, recent reviews and how full their calendars are.
+
+    Adding up ranks combines three measures that have no common unit.
+    """
     listings = clean_listings(spark, data_dir, through="review_scores_location")
     reviews, calendar = _dated_reviews(spark, data_dir), typed(spark, data_dir, CALENDAR)
     return neighbourhoods.neighbourhood_desirability(listings, reviews, calendar, snapshot_date)
 
 
 def review_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly review volume per neighbourhood, with its trailing year and growth."""
+    """Monthly review volume per neighbourhood, with its trailing year and growth.
+
+    Bookings are not public, and reviews are their closest visible trace.
+    """
     return neighbourhoods.review_demand_trend(_dated_reviews(spark, data_dir), _placed_listings(spark, data_dir))
 
 
 def guest_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each year's new reviewers come back in later years."""
+    """How many of each year's new reviewers come back in later years.
+
+    Tells a market that keeps its guests from one that lives on first visits.
+    """
     return guests.guest_cohorts(_guest_reviews(spark, data_dir))
 
 
 def guest_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each listing draws returning guests."""
+    """How strongly each listing draws returning guests.
+
+    Unlike a review count, it favours the listings that guests move on to after trying others.
+    """
     listings = clean_listings(spark, data_dir, through="listing_id")
     return guests.guest_flow_rank(listings, _guest_reviews(spark, data_dir))
 
 
 def approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a guest sketch per neighbourhood and year; return the estimates and totals drawn from them."""
+    """Store a guest sketch per neighbourhood and year; return the estimates and totals drawn from them.
+
+    Distinct counts cannot be added up, but sketches can be merged without reading the reviews again.
+    """
     sketches = guests.guest_sketches(_guest_reviews(spark, data_dir), _placed_listings(spark, data_dir))
     return guests.approx_distinct_guests(Warehouse.scratch(spark).materialize(sketches, "guest_sketches", GOLD))
 
 
 def nearby_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's five nearest competitors within 250 metres."""
+    """Each listing's five nearest competitors within 250 metres.
+
+    These are the offers that a guest sees next to it, and so the ones to price against.
+    """
     return places.nearby_comparables(_priced_listings(spark, data_dir))
 
 
 def listing_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense hotspots of listings, across neighbourhood borders."""
+    """Dense hotspots of listings, across neighbourhood borders.
+
+    Pressure on housing builds up street by street, which averages over a neighbourhood hide.
+    """
     return places.listing_hotspots(clean_listings(spark, data_dir, through="longitude"))

@@ -4,8 +4,10 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from nightledger.analytics import queries as analytics_queries
 from nightledger.history import queries as history_queries
@@ -20,7 +22,7 @@ from nightledger.session import build_session
 from nightledger.sources.database import Database
 from nightledger.sources.landing import LandingArea
 from nightledger.sources.topics import FolderTopics, KafkaTopics, Topics
-from nightledger.sources.warehouse import GOLD, SILVER, Warehouse
+from nightledger.sources.warehouse import GOLD, LAYERS, SILVER, Warehouse
 from nightledger.streaming import jobs, runs
 from nightledger.streaming import queries as streaming_queries
 
@@ -44,6 +46,11 @@ def _required_parameters(function: Callable) -> list[str]:
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 
+def _named_date(text: str) -> tuple[str, date]:
+    name, _, value = text.partition("=")
+    return name, date.fromisoformat(value)
+
+
 class Commands:
     """One method per command. A method may return an exit status."""
 
@@ -112,13 +119,15 @@ class Commands:
 
     def stream(self) -> None:
         """Bring a streaming job's tables up to date, or with --every keep them so."""
-        name = self.options.job
-        writer = jobs.TOPIC_JOBS[name](self._topics(), self._warehouse())
-        checkpoint = f"{self.options.home}/checkpoints/{name}"
-        if self.options.every:
-            runs.follow(writer, checkpoint, self.options.every).awaitTermination()
-        else:
-            runs.drain(writer, checkpoint)
+        self._run_stream(self.options.job, jobs.TOPIC_JOBS[self.options.job](self._topics(), self._warehouse()))
+
+    def watch(self) -> None:
+        """Append the typed records of the review files that are new, or with --every keep doing so."""
+        self._run_stream("review_files", jobs.review_files(self.options.delivery, self._warehouse()))
+
+    def compact(self) -> None:
+        """Gather the small files of one table. Stop the stream that writes it first."""
+        self._warehouse().table(self.options.layer, self.options.table).compact()
 
     def sql(self) -> None:
         """Run a Spark SQL statement in which every stored table goes by its name."""
@@ -127,7 +136,15 @@ class Commands:
 
     def query(self) -> None:
         """Run a job, check, analysis or model over a folder of raw Parquet tables."""
-        self._deliver(data_folder_queries()[self.options.name](self.spark, self.options.data))
+        query = data_folder_queries()[self.options.name]
+        self._deliver(query(self.spark, self.options.data, **dict(self.options.date)))
+
+    def _run_stream(self, name: str, writer: DataStreamWriter) -> None:
+        checkpoint = f"{self.options.home}/checkpoints/{name}"
+        if self.options.every:
+            runs.follow(writer, checkpoint, self.options.every).awaitTermination()
+        else:
+            runs.drain(writer, checkpoint)
 
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, f"{self.options.home}/warehouse")
@@ -168,8 +185,11 @@ _ARGUMENTS = {
     "--csv": {"metavar": "FILE", "help": "replaces an earlier export"},
     "--every": {"metavar": "INTERVAL", "help": "such as '1 minute'"},
     "--data": {"required": True, "help": "folder of raw tables, each stored as NAME.parquet"},
+    "--date": {"type": _named_date, "action": "append", "default": [], "help": "such as snapshot_date=2025-12-09"},
     "--output": {"metavar": "FOLDER", "help": "write the result to this new Parquet folder instead of printing it"},
     "job": {"choices": sorted(jobs.TOPIC_JOBS)},
+    "layer": {"choices": LAYERS},
+    "table": {},
     "statement": {},
     "name": {"choices": sorted(data_folder_queries()), "metavar": "name", "help": "%(choices)s"},
 }
@@ -186,8 +206,10 @@ _COMMANDS = {
     Commands.check: ("--home",),
     Commands.export: ("--home", "--csv", *_DATABASE),
     Commands.stream: ("job", *_TOPICS, "--every"),
+    Commands.watch: ("--home", "--delivery", "--every"),
+    Commands.compact: ("layer", "table", "--home"),
     Commands.sql: ("statement", "--home", "--output"),
-    Commands.query: ("name", "--data", "--output"),
+    Commands.query: ("name", "--data", "--date", "--output"),
 }
 
 

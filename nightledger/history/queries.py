@@ -20,35 +20,53 @@ def _archive(spark: SparkSession, data_dir: str, through: str | None = None) ->
 
 
 def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return all snapshots, one row per snapshot and listing, with late corrections applied."""
+    """Store and return all snapshots, one row per snapshot and listing, with late corrections applied.
+
+    The base of every comparison over time. One snapshot can be reloaded without touching the others.
+    """
     table = Warehouse.scratch(spark).table(SILVER, "listing_snapshots")
     archive.store_snapshots(_raw_archive(spark, data_dir), table)
     return table.read()
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity periods of each listing's price, room type, minimum stay and host status."""
+    """Validity periods of each listing's price, room type, minimum stay and host status.
+
+    Says what a listing offered on any past date, with one row per change instead of one per snapshot.
+    """
     return archive.listing_history(_archive(spark, data_dir, through="minimum_nights"))
 
 
 def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings added, removed, kept and repriced from each snapshot to the next."""
+    """Listings added, removed, kept and repriced from each snapshot to the next.
+
+    A steady total can hide a market in which many listings come and go.
+    """
     return archive.snapshot_churn(_archive(spark, data_dir, through="price"))
 
 
 def same_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A chained price index per neighbourhood that compares each listing with itself."""
+    """A chained price index per neighbourhood that compares each listing with itself.
+
+    A median also moves when cheap listings leave; this moves only when prices do.
+    """
     return archive.same_listing_price_index(_archive(spark, data_dir, through="price"))
 
 
 def reviews_with_listing_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review with its listing's last known price and host status on that day."""
+    """Each review with its listing's last known price and host status on that day.
+
+    Joining to today's listing would credit old stays with prices that came later.
+    """
     reviews = clean_reviews(spark, data_dir, through="review_date")
     return archive.reviews_with_listing_as_of(reviews, _archive(spark, data_dir, through="price"))
 
 
 def upsert_listings(spark: SparkSession, data_dir: str, batch_count: int = 3) -> DataFrame:
-    """Merge the archive's loads in the order of their arrival; return each listing's last known state."""
+    """Merge the archive's loads in the order of their arrival; return each listing's last known state.
+
+    Remembers listings that have left the market, which the current snapshot cannot.
+    """
     table = Warehouse.scratch(spark).table(SILVER, "last_known_listings")
     for batch in merges.load_batches(_raw_archive(spark, data_dir), batch_count):
         merges.upsert_listings(table, batch)
@@ -57,7 +75,10 @@ def upsert_listings(spark: SparkSession, data_dir: str, batch_count: int = 3) ->
 
 
 def merge_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the snapshot's reviews and add the unseen ones from the topic; return the table."""
+    """Store the snapshot's reviews and add the unseen ones from the topic; return the table.
+
+    Reviews only accumulate, so there is no need to write years of them again each day.
+    """
     table = Warehouse.scratch(spark).table(SILVER, "reviews")
     merges.seed_reviews(table, clean_reviews(spark, data_dir))
     merges.merge_new_reviews(table, load_table(spark, data_dir, "topic_messages"))
@@ -65,7 +86,10 @@ def merge_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the snapshot's calendar and apply the re-scraped nights from the topic; return the table."""
+    """Store the snapshot's calendar and apply the re-scraped nights from the topic; return the table.
+
+    A new scrape covers the coming weeks, so only those months are written again.
+    """
     table = Warehouse.scratch(spark).table(SILVER, "calendar")
     merges.seed_calendar(table, clean_calendar(spark, data_dir))
     merges.upsert_calendar(table, load_table(spark, data_dir, "topic_messages"))
@@ -73,20 +97,29 @@ def upsert_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_keeps_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the silver listings from each snapshot in turn; return what was served after each attempt."""
+    """Rebuild the silver listings from each snapshot in turn; return what was served after each attempt.
+
+    Readers are better served by last quarter's table than by none.
+    """
     table = Warehouse.scratch(spark).table(SILVER, LISTINGS.silver_table)
     return backfill.rebuild_keeps_last_good(_raw_archive(spark, data_dir), table)
 
 
 def pricing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the pricing mart of every snapshot, with the change in each median."""
+    """Store and return the pricing mart of every snapshot, with the change in each median.
+
+    Gives the mart a past, also for the time before it was first built.
+    """
     table = Warehouse.scratch(spark).table(GOLD, "pricing_history")
     backfill.pricing_backfill(_archive(spark, data_dir), table)
     return table.read()
 
 
 def publish_if_contract_passes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each snapshot's pricing mart unless it breaks its contract; return the verdicts."""
+    """Publish each snapshot's pricing mart unless it breaks its contract; return the verdicts.
+
+    Users keep the last sound version instead of receiving a broken one.
+    """
     warehouse = Warehouse.scratch(spark)
     csv_path = (warehouse.root / f"{PRICING.name}.csv").path
     return backfill.publish_if_contract_passes(_archive(spark, data_dir), warehouse.table(GOLD, PRICING.name), csv_path)

@@ -13,39 +13,60 @@ from nightledger.sources.scratch import written
 
 
 def price_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What size, room type, rating and host status each add to the price within a neighbourhood."""
+    """What size, room type, rating and host status each add to the price within a neighbourhood.
+
+    Unlike a correlation, each weight holds the other factors and the location fixed.
+    """
     return prices.price_factor_model(clean_listings(spark, data_dir))
 
 
 def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fair nightly price for every listing."""
+    """A fair nightly price for every listing.
+
+    Stands in where a price is missing or absurd. One listing in five is held out to measure the error.
+    """
     return prices.price_prediction(written(clean_listings(spark, data_dir)))
 
 
 def rating_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated rating for every listing, also for those without review scores."""
+    """An estimated rating for every listing, also for those without review scores.
+
+    Many listings are unrated, and leaving them out tilts a mean towards the established ones.
+    """
     return reputation.rating_imputation(written(clean_listings(spark, data_dir)))
 
 
 def superhost_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each host performs like a superhost."""
+    """How much each host performs like a superhost.
+
+    Finds hosts who are close to earning the badge, or to losing it.
+    """
     return reputation.superhost_prediction(clean_listings(spark, data_dir))
 
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's segment, one of six."""
+    """Each listing's segment, one of six.
+
+    Long lets, family homes and cheap rooms are separate markets that room types don't capture.
+    """
     return segments.market_segments(written(clean_listings(spark, data_dir)))
 
 
 def review_demand_forecast(spark: SparkSession, data_dir: str, first_month: date = date(2024, 9, 1)) -> DataFrame:
-    """A year of forecast monthly reviews per neighbourhood, beside what happened."""
+    """A year of forecast monthly reviews per neighbourhood, beside what happened.
+
+    The actual counts beside it show how far such a forecast can be trusted.
+    """
     reviews = clean_reviews(spark, data_dir, through="review_date")
     counts = monthly_review_counts(reviews, clean_listings(spark, data_dir, through="neighbourhood"))
     return demand.review_demand_forecast(counts, first_month)
 
 
 def review_comment_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes of guests' comments, and their shares in each neighbourhood."""
+    """The themes of guests' comments, and their shares in each neighbourhood.
+
+    Scores say how much guests liked a stay; the comments say what they liked.
+    """
     reviews_raw = load_table(spark, data_dir, REVIEWS.bronze_table)
     listings = clean_listings(spark, data_dir, through="neighbourhood")
     return themes.comment_themes(themes.review_comments(reviews_raw, listings))

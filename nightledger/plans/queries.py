@@ -69,20 +69,29 @@ def _scratch_topics(spark: SparkSession) -> FolderTopics:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the delivered files through topics into all three layers; return each table's control totals."""
+    """Take the delivered files through topics into all three layers; return each table's control totals.
+
+    This is what a scheduler runs. Two runs over the same delivery give the same totals.
+    """
     delivery = deliver_files(spark, data_dir, FILE_NAMES, gzipped=True)
     return refresh.daily_refresh(delivery, _scratch_landing(spark), _scratch_topics(spark), Warehouse.scratch(spark))
 
 
 def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the delivered files straight into all three layers; return the stored monthly availability."""
+    """Take the delivered files straight into all three layers; return the stored monthly availability.
+
+    For a machine without a broker. Empty fields stay empty text, so a missing area is '' and not null.
+    """
     warehouse = Warehouse.scratch(spark)
     refresh.batch_refresh(deliver_files(spark, data_dir, FILE_NAMES, gzipped=True), _scratch_landing(spark), warehouse)
     return gold.AVAILABILITY.sort(warehouse.read_layer(GOLD, gold.AVAILABILITY.name))
 
 
 def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver in one run and gold in another that sees only stored silver; return the control totals."""
+    """Rebuild silver in one run and gold in another that sees only stored silver; return the control totals.
+
+    After a change to a mart, only gold needs to be built again.
+    """
     root = scratch_folder(spark, "warehouse").path
     refresh.refresh(Warehouse(spark, root), [SILVER], partial(load_table, spark, data_dir))
     refresh.refresh(Warehouse(spark, root), [GOLD])
@@ -90,19 +99,28 @@ def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, data_dir: str, drop_copies: bool = False) -> DataFrame:
-    """Rebuild silver and gold from the raw tables in one run; return the control totals."""
+    """Rebuild silver and gold from the raw tables in one run; return the control totals.
+
+    The usual step after bronze has been loaded by other means.
+    """
     warehouse = Warehouse.scratch(spark)
     refresh.refresh(warehouse, bronze=partial(load_table, spark, data_dir), drop_copies=drop_copies)
     return refresh.control_totals(warehouse, [SILVER, GOLD])
 
 
 def refresh_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver and gold without exact copies; return the control totals."""
+    """Rebuild silver and gold without exact copies; return the control totals.
+
+    Repairs the marts after a snapshot was sent twice. Rows that share an id but differ all stay.
+    """
     return refresh_all(spark, data_dir, drop_copies=True)
 
 
 def land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land a delivery whose listings come ahead of its other files; return what the second run did with each."""
+    """Land a delivery whose listings come ahead of its other files; return what the second run did with each.
+
+    Files come in over hours, and none should be unpacked twice.
+    """
     landing = _scratch_landing(spark)
     delivery = deliver_files(spark, data_dir, [LISTINGS.file_name], gzipped=True)
     landing.land_snapshot(delivery, FILE_NAMES)
@@ -113,7 +131,10 @@ def land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered files into bronze; return what each stored column holds."""
+    """Load the delivered files into bronze; return what each stored column holds.
+
+    The row, null and character counts show at a glance whether a load lost or cut any text.
+    """
     warehouse = Warehouse.scratch(spark)
     bronze.load_raw_tables(bronze.read_delivery(spark, deliver_files(spark, data_dir, FILE_NAMES)), warehouse)
     return _bronze_summary(warehouse).drop("column_no")
@@ -124,7 +145,8 @@ def load_raw_database(
 ) -> DataFrame:
     """Load the delivered files into a database, each load replacing the last; return what each column holds there.
 
-    The default database lives inside this process. On a cluster, pass one that the executors can reach.
+    For teams whose later steps run as SQL in that database. The default database lives inside this process; on a
+    cluster, pass one that the executors can reach.
     """
     database = database or Database.in_process()
     records = bronze.read_delivery(spark, deliver_files(spark, data_dir, FILE_NAMES))
@@ -136,78 +158,120 @@ def load_raw_database(
 
 
 def read_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the gzipped review files, with its text intact and empty fields kept empty."""
+    """Every record of the gzipped review files, with its text intact and empty fields kept empty.
+
+    Comments hold quotes and line breaks, which a reader that goes line by line would tear apart.
+    """
     delivery = deliver_files(spark, data_dir, [REVIEWS.file_name], gzipped=True)
     return read_csv_keep_empty(spark, delivery, REVIEWS.file_name).select(REVIEW_RECORD, absent="")
 
 
 def publish_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every delivered record to its topic; return what each field of the messages holds."""
+    """Publish every delivered record to its topic; return what each field of the messages holds.
+
+    Other consumers can then follow the feeds without access to the files.
+    """
     topics = _scratch_topics(spark)
     bronze.publish_rows(spark, deliver_files(spark, data_dir, FILE_NAMES), topics)
     return message_field_summary(topics.messages())
 
 
 def topics_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the three topics into bronze; return what each stored column holds."""
+    """Replay the three topics into bronze; return what each stored column holds.
+
+    The topics are the record of what was sent, so bronze can always be restored from them.
+    """
     warehouse = Warehouse.scratch(spark)
     bronze.topics_to_bronze(message_log(spark, data_dir), warehouse)
     return _bronze_summary(warehouse)
 
 
 def decode_review_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review message as text columns, with its free text on one line."""
+    """Each review message as text columns, with its free text on one line.
+
+    The columns are declared, so a first message that lacks a key loses nothing.
+    """
     messages = in_segment(load_table(spark, data_dir, "topic_messages"), "topic", REVIEWS.topic)
     return flatten_text(decode_messages(messages, REVIEW_RECORD, POSITION))
 
 
 def stg_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and return the silver listings."""
+    """Build and return the silver listings.
+
+    The marts need numbers and dates, not text. Repeats stay, and a malformed value fails the build.
+    """
     return _stored_silver(spark, data_dir, LISTINGS)
 
 
 def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and return the silver reviews."""
+    """Build and return the silver reviews.
+
+    Only ids, date and guest are kept, because no mart reads the bulky comments.
+    """
     return _stored_silver(spark, data_dir, REVIEWS)
 
 
 def stg_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and return the silver calendar."""
+    """Build and return the silver calendar.
+
+    This is by far the largest table, so it is typed once for all later readers.
+    """
     return _stored_silver(spark, data_dir, CALENDAR)
 
 
 def clean_listings(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
-    """One typed row per listing, tolerant of malformed values and overlapping scrapes."""
+    """One typed row per listing, tolerant of malformed values and overlapping scrapes.
+
+    The analyses start here, so that a listing that was scraped twice counts once.
+    """
     return silver.clean_listings(load_table(spark, data_dir, LISTINGS.bronze_table), through)
 
 
 def clean_reviews(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
-    """One typed row per review."""
+    """One typed row per review.
+
+    Scrapes overlap, and their repeats would overstate demand.
+    """
     return silver.clean_reviews(load_table(spark, data_dir, REVIEWS.bronze_table), through)
 
 
 def clean_calendar(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
-    """One typed row per listing and night."""
+    """One typed row per listing and night.
+
+    Hotels send a row per room, which would otherwise outweigh whole neighbourhoods.
+    """
     return silver.clean_calendar(load_table(spark, data_dir, CALENDAR.bronze_table), through)
 
 
 def neighbourhood_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and return the pricing mart, sorted by area and room type."""
+    """Build and return the pricing mart, sorted by area and room type.
+
+    It says what a night costs where. The median stands beside the mean because a few prices are absurd.
+    """
     return _stored_mart(spark, data_dir, gold.PRICING)
 
 
 def host_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and return the host mart, the most reviewed hosts first."""
+    """Build and return the host mart, the most reviewed hosts first.
+
+    It sets the reviews that listings claim beside those that were actually loaded.
+    """
     return _stored_mart(spark, data_dir, gold.HOSTS)
 
 
 def monthly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and return the availability mart, sorted by month and area."""
+    """Build and return the availability mart, sorted by month and area.
+
+    A falling share of open nights is the earliest sign of a busy season.
+    """
     return _stored_mart(spark, data_dir, gold.AVAILABILITY)
 
 
 def host_performance_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The host mart with each listing row weighing once, however many reviews it has."""
+    """The host mart with each listing row weighing once, however many reviews it has.
+
+    Use this to compare hosts: in the published mart, one busy listing dominates its host's means.
+    """
     return gold.host_performance(staged(spark, data_dir, LISTINGS), staged(spark, data_dir, REVIEWS), "listing")
 
 
@@ -217,19 +281,28 @@ def pricing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten neighbourhoods with the highest median price for entire homes."""
+    """The ten neighbourhoods with the highest median price for entire homes.
+
+    An example of the questions that the pricing mart is published to answer.
+    """
     return gold.top_neighbourhoods(pricing_rows(spark, data_dir))
 
 
 def export_pricing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the pricing mart; return the file's numbered records as text."""
+    """Export the pricing mart; return the file's numbered records as text.
+
+    The file is how people without access to the warehouse get the mart.
+    """
     path = (scratch_folder(spark, "export") / _EXPORT_NAME).path
     product.export_pricing(pricing_rows(spark, data_dir), path)
     return read_export(spark, path, _PRICING_COLUMNS)
 
 
 def pricing_product_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the listings topic all the way to the pricing file; return its records with the mart's types."""
+    """Take the listings topic all the way to the pricing file; return its records with the mart's types.
+
+    Republishes the pricing file without waiting for the much larger reviews and calendar.
+    """
     path = (scratch_folder(spark, "export") / _EXPORT_NAME).path
     product.pricing_product_from_topic(message_log(spark, data_dir), Warehouse.scratch(spark), path)
     types = {name: "string" for name in gold.PRICING_KEY} | {"listing_count": "bigint"}

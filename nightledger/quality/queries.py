@@ -24,35 +24,53 @@ WATCHED_KEYS = (
 
 
 def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether staged listing ids are present and unique, and review ids present."""
+    """Whether staged listing ids are present and unique, and review ids present.
+
+    Nothing enforces these keys, and a repeated listing id multiplies rows in two marts.
+    """
     return checks.run_tests({entity.silver_table: staged(spark, data_dir, entity) for entity in (LISTINGS, REVIEWS)})
 
 
 def pricing_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pricing mart's completeness, uniqueness and validity against their thresholds."""
+    """The pricing mart's completeness, uniqueness and validity against their thresholds.
+
+    These are the figures promised to the mart's users. A failure is reported, not raised.
+    """
     return contract.contract_report(pricing_rows(spark, data_dir), contract.PRICING_CONTRACT)
 
 
 def pricing_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pricing mart's columns against their promised types, nullability and values."""
+    """The pricing mart's columns against their promised types, nullability and values.
+
+    A changed type or a new room type would break the users' own queries.
+    """
     return contract.check_columns(pricing_rows(spark, data_dir), contract.PRICING_CONTRACT)
 
 
 def pricing_volume_freshness(
     spark: SparkSession, data_dir: str, snapshot_date: date = date(2025, 9, 1), run_date: date = date(2026, 5, 10)
 ) -> DataFrame:
-    """The pricing mart's size and the age of its snapshot on the day of the run."""
+    """The pricing mart's size and the age of its snapshot on the day of the run.
+
+    A mart can pass every check and still be too small or months out of date.
+    """
     return contract.volume_and_freshness(pricing_rows(spark, data_dir), snapshot_date, run_date)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, placeholders, variety and length of every bronze column."""
+    """Missing values, placeholders, variety and length of every bronze column.
+
+    A first look at a new delivery, before deciding how its columns should be read.
+    """
     tables = {entity.bronze_table: load_table(spark, data_dir, entity.bronze_table) for entity in ENTITIES}
     return profiles.per_table(tables, profiles.column_profile).drop("column_no")
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings, hosts and guests that hold at least 1% of a raw feed."""
+    """The listings, hosts and guests that hold at least 1% of a raw feed.
+
+    Such a key usually means a faulty feed. Sketches make the check cheap enough for every load.
+    """
     reports = [
         profiles.dominant_values(load_table(spark, data_dir, name), column).select(F.lit(name).alias("table_name"), "*")
         for name, column in WATCHED_KEYS
@@ -61,7 +79,10 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_malformed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the archived listings with the bad rows set aside; return each value that put a row there."""
+    """Stage the archived listings with the bad rows set aside; return each value that put a row there.
+
+    The good rows can be used at once, and the sender gets a list of what to correct.
+    """
     warehouse = Warehouse.scratch(spark)
     good, bad = warehouse.table(SILVER, "stg_listing_archive"), warehouse.table(SILVER, "quarantined_listings")
     stage_or_quarantine(load_table(spark, data_dir, "listing_archive"), LISTINGS, good, bad, LOAD)
@@ -69,28 +90,43 @@ def quarantine_malformed_listings(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's ragged records and missing columns."""
+    """Each delivered file's ragged records and missing columns.
+
+    The loader pads and cuts records without a word, so this is where such damage shows.
+    """
     return file_audit.csv_file_audit(load_table(spark, data_dir, "snapshot_files"), FILE_NAMES)
 
 
 def topic_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic partition's offset gaps, late messages and replayed payloads."""
+    """Each topic partition's offset gaps, late messages and replayed payloads.
+
+    Tells whether odd counts in bronze come from lost or repeated messages.
+    """
     return topic_audit.topic_log_audit(load_table(spark, data_dir, "topic_messages"))
 
 
 def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which message fields appear or vanish, and which a schema taken from the first message would lose."""
+    """Which message fields appear or vanish, and which a schema taken from the first message would lose.
+
+    Producers change their fields without notice.
+    """
     return topic_audit.topic_schema_drift(load_table(spark, data_dir, "topic_messages"))
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that occur more than once in a staged table, and in how many versions."""
+    """The keys that occur more than once in a staged table, and in how many versions.
+
+    Copies can be dropped safely; conflicting versions need a decision.
+    """
     reports = [reconciliation.repeated_keys(staged(spark, data_dir, entity), entity) for entity in ENTITIES]
     return reduce(DataFrame.union, reports)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bronze table's rows divided into keyless, duplicate, orphan and usable ones."""
+    """Each bronze table's rows divided into keyless, duplicate, orphan and usable ones.
+
+    Explains why an analysis sees fewer rows than were delivered.
+    """
     listings = clean_listings(spark, data_dir, through="listing_id")
     raw = {entity: load_table(spark, data_dir, entity.bronze_table) for entity in ENTITIES}
     reports = [reconciliation.layer_reconciliation(raw[entity], entity, listings) for entity in ENTITIES]
@@ -98,24 +134,36 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings whose reported reviews disagree with those loaded."""
+    """The listings whose reported reviews disagree with those loaded.
+
+    Many of them at once point to an incomplete reviews file.
+    """
     listings = clean_listings(spark, data_dir, through="last_review")
     return reconciliation.review_count_reconciliation(listings, clean_reviews(spark, data_dir, through="review_date"))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings with a zero, extreme or locally unusual price."""
+    """The listings with a zero, extreme or locally unusual price.
+
+    Shows which listings pull a neighbourhood's mean away from its median.
+    """
     return listing_health.price_outliers(clean_listings(spark, data_dir, through="price"))
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days present in and missing from each listing's calendar."""
+    """The days present in and missing from each listing's calendar.
+
+    Availability is a share of the nights on record, so holes bias it unseen.
+    """
     listings = clean_listings(spark, data_dir, through="listing_id")
     return listing_health.calendar_coverage(listings, typed(spark, data_dir, CALENDAR))
 
 
 def abandoned_listings(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
-    """The listings with no review for a year and no open night ahead."""
+    """The listings with no review for a year and no open night ahead.
+
+    They count as supply and look fully booked, though nobody stays there.
+    """
     listings = clean_listings(spark, data_dir, through="neighbourhood")
     reviews = clean_reviews(spark, data_dir, through="review_date")
     return listing_health.abandoned_listings(listings, reviews, typed(spark, data_dir, CALENDAR), snapshot_date)

@@ -61,7 +61,7 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_text(self, text: str) -> "OwnPath":
         """Create a small file, which appears whole or not at all. Fails if the file exists."""
         pending = self.parent() / unique_name("_pending")
         files, path = pending._handles()
@@ -71,6 +71,7 @@ class Location:
         finally:
             stream.close()
         pending.move_to(self)
+        return OwnPath(self.spark, self.path)
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. Fails if the target exists."""
@@ -89,9 +90,9 @@ class Location:
         context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
         context.rename(path, target._handles()[1], options)
 
-    def new_folder(self, prefix: str) -> "OwnFolder":
+    def new_folder(self, prefix: str) -> "OwnPath":
         """Make a subfolder under a name of its own."""
-        folder = OwnFolder(self.spark, (self / unique_name(prefix)).path)
+        folder = OwnPath(self.spark, (self / unique_name(prefix)).path)
         folder.make_folder()
         return folder
 
@@ -100,8 +101,8 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-class OwnFolder(Location):
-    """A folder that this run made with `Location.new_folder`. Nothing else is ever removed."""
+class OwnPath(Location):
+    """A folder or file that this run made with `new_folder` or `write_text`. Nothing else is ever removed."""
 
     @property
     def name(self) -> str:

@@ -7,9 +7,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.sources.locations import Location, OwnFolder, literal_path
+from nightledger.sources.locations import Location, OwnPath, literal_path
 
-_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+_scoped_folders: ContextVar[list[OwnPath] | None] = ContextVar("scoped_folders", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,7 +23,7 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnPath:
     """A new folder under `spark.checkpoint.dir` that lasts until the application or the `scratch_scope` ends."""
     folder = Location(spark, _shared_root(spark)).new_folder(purpose)
     scoped = _scoped_folders.get()
@@ -37,7 +37,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so that a stream doesn't pile them up."""
-    folders: list[OwnFolder] = []
+    folders: list[OwnPath] = []
     token = _scoped_folders.set(folders)
     try:
         yield

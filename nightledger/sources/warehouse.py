@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from nightledger.functions.columns import quoted
 from nightledger.session import side_by_side
 from nightledger.sources.local import local_rows
-from nightledger.sources.locations import Location, OwnFolder, literal_path
+from nightledger.sources.locations import Location, OwnPath, literal_path
 from nightledger.sources.scratch import scratch_folder
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
@@ -44,7 +44,8 @@ class Table:
         self.location = location
         self._data = location / "data"
         self._pointers = location / "versions"
-        self._own_folders: list[OwnFolder] = []
+        self._own_folders: list[OwnPath] = []
+        self._own_pointers: list[OwnPath] = []
 
     def exists(self) -> bool:
         return bool(self._pointers.names("*.json", last=1))
@@ -86,7 +87,7 @@ class Table:
         version = Version(parts[0].schema, folders, parts[0].partition_by, label)
         latest = self._pointers.names("*.json", last=1)
         number = int(latest[0].removesuffix(".json")) + 1 if latest else 1
-        (self._pointers / f"{number:012d}.json").write_text(json.dumps(asdict(version)))
+        self._own_pointers.append((self._pointers / f"{number:012d}.json").write_text(json.dumps(asdict(version))))
 
     def replace(self, frame: DataFrame, partition_by: str | None = None, label: str | None = None) -> None:
         """Replace all rows."""
@@ -107,6 +108,12 @@ class Table:
         replaced = set(_in_partitions(stored, [*values, *(folder.rpartition("=")[2] for folder in part.folders)]))
         self.publish(part, keep=[folder for folder in stored if folder not in replaced], label=label)
 
+    def compact(self) -> None:
+        """Write the same rows again as few, evenly sized files. A table that is often appended to needs it."""
+        version = self._current()
+        columns = [version.partition_by] if version.partition_by else []
+        self.replace(self.read().hint("rebalance", *columns), version.partition_by, version.label)
+
     def folders(self) -> list[str]:
         """The folders that hold the table now, relative to its data folder."""
         return self._current().folders if self.exists() else []
@@ -123,6 +130,8 @@ class Table:
             if folder.name not in used:
                 folder.remove()
         self._own_folders = [folder for folder in self._own_folders if folder.name in used]
+        while len(self._own_pointers) > keep_versions:
+            self._own_pointers.pop(0).remove()
 
     def _versions(self, last: int) -> list[Version]:
         names = self._pointers.names("*.json", last)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql.streaming import DataStreamWriter
 
 from nightledger.plans.entities import CALENDAR, LISTINGS, REVIEWS, Entity
-from nightledger.plans.silver import clean_listings
+from nightledger.plans.silver import clean_listings, typed_messages
 from nightledger.sources.scratch import written
 from nightledger.sources.topics import TopicReader
 from nightledger.sources.warehouse import BRONZE, Warehouse
@@ -29,7 +29,24 @@ def _with_listings(job: Callable[..., DataStreamWriter], entity: Entity) -> Topi
     return wire
 
 
+def appended_folder(warehouse: Warehouse, entity: Entity) -> str:
+    """The plain Parquet folder to which a stateless stream appends an entity's typed rows."""
+    return (warehouse.root / "appended" / entity.name).path
+
+
+def _silver_calendar(topics: TopicReader, warehouse: Warehouse) -> DataStreamWriter:
+    nights = typed_messages(topics.replay_topic(CALENDAR.topic), CALENDAR)
+    return ingest.AppendedTable(nights, appended_folder(warehouse, CALENDAR)).writer()
+
+
+def review_files(delivery: str, warehouse: Warehouse) -> DataStreamWriter:
+    """The one job that follows a folder of delivered files and not the topics."""
+    reviews = ingest.delivered_reviews(warehouse.spark, delivery)
+    return ingest.AppendedTable(reviews, appended_folder(warehouse, REVIEWS)).writer()
+
+
 TOPIC_JOBS: dict[str, TopicJob] = {
+    "silver_calendar": _silver_calendar,
     "route_messages": _on_topics(ingest.route_messages),
     "neighbourhood_pricing": _on_topics(marts.neighbourhood_pricing, LISTINGS),
     "monthly_availability": _with_listings(marts.monthly_availability, CALENDAR),

@@ -33,7 +33,10 @@ def _two_arrivals(rows: DataFrame, order: Column) -> tuple[DataFrame, DataFrame]
 
 
 def stream_silver_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the calendar messages to silver as they arrive, with a stop and a restart halfway."""
+    """Append the calendar messages to silver as they arrive, with a stop and a restart halfway.
+
+    Keeps every sighting of a night, typed, without replaying the topic for each refresh.
+    """
     log, run = scratch_folder(spark, "log"), scratch_folder(spark, "stream")
     nights = typed_messages(MessageLog(spark, log.path).replay_topic(), CALENDAR)
     table = ingest.AppendedTable(nights, (run / "calendar").path)
@@ -45,7 +48,10 @@ def stream_silver_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the review files to silver as they are delivered, with a stop and a restart halfway."""
+    """Append the review files to silver as they are delivered, with a stop and a restart halfway.
+
+    Reviews can be used as soon as their own file is in.
+    """
     delivery, run = scratch_folder(spark, "delivery"), scratch_folder(spark, "stream")
     table = ingest.AppendedTable(ingest.delivered_reviews(spark, delivery.path), (run / "reviews").path)
     files = in_segment(load_table(spark, data_dir, "snapshot_files"), "file_name", REVIEWS.file_name)
@@ -56,43 +62,67 @@ def stream_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route every message to its entity's table or, with a reason, to the dead letters; return the latter."""
+    """Route every message to its entity's table or, with a reason, to the dead letters; return the latter.
+
+    The strict loader stops at one bad message; this carries on and keeps it for repair.
+    """
     return _drained(spark, data_dir, ingest.route_messages).read_layer(SILVER, ingest.DEAD_LETTERS)
 
 
 def stream_neighbourhood_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pricing mart over each listing's latest message."""
+    """The pricing mart over each listing's latest message.
+
+    Prices follow each new scrape, and a listing that is sent again still counts once.
+    """
     return _drained(spark, data_dir, marts.neighbourhood_pricing).read_layer(GOLD, marts.LIVE_PRICING)
 
 
 def stream_monthly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly availability over each night's latest message."""
+    """Monthly availability over each night's latest message.
+
+    Calendars change daily, long before the next snapshot.
+    """
     warehouse = _drained(spark, data_dir, marts.monthly_availability, clean_listings(spark, data_dir))
     return warehouse.read_layer(GOLD, marts.LIVE_AVAILABILITY)
 
 
 def stream_host_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's listings and verified reviews, from the listings and reviews topics."""
+    """Each host's listings and verified reviews, from the listings and reviews topics.
+
+    The topics are not in step, so a review may have to wait for its listing.
+    """
     return _drained(spark, data_dir, marts.host_review_counts).read_layer(GOLD, marts.LIVE_HOST_REVIEWS)
 
 
 def stream_review_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews per neighbourhood in sliding four-week windows."""
+    """Reviews per neighbourhood in sliding four-week windows.
+
+    A demand signal that moves weekly and is steadier than single weeks.
+    """
     warehouse = _drained(spark, data_dir, marts.review_demand, clean_listings(spark, data_dir))
     return warehouse.read_layer(GOLD, marts.LIVE_REVIEW_DEMAND)
 
 
 def stream_calendar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar messages that book, release or reprice a night."""
+    """The calendar messages that book, release or reprice a night.
+
+    A snapshot shows only that a night is taken; successive messages show when it happened.
+    """
     return _drained(spark, data_dir, changes.calendar_changes).read_layer(GOLD, changes.CALENDAR_CHANGES).drop("month")
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and bytes per topic and minute."""
+    """Messages and bytes per topic and minute.
+
+    Shows a producer that has stalled or is sending everything twice.
+    """
     warehouse = _drained(spark, data_dir, monitoring.topic_throughput)
     return warehouse.read_layer(GOLD, monitoring.TOPIC_THROUGHPUT).drop("week_no")
 
 
 def stream_publish_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's bursts of messages, split at ten seconds of silence."""
+    """Each topic's bursts of messages, split at ten seconds of silence.
+
+    A consumer that takes such a silence for the end of a run would miss the later bursts.
+    """
     return _drained(spark, data_dir, monitoring.publish_sessions).read_layer(GOLD, monitoring.PUBLISH_SESSIONS)

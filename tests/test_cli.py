@@ -48,7 +48,17 @@ def test_the_check_fails_after_a_replay_until_copies_are_dropped(home, delivery,
     assert "|24  |" in capsys.readouterr().out
 
 
-def test_a_query_is_found_by_name_and_writes_its_result(spark, data_dir, tmp_path):
+def test_appending_streams_take_each_record_once(spark, tmp_path, home, delivery):
+    main(["publish", *home, *delivery, "--only", "calendar"])
+    for _ in range(2):
+        main(["stream", "silver_calendar", *home])
+        main(["watch", *home, *delivery])
+    folder = tmp_path / "home" / "warehouse" / "appended"
+    assert [spark.read.parquet(str(folder / name)).count() for name in ("calendar", "reviews")] == [5, 5]
+
+
+def test_a_query_is_found_by_name_takes_dates_and_writes_its_result(spark, data_dir, tmp_path):
     assert {"daily_refresh", "staging_tests", "market_segments"} <= set(data_folder_queries())
-    assert main(["query", "top_neighbourhoods", "--data", data_dir, "--output", str(tmp_path / "top")]) == 0
-    assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+    dates = ["--date", "snapshot_date=2025-12-09", "--date", "run_date=2025-12-12"]
+    assert main(["query", "pricing_volume_freshness", "--data", data_dir, *dates, "--output", f"{tmp_path}/age"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/age"), "snapshot_age_days") == [(3,)]

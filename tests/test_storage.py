@@ -72,6 +72,20 @@ def test_a_writer_removes_only_its_own_superseded_files(spark, warehouse):
 
     assert len(table.unused_folders(keep_versions=1)) == 1
     assert (earlier_run.count(), table.read().count()) == (1, 3)
+    assert len((table.location / "versions").names()) == 2
+
+
+def test_compacting_keeps_the_rows_partitions_and_label(spark, warehouse):
+    table = warehouse.table(SILVER, "months")
+    for value in range(3):
+        rows = local_rows(spark, [(JANUARY, value), (MARCH, value)], "month date, value int")
+        table.append(rows, "month", label=f"batch-{value}")
+    before = rows_of(table.read())
+
+    table.compact()
+
+    assert (rows_of(table.read()), table.label()) == (before, "batch-2")
+    assert len(table.read([JANUARY]).inputFiles()) == 1
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):

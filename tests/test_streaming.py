@@ -57,7 +57,7 @@ def crash_after_writes(patch, count):
     patch.setattr(Table, "publish", publish_then_crash)
 
 
-@pytest.mark.parametrize("job", TOPIC_JOBS)
+@pytest.mark.parametrize("job", FINAL_TABLES)
 def test_arrival_order_and_crashes_change_nothing(spark, data_dir, warehouse, tmp_path, job):
     warehouse.materialize(load_table(spark, data_dir, LISTINGS.bronze_table), LISTINGS.bronze_table, BRONZE)
     messages = load_table(spark, data_dir, "topic_messages")

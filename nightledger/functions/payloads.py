@@ -11,11 +11,13 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 
 def _complete_json(text: Column, data_type: str) -> Column:
-    # `from_json` stops after the first value and ignores the rest. Reading the text as the first of two array
-    # elements makes trailing characters a syntax error. The lambda lets the result be checked without
-    # parsing it again.
+    # `from_json` stops after the first value and ignores the rest. Reading the text as an array element that a null
+    # follows makes trailing characters an error. `transform` lets the result be checked without parsing it again.
+    def first_of(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STANDARD_JSON)
-    return F.transform(F.array(wrapped), lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0)))[0]
+    return F.transform(F.array(wrapped), first_of)[0]
 
 
 def json_object(text: Column) -> Column:

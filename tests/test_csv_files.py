@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from decimal import Decimal
 
 import pytest
@@ -31,6 +32,31 @@ def test_text_comes_back_exactly_as_written(spark, tmp_path, line_end):
     assert rows_of(read_csv_text(spark, str(tmp_path), "reviews.csv").values()) == in_order(records)
 
 
+def random_file(generator: random.Random) -> str:
+    """Ragged records and blank lines, with awkward characters and either or both line endings."""
+    line_ends = generator.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
+    pieces = ["a", "a", "é", " ", ",", '"', "\\", "#", "\t", "\n", "\r\n", "\r" if len(line_ends) == 1 else "\ra"]
+
+    def field() -> str:
+        text = "".join(generator.choices(pieces, k=generator.randrange(4)))
+        needs_quotes = set(text) & set(',"\r\n') or generator.random() < 0.3
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    records = [",".join(field() for _ in range(generator.randrange(5))) for _ in range(generator.randrange(5))]
+    *lines, last = [""] * (generator.random() < 0.2) + [generator.choice(["a,b,c", '"c","a"']), *records]
+    return "".join(line + generator.choice(line_ends) for line in lines) + last + generator.choice([*line_ends, ""])
+
+
+def test_random_files_read_as_with_the_standard_library(spark, tmp_path):
+    generator, expected = random.Random(11), []
+    for number in range(300):
+        content = random_file(generator)
+        write_file(tmp_path / str(number) / "reviews.csv", content)
+        header, *records = filter(None, csv.reader(io.StringIO(content, newline="")))
+        expected += [[dict(zip(header, record)).get(name) or None for name in "abc"] for record in records]
+    assert rows_of(read_csv_text(spark, str(tmp_path), "reviews.csv").select(["a", "b", "c"])) == in_order(expected)
+
+
 def test_columns_are_matched_by_name_and_ragged_records_padded_or_cut(spark, tmp_path):
     write_file(tmp_path / "a" / "calendar.csv", 'id,price\r\n1,""\r\n\r\n2\r\n3,30,surplus\n\n')
     write_file(tmp_path / "b" / "calendar.csv", "\N{BYTE ORDER MARK}price,note.text,id\n40,,4\n")

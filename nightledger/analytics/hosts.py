@@ -76,7 +76,7 @@ def host_monthly_revenue(facts: DataFrame) -> DataFrame:
 def host_review_rings(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Hosts who have reviewed each other, and the rings that chains of such partners form."""
     owners = require_present(listings, ["host_id"]).select("listing_id", "host_id")
-    visits = require_present(reviews, ["reviewer_id"]).select("listing_id", "reviewer_id").distinct()
+    visits = require_present(reviews, ["reviewer_id"]).select("listing_id", "reviewer_id")
     writer, owner = F.col("reviewer_id"), F.col("host_id")
     reviewed = salted_join(visits, owners, ["listing_id"]).where(writer != owner)
     pairs = reviewed.groupBy(F.least(writer, owner).alias("low"), F.greatest(writer, owner).alias("high"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.filters import computed_once
+from nightledger.sources.scratch import written
 
 # A quoted field with doubled quotes inside. Possessive repeats keep matching linear on long fields.
 _QUOTED = r'"(?:[^"]++|"")*+"?'
@@ -36,7 +37,6 @@ def csv_file_audit(files: DataFrame, file_names: Sequence[str]) -> DataFrame:
     files = files.withColumn("content", F.ltrim("content", F.lit("\N{BYTE ORDER MARK}")))
     counted = computed_once(files.withColumn("counts", _field_counts(F.col("content"))), "counts")
     width = F.coalesce(F.get("counts", 0), F.lit(0))
-    names = _header_names(F.col("content"))
     shapes = counted.select(
         "file_id",
         "file_name",
@@ -44,10 +44,11 @@ def csv_file_audit(files: DataFrame, file_names: Sequence[str]) -> DataFrame:
         F.greatest(F.size("counts") - 1, F.lit(0)).cast("bigint").alias("record_count"),
         F.size(F.filter("counts", lambda count: count < width)).cast("bigint").alias("short_records"),
         F.size(F.filter("counts", lambda count: count > width)).cast("bigint").alias("long_records"),
-        F.size(names).alias("own_names"),
+        _header_names(F.col("content")).alias("names"),
     )
-    known = files.select("file_name", F.explode_outer(names).alias("name")).groupBy("file_name")
+    shapes = written(shapes)
+    known = shapes.select("file_name", F.explode_outer("names").alias("name")).groupBy("file_name")
     # One row per requested file name.
     known = F.broadcast(known.agg(F.count_distinct("name").alias("all_names")))
-    missing = (F.col("all_names") - F.col("own_names")).cast("int").alias("missing_columns")
-    return shapes.join(known, "file_name").select(*shapes.drop("own_names").columns, missing)
+    missing = (F.col("all_names") - F.size("names")).cast("int").alias("missing_columns")
+    return shapes.join(known, "file_name").select(*shapes.drop("names").columns, missing)

@@ -47,6 +47,13 @@ def raw_table(spark: SparkSession, entity: Entity, rows: list[dict]) -> DataFram
     return local_rows(spark, [[row.get(name) for name in columns] for row in rows], text_schema(columns))
 
 
+def data_folder(spark: SparkSession, folder: Path, tables: dict[Entity, list[dict]]) -> str:
+    """Write bronze tables into a data folder and return it."""
+    for entity, rows in tables.items():
+        raw_table(spark, entity, rows).write.parquet(str(folder / f"{entity.bronze_table}.parquet"))
+    return str(folder)
+
+
 def raw_archive(spark: SparkSession, rows: list[tuple[date, int, dict]]) -> DataFrame:
     """An archive of rows given as the snapshot date, the number of the load, and a listing."""
     schema = text_schema(LISTINGS.sources).add("snapshot_date", DateType()).add("loaded_at", TimestampType())

@@ -4,6 +4,8 @@ import pytest
 
 from nightledger.session import build_session
 from nightledger.sources.warehouse import Warehouse
+from tests.builders import data_folder
+from tests.odd_market import odd_market
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,18 @@ def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(spark, tmp_path_factory):
+    """A small data folder of made-up odd rows."""
+    return data_folder(spark, tmp_path_factory.mktemp("odd"), odd_market())
+
+
+@pytest.fixture(params=["large_data_dir", "odd_data_dir"])
+def any_data_dir(request):
+    """The large data folder, and then the odd one."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

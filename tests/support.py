@@ -7,8 +7,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-RAW_TABLES = ("listings_raw", "reviews_raw", "calendar_raw", "listing_archive", "topic_messages", "snapshot_files")
-
 
 def in_order(rows) -> list[tuple]:
     """Rows as sorted tuples, nulls last."""
@@ -24,9 +22,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in RAW_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(statement))
 
 

@@ -6,21 +6,15 @@ from itertools import pairwise
 
 import pytest
 
-from nightledger.analytics.guests import guest_flow_rank
-from nightledger.analytics.hosts import host_review_rings
+from nightledger.analytics.queries import guest_flow_rank, host_review_rings
 from nightledger.operators.graph import connected_components, page_rank
 from nightledger.plans.entities import LISTINGS, REVIEWS
-from nightledger.plans.silver import clean_listings, clean_reviews
 from nightledger.sources.local import local_rows
 from tests import brute_force
-from tests.builders import listing, raw_table, review
+from tests.builders import data_folder, listing, review
 from tests.support import rows_of
 
 
-def clean_tables(spark, listings, reviews):
-    return clean_listings(raw_table(spark, LISTINGS, listings)), clean_reviews(raw_table(spark, REVIEWS, reviews))
-
-
 def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     generator = random.Random(3)
     chain = list(pairwise(generator.sample(range(300), 300)))
@@ -50,7 +44,7 @@ def test_page_rank_with_a_split_hub_a_cycle_and_dead_ends(spark):
     assert dict(scores.collect()) == pytest.approx(brute_force.page_rank(nodes, weights), rel=1e-6)
 
 
-def test_guests_move_between_their_consecutive_reviews_of_known_listings(spark):
+def test_guests_move_between_their_consecutive_reviews_of_known_listings(spark, tmp_path):
     generator = random.Random(5)
     known = list(range(1, 13))
     stays = [
@@ -60,8 +54,9 @@ def test_guests_move_between_their_consecutive_reviews_of_known_listings(spark):
     counted = sorted(stay for stay in stays if stay[0] is not None and stay[3] in known)
     moves = Counter((one[3], two[3]) for one, two in pairwise(counted) if one[0] == two[0] and one[3] != two[3])
     reviews = [review(place, number, day, guest) for guest, day, number, place in stays * 2]
+    folder = data_folder(spark, tmp_path, {LISTINGS: [listing(place) for place in known * 2], REVIEWS: reviews})
 
-    result = guest_flow_rank(*clean_tables(spark, [listing(place) for place in known * 2], reviews)).collect()
+    result = guest_flow_rank(spark, folder).collect()
 
     leaving, arriving = (Counter(ends) for ends in zip(*moves.elements()))
     assert sorted(row[:3] for row in result) == [(place, arriving[place], leaving[place]) for place in known]
@@ -69,9 +64,9 @@ def test_guests_move_between_their_consecutive_reviews_of_known_listings(spark):
     assert scores == pytest.approx(brute_force.page_rank(known, moves), rel=1e-6)
 
 
-def test_only_mutual_reviews_link_hosts_into_rings(spark):
+def test_only_mutual_reviews_link_hosts_into_rings(spark, tmp_path):
     listings = [listing(100 + host, host_id=host) for host in range(1, 7)] + [listing(107, host_id=None)]
     visits = [(1, 2), (2, 1), (2, 1), (2, 3), (3, 2), (3, 4), (5, 5), (6, 7), (7, 6), (None, 1)]
     reviews = [review(100 + host, number, reviewer_id=guest) for number, (guest, host) in enumerate(visits)]
-    rings = host_review_rings(*clean_tables(spark, listings, reviews))
+    rings = host_review_rings(spark, data_folder(spark, tmp_path, {LISTINGS: listings, REVIEWS: reviews}))
     assert rows_of(rings) == [(1, 1, 1, 3), (2, 2, 1, 3), (3, 1, 1, 3)]

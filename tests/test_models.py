@@ -45,7 +45,8 @@ def odd_listings(spark, change):
     return cleaned(spark, rows)
 
 
-def test_price_factors_equal_a_direct_least_squares_fit(spark, large_data_dir, market):
+def test_price_factors_equal_a_direct_least_squares_fit(spark, any_data_dir):
+    market = clean_listings(spark, any_data_dir).toArrow().to_pandas()
     plain = ["accommodates", "bedrooms", "review_scores_rating", "host_is_superhost", "instant_bookable"]
     rows = market.dropna(subset=["price", "neighbourhood", "room_type", *plain]).query("0 < price <= 10000")
     rooms = {f"{kind.lower()}_room": rows.room_type == f"{kind} room" for kind in ("Private", "Shared", "Hotel")}
@@ -54,7 +55,7 @@ def test_price_factors_equal_a_direct_least_squares_fit(spark, large_data_dir, m
     penalised = np.vstack([design, np.eye(8, design.shape[1])])
     weights = np.linalg.lstsq(penalised, np.append(np.log(rows.price.astype(float)), np.zeros(8)))[0]
 
-    fitted = queries.price_factor_model(spark, large_data_dir).collect()
+    fitted = queries.price_factor_model(spark, any_data_dir).collect()
 
     assert {row.factor: row.coefficient for row in fitted} == pytest.approx(dict(zip(factors, weights)), abs=2e-9)
     assert {row.listing_count for row in fitted} == {len(rows)}
@@ -138,6 +139,18 @@ def test_the_forecast_beats_a_flat_one(spark, large_data_dir):
     assert error <= 0.9 * baseline
 
 
+def test_the_forecast_continues_a_known_season_and_growth(spark):
+    months = [date(year, month, 1) for year in range(2020, 2026) for month in range(1, 13)]
+    rows = [
+        (name, month, round(size * 1.02**number * (3 if month.month in (7, 8) else 1)))
+        for name, size in (("Large", 900), ("Small", 60))
+        for number, month in enumerate(months)
+    ]
+    counts = local_rows(spark, rows, "neighbourhood string, month date, review_count bigint")
+    result = demand.review_demand_forecast(counts, date(2024, 9, 1)).toPandas()
+    assert list(result.forecast_count) == pytest.approx(list(result.actual_count), rel=0.02)
+
+
 def test_the_forecast_uses_only_history(spark):
     def forecast(rows):
         counts = local_rows(spark, rows, "neighbourhood string, month date, review_count bigint")

@@ -5,14 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.analytics.places import listing_hotspots, nearby_comparables
+from nightledger.analytics.queries import listing_hotspots, nearby_comparables
 from nightledger.functions.geo import position
 from nightledger.operators.spatial import density_clusters, nearest_neighbours
 from nightledger.plans.entities import LISTINGS
-from nightledger.plans.silver import clean_listings
 from nightledger.sources.local import local_rows
 from tests.brute_force import components, metres_between
-from tests.builders import listing, raw_table
+from tests.builders import data_folder, listing
 from tests.support import in_order, rows_of
 
 
@@ -65,28 +64,28 @@ def points(spark):
     return frame.withColumn("position", position(F.col("north"), F.col("east")))
 
 
-def listings(spark, extra):
+def market(spark, folder, extra):
     rows = [
         listing(place, f"${place}.00", latitude=north, longitude=east, room_type=room_type(place))
         for place, (north, east) in PLACES.items()
     ]
-    return clean_listings(raw_table(spark, LISTINGS, rows + rows[:9] + extra), through="price")
+    return data_folder(spark, folder, {LISTINGS: rows + rows[:9] + extra})
 
 
-def test_nearby_comparables(spark):
+def test_nearby_comparables(spark, tmp_path):
     in_tower = {"latitude": 42.3509, "longitude": -71.06}
     left_out = [*UNLOCATED, listing(-1, "$0.00", **in_tower), listing(-2, room_type=None, **in_tower)]
     expected = [(one, rank, other, metres, other - one) for one, rank, other, metres in nearest_of_all_pairs()]
-    assert rows_of(nearby_comparables(listings(spark, left_out))) == expected
+    assert rows_of(nearby_comparables(spark, market(spark, tmp_path, left_out))) == expected
 
 
-def test_listing_hotspots(spark):
+def test_listing_hotspots(spark, tmp_path):
     expected = [
         (one, count, "core" if is_core else "isolated" if cluster is None else "border", cluster)
         for one, count, is_core, cluster in clusters_of_all_pairs()
     ]
     assert {row[2] for row in expected} == {"core", "border", "isolated"}
-    assert rows_of(listing_hotspots(listings(spark, UNLOCATED))) == expected
+    assert rows_of(listing_hotspots(spark, market(spark, tmp_path, UNLOCATED))) == expected
 
 
 def test_nearest_neighbours_stay_exact_when_cells_are_divided(points):

@@ -41,12 +41,13 @@ def test_dominant_values_among_none_few_and_very_many(spark, values):
     assert_dominant(dominant_values(table, "key").collect(), values)
 
 
-def test_price_percentiles_are_within_one_percent_of_their_rank(spark, data_dir):
+def test_price_percentiles_are_within_one_percent_of_their_rank(spark, any_data_dir):
     statement = f"""
         SELECT neighbourhood, CAST(date_trunc('month', calendar_date) AS DATE) AS month, list(nights.price) AS prices
         FROM ({CLEAN_CALENDAR}) nights JOIN ({CLEAN_LISTINGS}) USING (listing_id) WHERE nights.price > 0 GROUP BY ALL"""
-    groups = {(row["neighbourhood"], row["month"]): row["prices"] for row in run_sql(statement, data_dir).to_pylist()}
-    estimates = approx_price_quantiles(spark, data_dir).collect()
+    exact = run_sql(statement, any_data_dir).to_pylist()
+    groups = {(row["neighbourhood"], row["month"]): row["prices"] for row in exact}
+    estimates = approx_price_quantiles(spark, any_data_dir).collect()
 
     assert {row[:2]: row.nights for row in estimates} == {key: len(prices) for key, prices in groups.items()}
     for row in estimates:
@@ -56,13 +57,13 @@ def test_price_percentiles_are_within_one_percent_of_their_rank(spark, data_dir)
             assert (prices < estimate).mean() <= share + 0.01 and (prices <= estimate).mean() >= share - 0.01
 
 
-def test_guest_estimates_and_their_totals_are_within_five_percent(spark, large_data_dir):
+def test_guest_estimates_and_their_totals_are_within_five_percent(spark, any_data_dir):
     statement = f"""
         SELECT neighbourhood, year(review_date) AS review_year,
                count(*) AS reviews, count(DISTINCT reviewer_id) AS guests
         FROM ({CLEAN_REVIEWS}) JOIN ({CLEAN_LISTINGS}) USING (listing_id)
         WHERE reviewer_id IS NOT NULL AND neighbourhood IS NOT NULL GROUP BY CUBE (1, 2)"""
-    exact = run_sql(statement, large_data_dir).to_pandas()
-    both = pd.merge(approx_distinct_guests(spark, large_data_dir).toPandas(), exact, how="outer")
+    exact = run_sql(statement, any_data_dir).to_pandas()
+    both = pd.merge(approx_distinct_guests(spark, any_data_dir).toPandas(), exact, how="outer")
     assert len(both) == len(exact) and (both.review_count == both.reviews).all()
     assert ((both.guest_estimate - both.guests).abs() <= np.maximum(0.05 * both.guests, 3)).all()

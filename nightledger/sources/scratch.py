@@ -1,26 +1,32 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.session import session_settings
 from nightledger.sources.locations import Location, OwnPath, literal_path
 
 _scoped_folders: ContextVar[list[OwnPath] | None] = ContextVar("scoped_folders", default=None)
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="nightledger-")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="nightledger-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnPath:
@@ -53,6 +59,19 @@ def written(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     This cuts lineage like `checkpoint()`, and also gives later steps column pruning and true sizes.
     """
     spark = spark or frame.sparkSession
-    folder = scratch_folder(spark, "step")
+    return _write_and_read(frame, scratch_folder(spark, "step"))
+
+
+def written_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of many `written` steps and keep only its result.
+
+    The shuffle files of each step are freed once it is stored, and the steps' tables once the result is.
+    """
+    folder = scratch_folder(spark, "result")
+    with scratch_scope(), session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return _write_and_read(job(), folder)
+
+
+def _write_and_read(frame: DataFrame, folder: OwnPath) -> DataFrame:
     frame.write.mode("append").parquet(folder.path)
-    return spark.read.schema(frame.schema).parquet(literal_path(folder.path))
+    return folder.spark.read.schema(frame.schema).parquet(literal_path(folder.path))

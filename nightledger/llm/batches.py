@@ -90,6 +90,11 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
+def concatenated_bytes(values: pa.Array) -> np.ndarray:
+    """The bytes of all strings, one after another."""
+    return np.frombuffer(b"".join(values.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint8)
+
+
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Divide rows into consecutive slices, each of which exceeds the budget by less than its last row."""
     for start, end in pairwise(run_offsets(offsets_of(sizes + 1)[:-1] // budget).tolist()):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import named
-from nightledger.llm.batches import list_lengths, offsets_of, owners_of
+from nightledger.llm.batches import byte_lengths, concatenated_bytes, list_lengths, offsets_of, owners_of, ranges
 from nightledger.llm.documents import text_of, with_partition_results
 
 # How the 50k byte-level vocabularies split a text into words, which are encoded separately.
@@ -31,37 +31,33 @@ MAX_TOKENS = 1_000_000
 
 _SLICE_BYTES = 1 << 21
 # A task remembers the words that it has encoded, and starts afresh when they have this many bytes.
-_REMEMBERED_BYTES = 1 << 22
+_REMEMBERED_BYTES = 1 << 23
 
+# A row also carries the token that follows it. A contraction drops the pair's first row, gives the merged token to its
+# second row, and tells the row before them. Words without a pair come out once more as `done`, and then leave.
 _CONTRACT = """
 INSERT INTO encoded
-WITH RECURSIVE state(word, position, token, done) AS (
-    SELECT word, position, token, false
-    FROM (
-        SELECT word, unnest(range(octet_length(content))) AS position,
-               unnest(regexp_extract_all(hex(content), '..')) AS digits
-        FROM new_words WHERE {selection}
-    ) JOIN vocabulary USING (digits)
+WITH RECURSIVE state(word, position, token, following, done) AS (
+    SELECT word, position, token, following, false FROM spelled
     UNION ALL (
-        WITH open AS (SELECT word, position, token FROM state WHERE NOT done),
-        pairs AS MATERIALIZED (
-            SELECT this.*, merged
-            FROM open AS this
-            LEFT JOIN open AS next ON next.word = this.word AND next.position = this.position + 1
-            LEFT JOIN merges ON left_token = this.token AND right_token = next.token
+        WITH pairs AS MATERIALIZED (
+            SELECT word, position, token, following, merged
+            FROM state LEFT JOIN merges USING (token, following) WHERE NOT done
         ),
         {step}
     )
 )
 SELECT content, ids
-FROM (SELECT word, list(token ORDER BY position) AS ids FROM state WHERE done GROUP BY word) JOIN new_words USING (word)
+FROM (SELECT word, list(token ORDER BY position) AS ids FROM state WHERE done GROUP BY word) JOIN words USING (word)
 """
 
 _LEFTMOST_LEAST_PAIR = """
-best AS (SELECT word, min((merged::BIGINT << 32) + position) & 4294967295 AS place FROM pairs GROUP BY word)
-SELECT word, if(position > place, position - 1, position), if(position = place, merged, token), place IS NULL
+least AS (SELECT word, min(merged::BIGINT * 4294967296 + position) AS pair FROM pairs GROUP BY word),
+best AS (SELECT word, (pair >> 32)::INTEGER AS winner, (pair & 4294967295)::INTEGER AS place FROM least)
+SELECT word, position - (position > place IS TRUE)::INTEGER, if(position = place + 1, winner, token),
+       if(position = place - 1, winner, following), place IS NULL
 FROM pairs JOIN best USING (word)
-WHERE position IS DISTINCT FROM place + 1
+WHERE position IS DISTINCT FROM place
 """
 
 # One pair per step would take quadratic time on a word of thousands of bytes. But no token is longer than `$reach`,
@@ -77,18 +73,16 @@ runs AS (
     SELECT *, max(if(starts_run, position, -1)) OVER along AS run, max(if(is_least, -1, position)) OVER along AS blocked
     FROM nearby WINDOW along AS (PARTITION BY word ORDER BY position)
 ),
-chosen AS (SELECT *, blocked < run AND (position - run) % 2 = 0 AS contracts FROM runs),
-rest AS (FROM chosen QUALIFY NOT lag(contracts, 1, false) OVER (PARTITION BY word ORDER BY position))
-SELECT word, row_number() OVER (PARTITION BY word ORDER BY position) - 1, if(contracts, merged, token), n = 0 FROM rest
+chosen AS (SELECT *, if(blocked < run AND (position - run) % 2 = 0, merged, NULL) AS winner FROM runs)
+SELECT word, position - count(winner) OVER along, coalesce(lag(winner) OVER along, token),
+       coalesce(lead(winner) OVER along, following), n = 0
+FROM chosen WINDOW along AS (PARTITION BY word ORDER BY position) QUALIFY winner IS NULL
 """
 
-_FIND_NEW_WORDS = """
-CREATE OR REPLACE TABLE new_words AS
-SELECT word, content, token AS whole FROM words ANTI JOIN encoded USING (content) LEFT JOIN vocabulary USING (content)
-"""
-_ENCODE_WHOLE_TOKENS = "INSERT INTO encoded SELECT content, [whole] FROM new_words WHERE whole IS NOT NULL"
-_ENCODE_WORDS = _CONTRACT.format(selection="whole IS NULL AND octet_length(content) <= $reach", step=_LEFTMOST_LEAST_PAIR)
-_ENCODE_LONG_WORDS = _CONTRACT.format(selection="octet_length(content) > $reach", step=_LOCALLY_LEAST_PAIRS)
+_ENCODE_WORDS = _CONTRACT.format(step=_LEFTMOST_LEAST_PAIR)
+_ENCODE_LONG_WORDS = _CONTRACT.format(step=_LOCALLY_LEAST_PAIRS)
+_START_AFRESH = "CREATE OR REPLACE TABLE encoded AS SELECT content, [token] AS ids FROM vocabulary"
+_FIND_NEW_WORDS = "SELECT word FROM words ANTI JOIN encoded USING (content)"
 _LOOK_UP_WORDS = "SELECT ids FROM words JOIN encoded USING (content) ORDER BY word"
 
 _DECODE = """
@@ -127,7 +121,7 @@ def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vo
     ]
     return Vocabulary(
         pa.table({"token": pa.array(ranks.values(), pa.int32()), "content": list(ranks)}),
-        pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), names=["left_token", "right_token", "merged"]),
+        pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), names=["token", "following", "merged"]),
         pattern,
     )
 
@@ -140,7 +134,8 @@ class _Codec:
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(tokens).select("token, content, hex(content) AS digits").create("vocabulary")
         self._database.from_arrow(merges).create("merges")
-        self._run("CREATE TABLE encoded (content BLOB, ids INTEGER[])")
+        self._run(_START_AFRESH)
+        self._byte_tokens = self._column("SELECT token FROM vocabulary WHERE length(digits) = 2 ORDER BY digits")
         self._reach = self._scalar("SELECT max(octet_length(content)) FROM vocabulary")
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
@@ -163,15 +158,28 @@ class _Codec:
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         if self._scalar("SELECT sum(octet_length(content)) FROM encoded") > _REMEMBERED_BYTES:
-            self._run("CREATE OR REPLACE TABLE encoded AS FROM encoded LIMIT 0")
+            self._run(_START_AFRESH)
         self._database.register("words", pa.table({"word": np.arange(len(words), dtype=np.int32), "content": words}))
-        self._run(_FIND_NEW_WORDS)
-        self._run(_ENCODE_WHOLE_TOKENS)
-        self._run(_ENCODE_WORDS, {"reach": self._reach})
-        if self._scalar("SELECT max(octet_length(content)) FROM new_words") > self._reach:
-            self._run(_ENCODE_LONG_WORDS, {"reach": self._reach})
+        new = self._column(_FIND_NEW_WORDS).to_numpy()
+        is_long = byte_lengths(words)[new] > self._reach
+        self._contract(words, new[~is_long], _ENCODE_WORDS)
+        self._contract(words, new[is_long], _ENCODE_LONG_WORDS, {"reach": self._reach})
         return self._column(_LOOK_UP_WORDS)
 
+    def _contract(self, words: pa.BinaryArray, chosen: np.ndarray, query: str, parameters: dict | None = None) -> None:
+        """Run a recursive query over the chosen words, spelled as a row per byte."""
+        if not len(chosen):
+            return
+        words = words.take(chosen)
+        sizes = byte_lengths(words)
+        tokens = self._byte_tokens.to_numpy()[concatenated_bytes(words)]
+        following = np.roll(tokens, -1)
+        following[np.cumsum(sizes) - 1] = -1
+        positions = ranges(np.zeros_like(sizes), sizes).astype(np.int32)
+        rows = {"word": np.repeat(chosen, sizes), "position": positions, "token": tokens, "following": following}
+        self._database.register("spelled", pa.table(rows))
+        self._run(query, parameters)
+
     def _run(self, statement: str, parameters: dict | None = None) -> list[tuple]:
         return self._database.execute(statement, parameters).fetchall()
 
@@ -179,7 +187,7 @@ class _Codec:
         return self._run(query)[0][0] or 0
 
     def _column(self, query: str, parameters: dict | None = None) -> pa.Array:
-        return self._database.execute(query, parameters).to_arrow_table().column(0).combine_chunks()
+        return self._database.sql(query, params=parameters).to_arrow_table().column(0).combine_chunks()
 
 
 def _share(docs: DataFrame, vocabulary: Vocabulary) -> Broadcast:

@@ -13,6 +13,7 @@ from nightledger.llm.batches import (
     Pieces,
     byte_lengths,
     combine,
+    concatenated_bytes,
     list_lengths,
     offsets_of,
     repeats_earlier,
@@ -45,8 +46,7 @@ def _shape_features(lines: Pieces) -> list[np.ndarray]:
     classes = np.zeros(256, np.uint8)
     for number, members in enumerate(_CHARACTER_CLASSES, 1):
         classes[list(members.encode())] = number
-    content = np.frombuffer(b"".join(lines.values.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint8)
-    cells = np.repeat(np.arange(len(sizes)) * width, sizes) + classes[content]
+    cells = np.repeat(np.arange(len(sizes)) * width, sizes) + classes[concatenated_bytes(lines.values)]
     shares = np.bincount(cells, minlength=len(sizes) * width).reshape(-1, width).T[1:] / sizes
     starts = pc.match_substring_regex(lines.values, r"^\s*\p{Lu}").to_numpy(zero_copy_only=False)
     ends = pc.match_substring_regex(lines.values, r"[^.!?][.!?。][\"')]?\s*$").to_numpy(zero_copy_only=False)

@@ -11,7 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import named
@@ -51,8 +51,8 @@ class Similarity:
         return F.greatest("size", F.lit(self.block_shingles // self.block_documents))
 
 
-def _crowds(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `key` and `size` of each document under the `leader` of each band that it shares with another."""
+def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that share a band, with their `size` and their `crowds`: a `leader` and its number of `blocks`."""
 
     def sign(batch: pa.StringArray) -> tuple[np.ndarray, pa.ListArray]:
         bags = shingle_bags(batch, similarity.shingle_words)
@@ -63,11 +63,16 @@ def _crowds(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     signed = written(with_results(texts, sign, "size int, bands array<long>", F.col("text")).drop("text"))
     members = signed.select("key", "size", F.explode("bands").alias("band"))
-    # Few bands are shared, and a plain count finds them more cheaply than electing a leader for each would.
-    shared = written(members.groupBy("band").count().where(F.col("count") > 1).select("band"))
-    members = written(members.join(shared, "band", "semi"))
-    leaders = written(members.groupBy("band").agg(F.min(F.struct("size", "key"))["key"].alias("leader")))
-    return written(members.join(leaders, "band").select("leader", "key", "size").distinct())
+    bands = members.groupBy("band").agg(
+        F.min(F.struct("size", "key"))["key"].alias("leader"), F.sum(similarity.load()).alias("load"), F.count("*").alias("n")
+    )
+    # A crowd is at least as large as the leader's largest band, and at most as large as all of them together.
+    own_bands = Window.partitionBy("leader")
+    crowd_load = F.sqrt(F.max("load").over(own_bands)) * F.sqrt(F.sum("load").over(own_bands))
+    crowd = F.struct("leader", F.ceil(crowd_load / similarity.block_shingles).alias("blocks"))
+    shared = written(bands.where(F.col("n") > 1).select("band", crowd.alias("crowd")))
+    joined = members.join(shared, "band").repartition("key").groupBy("key")
+    return written(joined.agg(F.max("size").alias("size"), F.collect_set("crowd").alias("crowds")).join(texts, "key"))
 
 
 def _merge_similar(bags: Bags, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
@@ -101,47 +106,48 @@ def _merge_similar(bags: Bags, labels: np.ndarray, similarity: Similarity) -> np
     return labels
 
 
-def _link_tiles(tiled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between labels, from the `key` and `label` of the documents in each `leader`'s `tile`."""
+def _link_tiles(tiled: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `component` that each `label` has in each `leader`'s `tile`, and whether it is `with_leader` there."""
 
     def link(tile: pa.Table) -> pa.Table:
-        labels = tile["label"].to_numpy()
-        bags = shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words)
-        merged = _merge_similar(bags, labels, similarity)
-        changed = merged != labels
-        nodes, first = np.unique(labels[changed], return_index=True)
-        return pa.table({"node": nodes, "component": merged[changed][first]})
+        labels, leaders = tile["label"].to_numpy(), tile["leader"].to_numpy()
+        merged = _merge_similar(shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words), labels, similarity)
+        with_leader = np.isin(merged, merged[labels == leaders][:1])
+        links = pa.table({"label": labels, "component": merged, "leader": leaders, "with_leader": with_leader})
+        return links.take(np.unique(labels, return_index=True)[1])
 
-    tiles = tiled.join(texts, "key").select("leader", "tile", "label", "text").groupBy("leader", "tile")
-    return written(tiles.applyInArrow(link, "node long, component long"))
+    tiles = tiled.select("leader", "tile", "label", "text").groupBy("leader", "tile")
+    return written(tiles.applyInArrow(link, "label long, component long, leader long, with_leader boolean"))
 
 
 def _block(count: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "key"), count)
 
 
-def _leader_tiles(crowds: DataFrame, block_counts: DataFrame) -> DataFrame:
+def _members(documents: DataFrame) -> DataFrame:
+    """A row for each document and crowd."""
+    return documents.select(*documents.drop("crowds").columns, F.inline("crowds"))
+
+
+def _leader_tiles(candidates: DataFrame) -> DataFrame:
     """A tile for each block of a crowd, with the leader in all of them."""
     blocks = F.col("blocks")
     tiles = F.when(F.col("key") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
-    members = crowds.join(block_counts, "leader")
-    return members.select("leader", "key", F.col("key").alias("label"), F.explode(tiles).alias("tile"))
+    return _members(candidates).withColumns({"label": F.col("key"), "tile": F.explode(tiles)})
 
 
-def _divided(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of crowds with several labels, with the `main` label and the blocks that it and the `rest` fill."""
-    groups = members.groupBy("leader", "label").agg(F.sum(similarity.load()).alias("load"))
-    crowds = groups.groupBy("leader").agg(
-        F.max(F.struct("load", "label"))["label"].alias("main"),
-        F.ceil(F.max("load") / similarity.block_shingles).alias("main_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / similarity.block_shingles).alias("rest_blocks"),
+def _in_split_crowds(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """The documents of crowds with several blocks, with a `label` so far, and in `crowds` where they are `with_leader`."""
+    found = links.repartition("label").groupBy(F.col("label").alias("key")).agg(
+        F.min("component").alias("label"), F.collect_set(F.struct("leader", "with_leader")).alias("outcomes")
     )
-    divided = written(crowds.where(F.col("rest_blocks") > 0))
-    return members.select("leader", "key", "size", "label").join(divided, "leader")
+    split = candidates.withColumn("crowds", F.filter("crowds", lambda crowd: crowd["blocks"] > 1))
+    outcomes = F.filter("outcomes", lambda outcome: F.array_contains("crowds.leader", outcome["leader"]))
+    return split.where(F.size("crowds") > 0).join(found, "key").withColumn("crowds", outcomes).drop("outcomes")
 
 
-def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that have enough of their shingles in documents of other labels to be similar to one of those."""
+def _linkable(documents: DataFrame, text_bytes: int, similarity: Similarity) -> DataFrame:
+    """The documents that have enough of their shingles under other labels to be similar to a document of those."""
     record = np.dtype([("fingerprint", "<u4"), ("label", "<i8"), ("key", "<i8")])
 
     def windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -154,49 +160,42 @@ def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     def count(records: np.ndarray) -> pa.Table:
         return pa.table(np.unique(records["key"], return_counts=True), names=["key", "reach"])
 
-    documents = written(members.select("key", "label").distinct().join(texts, "key"))
-    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    search = WindowSearch(record, windows, count, "key long, reach long", group="label")
-    reaches = search.run(documents, "text", text_bytes)
-    return written(members.join(reaches, "key").where(similarity.reached(F.col("reach"), F.col("size"))))
+    reaches = WindowSearch(record, windows, count, "key long, reach long", group="label").run(documents, "text", text_bytes)
+    return documents.join(reaches, "key").where(similarity.reached(F.col("reach"), F.col("size")))
 
 
-def _crossing_tiles(members: DataFrame) -> DataFrame:
-    """A tile for each two blocks of a divided crowd, unless both belong to its main label."""
-    in_main, rest, main = F.col("label") == F.col("main"), F.col("rest_blocks"), F.col("main_blocks")
-    block = F.when(in_main, rest + _block(main)).otherwise(_block(rest))
-    partners = F.array_remove(F.sequence(F.lit(0), F.when(in_main, rest).otherwise(rest + main) - 1), block)
-    paired = members.select("leader", "key", "label", block.alias("block"), F.explode(partners).alias("partner"))
-    tile = F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
-    return paired.select("leader", "key", "label", tile.alias("tile"))
+def _crossing_tiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """A tile for each two blocks of a crowd, unless both are linked to the leader already."""
 
+    def blocks(part: Column) -> Column:
+        return F.ceil(F.sum(F.when(part, similarity.load()).otherwise(0)) / similarity.block_shingles)
 
-def _with_labels(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    labelled = rows.join(groups.withColumnRenamed("node", "key"), "key", "left")
-    return labelled.withColumn("label", F.coalesce("component", "key")).drop("component")
+    members, linked, rest, main = _members(documents), F.col("with_leader"), F.col("rest"), F.col("main")
+    counts = members.groupBy("leader").agg(blocks(~linked).alias("rest"), F.greatest(blocks(linked), F.lit(1)).alias("main"))
+    block = F.when(linked, rest + _block(main)).otherwise(_block(rest))
+    partners = F.array_remove(F.sequence(F.lit(0), F.when(linked, rest).otherwise(rest + main) - 1), block)
+    paired = members.join(written(counts.where(rest > 0)), "leader").withColumn("partner", F.explode(partners))
+    tile = F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner")
+    return paired.withColumns({"tile": tile, "label": F.when(linked, F.col("leader")).otherwise(F.col("label"))})
 
 
 def _similar_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component`, its least key, of each `node` that has a near duplicate."""
-    crowds = _crowds(texts, similarity)
-    texts = written(texts.join(crowds.select("key").distinct(), "key", "semi"))
-    blocks = F.ceil(F.sum(similarity.load()) / similarity.block_shingles)
-    block_counts = written(crowds.groupBy("leader").agg(blocks.alias("blocks")))
-    groups = connected_components(_link_tiles(_leader_tiles(crowds, block_counts), texts, similarity))
-
-    split = crowds.join(block_counts.where(F.col("blocks") > 1), "leader", "semi")
-    unsettled = _divided(written(_with_labels(split, groups)), similarity)
-    if unsettled.isEmpty():
-        return groups
-    unsettled = _divided(_linkable(unsettled, texts, similarity), similarity)
-    links = _link_tiles(_crossing_tiles(unsettled), texts, similarity)
-    return groups if links.isEmpty() else connected_components(groups.union(links))
+    candidates = _candidates(texts, similarity)
+    links = _link_tiles(_leader_tiles(candidates), similarity)
+    crowded = written(_in_split_crowds(candidates, links))
+    apart = F.array_contains("crowds.with_leader", False)
+    unsettled, text_bytes = crowded.agg(F.count_if(apart), F.sum(F.octet_length("text"))).first()
+    if unsettled:
+        linkable = written(_linkable(crowded, text_bytes, similarity))
+        links = links.union(_link_tiles(_crossing_tiles(linkable, similarity), similarity))
+    return connected_components(links.select("label", "component"))
 
 
 def mark_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Add `class_id`, the least id that a chain of near duplicates leads to, the `class_size`, and `kept`.
+    """Add `class_id`, the least id that a chain of near duplicates leads to, and `kept`.
 
     Two texts are near duplicates if the weighted Jaccard similarity of their shingle counts reaches the threshold.
     Case and the kind of white space are ignored. Exactly one row of each class is kept, the one with that id.
@@ -209,9 +208,8 @@ def mark_near_duplicates(
 
     def verdicts() -> DataFrame:
         groups = _similar_groups(documents.select(text=text_of(text_col)), similarity)
-        members = written(_with_labels(documents.select(id=named(id_col)), groups))
-        classes = members.groupBy("label").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
-        joined = members.join(written(classes), "label")
-        return joined.select("key", "class_id", "class_size", (F.col("key") == F.col("label")).alias("kept"))
+        classes = groups.join(documents.select(class_id=named(id_col)).withColumnRenamed("key", "component"), "component")
+        return classes.select(F.col("node").alias("key"), "class_id", (F.col("node") == F.col("component")).alias("kept"))
 
-    return documents.attach(written_result(docs.sparkSession, verdicts))
+    marked = documents.attach(written_result(docs.sparkSession, verdicts))
+    return marked.withColumns({"class_id": F.coalesce("class_id", named(id_col)), "kept": F.coalesce("kept", F.lit(True))})

@@ -112,7 +112,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that stays."""
     marked = mark_near_duplicates(load_table(spark, data_dir, "documents"))
-    return marked.select("doc_id", "class_id", "class_size", "kept")
+    return marked.select("doc_id", "class_id", "kept")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

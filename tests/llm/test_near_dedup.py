@@ -69,8 +69,8 @@ def test_crowds_of_many_tiles_lose_no_link(spark):
 def test_query_equals_brute_force(spark, data_dir):
     rows = collected(queries.near_dedup(spark, data_dir).join(load_table(spark, data_dir, "documents"), "doc_id"))
     classes = [rows[number]["doc_id"] for number in plain_classes(values(rows, "text"))]
-    expected = [(least, classes.count(least), least == row["doc_id"]) for least, row in zip(classes, rows)]
-    assert values(rows, "class_id", "class_size", "kept") == expected
+    expected = [(least, least == row["doc_id"]) for least, row in zip(classes, rows)]
+    assert values(rows, "class_id", "kept") == expected
 
 
 def test_odd_rows(spark):

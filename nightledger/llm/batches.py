@@ -112,7 +112,7 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Pieces:
-    """The words or lines of several texts in order, with the number of the text that owns each and each text's count."""
+    """The words or lines of several texts in order, with the text that owns each, and each text's count of them."""
 
     values: pa.StringArray
     owners: np.ndarray

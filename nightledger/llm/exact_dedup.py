@@ -55,7 +55,8 @@ def _name_values(items: DataFrame, row_count: int) -> DataFrame:
     ordered = spread.sortWithinPartitions("route", "part", "value", "key", "position")
     equal_values = Window.partitionBy("route", "part", "value").orderBy("key", "position")
     numbered = ordered.withColumn("serial", F.monotonically_increasing_id())
-    numbered = numbered.withColumn("name", F.first("serial").over(equal_values.rowsBetween(Window.unboundedPreceding, 0)))
+    so_far = equal_values.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = numbered.withColumn("name", F.first("serial").over(so_far))
     split_value = F.when(F.col("part").isNotNull() & (F.col("name") == F.col("serial")), F.col("value"))
     names = written(numbered.select("key", "position", "last", "name", split_value.alias("value")))
 

@@ -63,7 +63,8 @@ class WindowSearch:
 
         # What a task sends depends on its batches, so a task that runs again must see its rows in the same order.
         sent = rows.sortWithinPartitions("key").mapInArrow(send, _PACKETS)
-        return sent.groupBy("bucket").applyInArrow(compare, _PACKETS).groupBy("bucket").applyInArrow(gather, self.schema)
+        found = sent.groupBy("bucket").applyInArrow(compare, _PACKETS)
+        return found.groupBy("bucket").applyInArrow(gather, self.schema)
 
     def _send(self, records: np.ndarray, hashes: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
         order = np.argsort(hashes)

@@ -54,7 +54,8 @@ def _windows(
 def _positions_by_document(records: np.ndarray) -> pa.Table:
     records = records[np.argsort(records["key"])]
     runs = run_offsets(records["key"])
-    return pa.table({"key": records["key"][runs[:-1]], "positions": pa.ListArray.from_arrays(runs, records["position"])})
+    positions = pa.ListArray.from_arrays(runs, records["position"])
+    return pa.table({"key": records["key"][runs[:-1]], "positions": positions})
 
 
 def _repeats(candidates: DataFrame, text_bytes: int, length: int, decisive: bool) -> DataFrame:
@@ -93,7 +94,8 @@ def _survivors(
     heads, sizes = heads[sizes >= window], sizes[sizes >= window]
     kept = pa.ListArray.from_arrays(offsets_of(sizes), words.values.take(ranges(firsts[heads], sizes)))
     by_row = offsets_of(np.bincount(rows[heads], minlength=len(passages)))
-    return pa.ListArray.from_arrays(by_row, pc.binary_join(kept, " ")), pa.ListArray.from_arrays(by_row, positions[heads])
+    texts = pc.binary_join(kept, " ")
+    return pa.ListArray.from_arrays(by_row, texts), pa.ListArray.from_arrays(by_row, positions[heads])
 
 
 def _copied_windows(texts: DataFrame, window: int, first_length: int) -> DataFrame:

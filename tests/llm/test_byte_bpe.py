@@ -19,7 +19,8 @@ def vocabulary():
 
 def library_encoder(vocabulary):
     ranks = dict(zip(vocabulary.tokens["content"].to_pylist(), vocabulary.tokens["token"].to_pylist()))
-    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def assert_encodes_and_decodes(docs, vocabulary):
@@ -58,7 +59,8 @@ def test_query_digests(spark, data_dir, vocabulary):
 def test_decoding_odd_ids(spark, vocabulary):
     ids = library_encoder(vocabulary)("😀")
     lists = [ids, ids[:1], [], None, [ids[0], 10**6], [None]]
-    rows = collected(decode_tokens(local_rows(spark, list(enumerate(lists)), "doc_id long, ids array<long>"), vocabulary, "ids"))
+    encoded = local_rows(spark, list(enumerate(lists)), "doc_id long, ids array<long>")
+    rows = collected(decode_tokens(encoded, vocabulary, "ids"))
     assert values(rows, "decoded") == ["😀".encode(), "😀".encode()[:3], b"", b"", None, None]
 
 

@@ -33,8 +33,9 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     assert all(row["decodes_exactly"] and row["n_tokens"] == len(row["token_ids"]) > 0 for row in rows)
 
 
-@pytest.mark.parametrize("stage, kept", list(zip(dict(corpus_pipeline.STAGES).values(), [[2], [1, 2], *[[0, 1, 2]] * 3])))
-def test_null_and_empty_texts_without_labels_or_sources(spark, stage, kept):
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_null_and_empty_texts_without_labels_or_sources(spark, name, stage):
+    kept = {"language_id": [2], "exact_dedup": [1, 2]}.get(name, [0, 1, 2])
     assert values(collected(stage(spark, documents(spark, [None, "", "word"]), "unused")), "doc_id") == kept
 
 

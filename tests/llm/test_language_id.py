@@ -42,7 +42,8 @@ def test_held_out_accuracy(spark, data_dir):
 
 
 def test_odd_rows(spark):
-    model = fit_languages(table(spark, [(0, prose(0, 300), "en"), (None, prose(1, 300, GERMAN), "de"), (2, None, "fr")]))
+    training = [(0, prose(0, 300), "en"), (None, prose(1, 300, GERMAN), "de"), (2, None, "fr")]
+    model = fit_languages(table(spark, training))
     mostly_german = prose(2, 20_000) + " " + prose(3, 200_000, GERMAN)
     odd = [(0, None), (1, ""), (2, "12 + 3 😀"), (3, mostly_german), (4, "thing"), (4, "thing"), (None, "schung")]
     rows = collected(identify_languages(with_clashes(table(spark, odd), "Score", "lang_pred"), model))

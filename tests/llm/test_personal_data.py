@@ -49,7 +49,8 @@ def test_core_spans_equal_plain_regular_expressions_on_random_text(spark):
 
 
 def test_query_digests(spark, data_dir):
-    for row in collected(queries.personal_data(spark, data_dir).join(load_table(spark, data_dir, "documents"), "doc_id")):
+    docs = load_table(spark, data_dir, "documents")
+    for row in collected(queries.personal_data(spark, data_dir).join(docs, "doc_id")):
         spans = plain_spans(row["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row["base_sha256"] == sha256(listed) and row["spans"].startswith(listed)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.sources.local import local_rows
 from nightledger.sources.scratch import written
 
 _YEAR = 12
@@ -14,25 +15,21 @@ _YEAR = 12
 _PATTERN_HALF_LIFE = 24
 _LEVEL_HALF_LIFE = 6
 
-# The market's pattern is fitted to at most this many months; older ones would weigh under 1%.
-_PATTERN_MONTHS = 168
+# How far the logarithm of a month's volume strays from the pattern even when its count is large.
+_MONTHLY_NOISE = 0.01
 
 
-def _market_pattern(totals: dict[int, int]) -> np.ndarray:
-    """Expected market volume for the months from -`_PATTERN_MONTHS` to 11, given the totals of past months.
+def _log_pattern(totals: dict[int, int], months: np.ndarray) -> np.ndarray:
+    """The logarithm of the expected market volume in these months, given the totals of all past months.
 
-    A weighted log-linear fit of growth and season. With under two years the two can't be told apart, and it is flat.
+    A weighted linear fit of growth and season. The penalty pulls both towards none, the more the less history there is.
     """
-    months = np.arange(-_PATTERN_MONTHS, _YEAR)
-    if not totals or min(totals) > -2 * _YEAR:
-        return np.ones(len(months))
     design = np.column_stack([np.ones(len(months)), months / _YEAR, np.eye(_YEAR)[months % _YEAR]])
     volume = np.array([totals.get(month, 0) for month in months]) + 0.5
-    observed = (months >= min(totals)) & (months < 0)
     # The logarithm of a count has a variance of about one over the count.
-    weighted = design.T * (observed * volume * 0.5 ** (-months / _PATTERN_HALF_LIFE))
+    weighted = design.T * ((months < 0) * 0.5 ** (-months / _PATTERN_HALF_LIFE) / (1 / volume + _MONTHLY_NOISE**2))
     penalty = np.diag([0.0] + [1.0] * (1 + _YEAR))
-    return np.exp(design @ np.linalg.solve(weighted @ design + penalty, weighted @ np.log(volume)))
+    return design @ np.linalg.solve(weighted @ design + penalty, weighted @ np.log(volume))
 
 
 def review_demand_forecast(monthly_counts: DataFrame, first_month: date) -> DataFrame:
@@ -44,16 +41,20 @@ def review_demand_forecast(monthly_counts: DataFrame, first_month: date) -> Data
     counts = written(monthly_counts.withColumn("ahead", F.months_between("month", F.lit(first_month)).cast("int")))
     ahead = F.col("ahead")
     history = counts.where(ahead < 0)
-    pattern = _market_pattern(dict(history.groupBy("ahead").sum("review_count").collect()))
+    totals = dict(history.groupBy("ahead").sum("review_count").collect())
+    months = np.arange(min(totals, default=-1), _YEAR)
+    pattern = _log_pattern(totals, months)
 
     # A neighbourhood's level is its discounted reviews over the pattern's discounted volume since its first review.
-    discounted = pattern[:_PATTERN_MONTHS] * 0.5 ** (np.arange(_PATTERN_MONTHS, 0, -1) / _LEVEL_HALF_LIFE)
-    volume_since = F.lit(np.cumsum(discounted[::-1])[::-1])
-    first_index = F.greatest(F.min(ahead) + _PATTERN_MONTHS, F.lit(0))
-    level = F.sum(F.col("review_count") * 0.5 ** (-ahead / _LEVEL_HALF_LIFE)) / F.get(volume_since, first_index)
-    levels = history.groupBy("neighbourhood").agg(level.alias("level"))
-
-    forecasts = levels.select("*", F.posexplode(F.lit(pattern[_PATTERN_MONTHS:])).alias("ahead", "volume"))
+    discounted = (pattern + np.log(2) * months / _LEVEL_HALF_LIFE)[months < 0]
+    log_volumes = np.logaddexp.accumulate(discounted[::-1])[::-1].tolist()
+    since = local_rows(counts.sparkSession, list(zip(months.tolist(), log_volumes)), "ahead int, log_volume double")
+    reviews = F.sum(F.col("review_count") * 0.5 ** (-ahead / _LEVEL_HALF_LIFE))
+    places = history.groupBy("neighbourhood").agg(reviews.alias("reviews"), F.min(ahead).alias("ahead"))
+    level = F.col("reviews") * F.exp(-F.col("log_volume"))
+    levels = places.join(since, "ahead").select("neighbourhood", level.alias("level"))
+
+    forecasts = levels.select("*", F.posexplode(F.lit(np.exp(pattern[months >= 0]))).alias("ahead", "volume"))
     return forecasts.join(counts, ["neighbourhood", "ahead"], "left").select(
         "neighbourhood",
         F.add_months(F.lit(first_month), ahead).alias("month"),

@@ -1,25 +1,16 @@
 """Turning listing attributes into feature vectors, using what the training rows show and nothing else."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.filters import require_present
-from nightledger.operators.grouping import first_rows, group_count
-
 TRAIN, TEST = "train", "test"
 
 # Every row whose id is divisible by this is held out for testing.
 _FOLDS = 5
 
-# Rarer values of a category share the model's baseline.
-_VALUES_PER_CATEGORY = 24
-
-# Standardised numbers are limited to this many deviations, so that one absurd value cannot steer a prediction.
-_MAX_DEVIATIONS = 5.0
-
 
 def train_or_test(row_id: str) -> Column:
     """A row's part in the evaluation, decided by its id so that it never changes."""
@@ -32,10 +23,11 @@ def damped(value: Column | str) -> Column:
     return F.when(value >= 0, F.log1p(value))
 
 
-def feature_vector(train: DataFrame, numbers: Mapping[str, Column], categories: Sequence[str] = ()) -> Column:
-    """A vector column fitted to `train`: standardised numbers, flags for missing ones, and one-hot categories.
+def feature_vector(train: DataFrame, numbers: Mapping[str, Column], max_deviations: float | None = 5.0) -> Column:
+    """A vector column fitted to `train`: standardised numbers, and flags for missing ones.
 
-    It is defined for every row, also with nulls or values that training never saw.
+    A number counts as at most `max_deviations` from its mean, so that one absurd value, such as two billion beds,
+    cannot steer a prediction. None leaves numbers as they are.
     """
     values = {name: value.cast("double") for name, value in numbers.items()}
     moments = train.agg(*[F.array(F.avg(value), F.stddev_pop(value)).alias(name) for name, value in values.items()])
@@ -44,10 +36,5 @@ def feature_vector(train: DataFrame, numbers: Mapping[str, Column], categories:
         features.append(value.isNull())
         if deviation:
             standard = F.zeroifnull((value - mean) / deviation)
-            features.append(F.least(F.greatest(standard, F.lit(-_MAX_DEVIATIONS)), F.lit(_MAX_DEVIATIONS)))
-    if categories:
-        cells = require_present(train.unpivot([], list(categories), "category", "value"), ["value"])
-        counts = group_count(cells, ["category", "value"])
-        common = first_rows(counts, ["category"], [F.desc("row_count"), "value"], _VALUES_PER_CATEGORY)
-        features += [F.col(row.category).eqNullSafe(row.value) for row in sorted(common.collect())]
+            features.append(F.signum(standard) * F.least(F.abs(standard), F.lit(max_deviations)))
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))

@@ -6,42 +6,59 @@ the group's mean residual, shrunk towards zero the less evidence the group has (
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.models.features import feature_vector
 from nightledger.operators.filters import require_present
-from nightledger.operators.joins import salted_join
 from nightledger.sources.scratch import written
 
+# Every value of a category is hashed to one of this many coefficients, however rare it is.
+_CATEGORY_BUCKETS = 1024
+
 
 def fit_and_predict(
-    rows: DataFrame, numbers: Mapping[str, Column], categories: Sequence[str], groups: Sequence[str], penalty: float
+    rows: DataFrame,
+    numbers: Mapping[str, Column],
+    categories: Sequence[str],
+    groups: Sequence[str],
+    penalty: float,
+    scale: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Learn from the rows with a `label` and add a `prediction` to every row; null only if none has a label.
 
     Group effects are added in the order given, so list wide groups first. `penalty` is the ridge penalty, as the
-    number of rows' worth of evidence that a coefficient is zero. Predictions stay within the range of the labels.
+    number of rows' worth of evidence that a coefficient is zero. For labels on a closed `scale`, such as ratings,
+    predictions end at its lowest and highest value.
     """
-    overview = rows.agg(F.count("*"), F.count("label"), F.min("label"), F.avg("label"), F.max("label"))
-    row_count, train_count, least, mean, greatest = overview.first()
+    overview = rows.agg(F.count("label"), F.min("label"), F.avg("label"), F.max("label"))
+    train_count, least, mean, greatest = overview.first()
     if least == greatest:
         return rows.withColumn("prediction", F.lit(least).cast("double"))
 
     train = require_present(rows, ["label"])
-    features = feature_vector(train, numbers, categories)
+    standardised = feature_vector(train, numbers)
+    hasher = FeatureHasher(inputCols=list(categories), outputCol="categories", numFeatures=_CATEGORY_BUCKETS)
+    assembler = VectorAssembler(inputCols=["numbers", "categories"], outputCol="features")
+
+    def with_features(frame: DataFrame) -> DataFrame:
+        return assembler.transform(hasher.transform(frame.withColumn("numbers", standardised)))
+
     # Without the widest group's effect in the labels, no feature is rewarded for merely hinting at the group.
-    grouped = _add_group_effect(train.withColumn("prediction", F.lit(mean)), groups[0], train_count)
-    within = grouped.select(features.alias("features"), (F.col("label") - F.col("prediction") + mean).alias("label"))
+    grouped = _add_group_effect(train.withColumn("prediction", F.lit(mean)), groups[0])
+    within = with_features(grouped).select("features", (F.col("label") - F.col("prediction") + mean).alias("label"))
     model = LinearRegression(solver="normal", regParam=penalty / train_count).fit(within)
-    predicted = model.transform(rows.withColumn("features", features)).drop("features")
+    predicted = model.transform(with_features(rows)).select(*rows.columns, "prediction")
     for group in groups:
-        predicted = _add_group_effect(written(predicted), group, row_count)
-    return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(least)), F.lit(greatest)))
+        predicted = _add_group_effect(written(predicted), group)
+    if scale is None:
+        return predicted
+    return predicted.withColumn("prediction", F.least(F.greatest("prediction", F.lit(scale[0])), F.lit(scale[1])))
 
 
-def _add_group_effect(rows: DataFrame, group: str, row_count: int) -> DataFrame:
+def _add_group_effect(rows: DataFrame, group: str) -> DataFrame:
     residual, size, mean = F.col("label") - F.col("prediction"), F.col("size"), F.col("mean")
     groups = require_present(rows, ["label", group]).groupBy(group).agg(
         F.count("*").alias("size"), F.avg(residual).alias("mean"), F.var_pop(residual).alias("variance")
@@ -52,5 +69,6 @@ def _add_group_effect(rows: DataFrame, group: str, row_count: int) -> DataFrame:
     if between is None or between <= 0:
         return rows
     effects = groups.select(group, (mean * size / (size + within / between)).alias("effect"))
-    adjusted = salted_join(rows, effects, [group], "left", fact_rows=row_count)
+    # Against a stored table, adaptive execution can split the join of a dominant group.
+    adjusted = rows.join(written(effects), group, "left")
     return adjusted.withColumn("prediction", F.col("prediction") + F.zeroifnull("effect")).drop("effect")

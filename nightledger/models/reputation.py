@@ -31,6 +31,7 @@ def rating_imputation(listings: DataFrame) -> DataFrame:
         categories=["room_type", "property_type", "host_response_time"],
         groups=["neighbourhood", "host_id"],
         penalty=20,
+        scale=(0, _BEST_SCORE),
     )
     estimate = F.col("prediction").alias("predicted_rating")
     return predicted.select("listing_id", "usage", rating.alias("rating"), estimate)

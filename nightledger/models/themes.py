@@ -1,25 +1,21 @@
-"""What guests write about: a topic model over the review comments that silver drops."""
+"""What guests write about: clusters of the review comments that silver drops.
 
-import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Words are hashed, so the model has a fixed size although every word counts, and each step of the fit is a pass over
+all comments.
+"""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.operators.filters import require_present
-from nightledger.operators.grouping import group_count, keep_greatest
+from nightledger.operators.grouping import first_rows, group_count, keep_greatest
 from nightledger.operators.joins import salted_join
 from nightledger.plans.entities import REVIEWS
 from nightledger.plans.silver import type_leniently
-from nightledger.sources.local import local_rows
 from nightledger.sources.scratch import written
 
-THEME_SCHEMA = (
-    "neighbourhood string, theme_no int, theme_terms string, review_count bigint, "
-    "theme_share double, market_share double, lift double"
-)
-
 _LANGUAGES = ("english", "french", "german", "italian", "portuguese", "russian", "spanish")
 _MARKUP = r"</?[A-Za-z][^<>]*+>"
 _WORD = r"\p{L}[\p{L}\p{M}]+"
@@ -28,74 +24,69 @@ _TERMS_SHOWN = 6
 # How far a word that all themes use is held back when naming one (Sievert and Shirley, "LDAvis", 2014).
 _COMMON_WORD_DISCOUNT = 0.4
 
-# Online LDA learns from mini-batches. Together they amount to at least one pass, and to many over few comments.
-_UPDATES = 20
-_MIN_COMMENTS_PER_UPDATE = 4_000
-
 
 def review_comments(reviews_raw: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each clean review of a known listing that has a comment, with its `neighbourhood` and all its `words`."""
+    """Each clean review of a known listing that has a comment, with its `neighbourhood` and its `words`.
+
+    Markup, stop words and single letters are no words.
+    """
     typed = type_leniently(reviews_raw, REVIEWS, ["comments"])
     reviews = keep_greatest(typed.select(*REVIEWS.columns, "comments"), REVIEWS.key)
     comments = require_present(reviews, not_empty=["comments"]).select("listing_id", "review_id", "comments")
     placed = salted_join(comments, listings.select("listing_id", "neighbourhood"), ["listing_id"])
     prose = placed.withColumn("comments", F.regexp_replace("comments", _MARKUP, " "))
-    tokenizer = RegexTokenizer(inputCol="comments", outputCol="words", pattern=_WORD, gaps=False)
-    return tokenizer.transform(prose).select("review_id", "neighbourhood", "words")
-
-
-def _vocabulary(comments: DataFrame, size: int) -> list[str]:
-    """The `size` words that the most comments use, without stop words and words that only one comment has."""
-    stop_words = {word for language in _LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)}
-    usage = group_count(comments.select(F.explode(F.array_distinct("words")).alias("word")), ["word"])
-    common = usage.where(F.col("row_count") > 1).orderBy(F.desc("row_count"), "word").limit(size + len(stop_words))
-    return [row.word for row in common.collect() if row.word not in stop_words][:size]
-
-
-def _typical_terms(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """For each topic, the words that are both frequent in it and peculiar to it."""
-    weights = model.topicsMatrix().toArray()
-    relevance = np.log(weights) - _COMMON_WORD_DISCOUNT * np.log(weights.sum(axis=1, keepdims=True))
-    return [", ".join(vocabulary[word] for word in np.argsort(-topic)[:_TERMS_SHOWN]) for topic in relevance.T]
-
-
-def comment_themes(comments: DataFrame, theme_count: int = 8, vocabulary_size: int = 5_000, seed: int = 1) -> DataFrame:
-    """Themes of `review_comments` by latent Dirichlet allocation: one row per neighbourhood and theme.
-
-    `theme_share` is the theme's mean part in the neighbourhood's comments, `market_share` its part in all
-    comments, and `lift` their ratio. Themes are numbered from the most common. Comments that have no word of the
-    vocabulary count nowhere.
-    """
-    comments = written(comments)
-    vocabulary = _vocabulary(comments, vocabulary_size)
-    if not vocabulary:
-        return local_rows(comments.sparkSession, [], THEME_SCHEMA)
-
+    tokens = RegexTokenizer(inputCol="comments", outputCol="tokens", pattern=_WORD, gaps=False).transform(prose)
+    stop_words = [word for language in _LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
+    remover = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop_words, caseSensitive=True)
+    return remover.transform(tokens).select("review_id", "neighbourhood", "words")
+
+
+def _clustered(comments: DataFrame, theme_count: int, buckets: int, seed: int) -> DataFrame:
+    """Add each comment's `cluster`; null if it has no word."""
+    has_words = F.size("words") > 0
+    wordless = comments.where(~has_words).withColumn("cluster", F.lit(None).cast("int"))
+    if comments.where(has_words).isEmpty():
+        return wordless
     # A fixed arrangement of the rows makes the seeded fit repeatable.
-    tasks = max(comments.rdd.getNumPartitions(), comments.sparkSession.sparkContext.defaultParallelism)
-    arranged = comments.repartition(tasks, "review_id").sortWithinPartitions("review_id")
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(arranged)
-    batch_share = min(1.0, max(1 / _UPDATES, _MIN_COMMENTS_PER_UPDATE / comments.count()))
-    learner = LDA(k=theme_count, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0)
-    model = learner.fit(counted)
-
-    mixtures = model.transform(counted).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    weights = F.array(*[F.sum(F.col("mix")[topic]) for topic in range(theme_count)])
-    places = written(mixtures.groupBy("neighbourhood").agg(weights.alias("mix")))
-    (market,) = places.agg(weights).first()
-
-    terms = _typical_terms(model, vocabulary)
-    # Each comment's mixture adds up to 1, or to 0 without a known word.
-    total = F.aggregate("mix", F.lit(0.0), lambda left, right: left + right)
+    tasks = int(comments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = comments.where(has_words).repartition(tasks, "review_id").sortWithinPartitions("review_id")
+    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True).transform(arranged)
+    model = KMeans(k=theme_count, seed=seed, distanceMeasure="cosine", tol=1e-3, predictionCol="cluster").fit(vectors)
+    return model.transform(vectors).drop("features").unionByName(wordless)
+
+
+def _typical_terms(clustered: DataFrame) -> dict[int, str]:
+    """For each cluster, the words that are both frequent in it and peculiar to it."""
+    uses = clustered.select("cluster", F.explode(F.array_distinct("words")).alias("word"))
+    overall = F.sum("row_count").over(Window.partitionBy("word"))
+    relevance = F.log("row_count") - _COMMON_WORD_DISCOUNT * F.log(overall)
+    scored = group_count(uses, ["cluster", "word"]).withColumn("relevance", relevance)
+    best = first_rows(scored, ["cluster"], [F.desc("relevance"), "word"], _TERMS_SHOWN).groupBy("cluster")
+    ranked = F.sort_array(F.collect_list(F.struct("rank_no", "word")))
+    return dict(best.agg(F.array_join(ranked["word"], ", ")).collect())
+
+
+def comment_themes(comments: DataFrame, theme_count: int = 8, buckets: int = 2**16, seed: int = 1) -> DataFrame:
+    """Themes of `review_comments` by spherical k-means: one row per neighbourhood and theme.
+
+    `theme_share` is the theme's share of the neighbourhood's `review_count` comments with a word, `market_share` its
+    share of all of those, and `lift` their ratio. Themes are numbered from the most common. `wordless_count` counts
+    the other comments; a neighbourhood that has only such has null shares.
+    """
+    clustered = written(_clustered(written(comments), theme_count, buckets, seed))
+    terms = _typical_terms(clustered)
+    sizes = dict(clustered.dropna(subset="cluster").groupBy("cluster").count().collect())
     themes = [
         F.struct(
             F.lit(number).alias("theme_no"),
-            F.lit(terms[topic]).alias("theme_terms"),
-            F.round(total).cast("bigint").alias("review_count"),
-            (F.col("mix")[topic] / total).alias("theme_share"),
-            F.lit(market[topic] / sum(market)).alias("market_share"),
+            F.lit(terms.get(cluster, "")).alias("theme_terms"),
+            F.count("cluster").alias("review_count"),
+            (F.count("*") - F.count("cluster")).alias("wordless_count"),
+            F.try_divide(F.count_if(F.col("cluster") == cluster), F.count("cluster")).alias("theme_share"),
+            F.try_divide(F.lit(sizes.get(cluster, 0)), F.lit(sum(sizes.values()))).alias("market_share"),
         )
-        for number, topic in enumerate(sorted(range(theme_count), key=lambda topic: -market[topic]), start=1)
+        for number, cluster in enumerate(sorted(sizes, key=lambda cluster: (-sizes[cluster], cluster)) or [0], start=1)
     ]
-    shares = places.where(total > 0).select("neighbourhood", F.inline(F.array(*themes)))
+    places = clustered.groupBy("neighbourhood").agg(F.array(*themes).alias("themes"))
+    shares = places.select("neighbourhood", F.inline("themes"))
     return shares.withColumn("lift", F.col("theme_share") / F.col("market_share"))

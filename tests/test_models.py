@@ -151,6 +151,35 @@ def test_the_forecast_continues_a_known_season_and_growth(spark):
     assert list(result.forecast_count) == pytest.approx(list(result.actual_count), rel=0.02)
 
 
+@pytest.mark.parametrize("months", [23, 200])
+def test_every_month_of_a_short_or_long_history_shapes_the_forecast(spark, months):
+    def forecast(oldest):
+        starts = pd.date_range(end="2024-08-01", periods=months, freq="MS").date
+        rows = [("North", starts[0], oldest)] + [("North", day, 300 if day.month == 7 else 100) for day in starts[1:]]
+        counts = local_rows(spark, rows, "neighbourhood string, month date, review_count bigint")
+        return dict(rows_of(demand.review_demand_forecast(counts, date(2024, 9, 1)), "month", "forecast_count"))
+
+    usual = forecast(100)
+    assert (usual[date(2025, 6, 1)], usual[date(2025, 7, 1)]) == pytest.approx((100, 300), rel=0.02)
+    assert forecast(900) != pytest.approx(usual)
+
+
+def test_every_property_type_has_an_effect_of_its_own(spark):
+    rows = [listing(5 * n + 1, f"${50 + 100 * (n % 2)}", property_type=f"Type {n % 30}") for n in range(600)]
+    result = prices.price_prediction(cleaned(spark, rows)).toPandas()
+    assert list(result.predicted_price) == pytest.approx(list(result.price.astype(float)), rel=0.05)
+
+
+def test_rare_words_count_and_no_neighbourhood_vanishes(spark):
+    # Made-up words: 6,000 that are common, and 2,000 that occur once.
+    rows = [(n, "Common", [f"common{(6 * n + k) % 6000}" for k in range(6)]) for n in range(3000)]
+    rows += [(-n, "Rare", [f"rare{n}"]) for n in range(1, 2001)] + [(9999, "Silent", [])]
+    comments = local_rows(spark, rows, "review_id bigint, neighbourhood string, words array<string>")
+    result = themes.comment_themes(comments, theme_count=2)
+    counts = set(rows_of(result, "neighbourhood", "review_count", "wordless_count"))
+    assert counts == {("Common", 3000, 0), ("Rare", 2000, 0), ("Silent", 0, 1)}
+
+
 def test_the_forecast_uses_only_history(spark):
     def forecast(rows):
         counts = local_rows(spark, rows, "neighbourhood string, month date, review_count bigint")

@@ -119,10 +119,16 @@ def price_seasonality(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def approx_price_quantiles(calendar: DataFrame, listings: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """The 10th, 50th and 90th percentile of nightly prices per neighbourhood and month, from mergeable sketches."""
+def approx_price_quantiles(calendar: DataFrame, listings: DataFrame, sketch_size: int = 1_500) -> DataFrame:
+    """The 10th, 50th and 90th percentile of nightly prices per neighbourhood and month, from mergeable sketches.
+
+    The sketches hold whole millionths, so each estimate is exactly a price of its group. At the default size, its
+    rank is off by about 0.2% at most.
+    """
     fractions = {"p10_price": 0.1, "p50_price": 0.5, "p90_price": 0.9}
-    estimates = F.percentile_approx("price", list(fractions.values()), round(1 / rank_error))
+    sketch = F.kll_sketch_agg_bigint((F.col("price") * 10**6).cast("bigint"), sketch_size)
+    millionths = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(fractions.values())))
+    estimates = F.transform(millionths, lambda value: (value.cast("decimal(18,0)") / 10**6).cast("decimal(18,6)"))
     nights = positive_price(calendar).join(listings.select("listing_id", "neighbourhood"), "listing_id")
     return nights.groupBy("neighbourhood", month_start("calendar_date").alias("month")).agg(
         F.count("*").alias("nights"), *[estimates[index].alias(name) for index, name in enumerate(fractions)]

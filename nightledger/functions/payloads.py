@@ -1,6 +1,8 @@
 """JSON payloads and the free text inside them."""
 
-from collections.abc import Iterable, Mapping
+import json
+import secrets
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,30 +11,39 @@ from nightledger.functions.columns import quoted
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No text can contain this, because nobody knew it before this process started.
+_END_MARK = secrets.token_hex(8)
+
+
+def _complete_json(text: Column, data_type: str, marked: dict | list) -> Column:
+    """The text as a JSON value of this type, or null. `marked` is a value of that type that holds the end mark.
+
+    `from_json` stops after the first value and ignores the rest. Reading the text as an array element that the marked
+    one must follow makes trailing characters an error. `transform` lets the result be checked without parsing it again.
+    """
 
-def _complete_json(text: Column, data_type: str) -> Column:
-    # `from_json` stops after the first value and ignores the rest. Reading the text as an array element that a null
-    # follows makes trailing characters an error. `transform` lets the result be checked without parsing it again.
     def first_of(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+        return F.when((F.size(pair) == 2) & F.get(pair, 1).cast("string").contains(_END_MARK), F.get(pair, 0))
 
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STANDARD_JSON)
-    return F.transform(F.array(wrapped), first_of)[0]
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{json.dumps(marked)}]"))
+    return F.transform(F.array(F.from_json(wrapped, f"array<{data_type}>", _STANDARD_JSON)), first_of)[0]
 
 
 def json_object(text: Column) -> Column:
     """The keys and text values of a JSON object, in order; null unless the text is one complete object."""
-    return _complete_json(text, "map<string,string>")
+    return _complete_json(text, "map<string,string>", {"": _END_MARK})
 
 
-def json_record(text: Column, keys: Iterable[str]) -> Column:
+def json_record(text: Column, keys: Sequence[str]) -> Column:
     """Like `json_object`, as a struct of the given keys. They match exactly, and a missing one is null."""
-    return _complete_json(text, "struct<" + ",".join(f"{quoted(key)}:string" for key in keys) + ">")
+    fields = ",".join(f"{quoted(key)}:string" for key in keys)
+    return _complete_json(text, f"struct<{fields}>", dict.fromkeys(keys[:1], _END_MARK))
 
 
 def json_strings(text: Column) -> Column:
     """The strings in a JSON array, without its other elements; null unless the text is one complete array."""
-    strings = F.filter(_complete_json(text, "array<variant>"), lambda item: F.schema_of_variant(item) == "STRING")
+    items = _complete_json(text, "array<variant>", [_END_MARK])
+    strings = F.filter(items, lambda item: F.schema_of_variant(item) == "STRING")
     return F.transform(strings, lambda item: item.cast("string"))
 
 

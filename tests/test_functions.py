@@ -92,7 +92,7 @@ def test_a_malformed_value_fails_strictly_and_is_null_leniently(spark, parser, t
 def test_only_complete_json_objects_are_decoded(spark):
     objects = ['{"a": "1"}', ' {"b": null, "a": "x\\ty"}\n', '{"A": "1"}', "{}"]
     others = ["", "null", "[]", '"a"', '[{"a": "1"}]', '{"a": "1"', '{"a": "1"} x', '{"a": "1"},{}', "{'a': '1'}"]
-    others += ['{"a": "1"},{"a": "2"}]', '{"a": "1",}', '{"z": tru, "a": "1"}']
+    others += ['{"a": "1"},{"a": "2"}]', '{"a": "1",}', '{"z": tru, "a": "1"}', '{"a": "1"},null] junk']
     maps = outputs(spark, payloads.json_object, objects + others)
     assert maps == {text: json.loads(text) for text in objects} | dict.fromkeys(others)
     records = outputs(spark, lambda text: payloads.json_record(text, ["a"]), objects + others)

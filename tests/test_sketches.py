@@ -1,6 +1,7 @@
 """Approximate results against the exact values that they estimate."""
 
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -8,9 +9,11 @@ import pytest
 
 from nightledger.analytics.queries import approx_distinct_guests, approx_price_quantiles
 from nightledger.plans.duckdb_sql import CLEAN_CALENDAR, CLEAN_LISTINGS, CLEAN_REVIEWS
+from nightledger.plans.entities import CALENDAR, LISTINGS
 from nightledger.quality.profiles import dominant_values
 from nightledger.quality.queries import WATCHED_KEYS, approx_dominant_keys
 from nightledger.sources.local import local_rows
+from tests.builders import data_folder, listing, night
 from tests.support import run_sql
 
 
@@ -67,3 +70,9 @@ def test_guest_estimates_and_their_totals_are_within_five_percent(spark, any_dat
     both = pd.merge(approx_distinct_guests(spark, any_data_dir).toPandas(), exact, how="outer")
     assert len(both) == len(exact) and (both.review_count == both.reviews).all()
     assert ((both.guest_estimate - both.guests).abs() <= np.maximum(0.05 * both.guests, 3)).all()
+
+
+def test_a_percentile_is_exactly_a_price_of_its_group(spark, tmp_path):
+    price = "123456789012.345678"
+    folder = data_folder(spark, tmp_path, {LISTINGS: [listing(1)], CALENDAR: [night(1, "2025-10-01", price=price)]})
+    assert approx_price_quantiles(spark, folder).first()[3:] == (Decimal(price),) * 3

@@ -1,5 +1,6 @@
 """Connected components and PageRank as repeated joins. Every pass is stored, so a lost executor costs one pass."""
 
+import math
 from functools import reduce
 from itertools import combinations_with_replacement
 from operator import add
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.joins import ROWS_PER_PART, part_count, salted_join
-from nightledger.sources.scratch import written
+from nightledger.sources.scratch import written, written_result
 
 # Steps of the walk that are chained into one job before their results are combined.
 _STEPS_PER_PASS = 10
@@ -67,48 +68,63 @@ def page_rank(
     Jumps, including those from nodes without edges, reach all nodes alike. The scores are therefore proportional
     to the solution of `x = 1 + damping * walk(x)`, and once no node misses that equation by more than `tolerance`,
     no `x` has a greater relative error. Each pass walks the residual several steps and takes the best mix of
-    them (restarted GMRES), which needs about half the steps of power iteration.
+    them (restarted GMRES), which needs about half the steps of power iteration. Raises ArithmeticError if rounding
+    errors stop the residual from falling before it reaches the tolerance.
     """
     routes, state = _routes(nodes, edges, damping, rows_per_part)
-    while True:
-        for step in range(_STEPS_PER_PASS):
-            state = _walk(state, routes, step)
-        state, worst_residual, total = _best_mix(written(state))
-        if worst_residual is None or worst_residual <= tolerance:
-            return state.select("node", (F.col("x") / F.lit(total)).alias("score"))
+    # Kept in the order of the join, the edges are shuffled once and not in every step.
+    routes = routes.repartition("node", "part").sortWithinPartitions("node", "part").persist()
+    try:
+        last_residual = math.inf
+        while True:
+            state, residual, worst_residual, total = _best_mix(_walk(state, routes))
+            if worst_residual is None or worst_residual <= tolerance:
+                return state.select("node", (F.col("x") / F.lit(total)).alias("score"))
+            if not residual < last_residual:
+                raise ArithmeticError(f"The residual stopped falling at {worst_residual}")
+            last_residual = residual
+    finally:
+        routes.unpersist()
 
 
 def _routes(nodes: DataFrame, edges: DataFrame, damping: float, rows_per_part: int) -> tuple[DataFrame, DataFrame]:
-    """The edges with their share of their source, and the first state. A hub's edges are split into `parts`."""
-    fans = edges.groupBy("source").agg(
+    """Each `node`'s edges with their share of it, and the first state. A hub's edges are split into `parts`."""
+    fans = edges.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("total"), part_count(F.count("*"), rows_per_part).alias("parts")
     )
-    state = nodes.join(fans, F.col("node") == F.col("source"), "left").select(
-        "node", F.coalesce("parts", F.lit(1)).alias("parts"), F.lit(0.0).alias("x"), F.lit(1.0).alias("step_0")
-    )
-    moves = salted_join(edges, fans, ["source"], rows_per_part=rows_per_part).select(
-        "source",
+    fans = written(nodes.select("node").join(fans, "node", "left").fillna(1, "parts"))
+    targets = fans.select(F.col("node").alias("target"), F.col("parts").alias("target_parts"))
+    routes = edges.withColumnRenamed("source", "node").join(fans, "node").join(targets, "target").select(
+        "node",
         F.pmod(F.xxhash64("target"), "parts").alias("part"),
-        "target",
+        *targets.columns,
         (damping * F.col("weight") / F.col("total")).alias("share"),
     )
-    # A route from each node to itself, without a share, carries the node's earlier values through a step.
-    stays = nodes.select("node", F.lit(0), "node", F.lit(None))
-    return written(moves.union(stays)), written(state)
+    return written(routes), fans.select("node", "parts", F.lit(0.0).alias("x"), F.lit(1.0).alias("step_0"))
+
+
+def _walk(state: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add the columns from `step_1` on: what arrives at each node when the step before is passed along the edges.
+
+    A step moves one number per edge. The steps are put side by side only at the end.
+    """
+    steps = [state.select("node", "parts", F.lit(0).alias("step"), F.col("step_0").alias("value"))]
 
+    def walked() -> DataFrame:
+        for step in range(1, _STEPS_PER_PASS + 1):
+            senders = steps[-1].selectExpr("node", "value", "explode(sequence(0, parts - 1)) AS part")
+            arrivals = routes.join(senders, ["node", "part"]).groupBy("target", "target_parts")
+            steps.append(written(arrivals.agg(F.lit(step), F.expr("sum(share * value)")).toDF(*steps[0].columns)))
+        values = reduce(DataFrame.union, steps, state.select("node", "parts", F.lit(-1), "x").toDF(*steps[0].columns))
+        names = {-1: "x", **{step: f"step_{step}" for step in range(len(steps))}}
+        sums = [F.expr(f"sum(if(step = {step}, value, 0)) AS {name}") for step, name in names.items()]
+        return values.groupBy("node", "parts").agg(*sums)
 
-def _walk(state: DataFrame, routes: DataFrame, step: int) -> DataFrame:
-    """Add the next `step_N` column: what arrives at each node when the last one is passed along the edges."""
-    senders = state.withColumnRenamed("node", "source")
-    senders = senders.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    carried = [f"max(if(share IS NULL, {name}, NULL)) AS {name}" for name in state.columns if name != "node"]
-    arrived = f"coalesce(sum(share * step_{step}), 0) AS step_{step + 1}"
-    sent = routes.join(senders, ["source", "part"])
-    return sent.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*carried, arrived]))
+    return written_result(state.sparkSession, walked)
 
 
-def _best_mix(walked: DataFrame) -> tuple[DataFrame, float | None, float | None]:
-    """The next state, with its greatest residual and its sum of `x`; both None without nodes.
+def _best_mix(walked: DataFrame) -> tuple[DataFrame, float | None, float | None, float | None]:
+    """The next state, with the sum and the greatest of its residuals and its sum of `x`; all None without nodes.
 
     Adding step N to `x` takes the difference of steps N and N+1 off the residual. Least squares picks a weight for
     each step. Weights of 1 are power iteration, and are used if they do better, which guarantees convergence.
@@ -131,5 +147,5 @@ def _best_mix(walked: DataFrame) -> tuple[DataFrame, float | None, float | None]
     choices = [(weights, F.col("step_0") - mix(weights, vectors)) for weights in (fitted, np.ones(count))]
     choices = [(F.col("x") + mix(weights, [f"step_{n}" for n in range(count)]), rest) for weights, rest in choices]
     outcomes = walked.agg(*[F.array(F.sum(F.abs(rest)), F.max(F.abs(rest)), F.sum(x)) for x, rest in choices]).first()
-    (x, rest), (_, worst, total) = min(zip(choices, outcomes), key=lambda choice: choice[1][0] or 0)
-    return walked.select("node", "parts", x.alias("x"), rest.alias("step_0")), worst, total
+    (x, rest), outcome = min(zip(choices, outcomes), key=lambda choice: choice[1][0] or 0)
+    return walked.select("node", "parts", x.alias("x"), rest.alias("step_0")), *outcome

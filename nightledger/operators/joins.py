@@ -41,7 +41,7 @@ def salted_join(
     how: str = "inner",
     condition: Column | None = None,
     fact_rows: int | None = None,
-    rows_per_part: int = ROWS_PER_PART,
+    rows_per_part: int | None = None,
 ) -> DataFrame:
     """`join_groups` for facts in which one key may hold a large share of the rows.
 
@@ -51,6 +51,7 @@ def salted_join(
     are spread too. Passing `fact_rows`, about how many facts there are, saves the search for large keys in a
     small table.
     """
+    rows_per_part = rows_per_part or ROWS_PER_PART
     if fact_rows is not None and fact_rows <= _PARTS_IN_SMALL_TABLE * rows_per_part:
         return join_groups(facts, lookup, keys, how, condition)
 

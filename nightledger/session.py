@@ -15,6 +15,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat more generated classes than the hundred that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _DEFAULTS = {

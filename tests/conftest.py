@@ -2,16 +2,24 @@ import os
 
 import pytest
 
+from nightledger.operators import joins
 from nightledger.session import build_session
 from nightledger.sources.warehouse import Warehouse
 from tests.builders import data_folder
 from tests.odd_market import odd_market
 
 
+def given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -23,13 +31,13 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """A data folder of about 500 listings."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir():
     """A data folder of about 5,000 listings, enough to measure a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +55,10 @@ def any_data_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def salting(monkeypatch):
+    """Make joins split their keys as they would in a large table."""
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 10)
+    monkeypatch.setattr(joins, "_PARTS_IN_SMALL_TABLE", 0)

@@ -25,6 +25,18 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     assert rows_of(result) == sorted(brute_force.components(edges).items())
 
 
+def test_components_are_the_same_when_hubs_are_split(spark, salting):
+    edges = [(hub, node) for hub in (50, 999) for node in range(100) if node != hub] + [(2000, 2001)]
+    result = connected_components(local_rows(spark, edges, "first bigint, second bigint"))
+    assert rows_of(result) == sorted(brute_force.components(edges).items())
+
+
+def test_page_rank_fails_when_the_tolerance_is_out_of_reach(spark):
+    edges = local_rows(spark, [], "source bigint, target bigint, weight bigint")
+    with pytest.raises(ArithmeticError, match="stopped falling"):
+        page_rank(spark.range(2).toDF("node"), edges, tolerance=-1)
+
+
 def test_a_graph_without_edges_has_no_components(spark):
     assert rows_of(connected_components(local_rows(spark, [], "first bigint, second bigint"))) == []
 

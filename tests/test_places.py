@@ -88,10 +88,10 @@ def test_listing_hotspots(spark, tmp_path):
     assert rows_of(listing_hotspots(spark, market(spark, tmp_path, UNLOCATED))) == expected
 
 
-def test_nearest_neighbours_stay_exact_when_cells_are_divided(points):
+def test_nearest_neighbours_stay_exact_when_cells_are_divided(points, salting):
     nearest = nearest_neighbours(points, "room_type", 5, 250, points_shown=6)
     assert rows_of(nearest, "id", "rank_no", "other_id", "distance_m") == nearest_of_all_pairs()
 
 
-def test_clusters_stay_exact_when_cells_are_divided(points):
+def test_clusters_stay_exact_when_cells_are_divided(points, salting):
     assert rows_of(density_clusters(points, 100, 4, points_shown=6)) == clusters_of_all_pairs()

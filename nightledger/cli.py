@@ -68,6 +68,11 @@ class Commands:
         stores = self._landing(), self._warehouse()
         self._show(refresh.batch_refresh(self.options.delivery, *stores, self.options.drop_copies))
 
+    def rollover(self) -> None:
+        """Land files of a dated snapshot, and serve the newest snapshot in place of older ones."""
+        deliveries = {self.options.snapshot: self.options.delivery}
+        self._show(refresh.roll_over(deliveries, self._landing(), self._warehouse()))
+
     def land(self) -> None:
         """Unpack the delivered files that have not been landed yet."""
         self._show(self._landing().land_snapshot(self.options.delivery, FILE_NAMES))
@@ -129,8 +134,14 @@ class Commands:
         """Gather the small files of one table. Stop the stream that writes it first."""
         self._warehouse().table(self.options.layer, self.options.table).compact()
 
+    def unused(self) -> None:
+        """List the folders of replaced table copies that can be removed, one per line."""
+        for table in self._warehouse().tables().values():
+            for folder in table.unused_folders(keep_versions=max(self.options.spare, 0) + 1):
+                print(folder)
+
     def sql(self) -> None:
-        """Run a Spark SQL statement in which every stored table goes by its name."""
+        """Run a Spark SQL statement over the stored tables, named like gold.neighbourhood_pricing."""
         self._warehouse().register_views()
         self._deliver(self.spark.sql(self.options.statement))
 
@@ -175,6 +186,8 @@ class Commands:
 _ARGUMENTS = {
     "--home": {"required": True, "help": "folder of the landing area, topics, warehouse and stream checkpoints"},
     "--delivery": {"required": True, "help": "folder with the snapshot's CSV files, plain or gzipped, at any depth"},
+    "--snapshot": {"required": True, "type": date.fromisoformat, "help": "the date of the delivered snapshot"},
+    "--spare": {"type": int, "default": 1, "help": "replaced copies per table that readers may still be using"},
     "--drop-copies": {"action": "store_true", "help": "remove exact copies from silver"},
     "--layers": {"nargs": "+", "choices": (SILVER, GOLD), "default": (SILVER, GOLD)},
     "--only": {"choices": [entity.name for entity in ENTITIES], "help": "one kind of file instead of all three"},
@@ -198,6 +211,7 @@ _DATABASE = ("--jdbc-url", "--jdbc-user")
 _COMMANDS = {
     Commands.daily: (*_TOPICS, "--delivery", "--drop-copies"),
     Commands.batch: ("--home", "--delivery", "--drop-copies"),
+    Commands.rollover: ("--home", "--delivery", "--snapshot"),
     Commands.land: ("--home", "--delivery"),
     Commands.publish: (*_TOPICS, "--delivery", "--only"),
     Commands.consume: _TOPICS,
@@ -208,6 +222,7 @@ _COMMANDS = {
     Commands.stream: ("job", *_TOPICS, "--every"),
     Commands.watch: ("--home", "--delivery", "--every"),
     Commands.compact: ("layer", "table", "--home"),
+    Commands.unused: ("--home", "--spare"),
     Commands.sql: ("statement", "--home", "--output"),
     Commands.query: ("name", "--data", "--date", "--output"),
 }

@@ -1,11 +1,15 @@
 """Helpers for column names that come from data, such as CSV headers and JSON keys."""
 
-from collections.abc import Iterable
+import re
+from collections import Counter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+_VARIANT = "~spelling"
+
 
 def quoted(name: str) -> str:
     """`name` as a SQL identifier, so that dots, spaces and backticks in it have no meaning."""
@@ -20,3 +24,21 @@ def named(name: str) -> Column:
 def text_schema(names: Iterable[str]) -> StructType:
     """A schema of nullable strings."""
     return StructType([StructField(name, StringType()) for name in names])
+
+
+def table_columns(names: Sequence[str]) -> list[str]:
+    """Column names for distinct names from data, some of which may differ only in case.
+
+    Spark and most databases cannot hold such columns side by side. The lower-case spelling, or else the first, keeps
+    its name, and the others get a numbered suffix that `delivered_name` takes off again.
+    """
+    seen, columns = Counter(), {}
+    for name in sorted(names, key=lambda name: name != name.lower()):
+        seen[name.lower()] += 1
+        columns[name] = name if seen[name.lower()] == 1 else f"{name}{_VARIANT}{seen[name.lower()]}"
+    return [columns[name] for name in names]
+
+
+def delivered_name(column: str) -> str:
+    """The name in the data of one of `table_columns`."""
+    return re.sub(rf"{_VARIANT}\d+\Z", "", column)

@@ -91,3 +91,20 @@ _ALL_NIGHTS = f"({plans.CLEAN_CALENDAR}) UNION ALL BY NAME ({plans.typed_message
 UPDATED_CALENDAR = f"""
     SELECT {", ".join(CALENDAR.columns)}, sent_at AS updated_at
     FROM ({plans.greatest_rows(_ALL_NIGHTS, "listing_id, calendar_date", ["sent_at", "partition_no", "offset_no"])})"""
+
+_COPY_SIZES = f"""
+    SELECT layer, snapshot_date, count(*) AS size
+    FROM (SELECT 'bronze' AS layer, snapshot_date FROM listing_archive
+          UNION ALL SELECT 'silver', snapshot_date FROM ({CLEAN_ARCHIVE})
+          UNION ALL SELECT 'gold', snapshot_date FROM ({plans.pricing_of(CLEAN_ARCHIVE, "snapshot_date,")}))
+    GROUP BY ALL"""
+
+ROWS_AFTER_VACUUM = f"""
+    WITH copies AS (
+        SELECT *, unnest(['bronze', 'silver', 'gold']) AS layer
+        FROM (SELECT DISTINCT snapshot_date, dense_rank() OVER (ORDER BY snapshot_date DESC) - 1 AS age,
+                     unnest([0, 1]) AS spared FROM listing_archive))
+    SELECT spared, layer, CAST(coalesce(sum(size) FILTER (age = 0), 0) AS BIGINT) AS row_count,
+           CAST(coalesce(sum(size) FILTER (age <= spared), 0) AS BIGINT) AS stored_rows,
+           CAST(coalesce(sum(size) FILTER (least(age, 2) = spared + 1), 0) AS BIGINT) AS freed_rows
+    FROM copies LEFT JOIN ({_COPY_SIZES}) USING (layer, snapshot_date) GROUP BY spared, layer"""

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.history import archive, backfill, merges
+from nightledger.history import archive, backfill, drift, merges
+from nightledger.operators.filters import in_segment
 from nightledger.plans.entities import CALENDAR, LISTINGS
 from nightledger.plans.gold import PRICING
 from nightledger.plans.queries import clean_calendar, clean_reviews
 from nightledger.sources.dataset import load_table
-from nightledger.sources.warehouse import GOLD, SILVER, Warehouse
+from nightledger.sources.local import local_rows
+from nightledger.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
 def _raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +125,34 @@ def publish_if_contract_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     csv_path = (warehouse.root / f"{PRICING.name}.csv").path
     return backfill.publish_if_contract_passes(_archive(spark, data_dir), warehouse.table(GOLD, PRICING.name), csv_path)
+
+
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each listing column's missing share and distribution shift from one snapshot to the next.
+
+    A delivery that lost a column's values or changed their unit passes every row check, but stands out here.
+    """
+    measured = [name for name in LISTINGS.columns if name not in ("listing_id", "host_id")]
+    return drift.snapshot_drift(_archive(spark, data_dir), measured)
+
+
+def vacuum_replaced_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a table per layer with each snapshot, then free the old copies; return what stays after each pass.
+
+    Every refresh leaves a full copy behind. The first pass spares one for running readers, and the second none.
+    """
+    warehouse, raw = Warehouse.scratch(spark), _raw_archive(spark, data_dir)
+    for snapshot_date in sorted(merges.partitions_of(raw, "snapshot_date")):
+        bronze = warehouse.materialize(in_segment(raw, "snapshot_date", snapshot_date), LISTINGS.bronze_table, BRONZE)
+        silver = warehouse.materialize(archive.clean_archive(bronze), "clean_listings", SILVER)
+        warehouse.materialize(PRICING.build(silver), PRICING.name, GOLD)
+
+    tables = {layer: table for (layer, _), table in warehouse.tables().items()}
+    stored, report = {layer: table.stored_rows() for layer, table in tables.items()}, []
+    for spared in (1, 0):
+        warehouse.vacuum(spared)
+        for layer, table in tables.items():
+            before, stored[layer] = stored[layer], table.stored_rows()
+            report.append((spared, layer, table.read().count(), stored[layer], before - stored[layer]))
+    schema = "spared int, layer string, row_count bigint, stored_rows bigint, freed_rows bigint"
+    return local_rows(spark, report, schema)

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.functions.columns import table_columns
 from nightledger.functions.payloads import json_object, json_record, one_line, unify_line_breaks
 from nightledger.operators.filters import computed_once
-from nightledger.sources.csv_files import HEADER, CsvRecords, header_names
+from nightledger.sources.csv_files import HEADER, CsvRecords, field_name
+from nightledger.sources.csv_headers import all_names
 
 # Where a message lies in its topic, and the order in which messages were sent.
 POSITION = ("partition_no", "offset_no")
@@ -21,7 +23,7 @@ def encode_records(records: CsvRecords) -> DataFrame:
     """
 
     def payload(header: str) -> Column:
-        values = [unify_line_breaks(name).alias(name) for name in header_names(header)]
+        values = [unify_line_breaks(field_name(name)).alias(name) for name in all_names([header])]
         return F.when(F.col(HEADER) == header, F.to_json(F.struct(*values)))
 
     return records.keep_empty().frame.select(F.coalesce(*map(payload, records.headers)).alias("payload"))
@@ -41,9 +43,12 @@ def with_fields(messages: DataFrame, keys: Sequence[str] | None = None, strict:
 
 def discover_columns(messages: DataFrame) -> list[str] | None:
     """The keys of a topic's first message, by partition and then offset; None if it has no messages."""
-    first = with_fields(messages.orderBy(*POSITION).limit(1), strict=True)
-    keys = first.select(F.array_distinct(F.map_keys("fields"))).first()
-    return None if keys is None else keys[0]
+    position = messages.select(*POSITION).orderBy(*POSITION).first()
+    if position is None:
+        return None
+    # Looking the position up first lets the scan skip the other payloads.
+    first = messages.where(" AND ".join(f"{name} = {position[name]}" for name in POSITION))
+    return with_fields(first, strict=True).select(F.array_distinct(F.map_keys("fields"))).first()[0]
 
 
 def decode_messages(
@@ -54,7 +59,7 @@ def decode_messages(
     A payload that is no JSON object fails the job, unless `skip_unreadable` is set.
     """
     decoded = with_fields(messages, columns, strict=not skip_unreadable)
-    return decoded.where(F.col("fields").isNotNull()).select(*carry, "fields.*")
+    return decoded.where(F.col("fields").isNotNull()).select(*carry, "fields.*").toDF(*carry, *table_columns(columns))
 
 
 def flatten_text(frame: DataFrame) -> DataFrame:

@@ -149,25 +149,35 @@ _RAW_TABLES = {entity: entity.bronze_table for entity in ENTITIES}
 REFRESH_TOTALS = _control_totals(_RAW_TABLES)
 DEDUPLICATED_TOTALS = _control_totals(_RAW_TABLES, rows="DISTINCT")
 
-# Each delivered file as a list of records, each a list of unquoted fields.
-SPLIT_FILES = r"""
-    SELECT file_id, folder, file_name,
-           [[CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END
-             FOR field IN regexp_extract_all(regexp_replace(line, '\r$', '') || ',', '((?:"[^"]*")+|[^,]*),', 1)]
-            FOR line IN regexp_extract_all(content, '(?:"[^"]*"|[^"\n])+') IF line <> chr(13)] AS records
-    FROM snapshot_files WHERE file_name IN ('listings.csv', 'reviews.csv', 'calendar.csv')"""
-
-_FILE_RECORDS = f"SELECT file_name, records[1] AS header, unnest(records[2:]) AS fields FROM ({SPLIT_FILES})"
+
+def _split(files: str) -> str:
+    """Each delivered file as a list of records, each a list of unquoted fields."""
+    return rf"""
+        SELECT file_id, folder, file_name,
+               [[CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END
+                 FOR field IN regexp_extract_all(regexp_replace(line, '\r$', '') || ',', '((?:"[^"]*")+|[^,]*),', 1)]
+                FOR line IN regexp_extract_all(content, '(?:"[^"]*"|[^"\n])+') IF line <> chr(13)] AS records
+        FROM {files} WHERE file_name IN ('listings.csv', 'reviews.csv', 'calendar.csv')"""
+
+
+def _records(files: str) -> str:
+    return f"SELECT file_name, records[1] AS header, unnest(records[2:]) AS fields FROM ({_split(files)})"
+
+
+SPLIT_FILES = _split("snapshot_files")
+_FILE_RECORDS = _records("snapshot_files")
 _FILE_CELLS = f"""
     SELECT file_name, unnest(header) AS name, nullif(unnest(fields[:len(header)]), '') AS value
     FROM ({_FILE_RECORDS})"""
 
 
-def file_records(entity: Entity, columns: Sequence[str], text: str = "coalesce({}, '')") -> str:
+def file_records(
+    entity: Entity, columns: Sequence[str], text: str = "coalesce({}, '')", files: str = "snapshot_files"
+) -> str:
     """The records of an entity's files, with each field passed through the expression `text`."""
     fields = {name: f"fields[list_position(header, '{name}')]" for name in columns}
     values = ", ".join(f"{text.format(field)} AS {name}" for name, field in fields.items())
-    return f"SELECT {values} FROM ({_FILE_RECORDS}) WHERE file_name = '{entity.file_name}'"
+    return f"SELECT {values} FROM ({_records(files)}) WHERE file_name = '{entity.file_name}'"
 
 
 REVIEW_FILE_RECORDS = file_records(REVIEWS, REVIEW_RECORD)
@@ -195,6 +205,25 @@ DAILY_REFRESH_TOTALS = _control_totals(
     {entity: f"({file_records(entity, entity.sources, sql.one_line('{}'))})" for entity in ENTITIES}, with_bronze=True
 )
 
+
+def snapshot_totals(run_no: int) -> str:
+    """The control totals of the newest snapshot's latest files, once this many deliveries have arrived."""
+    current = f"""(
+        FROM (SELECT *, DATE '2025-12-09' AS snapshot_date, 1 AS run_no FROM snapshot_files
+              UNION ALL BY NAME
+              SELECT *, 1 + dense_rank() OVER (ORDER BY delivered_at) AS run_no FROM snapshot_deliveries)
+        WHERE run_no <= {run_no} AND file_name IN ('listings.csv', 'reviews.csv', 'calendar.csv')
+        QUALIFY snapshot_date = max(snapshot_date) OVER ()
+            AND (run_no, file_id) = max((run_no, file_id)) OVER (PARTITION BY snapshot_date, folder, file_name))"""
+    tables = {entity: file_records(entity, entity.sources, "nullif({}, '')", current) for entity in ENTITIES}
+    return _control_totals({entity: f"({rows})" for entity, rows in tables.items()}, with_bronze=True)
+
+
+ALL_MARTS = f"""
+    SELECT 'neighbourhood_pricing' AS table_name, * FROM ({NEIGHBOURHOOD_PRICING})
+    UNION ALL BY NAME SELECT 'host_performance' AS table_name, * FROM ({HOST_PERFORMANCE})
+    UNION ALL BY NAME SELECT 'monthly_availability' AS table_name, * FROM ({MONTHLY_AVAILABILITY})"""
+
 BATCH_AVAILABILITY = availability_of(
     *[staged(entity, f"({file_records(entity, entity.sources)})") for entity in (CALENDAR, LISTINGS)]
 )

@@ -4,20 +4,23 @@ Delivered files come from the folder's `snapshot_files` table and topics from it
 the tables, call the jobs behind these functions with a warehouse of your own, or use the command line.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.measures import CENTS
 from nightledger.operators.filters import in_segment
+from nightledger.operators.grouping import keep_greatest
 from nightledger.operators.messages import POSITION, decode_messages, flatten_text
 from nightledger.plans import bronze, gold, product, refresh, silver
 from nightledger.plans.entities import CALENDAR, ENTITIES, FILE_NAMES, LISTINGS, REVIEW_RECORD, REVIEWS, Entity
 from nightledger.quality.contract import PRICING_CONTRACT
-from nightledger.quality.profiles import load_summary, per_table
+from nightledger.quality.profiles import column_summary, load_summary, per_table
 from nightledger.quality.topic_audit import message_field_summary
-from nightledger.sources.bundles import file_id_of
+from nightledger.sources.bundles import file_id_of, unpack_files
 from nightledger.sources.csv_files import read_csv_keep_empty, read_export
 from nightledger.sources.database import Database, read_jdbc
 from nightledger.sources.dataset import deliver_files, load_table, message_log
@@ -87,6 +90,34 @@ def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.AVAILABILITY.sort(warehouse.read_layer(GOLD, gold.AVAILABILITY.name))
 
 
+def _delivery_runs(spark: SparkSession, data_dir: str, first_snapshot: date) -> Iterator[dict[date, str]]:
+    """Unpack `snapshot_files` and then each arrival of `snapshot_deliveries`, into a folder per snapshot."""
+    first = load_table(spark, data_dir, "snapshot_files").withColumn("snapshot_date", F.lit(first_snapshot))
+    later, arrival = load_table(spark, data_dir, "snapshot_deliveries"), F.unix_micros("delivered_at")
+    arrivals = sorted(later.groupBy(arrival).agg(F.collect_set("snapshot_date")).collect())
+    for files, days in [(first, [first_snapshot]), *[(later.where(arrival == time), days) for time, days in arrivals]]:
+        folders = {day: scratch_folder(spark, "delivery").path for day in days}
+        for day, folder in folders.items():
+            own = in_segment(files, "snapshot_date", day).where(F.col("file_name").isin(*FILE_NAMES))
+            # A file that is sent twice overwrites itself. A digest stands in for its folder, which may be no safe path.
+            last = keep_greatest(own.select("folder", "file_name", "file_id"), ["folder", "file_name"])
+            unpack_files(own.join(last, "file_id", "semi"), folder, gzipped=True, subfolder=F.sha2("folder", 256))
+        yield folders
+
+
+def snapshot_rollover(spark: SparkSession, data_dir: str, first_snapshot: date = date(2025, 12, 9)) -> DataFrame:
+    """Refresh one warehouse from each delivery in turn; return what every run did and the control totals after it.
+
+    The source is quarterly: a new snapshot must replace the last, while late and corrected files must not.
+    """
+    landing, warehouse = _scratch_landing(spark), Warehouse.scratch(spark)
+    reports = [
+        refresh.roll_over(deliveries, landing, warehouse).select(F.lit(run_no).alias("run_no"), "*")
+        for run_no, deliveries in enumerate(_delivery_runs(spark, data_dir, first_snapshot), start=1)
+    ]
+    return reduce(DataFrame.union, reports)
+
+
 def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver in one run and gold in another that sees only stored silver; return the control totals.
 
@@ -127,7 +158,7 @@ def land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     deliver_files(spark, data_dir, [REVIEWS.file_name, CALENDAR.file_name], gzipped=True, into=delivery)
     report = landing.land_snapshot(delivery, FILE_NAMES).withColumn("file_id", file_id_of("source_file"))
     folders = load_table(spark, data_dir, "snapshot_files").select("file_id", "folder")
-    return folders.join(report.drop("source_file"), "file_id")
+    return folders.join(report.drop("source_file", "landing_no"), "file_id")
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +183,7 @@ def load_raw_database(
     records = bronze.read_delivery(spark, deliver_files(spark, data_dir, FILE_NAMES))
     for _ in range(loads):
         bronze.load_raw_database(spark, records, database)
-    first_columns = {entity.bronze_table: records[entity].columns[0] for entity in ENTITIES}
-    tables = {name: read_jdbc(spark, database, BRONZE, name, column) for name, column in first_columns.items()}
+    tables = {entity.bronze_table: read_jdbc(spark, database, BRONZE, entity.bronze_table) for entity in ENTITIES}
     return per_table(tables, load_summary).drop("column_no")
 
 
@@ -294,7 +324,7 @@ def export_pricing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     The file is how people without access to the warehouse get the mart.
     """
     path = (scratch_folder(spark, "export") / _EXPORT_NAME).path
-    product.export_pricing(pricing_rows(spark, data_dir), path)
+    product.export_pricing(_stored_mart(spark, data_dir, gold.PRICING), path)
     return read_export(spark, path, _PRICING_COLUMNS)
 
 
@@ -308,3 +338,44 @@ def pricing_product_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     types = {name: "string" for name in gold.PRICING_KEY} | {"listing_count": "bigint"}
     records = read_export(spark, path, _PRICING_COLUMNS)
     return records.select(*[F.col(name).cast(types.get(name, CENTS)) for name in _PRICING_COLUMNS])
+
+
+def copy_marts_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, copies: int = 2
+) -> DataFrame:
+    """Build the marts and copy them to a database, each copy replacing the last; return their rows from there.
+
+    For users whose tools speak to a database and not to Spark. The default database lives inside this process; on
+    a cluster, pass one that the executors can reach.
+    """
+    database, warehouse = database or Database.in_process(), Warehouse.scratch(spark)
+    refresh.refresh(warehouse, bronze=partial(load_table, spark, data_dir))
+    for _ in range(copies):
+        product.copy_marts(warehouse, database)
+    splits = {gold.PRICING.name: None, gold.HOSTS.name: "host_id", gold.AVAILABILITY.name: None}
+    tables = [
+        read_jdbc(spark, database, GOLD, name, split_on).select(F.lit(name).alias("table_name"), "*")
+        for name, split_on in splits.items()
+    ]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def sql_over_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all three layers and open them to SQL; return the columns that each name such as `gold.x` gives.
+
+    The tables are opened from their folder alone, as a later session would, so analysts need no build of their own.
+    """
+    built = Warehouse.scratch(spark)
+    raw_names = [entity.bronze_table for entity in ENTITIES]
+    built.replace_tables(BRONZE, {name: load_table(spark, data_dir, name) for name in raw_names})
+    refresh.refresh(built)
+
+    opened = Warehouse(spark.newSession(), built.root.path)
+    opened.register_views()
+    summaries = [
+        column_summary(spark.sql(f"SELECT * FROM {layer}.{name}")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*"
+        )
+        for layer, name in opened.tables()
+    ]
+    return reduce(DataFrame.union, summaries)

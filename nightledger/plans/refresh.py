@@ -1,6 +1,7 @@
 """Rebuilding the layers. Each layer is replaced as a whole, and a failure stops the layers after it."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from nightledger.plans.entities import ENTITIES, FILE_NAMES, Entity
 from nightledger.plans.gold import MARTS, Mart
 from nightledger.plans.silver import stage
 from nightledger.session import side_by_side
+from nightledger.sources.csv_files import CsvRecords
 from nightledger.sources.landing import LandingArea
 from nightledger.sources.topics import Topics
 from nightledger.sources.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
@@ -38,10 +40,11 @@ def build_silver(
     warehouse.replace_tables(SILVER, tables)
 
 
-def build_gold(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
+def build_gold(warehouse: Warehouse, marts: Sequence[Mart] = MARTS, label: str | None = None) -> None:
     """Replace the marts from the stored silver tables."""
     silver = {entity: warehouse.read_layer(SILVER, entity.silver_table) for mart in marts for entity in mart.inputs}
-    warehouse.replace_tables(GOLD, {mart.name: partial(mart.build, *map(silver.get, mart.inputs)) for mart in marts})
+    builds = {mart.name: partial(mart.build, *map(silver.get, mart.inputs)) for mart in marts}
+    warehouse.replace_tables(GOLD, builds, label)
 
 
 def control_totals(warehouse: Warehouse, layers: Collection[str] = LAYERS) -> DataFrame:
@@ -80,12 +83,6 @@ def refresh(
         build_gold(warehouse)
 
 
-def _land(delivery: str, landing: LandingArea) -> dict[Entity, dict[str, list[str]]]:
-    """Land new files and return every entity's landed batches; fail if a kind of file is missing."""
-    landing.land_snapshot(delivery, FILE_NAMES)
-    return dict(zip(ENTITIES, side_by_side(landing.spark, landing.batches, FILE_NAMES)))
-
-
 def daily_refresh(
     delivery: str, landing: LandingArea, topics: Topics, warehouse: Warehouse, drop_copies: bool = False
 ) -> DataFrame:
@@ -94,7 +91,8 @@ def daily_refresh(
     Each file is landed once and each landed batch is published once, so the run can be triggered again, also
     after a stop at any stage. Returns the control totals.
     """
-    landed = _land(delivery, landing)
+    landing.land_snapshot(delivery, FILE_NAMES)
+    landed = dict(zip(ENTITIES, side_by_side(landing.spark, landing.batches, FILE_NAMES)))
 
     def publish(entity: Entity) -> None:
         for batch, headers in landed[entity].items():
@@ -108,9 +106,45 @@ def daily_refresh(
     return control_totals(warehouse)
 
 
+def _current_records(landing: LandingArea, snapshot_date: date | None = None) -> dict[Entity, CsvRecords]:
+    records = side_by_side(landing.spark, lambda name: landing.current_records(name, snapshot_date), FILE_NAMES)
+    return dict(zip(ENTITIES, records))
+
+
 def batch_refresh(delivery: str, landing: LandingArea, warehouse: Warehouse, drop_copies: bool = False) -> DataFrame:
-    """The direct run without topics, in which bronze keeps empty fields as empty text. Returns the control totals."""
-    landed = _land(delivery, landing)
-    load_raw_tables({entity: landing.read(batches).keep_empty() for entity, batches in landed.items()}, warehouse)
+    """The direct run without topics, in which bronze keeps empty fields as empty text. Returns the control totals.
+
+    A file replaces the one that an earlier delivery had in the same place.
+    """
+    landing.land_snapshot(delivery, FILE_NAMES)
+    load_raw_tables({entity: records.keep_empty() for entity, records in _current_records(landing).items()}, warehouse)
     refresh(warehouse, drop_copies=drop_copies)
     return control_totals(warehouse)
+
+
+def roll_over(deliveries: Mapping[date, str], landing: LandingArea, warehouse: Warehouse) -> DataFrame:
+    """Land a folder of files for each snapshot date, and serve the newest snapshot that has arrived so far.
+
+    A newer snapshot replaces the old one entirely. Further files of the served snapshot add to it, and replace
+    those that were in the same place. Files of older snapshots are only landed. The run can be triggered again,
+    also after a stop. Returns the `action` ('replaced', 'added' or 'ignored'), the `serving_snapshot` and the
+    control totals.
+    """
+    reports = {day: landing.land_snapshot(folder, FILE_NAMES, day) for day, folder in sorted(deliveries.items())}
+    snapshots = landing.files().dropna(subset="snapshot_date").groupBy("snapshot_date")
+    newest = snapshots.agg(F.min("landing_no"), F.max("landing_no")).orderBy(F.desc("snapshot_date")).first()
+    if newest is None:
+        raise FileNotFoundError("No snapshot has been landed")
+    serving, first_landing, last_landing = newest
+
+    # Gold comes last, so its label says that all three layers have been built from these files.
+    label = f"{serving}/{last_landing}"
+    if any(warehouse.table(GOLD, mart.name).label() != label for mart in MARTS):
+        load_raw_tables(_current_records(landing, serving), warehouse)
+        refresh(warehouse, [SILVER])
+        build_gold(warehouse, label=label)
+
+    brought = reports[serving].agg(F.min("landing_no")).first()[0] if serving in reports else None
+    action = {None: "ignored", first_landing: "replaced"}.get(brought, "added")
+    outcome = F.lit(action).alias("action"), F.lit(serving).alias("serving_snapshot")
+    return control_totals(warehouse).select(*outcome, "*")

@@ -6,9 +6,11 @@ whatever an interrupted run left behind is ignored.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.columns import text_schema
@@ -17,81 +19,111 @@ from nightledger.sources.csv_files import (
     HEADER,
     SOURCE_FILE,
     CsvRecords,
-    all_names,
-    detect_layouts,
+    Layouts,
+    describe_files,
+    field_name,
+    group_by_layout,
     list_files,
     read_layouts,
 )
+from nightledger.sources.csv_headers import all_names
 from nightledger.sources.local import local_rows
 from nightledger.sources.locations import Location, literal_path
+from nightledger.sources.scratch import written
 from nightledger.sources.warehouse import Table
 
 # Cuts a large delivered file into pieces that later steps can read side by side.
 _RECORDS_PER_FILE = 1_000_000
 
+# `place` is a file's folder within its delivery, and `landing_no` counts the runs that brought new files.
+_MANIFEST = (
+    "source_file string, file_name string, place string, snapshot_date date, landing_no int, "
+    "header string, batch string, record_count bigint"
+)
+
+
+def _of_snapshot(snapshot_date: date | None) -> Column:
+    return F.col("snapshot_date").eqNullSafe(F.lit(snapshot_date))
+
+
+def _batches_of(files: DataFrame, file_name: str) -> dict[str, list[str]]:
+    headers: dict[str, list[str]] = {}
+    for batch, header in sorted(files.select("batch", "header").dropna().distinct().collect()):
+        headers.setdefault(batch, []).append(header)
+    if not headers:
+        raise FileNotFoundError(f"No {file_name} has been landed")
+    return headers
+
 
 class LandingArea:
-    """Landed records, in one batch per run and kind of file."""
+    """Landed records, in one batch per run and kind of file. Files without a date form a snapshot of their own."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._batches = Location(spark, root) / "batches"
         self._manifest = Table(Location(spark, root) / "manifest")
 
-    def land_snapshot(self, delivery: str, file_names: Sequence[str]) -> DataFrame:
-        """Land the delivered files of these names that no earlier run has landed.
+    def files(self) -> DataFrame:
+        """The manifest: a row for each landed file."""
+        return self._manifest.read() if self._manifest.exists() else local_rows(self.spark, [], _MANIFEST)
 
-        Returns `source_file`, `file_name`, `action` ('landed' or 'skipped') and `record_count` for each.
+    def land_snapshot(self, delivery: str, file_names: Sequence[str], snapshot_date: date | None = None) -> DataFrame:
+        """Land the delivered files of these names that no earlier run has landed for this snapshot.
+
+        Returns `source_file`, `file_name`, `action` ('landed' or 'skipped'), `record_count` and `landing_no` for each.
         """
         delivered = list_files(self.spark, delivery, file_names)
-        new = delivered.join(self._manifest.read(), "source_file", "anti") if self._manifest.exists() else delivered
-        new_files: dict[str, list[str]] = {}
-        for source_file, file_name in new.collect():
-            new_files.setdefault(file_name, []).append(source_file)
-
-        entries = dict(side_by_side(self.spark, lambda name: self._land(name, new_files[name]), new_files))
-        if entries:
-            self._manifest.append(reduce(DataFrame.unionByName, entries.values()))
-        if not self._manifest.exists():
-            return delivered.withColumns({"action": F.lit("landed"), "record_count": F.lit(0).cast("bigint")})
-        action = F.when(F.col("batch").isin(list(entries)), "landed").otherwise("skipped")
-        landed = self._manifest.read().join(delivered, "source_file", "semi")
-        return landed.select("source_file", "file_name", action.alias("action"), "record_count")
+        landing_no = int(self._manifest.label() or 0) + 1
+        new = delivered.join(self.files().where(_of_snapshot(snapshot_date)), "source_file", "anti")
+        new = written(describe_files(new))
+        if not new.isEmpty():
+            run = {"snapshot_date": F.lit(snapshot_date).cast("date"), "landing_no": F.lit(landing_no)}
+            self._manifest.append(self._land(new).withColumns(run).select(*self.files().columns), label=str(landing_no))
+        action = F.when(F.col("landing_no") == landing_no, "landed").otherwise("skipped")
+        landed = self.files().where(_of_snapshot(snapshot_date)).join(delivered, "source_file", "semi")
+        return landed.select("source_file", "file_name", action.alias("action"), "record_count", "landing_no")
 
     def batches(self, file_name: str) -> dict[str, list[str]]:
-        """The landed batches of one kind of file, each with its header lines.
+        """The undated batches of one kind of file, each with its header lines.
 
         Raises FileNotFoundError if no such file with a header has been landed.
         """
-        headers: dict[str, list[str]] = {}
-        if self._manifest.exists():
-            files = self._manifest.read().where((F.col("file_name") == file_name) & F.col("header").isNotNull())
-            for batch, header in sorted(files.select("batch", "header").distinct().collect()):
-                headers.setdefault(batch, []).append(header)
-        if not headers:
-            raise FileNotFoundError(f"No {file_name} has been landed")
-        return headers
+        return _batches_of(self.files().where((F.col("file_name") == file_name) & _of_snapshot(None)), file_name)
 
     def read(self, batches: dict[str, list[str]]) -> CsvRecords:
         """The records of some or all of the batches that `batches` returned."""
         headers = tuple(sorted({header for lines in batches.values() for header in lines}))
-        reader = self.spark.read.schema(text_schema([*all_names(headers), SOURCE_FILE, HEADER]))
+        reader = self.spark.read.schema(text_schema([*map(field_name, all_names(headers)), SOURCE_FILE, HEADER]))
         return CsvRecords(reader.parquet(*[literal_path((self._batches / name).path) for name in batches]), headers)
 
-    def _land(self, file_name: str, files: list[str]) -> tuple[str, DataFrame]:
-        """Write one batch; return its name and its rows for the manifest."""
-        batch = self._batches.new_folder("batch")
-        layouts = detect_layouts(self.spark, files)
-        if layouts:
+    def current_records(self, file_name: str, snapshot_date: date | None = None) -> CsvRecords:
+        """A snapshot's records of one kind. A file replaces those that earlier deliveries had in the same place.
+
+        Raises FileNotFoundError if no such file with a header is left.
+        """
+        files = self.files().where((F.col("file_name") == file_name) & _of_snapshot(snapshot_date))
+        latest = F.max("landing_no").over(Window.partitionBy("place"))
+        files = files.withColumn("current", F.col("landing_no") == latest)
+        records = self.read(_batches_of(files.where("current"), file_name))
+        replaced = files.where("NOT current").select(F.col("source_file").alias(SOURCE_FILE))
+        if replaced.isEmpty():
+            return records
+        return replace(records, frame=records.frame.join(written(replaced), SOURCE_FILE, "anti"))
+
+    def _land(self, files: DataFrame) -> DataFrame:
+        """Write a batch for each kind of described file. Returns the files with their `batch` and `record_count`."""
+
+        def write(layouts: Layouts) -> str:
+            batch = self._batches.new_folder("batch")
             writer = read_layouts(self.spark, layouts).frame.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
             writer.mode("append").parquet(batch.path)
-        counts = self.read({batch.name: []}).frame.groupBy(F.col(SOURCE_FILE).alias("source_file")).count()
-        headers = [(file, layouts[file].header if file in layouts else None) for file in files]
-        entries = local_rows(self.spark, headers, "source_file string, header string")
-        return batch.name, entries.join(counts, "source_file", "left").select(
-            "source_file",
-            F.lit(file_name).alias("file_name"),
-            "header",
-            F.lit(batch.name).alias("batch"),
-            F.coalesce("count", F.lit(0)).alias("record_count"),
-        )
+            return batch.name
+
+        kinds = group_by_layout(files)
+        batches = side_by_side(self.spark, write, kinds.values())
+        origins = [self.read({batch: []}).frame.select(SOURCE_FILE) for batch in batches]
+        origins = reduce(DataFrame.union, origins, local_rows(self.spark, [], "source_file string"))
+        names = local_rows(self.spark, list(zip(kinds, batches)), "file_name string, batch string")
+        counts = origins.groupBy("source_file").count()
+        counted = files.join(names, "file_name", "left").join(counts, "source_file", "left")
+        return counted.withColumn("record_count", F.zeroifnull("count"))

@@ -33,6 +33,11 @@ class Location:
         files, path = self._handles()
         return files.makeQualified(path).toUri().toASCIIString()
 
+    def absolute(self) -> "Location":
+        """The same place under its full path, with the file system's scheme."""
+        files, path = self._handles()
+        return Location(self.spark, files.makeQualified(path).toString())
+
     def parent(self) -> "Location":
         files, path = self._handles()
         return Location(self.spark, files.makeQualified(path).getParent().toString())

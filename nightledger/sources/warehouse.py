@@ -3,11 +3,13 @@
 Overwriting a Parquet folder removes the old rows before the new ones exist, so one malformed value would
 leave no table at all. Here every write goes to a new folder, and a small numbered pointer file then names the
 folders that make up the table. Readers see the old table or the new one, also while a job reads the table
-that it is replacing. A table has one writer at a time.
+that it is replacing. The pointers of tables that change together count only once their common receipt exists, so a
+layer is replaced in one step. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +17,28 @@ from pyspark.sql.types import StructType
 
 from nightledger.functions.columns import quoted
 from nightledger.session import side_by_side
+from nightledger.sources.catalog import define_view, files_query, has_view
 from nightledger.sources.local import local_rows
-from nightledger.sources.locations import Location, OwnPath, literal_path
+from nightledger.sources.locations import Location, OwnPath, literal_path, unique_name
 from nightledger.sources.scratch import scratch_folder
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 
+_RECEIPTS = "_receipts"
+
 
 @dataclass(frozen=True)
 class Version:
-    """What a pointer file holds. `label` says which batch or snapshot the writer had reached."""
+    """What a pointer file holds. `label` says which batch or snapshot the writer had reached.
+
+    A version that names a `receipt` is void until the warehouse has that receipt.
+    """
 
     schema: dict
     folders: list[str]
     partition_by: str | None = None
     label: str | None = None
+    receipt: str | None = None
 
 
 def _in_partitions(folders: list[str], values: Iterable) -> list[str]:
@@ -48,11 +57,11 @@ class Table:
         self._own_pointers: list[OwnPath] = []
 
     def exists(self) -> bool:
-        return bool(self._pointers.names("*.json", last=1))
+        return bool(self._versions(1))
 
     def label(self) -> str | None:
         """The label of the latest write, if any."""
-        return self._current().label if self.exists() else None
+        return next((version.label for version in self._versions(1).values()), None)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions of it."""
@@ -81,13 +90,30 @@ class Table:
         folders = [f"{folder.name}/{name}" for name in folder.names(f"{partition_by}=*")]
         return Version(frame.schema.jsonValue(), folders, partition_by)
 
-    def publish(self, *parts: Version, keep: Iterable[str] = (), label: str | None = None) -> None:
+    def publish(
+        self, *parts: Version, keep: Iterable[str] = (), label: str | None = None, receipt: str | None = None
+    ) -> None:
         """Make the prepared parts, together with the folders in `keep`, the content of the table."""
         folders = [*keep, *(folder for part in parts for folder in part.folders)]
-        version = Version(parts[0].schema, folders, parts[0].partition_by, label)
+        version = Version(parts[0].schema, folders, parts[0].partition_by, label, receipt)
         latest = self._pointers.names("*.json", last=1)
         number = int(latest[0].removesuffix(".json")) + 1 if latest else 1
         self._own_pointers.append((self._pointers / f"{number:012d}.json").write_text(json.dumps(asdict(version))))
+        if receipt is None:
+            self.update_view()
+
+    def define_view(self) -> None:
+        """Name the table `layer.name` in the session's catalog, as a view of its current files."""
+        version, paths = self._current(), defaultdict(list)
+        for folder in version.folders:
+            paths[folder.rpartition("=")[2] if version.partition_by else None].append(folder)
+        schema = StructType.fromJson(version.schema)
+        define_view(self.location, files_query(self._data, paths, schema, version.partition_by))
+
+    def update_view(self) -> None:
+        """Point the table's view, if the catalog has one, to its current files."""
+        if has_view(self.location):
+            self.define_view()
 
     def replace(self, frame: DataFrame, partition_by: str | None = None, label: str | None = None) -> None:
         """Replace all rows."""
@@ -116,38 +142,55 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the table now, relative to its data folder."""
-        return self._current().folders if self.exists() else []
+        return next((version.folders for version in self._versions(1).values()), [])
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Paths that none of the latest versions needs, for the storage's retention policy to remove."""
         used = self._used_writes(keep_versions)
         return [(self._data / name).path for name in self._data.names() if name not in used]
 
-    def remove_own_superseded(self, keep_versions: int) -> None:
-        """Remove what this object wrote and none of the latest versions needs. Long-running writers call it."""
-        used = self._used_writes(keep_versions)
-        for folder in self._own_folders:
-            if folder.name not in used:
-                folder.remove()
-        self._own_folders = [folder for folder in self._own_folders if folder.name in used]
-        while len(self._own_pointers) > keep_versions:
-            self._own_pointers.pop(0).remove()
+    def stored_rows(self) -> int:
+        """The rows in all of the table's files, those of replaced versions included."""
+        reader = self.location.spark.read.schema(StructType()).option("recursiveFileLookup", True)
+        return reader.parquet(literal_path(self._data.path)).count()
 
-    def _versions(self, last: int) -> list[Version]:
-        names = self._pointers.names("*.json", last)
-        return [Version(**json.loads((self._pointers / name).read_text())) for name in names]
+    def remove_own_superseded(self, keep_versions: int) -> None:
+        """Remove what this object wrote and none of the latest versions needs."""
+        kept, used = self._versions(keep_versions), self._used_writes(keep_versions)
+        for own, needed in ((self._own_pointers, kept), (self._own_folders, used)):
+            for path in [path for path in own if path.name not in needed]:
+                path.remove()
+                own.remove(path)
+
+    def receipt(self, name: str) -> Location:
+        """Where the table's warehouse keeps a receipt."""
+        return self.location.parent().parent() / _RECEIPTS / name
+
+    def _versions(self, last: int) -> dict[str, Version]:
+        """The latest versions that count, newest first, by the names of their pointers."""
+        versions, looked_at = {}, 0
+        while len(versions) < last:
+            names = self._pointers.names("*.json", looked_at + last - len(versions))[::-1][looked_at:]
+            if not names:
+                break
+            looked_at += len(names)
+            for name in names:
+                version = Version(**json.loads((self._pointers / name).read_text()))
+                if version.receipt is None or self.receipt(version.receipt).exists():
+                    versions[name] = version
+        return versions
 
     def _current(self) -> Version:
-        versions = self._versions(1)
-        if not versions:
-            raise FileNotFoundError(f"No table at {self.location.path}")
-        return versions[0]
+        for version in self._versions(1).values():
+            return version
+        raise FileNotFoundError(f"No table at {self.location.path}")
 
     def _used_writes(self, keep_versions: int) -> set[str]:
-        return {folder.partition("/")[0] for version in self._versions(keep_versions) for folder in version.folders}
+        versions = self._versions(keep_versions).values()
+        return {folder.partition("/")[0] for version in versions for folder in version.folders}
 
     def _require_layout(self, frame: DataFrame, partition_by: str | None) -> None:
-        for version in self._versions(1):
+        for version in self._versions(1).values():
             stored = (StructType.fromJson(version.schema).simpleString(), version.partition_by)
             offered = (frame.schema.simpleString(), partition_by)
             if offered != stored:
@@ -158,16 +201,27 @@ class Table:
 Rows = DataFrame | Callable[[], DataFrame]
 
 
-def replace_together(contents: Mapping[Table, Rows]) -> None:
+def publish_together(parts: Mapping[Table, Sequence[Version]], label: str | None = None) -> None:
+    """Publish the prepared parts of tables of one warehouse, such that a stop leaves all old or all new."""
+    if not parts:
+        return
+    receipt = unique_name("receipt")
+    for table, versions in parts.items():
+        table.publish(*versions, label=label, receipt=receipt)
+    next(iter(parts)).receipt(receipt).write_text("")
+    for table in parts:
+        table.update_view()
+
+
+def replace_together(contents: Mapping[Table, Rows], label: str | None = None) -> None:
     """Replace one or more tables side by side. If one of them cannot be built, all keep their old rows."""
 
-    def prepare(table: Table) -> Version:
+    def prepare(table: Table) -> list[Version]:
         rows = contents[table]
-        return table.prepare(rows if isinstance(rows, DataFrame) else rows())
+        return [table.prepare(rows if isinstance(rows, DataFrame) else rows())]
 
     spark = next(iter(contents)).location.spark
-    for table, part in zip(contents, side_by_side(spark, prepare, contents)):
-        table.publish(part)
+    publish_together(dict(zip(contents, side_by_side(spark, prepare, contents))), label)
 
 
 class Warehouse:
@@ -177,6 +231,7 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root)
         self.default_layer = default_layer
+        self._tables: dict[tuple[str, str], Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -190,7 +245,8 @@ class Warehouse:
 
     def table(self, layer: str | None, name: str) -> Table:
         """A table of the given layer, whose name is trimmed, or of the default layer."""
-        return Table(self.root / (self.default_layer if layer is None else layer.strip()) / name)
+        layer = self.default_layer if layer is None else layer.strip()
+        return self._tables.setdefault((layer, name), Table(self.root / layer / name))
 
     def read_layer(self, layer: str, name: str) -> DataFrame:
         """Scan a stored table."""
@@ -204,16 +260,37 @@ class Warehouse:
         table.replace(frame, partition_by)
         return table.read()
 
-    def replace_tables(self, layer: str, contents: Mapping[str, Rows]) -> None:
+    def replace_tables(self, layer: str, contents: Mapping[str, Rows], label: str | None = None) -> None:
         """`replace_together` for tables of one layer, by name."""
-        replace_together({self.table(layer, name): rows for name, rows in contents.items()})
+        replace_together({self.table(layer, name): rows for name, rows in contents.items()}, label)
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """Every stored table by layer and name."""
-        names = [(layer, name) for layer in self.root.names() for name in (self.root / layer).names()]
+        names = [(layer, name) for layer in self.root.names("[^_]*") for name in (self.root / layer).names()]
         return {key: table for key in names if (table := self.table(*key)).exists()}
 
     def register_views(self) -> None:
-        """Make every stored table, as it is now, available to the session's SQL under its name."""
-        for (_, name), table in self.tables().items():
-            table.read().createOrReplaceTempView(quoted(name))
+        """Open every stored table to SQL as `layer.name`, without copying it. The names follow later writes.
+
+        A name that only one layer has also works without the layer, in this session.
+        """
+        self.create_layers()
+        tables = self.tables()
+        uses = Counter(name for _, name in tables)
+        for (layer, name), table in tables.items():
+            table.define_view()
+            if uses[name] == 1:
+                self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {quoted(name)} AS TABLE {quoted(layer)}.{quoted(name)}")
+
+    def vacuum(self, spared: int = 1) -> list[str]:
+        """Free each table's replaced copies, except for the latest `spared` ones, which readers may still be using.
+
+        Only copies that were written through this object are removed. The unused folders of earlier runs are
+        returned, for the storage's retention policy.
+        """
+        if spared < 0:
+            raise ValueError("The current copy of a table is always kept")
+        tables = self.tables().values()
+        for table in tables:
+            table.remove_own_superseded(spared + 1)
+        return [folder for table in tables for folder in table.unused_folders(spared + 1)]

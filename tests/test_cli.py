@@ -46,6 +46,10 @@ def test_the_check_fails_after_a_replay_until_copies_are_dropped(home, delivery,
     capsys.readouterr()
     main(["sql", "SELECT sum(message_count) AS sent FROM topic_throughput", *home])
     assert "|24  |" in capsys.readouterr().out
+    main(["sql", "SELECT median_price FROM gold.neighbourhood_pricing WHERE room_type = 'Entire home/apt';", *home])
+    assert "|100.08 " in capsys.readouterr().out
+    main(["unused", *home, "--spare", "0"])
+    assert len(capsys.readouterr().out.splitlines()) == 6
 
 
 def test_appending_streams_take_each_record_once(spark, tmp_path, home, delivery):

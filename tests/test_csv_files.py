@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from nightledger.operators.sorting import ascending
 from nightledger.plans.steps import listing_file_records
 from nightledger.quality.file_audit import csv_file_audit
+from nightledger.quality.profiles import load_summary
+from nightledger.sources import csv_files
 from nightledger.sources.csv_files import export_csv, read_csv_keep_empty, read_csv_text, read_export
 from nightledger.sources.dataset import load_table
 from nightledger.sources.landing import LandingArea
@@ -35,7 +37,7 @@ def test_text_comes_back_exactly_as_written(spark, tmp_path, line_end):
 def random_file(generator: random.Random) -> str:
     """Ragged records and blank lines, with awkward characters and either or both line endings."""
     line_ends = generator.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
-    pieces = ["a", "a", "é", " ", ",", '"', "\\", "#", "\t", "\n", "\r\n", "\r" if len(line_ends) == 1 else "\ra"]
+    pieces = ["a", "a", "é", " ", ",", '"', "\\", "#", "\t", "\n", "\r\n", "\r", "\r"]
 
     def field() -> str:
         text = "".join(generator.choices(pieces, k=generator.randrange(4)))
@@ -43,18 +45,33 @@ def random_file(generator: random.Random) -> str:
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     records = [",".join(field() for _ in range(generator.randrange(5))) for _ in range(generator.randrange(5))]
-    *lines, last = [""] * (generator.random() < 0.2) + [generator.choice(["a,b,c", '"c","a"']), *records]
+    *lines, last = [""] * (generator.random() < 0.2) + [generator.choice(["a,b,c", '"c","a"', "A,a,B"]), *records]
     return "".join(line + generator.choice(line_ends) for line in lines) + last + generator.choice([*line_ends, ""])
 
 
 def test_random_files_read_as_with_the_standard_library(spark, tmp_path):
     generator, expected = random.Random(11), []
-    for number in range(300):
+    for number in range(600):
         content = random_file(generator)
         write_file(tmp_path / str(number) / "reviews.csv", content)
         header, *records = filter(None, csv.reader(io.StringIO(content, newline="")))
-        expected += [[dict(zip(header, record)).get(name) or None for name in "abc"] for record in records]
-    assert rows_of(read_csv_text(spark, str(tmp_path), "reviews.csv").select(["a", "b", "c"])) == in_order(expected)
+        expected += [[dict(zip(header, record)).get(name) or None for name in "abcAB"] for record in records]
+    assert rows_of(read_csv_text(spark, str(tmp_path), "reviews.csv").select(list("abcAB"))) == in_order(expected)
+
+
+def test_a_quoted_return_does_not_fix_the_line_ending_of_other_records(spark, tmp_path):
+    write_file(tmp_path / "a" / "reviews.csv", 'id,comments\r\n1,"x\r"\r\n2,y\n3,z\n4,w\r\n')
+    write_file(tmp_path / "b" / "reviews.csv", 'id,comments\n5,"x\r""q"" y"\n6,y\r\n\r\n7,z\n')
+    comments = ["x\r", "y", "z", "w", 'x\r"q" y', "y", "z"]
+    assert rows_of(read_csv_text(spark, str(tmp_path), "reviews.csv").values()) == list(zip("1234567", comments))
+
+
+def test_names_that_differ_only_in_case_are_columns_of_their_own(spark, tmp_path, warehouse):
+    write_file(tmp_path / "a" / "listings.csv", "Price,Note\n100,x\n")
+    write_file(tmp_path / "b" / "listings.csv", "price\n7\n")
+    stored = warehouse.materialize(read_csv_text(spark, str(tmp_path), "listings.csv").values(), "listings")
+    assert rows_of(load_summary(stored), "column_name", "total_chars") == [("Note", 1), ("Price", 3), ("price", 1)]
+    assert rows_of(stored, "price") == [("7",), (None,)]
 
 
 def test_columns_are_matched_by_name_and_ragged_records_padded_or_cut(spark, tmp_path):
@@ -76,11 +93,15 @@ def test_columns_are_matched_by_name_and_ragged_records_padded_or_cut(spark, tmp
     ("odd_line", "odd_record", "is_divided"),
     [
         ('x,"$1,250 ""net"""', ("x", '$1,250 "net"'), True),
+        ('x,"y\r"', ("x", "y\r"), True),
         ('x,"a\nb"', ("x", "a\nb"), False),
         (" ", (" ", None), False),
     ],
 )
-def test_a_large_file_is_divided_only_if_each_line_is_a_record(spark, tmp_path, odd_line, odd_record, is_divided):
+def test_a_large_file_is_divided_only_if_each_line_is_a_record(
+    spark, tmp_path, monkeypatch, odd_line, odd_record, is_divided
+):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100_000)
     records = [(str(number), "$100.00") for number in range(30_000)]
     lines = ["\N{BYTE ORDER MARK}id,price", *map(",".join, records), "", odd_line, "short"]
     write_file(tmp_path / "calendar.csv", "\r\n".join(lines))

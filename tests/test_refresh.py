@@ -1,12 +1,13 @@
 """Whole runs: triggered twice, stopped halfway, and fed a made-up malformed value."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
 from nightledger.plans import refresh
-from nightledger.plans.entities import CALENDAR, LISTINGS
+from nightledger.plans.entities import CALENDAR, LISTINGS, REVIEWS
 from nightledger.plans.product import pricing_product_from_topic
 from nightledger.sources.landing import LandingArea
 from nightledger.sources.topics import FolderTopics
@@ -71,6 +72,35 @@ def test_a_missing_kind_of_file_stops_the_run(tmp_path, landing, warehouse):
     assert warehouse.tables() == {}
 
 
+def test_a_kind_of_file_with_only_a_header_gives_an_empty_table(spark, tmp_path, landing, warehouse):
+    delivery = deliver(tmp_path / "delivery", MARKET | {REVIEWS: []})
+    totals = refresh.daily_refresh(delivery, landing, FolderTopics(spark, str(tmp_path / "topics")), warehouse)
+    counts = dict(rows_of(totals, "table_name", "row_count"))
+    assert (len(counts), counts["reviews_raw"], counts["stg_listings"]) == (9, 0, 5)
+
+
+def test_a_newer_snapshot_replaces_the_old_one_and_corrections_their_files(tmp_path, landing, warehouse):
+    winter, spring = date(2025, 12, 9), date(2026, 3, 10)
+
+    def run(snapshot_date, folder):
+        action = refresh.roll_over({snapshot_date: str(tmp_path / folder)}, landing, warehouse).first().action
+        return action, [number for (number,) in rows_of(warehouse.read_layer(SILVER, "stg_listings"), "listing_id")]
+
+    deliver(tmp_path / "first" / "north", MARKET)
+    assert run(winter, "first") == ("replaced", [1, 2, 3, 4, 5])
+
+    deliver(tmp_path / "second" / "south", {LISTINGS: [listing(6)]})
+    with pytest.raises(FileNotFoundError, match="reviews.csv"):
+        run(spring, "second")
+    assert warehouse.read_layer(SILVER, "stg_listings").count() == 5
+    deliver(tmp_path / "second" / "east", {LISTINGS: [listing(7)], REVIEWS: [], CALENDAR: []})
+    assert run(spring, "second") == ("replaced", [6, 7])
+
+    deliver(tmp_path / "third one" / "south", {LISTINGS: [listing(8)]})
+    assert run(spring, "third one") == run(spring, "third one") == ("added", [7, 8])
+    assert run(winter, "third one") == ("ignored", [7, 8])
+
+
 def test_bronze_cannot_be_rebuilt_from_stored_tables(warehouse):
     with pytest.raises(ValueError, match="bronze"):
         refresh.refresh(warehouse, ["bronze"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nightledger.sources.database import Database, read_jdbc, replace_tables, write_jdbc
 from nightledger.sources.local import local_rows
 from nightledger.sources.scratch import scratch_folder, scratch_scope, written
-from nightledger.sources.warehouse import GOLD, SILVER
+from nightledger.sources.warehouse import GOLD, SILVER, Table, Warehouse
 from tests.support import in_order, rows_of
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
@@ -42,6 +42,52 @@ def test_one_failed_table_keeps_the_whole_layer(spark, warehouse):
     assert [warehouse.read_layer(GOLD, name).count() for name in ("first", "second")] == [1, 2]
 
 
+def test_a_stop_between_two_pointers_keeps_the_whole_layer(spark, warehouse, monkeypatch):
+    def sizes():
+        return [warehouse.read_layer(GOLD, name).count() for name in ("first", "second")]
+
+    def publish_first_only(table, *parts, publish=Table.publish, **options):
+        if table.location.path.endswith("second"):
+            raise OSError("lost the machine")
+        publish(table, *parts, **options)
+
+    warehouse.replace_tables(GOLD, {"first": spark.range(1), "second": spark.range(2)})
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the machine"):
+        patch.setattr(Table, "publish", publish_first_only)
+        warehouse.replace_tables(GOLD, {"first": spark.range(3), "second": spark.range(4)})
+    warehouse.vacuum(spared=0)
+    assert sizes() == [1, 2]
+    warehouse.replace_tables(GOLD, {"first": spark.range(5), "second": spark.range(6)})
+    assert sizes() == [5, 6]
+
+
+def test_layer_names_keep_namesakes_apart_and_follow_later_writes(spark, tmp_path):
+    warehouse, schema = Warehouse(spark, str(tmp_path / "it's [here]")), "month date, id bigint"
+    warehouse.materialize(spark.range(1), "numbers", GOLD)
+    months = warehouse.table(SILVER, "numbers")
+    months.replace(local_rows(spark, [], schema), "month")
+    later = spark.newSession()
+    Warehouse(later, warehouse.root.path).register_views()
+    statement = "SELECT id, month FROM gold.numbers LEFT JOIN silver.numbers USING (id)"
+    assert rows_of(later.sql(statement)) == [(0, None)]
+
+    warehouse.replace_tables(GOLD, {"numbers": spark.range(3)})
+    months.append(local_rows(spark, [(JANUARY, 0), (MARCH, 1)], schema), "month")
+    months.append(local_rows(spark, [(MARCH, 2)], schema), "month")
+    Warehouse.scratch(spark).materialize(spark.range(9), "numbers", GOLD)
+    assert rows_of(later.sql(statement)) == [(0, JANUARY), (1, MARCH), (2, MARCH)]
+
+
+def test_a_vacuum_frees_only_replaced_copies_of_its_own_run(spark, warehouse):
+    Warehouse(spark, warehouse.root.path).materialize(spark.range(1000), "numbers", GOLD)
+    for size in (100, 10, 1):
+        warehouse.replace_tables(GOLD, {"numbers": spark.range(size)})
+    table = warehouse.table(GOLD, "numbers")
+    for spared, stored in ((1, 1011), (1, 1011), (0, 1001)):
+        assert len(warehouse.vacuum(spared)) == 1
+        assert (table.stored_rows(), table.read().count()) == (stored, 1)
+
+
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
     table, schema = warehouse.table(SILVER, "months"), "month date, value int"
     table.replace(local_rows(spark, [(JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)], schema), "month")
@@ -62,7 +108,7 @@ def test_rows_of_another_shape_cannot_be_appended(spark, warehouse):
 
 
 def test_a_writer_removes_only_its_own_superseded_files(spark, warehouse):
-    earlier_run = warehouse.materialize(spark.range(1), "numbers", SILVER)
+    earlier_run = Warehouse(spark, warehouse.root.path).materialize(spark.range(1), "numbers", SILVER)
     table = warehouse.table(SILVER, "numbers")
     for size in (2, 3):
         table.replace(spark.range(size))
@@ -113,7 +159,14 @@ def test_a_database_table_is_replaced_with_its_text_intact(spark):
         write_jdbc(failing(spark), database, "bronze", "reviews")
 
     assert rows_of(report) == [("reviews", 5)]
-    assert rows_of(read_jdbc(spark, database, "bronze", "reviews", split_on="id")) == in_order(rows)
+    assert rows_of(read_jdbc(spark, database, "bronze", "reviews")) == in_order(rows)
+
+
+@pytest.mark.parametrize("ids", [[], [-(2**62), 0, 2**62, None]])
+def test_a_database_table_can_be_read_in_ranges(spark, ids):
+    database, rows = Database.in_process(), [(number,) for number in ids]
+    replace_tables(spark, database, "gold", {"hosts": local_rows(spark, rows, "host_id bigint")})
+    assert rows_of(read_jdbc(spark, database, "gold", "hosts", split_on="host_id")) == rows
 
 
 def test_database_names_must_be_plain(spark):

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from nightledger.plans.bronze import publish_rows, topics_to_bronze
 from nightledger.plans.entities import REVIEWS
+from nightledger.quality.profiles import load_summary
 from nightledger.sources.local import local_rows
 from nightledger.sources.topics import FolderTopics, KafkaTopics, MessageLog, from_kafka_records
 from nightledger.sources.warehouse import BRONZE
@@ -56,6 +57,18 @@ def test_the_first_message_decides_the_columns(spark, tmp_path, warehouse):
     assert rows_of(stored) == [("a b c\\", None), (None, "2"), (None, "3")]
 
 
+def test_keys_that_differ_only_in_case_stay_apart(spark, tmp_path, warehouse):
+    write_file(tmp_path / "delivery" / "reviews.csv", "ID,id\n22,1\n")
+    topics = FolderTopics(spark, str(tmp_path / "topics"))
+    publish_rows(spark, str(tmp_path / "delivery"), topics, [REVIEWS])
+    topics_to_bronze(topics, warehouse)
+
+    assert rows_of(topics.messages(), "payload") == [('{"ID":"22","id":"1"}',)]
+    stored = warehouse.read_layer(BRONZE, "reviews_raw")
+    assert rows_of(stored, "id") == [("1",)]
+    assert rows_of(load_summary(stored), "column_no", "column_name", "total_chars") == [(1, "ID", 2), (2, "id", 1)]
+
+
 def test_an_empty_or_unreadable_topic_keeps_the_old_table(spark, tmp_path, warehouse):
     topics_to_bronze(log_of(spark, tmp_path / "first", [message("reviews", 0, {"id": "old"})]), warehouse)
 

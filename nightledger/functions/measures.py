@@ -32,9 +32,13 @@ def rounded_mean(value: Column | str) -> Column:
     return rounded_ratio(F.sum(value), F.count(value))
 
 
-def mean_parts(column: str) -> tuple[Column, Column]:
-    """The sum and count of a column, which a later `merged_mean` turns into its mean."""
-    return F.sum(column).alias(f"{column}_sum"), F.count(column).alias(f"{column}_count")
+def mean_parts(column: str, weight: Column | None = None) -> tuple[Column, Column]:
+    """The sum and count of a column, which a later `merged_mean` turns into its mean. Rows may have a `weight`."""
+    if weight is None:
+        total, count = F.sum(column), F.count(column)
+    else:
+        total, count = F.sum(F.col(column) * weight), F.sum(F.when(F.col(column).isNotNull(), weight))
+    return total.alias(f"{column}_sum"), count.alias(f"{column}_count")
 
 
 def merged_mean(column: str, weight: Column | int = 1) -> Column:

@@ -8,24 +8,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.measures import (
-    count_true,
-    mean_parts,
-    merged_mean,
-    round_cents,
-    rounded_percent,
-)
+from nightledger.functions.measures import mean_parts, merged_mean, round_cents, rounded_percent
 from nightledger.functions.parsing import month_start
 from nightledger.operators.filters import in_segment, positive_price
 from nightledger.operators.grouping import group_count
-from nightledger.operators.joins import salted_join
 from nightledger.operators.quantiles import FREQUENCY, quantile, rank_values
 from nightledger.operators.sorting import ascending, descending, sort_ascending, sort_descending, top_ranked
 from nightledger.plans.entities import CALENDAR, LISTINGS, REVIEWS, Entity
 from nightledger.plans.review_counts import aggregate_with_reviews
+from nightledger.sources.scratch import written
 
 ENTIRE_HOME = "Entire home/apt"
 AREA = ("neighbourhood", "neighbourhood_group")
@@ -33,17 +27,26 @@ PRICING_KEY = (*AREA, "room_type")
 PRICING_ORDER = ("neighbourhood_group", "neighbourhood", "room_type")
 HOST_KEY = ("host_id", "host_name", "host_is_superhost", "host_response_rate")
 
+PRICE_MEANS = ("price", "review_scores_rating", "reviews_per_month")
+# The additive columns of `price_counts` and of `night_counts`.
+PRICE_AMOUNTS = (FREQUENCY, *(f"{name}_{part}" for name in PRICE_MEANS for part in ("sum", "count")))
+NIGHT_AMOUNTS = ("days", "available_days", "price_sum", "price_count")
+
 
 def calendar_with_listing(calendar: DataFrame, listings: DataFrame) -> DataFrame:
-    """The pairs behind the availability mart: each calendar row with each row of its listing, if there is one."""
-    return salted_join(calendar, listings, ["listing_id"])
+    """The pairs behind the availability mart: each calendar row with each row of its listing, if there is one.
+
+    The listings are stored first. Spark then knows whether to broadcast them, and can otherwise split a hot listing.
+    """
+    return calendar.join(written(listings), "listing_id")
 
 
 def listings_with_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """The pairs behind the host mart: each listing row with each of its reviews, or once with nulls."""
+    listings = written(listings)
     # An outer join cannot split its optional side, which is the skewed one here.
     unreviewed = listings.join(reviews.select("listing_id").distinct(), "listing_id", "anti")
-    return unreviewed.unionByName(salted_join(reviews, listings, ["listing_id"]), allowMissingColumns=True)
+    return unreviewed.unionByName(reviews.join(listings, "listing_id"), allowMissingColumns=True)
 
 
 def neighbourhood_pricing(listings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -52,12 +55,18 @@ def neighbourhood_pricing(listings: DataFrame, within: Sequence[str] = ()) -> Da
     Only rows priced above zero count. `within` adds grouping columns, such as a snapshot date.
     """
     keys = [*within, *PRICING_KEY]
-    prices = positive_price(listings).groupBy(*keys, "price").agg(
-        F.count("*").alias(FREQUENCY),
-        *mean_parts("price"),
-        *mean_parts("review_scores_rating"),
-        *mean_parts("reviews_per_month"),
-    )
+    return pricing_of_counts(price_counts(listings, keys), keys)
+
+
+def price_counts(listings: DataFrame, keys: Sequence[str] = PRICING_KEY, weight: Column | None = None) -> DataFrame:
+    """The `PRICE_AMOUNTS` per group and distinct price above zero. Rows may have a `weight`."""
+    parts = [part for name in PRICE_MEANS for part in mean_parts(name, weight)]
+    frequency = F.count("*") if weight is None else F.sum(weight)
+    return positive_price(listings).groupBy(*keys, "price").agg(frequency.alias(FREQUENCY), *parts)
+
+
+def pricing_of_counts(prices: DataFrame, keys: Sequence[str] = PRICING_KEY) -> DataFrame:
+    """The pricing mart from `price_counts`."""
     return rank_values(prices, keys, "price").groupBy(*keys).agg(
         F.sum(FREQUENCY).alias("listing_count"),
         merged_mean("price").alias("avg_price"),
@@ -100,13 +109,22 @@ def host_performance(listings: DataFrame, reviews: DataFrame, weighting: str = "
 
 def monthly_availability(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """Listing-days, their available share and the mean calendar price per neighbourhood and month."""
-    months = calendar.groupBy("listing_id", month_start("calendar_date").alias("month")).agg(
-        F.count("*").alias("days"), count_true("available").alias("available_days"), *mean_parts("price")
-    )
+    months = calendar.groupBy("listing_id", month_start("calendar_date").alias("month")).agg(*night_counts())
     placed = months.join(group_count(listings, ["listing_id", *AREA], "copies"), "listing_id")
-    copies = F.col("copies")
+    return availability_of_counts(placed, F.col("copies"))
+
+
+def night_counts(weight: Column | None = None) -> list[Column]:
+    """The `NIGHT_AMOUNTS` of a group of calendar rows, which may have a `weight`."""
+    each = F.lit(1) if weight is None else weight
+    available = F.when(F.col("available"), each).otherwise(0)
+    return [F.sum(each).alias("days"), F.sum(available).alias("available_days"), *mean_parts("price", weight)]
+
+
+def availability_of_counts(counts: DataFrame, copies: Column | int = 1) -> DataFrame:
+    """The availability mart from rows of `night_counts` with an area and a month, each counted `copies` times."""
     total_days, available_days = F.sum(F.col("days") * copies), F.sum(F.col("available_days") * copies)
-    return placed.groupBy(*AREA, "month").agg(
+    return counts.groupBy(*AREA, "month").agg(
         total_days.alias("total_days"),
         available_days.alias("available_days"),
         rounded_percent(available_days, total_days).alias("availability_pct"),

@@ -1,7 +1,8 @@
 """Distinct reviews per group of listings, without pairing each review with each group that has its listing.
 
 Nearly every review id belongs to one listing, so a group's count is the sum of its listings' counts. Only the ids
-that occur under several listings can be counted twice that way, and only those are looked at one by one.
+that occur under several listings can be counted twice that way, and only those are looked at further,
+once for each distinct set of listings that shares any.
 """
 
 from collections.abc import Sequence
@@ -54,18 +55,29 @@ def _tally(reviews: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return written(both.groupBy("listing_id").agg(*sums)), shared.drop("review_rows")
 
 
+def _listing_sets(shared: DataFrame) -> DataFrame:
+    """The members of each distinct set of listings, under one `review_id` that stands for all its shared `ids`."""
+    # Two sums of hashes identify a set without gathering its members, of which one id may have any number.
+    sums = [F.sum(F.xxhash64("listing_id", F.lit(seed)).cast("decimal(20,0)")) for seed in range(2)]
+    ids = shared.groupBy("review_id").agg(F.array(*sums).alias("listings"))
+    sets = ids.groupBy("listings").agg(F.min("review_id").alias("review_id"), F.count("*").alias("ids"))
+    return written(shared.join(written(sets.drop("listings")), "review_id"))
+
+
 def _double_counts(owners: DataFrame, shared: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `surplus` by which adding up a group's listings exceeds its distinct shared ids.
 
-    The group's listing with the most shared ids, its anchor, counts in full, and the others are looked up in it.
+    The group's listing that is in the most sets, its anchor, counts in full, and the others are looked up in it.
     So a listing that dominates both the reviews and the owners is never paired with its own reviews.
     """
-    held = written(salted_join(owners, group_count(shared, ["listing_id"], "shared_ids"), ["listing_id"]))
-    anchors = keep_greatest(held, keys, by=["shared_ids"]).select(*keys, F.col("listing_id").alias("anchor"))
+    sets = _listing_sets(shared)
+    held = written(salted_join(owners, group_count(sets, ["listing_id"], "set_count"), ["listing_id"]))
+    anchors = keep_greatest(held, keys, by=["set_count"]).select(*keys, F.col("listing_id").alias("anchor"))
     others = salted_join(held, anchors, keys).where(F.col("listing_id") != F.col("anchor"))
-    mentions = written(salted_join(shared, others, ["listing_id"]).select(*keys, "review_id", "anchor"))
+    mentions = written(salted_join(sets, others, ["listing_id"]).select(*keys, "review_id", "ids", "anchor"))
 
-    at_anchor = shared.select("review_id", F.col("listing_id").alias("anchor"), F.lit(True).alias("counted"))
+    at_anchor = sets.select("review_id", F.col("listing_id").alias("anchor"), F.lit(1).alias("at_anchor"))
     looked_up = salted_join(mentions, at_anchor, ["review_id", "anchor"], "left")
-    new_ids = F.count_distinct(F.when(F.col("counted").isNull(), F.col("review_id")))
-    return looked_up.groupBy(*keys).agg((F.count("*") - new_ids).alias("surplus"))
+    per_set = group_count(looked_up, [*keys, "review_id", "ids", "at_anchor"], "mentions")
+    surplus = (F.col("mentions") + F.zeroifnull("at_anchor") - 1) * F.col("ids")
+    return per_set.groupBy(*keys).agg(F.sum(surplus).alias("surplus"))

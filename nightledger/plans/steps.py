@@ -13,7 +13,7 @@ from nightledger.functions import measures, parsing
 from nightledger.operators import filters, grouping, messages, quantiles, sorting
 from nightledger.plans import gold
 from nightledger.plans.entities import CALENDAR, ENTITIES, LISTINGS, REVIEWS, Entity
-from nightledger.plans.queries import clean_listings, clean_reviews, pricing_rows, staged
+from nightledger.plans.queries import clean_reviews, pricing_rows, staged
 from nightledger.quality import checks, contract
 from nightledger.quality.contract import PRICING_CONTRACT
 from nightledger.sources import csv_files
@@ -175,15 +175,15 @@ def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged calendar row of a known listing, with that clean listing's area."""
-    listings = clean_listings(spark, data_dir, through="neighbourhood_group").select("listing_id", *gold.AREA)
+    """Each staged calendar row with each area of its staged listing. A row stands for `copies` equal pairs."""
+    listings = grouping.group_count(staged(spark, data_dir, LISTINGS), ["listing_id", *gold.AREA], "copies")
     nights = staged(spark, data_dir, CALENDAR).select(*CALENDAR.key, "available", "price")
     return gold.calendar_with_listing(nights, listings)
 
 
 def listing_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean listing and its host with each of its staged reviews, or once without any."""
-    listings = clean_listings(spark, data_dir, through="host_id")
+    """Each staged listing and host with each staged review, or once without any. A row stands for `copies` pairs."""
+    listings = grouping.group_count(staged(spark, data_dir, LISTINGS), ["listing_id", "host_id"], "copies")
     reviews = staged(spark, data_dir, REVIEWS).select("listing_id", "review_id", "review_date")
     return gold.listings_with_reviews(listings, reviews)
 

@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from nightledger.functions import duckdb_sql as sql
 from nightledger.plans.duckdb_sql import (
-    CLEAN_LISTINGS,
     NEIGHBOURHOOD_PRICING,
     STG_CALENDAR,
     STG_LISTINGS,
@@ -52,11 +51,14 @@ PRICED_LISTINGS = f"SELECT * FROM ({STG_LISTINGS}) WHERE price > 0"
 ENTIRE_HOMES = f"SELECT * FROM ({STG_LISTINGS}) WHERE room_type = 'Entire home/apt'"
 DISTINCT_REVIEWS = f"SELECT DISTINCT * FROM ({STG_REVIEWS})"
 CALENDAR_LISTING_PAIRS = f"""
-    SELECT listing_id, calendar_date, available, nights.price, neighbourhood, neighbourhood_group
-    FROM ({STG_CALENDAR}) nights JOIN ({CLEAN_LISTINGS}) USING (listing_id)"""
+    SELECT listing_id, calendar_date, available, nights.price, neighbourhood, neighbourhood_group, count(*) AS copies
+    FROM (SELECT *, row_number() OVER () AS row_no FROM ({STG_CALENDAR})) nights
+    JOIN ({STG_LISTINGS}) USING (listing_id)
+    GROUP BY 1, 2, 3, 4, 5, 6, row_no"""
 LISTING_REVIEW_PAIRS = f"""
-    SELECT listing_id, host_id, review_id, review_date
-    FROM ({CLEAN_LISTINGS}) LEFT JOIN ({STG_REVIEWS}) USING (listing_id)"""
+    SELECT listing_id, host_id, count(*) AS copies, review_id, review_date
+    FROM ({STG_LISTINGS}) LEFT JOIN (SELECT *, row_number() OVER () AS row_no FROM ({STG_REVIEWS})) USING (listing_id)
+    GROUP BY 1, 2, 4, 5, row_no"""
 LISTINGS_BY_AREA = f"""
     SELECT neighbourhood_group, neighbourhood, room_type, listing_id FROM ({STG_LISTINGS}) ORDER BY ALL"""
 LISTINGS_BY_REVIEWS = f"SELECT number_of_reviews, listing_id FROM ({STG_LISTINGS}) ORDER BY ALL DESC NULLS FIRST"

@@ -7,9 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from nightledger.plans import gold, queries, silver
+from nightledger.plans import gold, queries, review_counts, silver
 from nightledger.plans.entities import CALENDAR, LISTINGS, REVIEWS
-from tests.builders import MARKET, listing, night, raw_table, review
+from tests.builders import MARKET, data_folder, listing, night, raw_table, review
 from tests.support import in_order, rows_of
 
 
@@ -64,6 +64,27 @@ def test_host_counts_equal_those_over_all_pairs_when_ids_repeat_on_both_sides(sp
     assert rows_of(hosts, "host_id", "total_listings", "total_reviews", "review_count_verified") == expected
 
 
+def test_hot_listings_that_share_ids_and_hosts_form_no_pairs(spark, monkeypatch):
+    store, sizes = review_counts.written, []
+
+    def store_and_count(frame):
+        stored = store(frame)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(review_counts, "written", store_and_count)
+    listings = [listing(place, host_id=host) for place in (1, 2) for host in range(100)]
+    reviews = [review(place, number) for place in (1, 2) for number in range(100)]
+    hosts = gold.host_performance(staged(spark, LISTINGS, listings), staged(spark, REVIEWS, reviews))
+    assert rows_of(hosts, "review_count_verified") == [(100,)] * 100 and max(sizes) <= 200
+
+
+def test_a_snapshot_that_fails_staging_is_not_exported(spark, tmp_path):
+    folder = data_folder(spark, tmp_path, {LISTINGS: [listing(1, accommodates="on request")]})
+    with pytest.raises(PySparkException, match="Malformed accommodates"):
+        queries.export_pricing_csv(spark, folder)
+
+
 @pytest.mark.parametrize("copies", [1, 3])
 def test_availability_counts_every_pair_of_night_and_listing_row(spark, copies):
     listings = staged(spark, LISTINGS, MARKET[LISTINGS] * copies)

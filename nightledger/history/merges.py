@@ -77,11 +77,7 @@ def seed_calendar(table: Table, calendar: DataFrame) -> None:
     table.replace(rows.withColumn("month", month_start("calendar_date")), "month")
 
 
-def upsert_nights(table: Table, nights: DataFrame) -> list:
-    """Apply typed calendar messages, the latest per listing and night winning. Returns the months rewritten."""
-    return upsert(table, nights.withColumn("month", month_start("calendar_date")), CALENDAR.key, SEND_ORDER, "month")
-
-
 def upsert_calendar(table: Table, messages: DataFrame) -> list:
-    """`upsert_nights` for the raw messages of the calendar topic, which are decoded only once."""
-    return upsert_nights(table, written(typed_messages(messages, CALENDAR)))
+    """Apply the calendar topic's messages, the latest per listing and night winning. Returns the months rewritten."""
+    nights = written(typed_messages(messages, CALENDAR).withColumn("month", month_start("calendar_date")))
+    return upsert(table, nights, CALENDAR.key, SEND_ORDER, "month")

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from nightledger.functions.parsing import month_start
 from nightledger.history.merges import partitions_of
 from nightledger.operators.filters import require_present
-from nightledger.operators.joins import salted_join
 from nightledger.operators.messages import POSITION, SEND_ORDER
 from nightledger.operators.ordered import with_previous
 from nightledger.plans.entities import CALENDAR
 from nightledger.plans.silver import typed_messages
+from nightledger.sources.scratch import written
 from nightledger.sources.warehouse import GOLD, SILVER, Warehouse
-from nightledger.streaming.runs import updating
+from nightledger.streaming.ledger import WEIGHT, Ledger, net, weighted
+from nightledger.streaming.runs import DAY, day_of, updating
 
 CALENDAR_CHANGES = "calendar_changes"
 
@@ -39,22 +39,31 @@ def detect_changes(sightings: DataFrame) -> DataFrame:
 
 
 def calendar_changes(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep a table of changes, divided by the month of the night.
+    """Keep a table of changes, divided by the day on which they were sent.
 
-    A late message takes its place in the order and can undo a change that was already reported. So every
-    sighting is kept, and the changes of each night in a micro-batch are derived afresh.
+    A late message takes its place in the order and can undo a change that was already reported. So every sighting
+    is kept, and the nights in a micro-batch are compared with and without it. New changes are appended; only a batch
+    that undoes one writes its days again.
     """
-    history, changes = warehouse.table(SILVER, "night_sightings"), warehouse.table(GOLD, CALENDAR_CHANGES)
-    month = month_start("calendar_date").alias("month")
+    history = Ledger(warehouse.table(SILVER, "night_sightings"), CALENDAR.key)
+    table = warehouse.table(GOLD, CALENDAR_CHANGES)
+
+    def report(known: DataFrame, batch: DataFrame, label: str) -> None:
+        postings = weighted(detect_changes(known.unionByName(batch).distinct()))
+        if history.table.exists():
+            postings = net(postings.unionByName(weighted(detect_changes(known), -1)))
+        postings = written(postings.withColumn(DAY, day_of("sent_at")))
+        if postings.where(F.col(WEIGHT) < 0).isEmpty():
+            table.append(postings.drop(WEIGHT), DAY, label)
+        else:
+            days = partitions_of(postings, DAY)
+            remaining = net(weighted(table.read(days)).unionByName(postings))
+            table.replace_partitions(remaining.drop(WEIGHT), DAY, days, label)
 
     def update(batch: DataFrame, label: str) -> None:
-        if history.label() != label:
-            history.append(batch, "month", label)
-        months, nights = partitions_of(batch, "month"), batch.select(*CALENDAR.key).distinct()
-        rows = detect_changes(salted_join(history.read(months), nights, CALENDAR.key, "semi")).select("*", month)
-        if changes.exists():
-            rows = rows.unionByName(salted_join(changes.read(months), nights, CALENDAR.key, "anti"))
-        changes.replace_partitions(rows, "month", months, label)
-
-    sightings = typed_messages(messages, CALENDAR).select(*SEND_ORDER, *CALENDAR.key, "available", "price", month)
-    return updating(sightings, update, history, changes)
+        if table.label() != label:
+            report(written(history.matching(batch).drop(WEIGHT)), batch, label)
+        history.post(weighted(batch), label)
+
+    sightings = typed_messages(messages, CALENDAR).select(*SEND_ORDER, *CALENDAR.key, "available", "price")
+    return updating(sightings, update, history.table, table)

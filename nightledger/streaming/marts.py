@@ -1,20 +1,22 @@
 """Marts that follow the topics.
 
 No message is too late to count and a newer one can take back an older one, which rules out watermarks and
-append-only aggregates. So the state lies in silver tables, and each micro-batch recomputes only the groups or
-months that it touches. Every update gives the same result when it is repeated after a stop.
+append-only aggregates. So the state lies in ledgers. A micro-batch posts what it changes, and writes again only the
+parts of the mart that hold its groups. The ledger that the changes were derived from is always written last, so an
+update that is repeated after a stop derives the same ones.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from nightledger.history.merges import partitions_of, upsert_nights
+from nightledger.functions.parsing import month_start
+from nightledger.history.merges import partitions_of
 from nightledger.operators.filters import require_present
-from nightledger.operators.grouping import group_count, group_sum, keep_greatest
-from nightledger.operators.joins import join_groups, salted_join
+from nightledger.operators.grouping import group_count, group_sum
+from nightledger.operators.joins import join_groups
 from nightledger.operators.messages import SEND_ORDER
 from nightledger.plans import gold
 from nightledger.plans.entities import CALENDAR, LISTINGS, REVIEWS
@@ -22,6 +24,7 @@ from nightledger.plans.review_counts import VERIFIED, aggregate_with_reviews
 from nightledger.plans.silver import typed_messages
 from nightledger.sources.scratch import written
 from nightledger.sources.warehouse import GOLD, SILVER, Table, Warehouse
+from nightledger.streaming.ledger import SHARD, WEIGHT, Ledger, shard_of, weighted
 from nightledger.streaming.runs import updating
 
 LIVE_PRICING = "live_neighbourhood_pricing"
@@ -29,56 +32,63 @@ LIVE_AVAILABILITY = "live_monthly_availability"
 LIVE_HOST_REVIEWS = "live_host_review_counts"
 LIVE_REVIEW_DEMAND = "live_review_demand"
 
-_REVIEW = ("review_id", "listing_id", "review_date")
-_WINDOW = ("neighbourhood", "window_start", "window_end")
-
+# A mart without a date is stored in this many parts, by a hash of its key.
+_MART_SHARDS = 16
 
-def _merge_listings(state: Table, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All listings in their latest state, and the old and new rows of those that arrived. Stores nothing."""
-    if not state.exists():
-        latest = written(keep_greatest(arrivals, LISTINGS.key, SEND_ORDER))
-        return latest, latest
-    stored = state.read()
-    previous = stored.join(arrivals.select("listing_id").distinct(), "listing_id", "semi")
-    latest = written(keep_greatest(previous.unionByName(arrivals), LISTINGS.key, SEND_ORDER))
-    return stored.join(latest, "listing_id", "anti").unionByName(latest), previous.unionByName(latest)
+_REVIEW = ("review_id", "listing_id", "review_date")
+_WINDOW = ("neighbourhood", "window_start", "window_end", "year")
 
 
-def _replace_groups(mart: Table, rebuilt: DataFrame, groups: DataFrame, keys: Sequence[str]) -> None:
-    """Put the rebuilt rows in the place of the given groups; a group without a rebuilt row disappears."""
-    mart.replace(join_groups(mart.read(), groups, keys, "anti").unionByName(rebuilt) if mart.exists() else rebuilt)
+def _replace_groups(
+    mart: Table, rebuilt: DataFrame, touched: DataFrame, keys: Sequence[str], partition_by: str = SHARD
+) -> None:
+    """Put the rebuilt rows in the place of the touched groups; a group without a rebuilt row disappears."""
+    added: list[Column] = [] if partition_by in keys else [shard_of(keys, _MART_SHARDS)]
+    rows, groups, parts = rebuilt.select("*", *added), touched.select(*keys, *added).distinct(), []
+    if mart.exists():
+        parts = partitions_of(groups, partition_by)
+        rows = join_groups(mart.read(parts), groups, keys, "anti").unionByName(rows)
+    mart.replace_partitions(rows, partition_by, parts)
 
 
 def neighbourhood_pricing(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the pricing mart current, counting each listing once in its latest state."""
-    state, mart = warehouse.table(SILVER, "latest_listing_prices"), warehouse.table(GOLD, LIVE_PRICING)
+    listings = Ledger(warehouse.table(SILVER, "latest_listing_prices"), LISTINGS.key)
+    prices = Ledger(warehouse.table(SILVER, "price_counts"), gold.PRICING_KEY, gold.PRICE_AMOUNTS)
+    mart = warehouse.table(GOLD, LIVE_PRICING)
 
     def update(batch: DataFrame, label: str) -> None:
-        listings, affected = _merge_listings(state, batch)
-        groups = affected.select(*gold.PRICING_KEY).distinct()
-        rebuilt = gold.neighbourhood_pricing(salted_join(listings, groups, gold.PRICING_KEY, "semi"))
-        # The state comes last, because a repeat needs the old state to know which groups the listings left.
-        _replace_groups(mart, rebuilt, groups, gold.PRICING_KEY)
-        state.replace(listings, label=label)
+        changes = listings.replacements(batch)
+        prices.post(gold.price_counts(changes, weight=F.col(WEIGHT)), label)
+        _replace_groups(mart, gold.pricing_of_counts(prices.matching(changes)), changes, gold.PRICING_KEY)
+        listings.post(changes, label)
 
-    measures = ("price", "review_scores_rating", "reviews_per_month")
-    arrivals = typed_messages(messages, LISTINGS).select("listing_id", *SEND_ORDER, *gold.PRICING_KEY, *measures)
-    return updating(arrivals, update, state, mart)
+    columns = ("listing_id", *SEND_ORDER, *gold.PRICING_KEY, *gold.PRICE_MEANS)
+    arrivals = typed_messages(messages, LISTINGS).select(*columns)
+    return updating(arrivals, update, listings.table, prices.table, mart)
 
 
 def monthly_availability(messages: DataFrame, listings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep monthly availability current, counting each night once in its latest state. `listings` are clean."""
-    state, mart = warehouse.table(SILVER, "latest_nights"), warehouse.table(GOLD, LIVE_AVAILABILITY)
+    """Keep monthly availability current, counting each night once in its latest state.
+
+    `listings` are clean. A night counts in the area that its listing had when the night's message arrived.
+    """
+    keys, areas = [*gold.AREA, "month"], written(listings.select("listing_id", *gold.AREA))
+    nights = Ledger(warehouse.table(SILVER, "latest_nights"), CALENDAR.key)
+    totals = Ledger(warehouse.table(SILVER, "night_counts"), keys, gold.NIGHT_AMOUNTS)
+    mart = warehouse.table(GOLD, LIVE_AVAILABILITY)
 
     def update(batch: DataFrame, label: str) -> None:
-        months = upsert_nights(state, batch)
-        mart.replace_partitions(gold.monthly_availability(state.read(months), listings), "month", months, label)
+        changes = nights.replacements(batch.join(areas, "listing_id").withColumn("month", month_start("calendar_date")))
+        totals.post(changes.groupBy(*keys).agg(*gold.night_counts(F.col(WEIGHT))), label)
+        _replace_groups(mart, gold.availability_of_counts(totals.matching(changes)), changes, keys, "month")
+        nights.post(changes, label)
 
-    return updating(typed_messages(messages, CALENDAR), update, state, mart)
+    arrivals = typed_messages(messages, CALENDAR).select(*CALENDAR.key, *SEND_ORDER, "available", "price")
+    return updating(arrivals, update, nights.table, totals.table, mart)
 
 
 def _host_review_counts(owners: DataFrame, reviews: DataFrame) -> DataFrame:
-    reviews = written(salted_join(reviews, owners.select("listing_id"), LISTINGS.key, "semi"))
     latest = reviews.groupBy("listing_id").agg(F.max("review_date").alias("latest_review"))
     measures = F.count("*").alias("total_listings"), F.max("latest_review").alias("latest_review")
     hosts = aggregate_with_reviews(owners.join(latest, "listing_id", "left"), reviews, ["host_id"], *measures)
@@ -88,48 +98,48 @@ def _host_review_counts(owners: DataFrame, reviews: DataFrame) -> DataFrame:
 def host_review_counts(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each host's listings and verified reviews current, whichever of the two topics delivers first.
 
-    A listing belongs to the host of its latest message, and takes its reviews along when that changes.
+    A listing belongs to the host of its latest message, and takes its reviews along when that changes. Distinct
+    counts cannot be adjusted by differences, so the hosts that a batch touches are counted again.
     """
-    state, seen = warehouse.table(SILVER, "latest_listing_hosts"), warehouse.table(SILVER, "listing_reviews")
+    owners = Ledger(warehouse.table(SILVER, "latest_listing_hosts"), LISTINGS.key)
+    portfolios = Ledger(warehouse.table(SILVER, "host_listings"), ["host_id"])
+    seen = Ledger(warehouse.table(SILVER, "listing_reviews"), LISTINGS.key)
     mart = warehouse.table(GOLD, LIVE_HOST_REVIEWS)
 
     def update(batch: DataFrame, label: str) -> None:
-        reviews = require_present(batch, ["review_id"]).select(*_REVIEW).distinct()
-        if seen.label() != label:
-            seen.append(reviews, label=label)
-        arrivals = batch.where(F.col("review_id").isNull()).select("listing_id", *SEND_ORDER, "host_id")
-        listings, affected = _merge_listings(state, arrivals)
-        reviewed = listings.join(reviews.select("listing_id").distinct(), "listing_id", "semi")
-        hosts = require_present(affected.unionByName(reviewed), ["host_id"]).select("host_id").distinct()
-        owners = written(salted_join(listings.select("listing_id", "host_id"), hosts, ["host_id"], "semi"))
-        _replace_groups(mart, _host_review_counts(owners, seen.read()), hosts, ["host_id"])
-        state.replace(listings, label=label)
+        seen.post(weighted(require_present(batch, ["review_id"]).select(*_REVIEW)), label)
+        changes = owners.replacements(batch.where("review_id IS NULL").select("listing_id", *SEND_ORDER, "host_id"))
+        portfolios.post(require_present(changes, ["host_id"]).select("host_id", "listing_id", WEIGHT), label)
+        hosts = changes.select("host_id").union(owners.matching(batch).select("host_id"))
+        owned = written(portfolios.matching(hosts).drop(WEIGHT))
+        _replace_groups(mart, _host_review_counts(owned, written(seen.matching(owned))), hosts, ["host_id"])
+        owners.post(changes, label)
 
     hosted = typed_messages(messages, LISTINGS).select("listing_id", *SEND_ORDER, "host_id")
     both = hosted.unionByName(typed_messages(messages, REVIEWS).select(*_REVIEW), allowMissingColumns=True)
-    return updating(both, update, state, seen, mart)
+    return updating(both, update, owners.table, portfolios.table, seen.table, mart)
 
 
 def review_demand(messages: DataFrame, listings: DataFrame, warehouse: Warehouse, weeks: int = 4) -> DataStreamWriter:
     """Count reviews per neighbourhood in windows of `weeks` weeks that start every Monday. Replays count once."""
-    seen, mart = warehouse.table(SILVER, "counted_reviews"), warehouse.table(GOLD, LIVE_REVIEW_DEMAND)
+    seen, mart = Ledger(warehouse.table(SILVER, "counted_reviews"), _REVIEW), warehouse.table(GOLD, LIVE_REVIEW_DEMAND)
     places = listings.select("listing_id", "neighbourhood")
 
     def in_windows(reviews: DataFrame) -> DataFrame:
         weekly = group_count(reviews, ["listing_id", F.trunc("review_date", "week").alias("monday")], "review_count")
         starts = F.explode(F.array(*[F.date_sub("monday", 7 * week) for week in range(weeks)]))
         windows = weekly.join(places, "listing_id").withColumn("window_start", starts)
-        return windows.withColumn("window_end", F.date_add("window_start", 7 * weeks)).select(*_WINDOW, "review_count")
+        start = F.col("window_start")
+        dated = windows.withColumns({"window_end": F.date_add(start, 7 * weeks), "year": F.year(start)})
+        return dated.select(*_WINDOW, "review_count")
 
     def update(batch: DataFrame, label: str) -> None:
-        new = batch.distinct()
-        if seen.exists():
-            new = new.join(seen.read(partitions_of(batch, "year")), list(_REVIEW), "anti")
-        new = written(new)
+        new = written(batch.distinct().join(seen.matching(batch), list(_REVIEW), "anti"))
         if mart.label() != label:
-            counts = mart.read().unionByName(in_windows(new)) if mart.exists() else in_windows(new)
-            mart.replace(group_sum(counts, _WINDOW, "review_count"), label=label)
-        seen.append(new, "year")
+            counts = in_windows(new)
+            if mart.exists():
+                counts = mart.read(partitions_of(counts, "year")).unionByName(counts)
+            mart.replace_partitions(group_sum(counts, _WINDOW, "review_count"), "year", label=label)
+        seen.post(weighted(new), label)
 
-    arrivals = typed_messages(messages, REVIEWS).select(*_REVIEW, F.year("review_date").alias("year"))
-    return updating(arrivals, update, seen, mart)
+    return updating(typed_messages(messages, REVIEWS).select(*_REVIEW), update, seen.table, mart)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from nightledger.history.merges import upsert
+from nightledger.history.merges import partitions_of, upsert
+from nightledger.sources.scratch import written
 from nightledger.sources.warehouse import GOLD, Warehouse
-from nightledger.streaming.runs import updating
+from nightledger.streaming.runs import DAY, day_of, updating
 
 TOPIC_THROUGHPUT = "topic_throughput"
 PUBLISH_SESSIONS = "publish_sessions"
@@ -29,18 +30,18 @@ def topic_throughput(messages: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return updating(minutes, update, table).outputMode("update")
 
 
-def _merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join a topic's spans of time that overlap or lie within the gap of each other."""
-    in_order = Window.partitionBy("topic").orderBy("first_sent_at", "last_sent_at")
+def _merge_spans(spans: DataFrame, gap_seconds: int, *within: str) -> DataFrame:
+    """Join a topic's spans of time that overlap or lie within the gap of each other, and add the day of their end."""
+    in_order = Window.partitionBy("topic", *within).orderBy("first_sent_at", "last_sent_at")
     reached = F.max(F.unix_micros("last_sent_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("opens", F.unix_micros("first_sent_at") - reached > gap_seconds * 1_000_000)
     numbered = marked.withColumn("session", F.count_if("opens").over(in_order))
-    sessions = numbered.groupBy("topic", "session").agg(
+    sessions = numbered.groupBy("topic", *within, "session").agg(
         F.min("first_sent_at").alias("first_sent_at"),
         F.max("last_sent_at").alias("last_sent_at"),
         F.sum("message_count").alias("message_count"),
     )
-    return sessions.drop("session")
+    return sessions.drop("session", *within).withColumn(DAY, day_of("last_sent_at"))
 
 
 def publish_sessions(messages: DataFrame, warehouse: Warehouse, gap_seconds: int = 10) -> DataStreamWriter:
@@ -48,6 +49,7 @@ def publish_sessions(messages: DataFrame, warehouse: Warehouse, gap_seconds: int
 
     `session_window` would sort all of a topic's messages in one task. Here they are first counted in slots as long
     as the gap, which no session border can cut. That leaves a topic one row per slot, whatever its traffic.
+    Slots are joined day by day, and then with the stored sessions of only those days that they come near.
     """
     table = warehouse.table(GOLD, PUBLISH_SESSIONS)
 
@@ -59,9 +61,15 @@ def publish_sessions(messages: DataFrame, warehouse: Warehouse, gap_seconds: int
             F.max("sent_at").alias("last_sent_at"),
             F.count("*").alias("message_count"),
         )
-        spans = slots.drop("window")
+        spans = written(_merge_spans(slots.withColumn(DAY, day_of("last_sent_at")), gap_seconds, DAY))
+        days = []
         if table.exists():
-            spans = table.read().unionByName(spans)
-        table.replace(_merge_spans(spans, gap_seconds), label=label)
+            start, end = spans.agg(F.min(F.unix_micros("first_sent_at")), F.max(F.unix_micros("last_sent_at"))).first()
+            gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+            ends_after = F.col("last_sent_at") >= F.timestamp_micros(F.lit(start)) - gap
+            starts_before = F.col("first_sent_at") <= F.timestamp_micros(F.lit(end)) + gap
+            days = partitions_of(table.read().where(ends_after & starts_before).unionByName(spans), DAY)
+            spans = table.read(days).unionByName(spans)
+        table.replace_partitions(_merge_spans(spans, gap_seconds), DAY, days, label)
 
     return updating(messages.select("topic", "sent_at"), update, table)

@@ -16,7 +16,8 @@ from nightledger.sources.scratch import scratch_folder
 from nightledger.sources.topics import MessageLog
 from nightledger.sources.warehouse import GOLD, SILVER, Warehouse
 from nightledger.streaming import changes, ingest, marts, monitoring
-from nightledger.streaming.runs import drain
+from nightledger.streaming.ledger import SHARD
+from nightledger.streaming.runs import DAY, drain
 
 
 def _drained(spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *inputs: DataFrame) -> Warehouse:
@@ -74,7 +75,7 @@ def stream_neighbourhood_pricing(spark: SparkSession, data_dir: str) -> DataFram
 
     Prices follow each new scrape, and a listing that is sent again still counts once.
     """
-    return _drained(spark, data_dir, marts.neighbourhood_pricing).read_layer(GOLD, marts.LIVE_PRICING)
+    return _drained(spark, data_dir, marts.neighbourhood_pricing).read_layer(GOLD, marts.LIVE_PRICING).drop(SHARD)
 
 
 def stream_monthly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def stream_host_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The topics are not in step, so a review may have to wait for its listing.
     """
-    return _drained(spark, data_dir, marts.host_review_counts).read_layer(GOLD, marts.LIVE_HOST_REVIEWS)
+    return _drained(spark, data_dir, marts.host_review_counts).read_layer(GOLD, marts.LIVE_HOST_REVIEWS).drop(SHARD)
 
 
 def stream_review_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def stream_review_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     A demand signal that moves weekly and is steadier than single weeks.
     """
     warehouse = _drained(spark, data_dir, marts.review_demand, clean_listings(spark, data_dir))
-    return warehouse.read_layer(GOLD, marts.LIVE_REVIEW_DEMAND)
+    return warehouse.read_layer(GOLD, marts.LIVE_REVIEW_DEMAND).drop("year")
 
 
 def stream_calendar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def stream_calendar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A snapshot shows only that a night is taken; successive messages show when it happened.
     """
-    return _drained(spark, data_dir, changes.calendar_changes).read_layer(GOLD, changes.CALENDAR_CHANGES).drop("month")
+    return _drained(spark, data_dir, changes.calendar_changes).read_layer(GOLD, changes.CALENDAR_CHANGES).drop(DAY)
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,4 +126,5 @@ def stream_publish_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A consumer that takes such a silence for the end of a run would miss the later bursts.
     """
-    return _drained(spark, data_dir, monitoring.publish_sessions).read_layer(GOLD, monitoring.PUBLISH_SESSIONS)
+    warehouse = _drained(spark, data_dir, monitoring.publish_sessions)
+    return warehouse.read_layer(GOLD, monitoring.PUBLISH_SESSIONS).drop(DAY)

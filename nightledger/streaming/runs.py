@@ -6,7 +6,8 @@ Each job returns a `DataStreamWriter` without trigger or checkpoint. `drain` pro
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nightledger.sources.scratch import scratch_scope, written
@@ -15,6 +16,14 @@ from nightledger.sources.warehouse import Table
 # How many micro-batches a reader of a table may lag behind before its files are removed.
 _KEPT_VERSIONS = 20
 
+# The column by which tables of events are divided.
+DAY = "day_no"
+
+
+def day_of(time: str) -> Column:
+    """The number of a time's day in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(time) / (24 * 3600))
+
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the checkpoint, then stop."""
@@ -34,12 +43,14 @@ def updating(stream: DataFrame, update: Callable[[DataFrame, str], None], *table
     """Call `update(batch, label)` for each micro-batch, which it may read several times, to change `tables`.
 
     After a stop, the last batch comes again with the same label. An update that is not safe to repeat stores the
-    label with its write and skips a table that already has it.
+    label with its write and skips a table that already has it. Labels hold the id of the query's checkpoint, so a
+    query that starts afresh skips nothing.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            update(written(batch, stream.sparkSession), f"batch-{batch_id}")
+            update(written(batch, stream.sparkSession), f"{query_id}/{batch_id}")
         for table in tables:
             table.remove_own_superseded(_KEPT_VERSIONS)
 

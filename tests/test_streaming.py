@@ -11,7 +11,7 @@ from nightledger.sources.warehouse import BRONZE, GOLD, SILVER, Table
 from nightledger.streaming import changes, duckdb_sql, ingest, marts, monitoring
 from nightledger.streaming.jobs import TOPIC_JOBS
 from nightledger.streaming.runs import drain
-from tests.builders import listing, message, message_table, night, review
+from tests.builders import listing, message, message_table, night, raw_table, review
 from tests.support import assert_matches_sql, rows_of
 
 FINAL_TABLES = {
@@ -72,13 +72,43 @@ def test_arrival_order_and_crashes_change_nothing(spark, data_dir, warehouse, tm
             stream.receive(arrival)
         result = stream.run()
 
-    storage_columns = {"calendar_changes": ["month"], "topic_throughput": ["week_no"]}.get(job, [])
-    assert_matches_sql(result.drop(*storage_columns), FINAL_TABLES[job][2], data_dir)
+    assert_matches_sql(result.drop("shard", "year", "week_no", "day_no"), FINAL_TABLES[job][2], data_dir)
     if job == "route_messages":
         routed = [table.read().count() for (layer, _), table in warehouse.tables().items() if layer == SILVER]
         assert sum(routed) == messages.count()
 
 
+def market_messages(number, price):
+    day, second = f"{2010 + number % 16}-06-15", number % 16 * 86_400 + price
+    payloads = {
+        "listings": listing(number, f"${price}", f"Area {number % 100}", host_id=number + price),
+        "reviews": review(number, 1000 * price + number, day),
+        "calendar": night(number, day, price=f"${price}"),
+    }
+    return [message(topic, 1000 * price + number, payload, second) for topic, payload in payloads.items()]
+
+
+@pytest.mark.parametrize("job", [job for job in FINAL_TABLES if job not in ("route_messages", "topic_throughput")])
+def test_one_message_over_a_large_state_writes_a_small_part_of_it(spark, warehouse, tmp_path, job):
+    def rows_written():
+        return sum(table.stored_rows() for (layer, _), table in warehouse.tables().items() if layer != BRONZE)
+
+    listings = [listing(number, neighbourhood=f"Area {number % 100}") for number in range(400)]
+    warehouse.materialize(raw_table(spark, LISTINGS, listings), LISTINGS.bronze_table, BRONZE)
+    stream = Stream(job, warehouse, tmp_path)
+    stream.receive([sent for number in range(400) for sent in market_messages(number, 1)])
+    state = rows_written()
+    stream.receive(market_messages(7, 2))
+    assert 0 < rows_written() - state < state / 10
+
+
+def test_a_new_checkpoint_does_not_skip_its_first_batch(warehouse, tmp_path):
+    for number in range(2):
+        stream = Stream("route_messages", warehouse, tmp_path / str(number))
+        dead_letters = stream.receive([message("legacy", number, {})])
+    assert rows_of(dead_letters, "offset_no") == [(0,), (1,)]
+
+
 def test_each_rejected_message_gets_its_first_reason(warehouse, tmp_path):
     # The faulty payloads are made up for this test.
     payloads = [

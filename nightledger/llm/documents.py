@@ -18,6 +18,9 @@ from nightledger.functions.columns import named
 from nightledger.llm.batches import SLICE_BYTES, byte_lengths, slices
 from nightledger.sources.scratch import written
 
+# What a row counts for beyond its text, since even the shortest has results of a fixed size, such as a signature.
+_ROW_BYTES = 256
+
 
 def text_of(column: str) -> Column:
     """A text column with null read as empty."""
@@ -84,7 +87,7 @@ def with_partition_results(
 
     def bounded(batches: Iterator[pa.StructArray]) -> Iterator[list[pa.Array]]:
         for batch in batches:
-            for rows in slices(byte_lengths(batch.field(0)), slice_bytes):
+            for rows in slices(byte_lengths(batch.field(0)) + _ROW_BYTES, slice_bytes):
                 yield batch[rows].flatten()
 
     @F.arrow_udf(schema)

@@ -47,9 +47,9 @@ def salted_join(
 
     A key with more than `rows_per_part` facts is split into as many parts as it needs, and only its lookup
     rows are copied. Adaptive execution cannot do that when the lookup comes straight out of an aggregation.
-    The part follows from the row and its input partition, so a retried task repeats its choice and exact copies
-    are spread too. Passing `fact_rows`, about how many facts there are, saves the search for large keys in a
-    small table.
+    The part follows from the row's ids and dates and its input partition, so a retried task repeats its choice and
+    exact copies are spread too. Passing `fact_rows`, about how many facts there are, saves the search for large
+    keys in a small table.
     """
     rows_per_part = rows_per_part or ROWS_PER_PART
     if fact_rows is not None and fact_rows <= _PARTS_IN_SMALL_TABLE * rows_per_part:
@@ -63,7 +63,8 @@ def salted_join(
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return join_groups(side, splits, keys, "left").withColumn("_salt", salt).drop("_parts")
 
-    spread = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), parts))
+    narrow = [name for name, kind in facts.dtypes if kind in ("int", "bigint", "date", "timestamp")]
+    spread = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *narrow), parts))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
     return join_groups(spread, copied, [*keys, "_salt"], how, condition).drop("_salt")
 

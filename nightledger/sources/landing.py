@@ -5,7 +5,7 @@ step can split. A file counts as landed once the manifest lists it, and the mani
 whatever an interrupted run left behind is ignored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -46,9 +46,9 @@ def _of_snapshot(snapshot_date: date | None) -> Column:
     return F.col("snapshot_date").eqNullSafe(F.lit(snapshot_date))
 
 
-def _batches_of(files: DataFrame, file_name: str) -> dict[str, list[str]]:
+def _headers_by_batch(pairs: Iterable[tuple[str, str]], file_name: str) -> dict[str, list[str]]:
     headers: dict[str, list[str]] = {}
-    for batch, header in sorted(files.select("batch", "header").dropna().distinct().collect()):
+    for batch, header in sorted(pairs):
         headers.setdefault(batch, []).append(header)
     if not headers:
         raise FileNotFoundError(f"No {file_name} has been landed")
@@ -88,7 +88,8 @@ class LandingArea:
 
         Raises FileNotFoundError if no such file with a header has been landed.
         """
-        return _batches_of(self.files().where((F.col("file_name") == file_name) & _of_snapshot(None)), file_name)
+        files = self.files().where((F.col("file_name") == file_name) & _of_snapshot(None))
+        return _headers_by_batch(files.select("batch", "header").dropna().distinct().collect(), file_name)
 
     def read(self, batches: dict[str, list[str]]) -> CsvRecords:
         """The records of some or all of the batches that `batches` returned."""
@@ -104,10 +105,11 @@ class LandingArea:
         files = self.files().where((F.col("file_name") == file_name) & _of_snapshot(snapshot_date))
         latest = F.max("landing_no").over(Window.partitionBy("place"))
         files = files.withColumn("current", F.col("landing_no") == latest)
-        records = self.read(_batches_of(files.where("current"), file_name))
-        replaced = files.where("NOT current").select(F.col("source_file").alias(SOURCE_FILE))
-        if replaced.isEmpty():
+        groups = files.select("batch", "header", "current").dropna().distinct().collect()
+        records = self.read(_headers_by_batch([group[:2] for group in groups if group.current], file_name))
+        if all(group.current for group in groups):
             return records
+        replaced = files.where("NOT current").select(F.col("source_file").alias(SOURCE_FILE))
         return replace(records, frame=records.frame.join(written(replaced), SOURCE_FILE, "anti"))
 
     def _land(self, files: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ class Table:
         """Write rows that no reader sees until they are passed to `publish`."""
         folder = self._data.new_folder("_write=part")
         try:
-            # Partitions are weeks or coarser, so each task writes a few files and the rows need no further shuffle.
+            # A write has few partitions, so each task writes a few files and the rows need no further shuffle.
             frame.write.parquet(folder.path, mode="append", partitionBy=partition_by)
         except Exception:
             folder.remove()

@@ -66,8 +66,8 @@ def publish_sessions(messages: DataFrame, warehouse: Warehouse, gap_seconds: int
         if table.exists():
             start, end = spans.agg(F.min(F.unix_micros("first_sent_at")), F.max(F.unix_micros("last_sent_at"))).first()
             gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-            ends_after = F.col("last_sent_at") >= F.timestamp_micros(F.lit(start)) - gap
-            starts_before = F.col("first_sent_at") <= F.timestamp_micros(F.lit(end)) + gap
+            ends_after = F.col("last_sent_at") >= F.timestamp_micros(F.lit(start or 0)) - gap
+            starts_before = F.col("first_sent_at") <= F.timestamp_micros(F.lit(end or 0)) + gap
             days = partitions_of(table.read().where(ends_after & starts_before).unionByName(spans), DAY)
             spans = table.read(days).unionByName(spans)
         table.replace_partitions(_merge_spans(spans, gap_seconds), DAY, days, label)

@@ -49,7 +49,9 @@ class KeyedDocuments:
     def attach(self, results: DataFrame) -> DataFrame:
         """The documents with the other columns of `results`, which has at most one row per `key`."""
         added = [name for name in results.columns if name != "key"]
-        return self.rows.drop(*added).join(results.withColumnRenamed("key", self.key), self.key, "left").drop(self.key)
+        # Results grow with the corpus, and compress so well that their file size says little. They are never broadcast.
+        results = results.withColumnRenamed("key", self.key).hint("merge")
+        return self.rows.drop(*added).join(results, self.key, "left").drop(self.key)
 
 
 def keyed(docs: DataFrame, id_col: str, nulls_last: bool = True) -> KeyedDocuments:

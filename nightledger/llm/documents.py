@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from itertools import starmap
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
@@ -73,6 +73,16 @@ def keyed(docs: DataFrame, id_col: str, nulls_last: bool = True) -> KeyedDocumen
     return KeyedDocuments(written(ordered.withColumn(key, F.monotonically_increasing_id())), key)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session has chosen a size.
+
+    Tasks work on smaller slices anyway, while both sides keep several buffers of a batch's size.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "8m")
+
+
 def with_partition_results(
     docs: DataFrame,
     compute: Callable[[Iterator[list[pa.Array]]], Iterator[Sequence]],
@@ -85,6 +95,7 @@ def with_partition_results(
     A slice has one array per argument, and about `slice_bytes` in its first. For each slice, `compute` yields one
     array per result column.
     """
+    prefer_small_batches(docs.sparkSession)
     fields = list(to_arrow_schema(StructType.fromDDL(schema)))
 
     def bounded(batches: Iterator[pa.StructArray]) -> Iterator[list[pa.Array]]:
@@ -97,6 +108,8 @@ def with_partition_results(
         for columns in compute(bounded(batches)):
             typed = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
             yield pa.StructArray.from_arrays(typed, fields=fields)
+        # The worker outlives the task, and may sit idle for whole stages.
+        pa.default_memory_pool().release_unused()
 
     name = unused_name(docs, "_results")
     packed = F.struct(*[argument.alias(f"argument_{n}") for n, argument in enumerate(arguments)])

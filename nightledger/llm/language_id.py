@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.columns import named
 from nightledger.llm.batches import byte_lengths, run_offsets, slices
-from nightledger.llm.documents import text_of, with_results
+from nightledger.llm.documents import prefer_small_batches, text_of, with_results
 
 UNDETERMINED = "und"
 
@@ -94,6 +94,7 @@ def fit_languages(
     labelled = docs.select(text_of(text_col).alias("text"), named(lang_col).cast("string").alias("lang")).dropna()
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} languages")
+    prefer_small_batches(docs.sparkSession)
     partial = labelled.mapInArrow(_count_by_language, "lang string, bucket long, n long")
     cells = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
 

@@ -20,6 +20,7 @@ from nightledger.llm.batches import combine, dense_codes, offsets_of, ranges
 from nightledger.llm.documents import keyed, text_of, with_results
 from nightledger.llm.shared_windows import WindowSearch
 from nightledger.operators.graph import connected_components
+from nightledger.operators.grouping import keep_least
 from nightledger.sources.scratch import written, written_result
 
 # Keeps a similarity that equals the threshold from failing by a rounding error.
@@ -63,9 +64,8 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     signed = written(with_results(texts, sign, "size int, bands array<long>", F.col("text")).drop("text"))
     members = signed.select("key", "size", F.explode("bands").alias("band"))
-    bands = members.groupBy("band").agg(
-        F.min(F.struct("size", "key"))["key"].alias("leader"), F.sum(similarity.load()).alias("load"), F.count("*").alias("n")
-    )
+    leader = F.min(F.struct("size", "key"))["key"].alias("leader")
+    bands = members.groupBy("band").agg(leader, F.sum(similarity.load()).alias("load"), F.count("*").alias("n"))
     # A crowd is at least as large as the leader's largest band, and at most as large as all of them together.
     own_bands = Window.partitionBy("leader")
     crowd_load = F.sqrt(F.max("load").over(own_bands)) * F.sqrt(F.sum("load").over(own_bands))
@@ -107,17 +107,21 @@ def _merge_similar(bags: Bags, labels: np.ndarray, similarity: Similarity) -> np
 
 
 def _link_tiles(tiled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` that each `label` has in each `leader`'s `tile`, and whether it is `with_leader` there."""
+    """The connected components of the labels whose `text` is similar in some `leader`'s `tile`."""
 
     def link(tile: pa.Table) -> pa.Table:
-        labels, leaders = tile["label"].to_numpy(), tile["leader"].to_numpy()
-        merged = _merge_similar(shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words), labels, similarity)
-        with_leader = np.isin(merged, merged[labels == leaders][:1])
-        links = pa.table({"label": labels, "component": merged, "leader": leaders, "with_leader": with_leader})
-        return links.take(np.unique(labels, return_index=True)[1])
+        labels, bags = tile["label"].to_numpy(), shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words)
+        merged = _merge_similar(bags, labels, similarity)
+        changed = merged != labels
+        return pa.table({"label": labels[changed], "merged": merged[changed]})
 
     tiles = tiled.select("leader", "tile", "label", "text").groupBy("leader", "tile")
-    return written(tiles.applyInArrow(link, "label long, component long, leader long, with_leader boolean"))
+    return connected_components(tiles.applyInArrow(link, "label long, merged long"))
+
+
+def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = rows.join(components, F.col("label") == F.col("node"), "left")
+    return joined.withColumn("label", F.coalesce("component", "label")).drop("node", "component")
 
 
 def _block(count: Column) -> Column:
@@ -133,17 +137,13 @@ def _leader_tiles(candidates: DataFrame) -> DataFrame:
     """A tile for each block of a crowd, with the leader in all of them."""
     blocks = F.col("blocks")
     tiles = F.when(F.col("key") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
-    return _members(candidates).withColumns({"label": F.col("key"), "tile": F.explode(tiles)})
+    return _members(candidates).withColumn("tile", F.explode(tiles))
 
 
-def _in_split_crowds(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """The documents of crowds with several blocks, with a `label` so far, and in `crowds` where they are `with_leader`."""
-    found = links.repartition("label").groupBy(F.col("label").alias("key")).agg(
-        F.min("component").alias("label"), F.collect_set(F.struct("leader", "with_leader")).alias("outcomes")
-    )
+def _in_split_crowds(candidates: DataFrame) -> DataFrame:
+    """The documents of crowds with several blocks. Equal texts have the same crowds, so one stands for them all."""
     split = candidates.withColumn("crowds", F.filter("crowds", lambda crowd: crowd["blocks"] > 1))
-    outcomes = F.filter("outcomes", lambda outcome: F.array_contains("crowds.leader", outcome["leader"]))
-    return split.where(F.size("crowds") > 0).join(found, "key").withColumn("crowds", outcomes).drop("outcomes")
+    return keep_least(split.where(F.size("crowds") > 0), ["text"], ["key"])
 
 
 def _linkable(documents: DataFrame, text_bytes: int, similarity: Similarity) -> DataFrame:
@@ -160,36 +160,36 @@ def _linkable(documents: DataFrame, text_bytes: int, similarity: Similarity) ->
     def count(records: np.ndarray) -> pa.Table:
         return pa.table(np.unique(records["key"], return_counts=True), names=["key", "reach"])
 
-    reaches = WindowSearch(record, windows, count, "key long, reach long", group="label").run(documents, "text", text_bytes)
+    search = WindowSearch(record, windows, count, "key long, reach long", group="label")
+    reaches = search.run(documents, "text", text_bytes)
     return documents.join(reaches, "key").where(similarity.reached(F.col("reach"), F.col("size")))
 
 
 def _crossing_tiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """A tile for each two blocks of a crowd, unless both are linked to the leader already."""
-
-    def blocks(part: Column) -> Column:
-        return F.ceil(F.sum(F.when(part, similarity.load()).otherwise(0)) / similarity.block_shingles)
-
-    members, linked, rest, main = _members(documents), F.col("with_leader"), F.col("rest"), F.col("main")
-    counts = members.groupBy("leader").agg(blocks(~linked).alias("rest"), F.greatest(blocks(linked), F.lit(1)).alias("main"))
-    block = F.when(linked, rest + _block(main)).otherwise(_block(rest))
-    partners = F.array_remove(F.sequence(F.lit(0), F.when(linked, rest).otherwise(rest + main) - 1), block)
-    paired = members.join(written(counts.where(rest > 0)), "leader").withColumn("partner", F.explode(partners))
-    tile = F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner")
-    return paired.withColumns({"tile": tile, "label": F.when(linked, F.col("leader")).otherwise(F.col("label"))})
+    """For crowds that still have several labels, a tile for each two blocks unless both hold only the main label."""
+    members, rest, main = _members(documents), F.col("rest_blocks"), F.col("main_blocks")
+    labels = members.groupBy("leader", "label").agg(F.sum(similarity.load()).alias("load"))
+    crowds = labels.groupBy("leader").agg(
+        F.max(F.struct("load", "label"))["label"].alias("main_label"),
+        F.ceil(F.max("load") / similarity.block_shingles).alias("main_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / similarity.block_shingles).alias("rest_blocks"),
+    )
+    in_main = F.col("label") == F.col("main_label")
+    block = F.when(in_main, rest + _block(main)).otherwise(_block(rest))
+    partners = F.array_remove(F.sequence(F.lit(0), F.when(in_main, rest).otherwise(rest + main) - 1), block)
+    paired = members.join(written(crowds.where(rest > 0)), "leader").withColumn("partner", F.explode(partners))
+    return paired.withColumn("tile", F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner"))
 
 
 def _similar_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component`, its least key, of each `node` that has a near duplicate."""
-    candidates = _candidates(texts, similarity)
-    links = _link_tiles(_leader_tiles(candidates), similarity)
-    crowded = written(_in_split_crowds(candidates, links))
-    apart = F.array_contains("crowds.with_leader", False)
-    unsettled, text_bytes = crowded.agg(F.count_if(apart), F.sum(F.octet_length("text"))).first()
-    if unsettled:
+    """The `key` of each document that shares a band, and as its `label` the least key of its group."""
+    candidates = _candidates(texts, similarity).withColumn("label", F.col("key"))
+    labelled = _relabelled(candidates, _link_tiles(_leader_tiles(candidates), similarity))
+    crowded = written(_in_split_crowds(labelled))
+    if text_bytes := crowded.agg(F.sum(F.octet_length("text"))).first()[0]:
         linkable = written(_linkable(crowded, text_bytes, similarity))
-        links = links.union(_link_tiles(_crossing_tiles(linkable, similarity), similarity))
-    return connected_components(links.select("label", "component"))
+        labelled = _relabelled(labelled, _link_tiles(_crossing_tiles(linkable, similarity), similarity))
+    return labelled.select("key", "label")
 
 
 def mark_near_duplicates(
@@ -208,8 +208,9 @@ def mark_near_duplicates(
 
     def verdicts() -> DataFrame:
         groups = _similar_groups(documents.select(text=text_of(text_col)), similarity)
-        classes = groups.join(documents.select(class_id=named(id_col)).withColumnRenamed("key", "component"), "component")
-        return classes.select(F.col("node").alias("key"), "class_id", (F.col("node") == F.col("component")).alias("kept"))
+        ids = documents.select(class_id=named(id_col)).withColumnRenamed("key", "label")
+        return groups.join(ids, "label").select("key", "class_id", (F.col("key") == F.col("label")).alias("kept"))
 
+    alone = {"class_id": named(id_col), "kept": F.lit(True)}
     marked = documents.attach(written_result(docs.sparkSession, verdicts))
-    return marked.withColumns({"class_id": F.coalesce("class_id", named(id_col)), "kept": F.coalesce("kept", F.lit(True))})
+    return marked.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})

@@ -10,11 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.joins import ROWS_PER_PART, part_count, salted_join
-from nightledger.sources.scratch import written, written_result
+from nightledger.session import session_settings
+from nightledger.sources.scratch import written
 
 # Steps of the walk that are chained into one job before their results are combined.
 _STEPS_PER_PASS = 10
 
+# Hubs are split beforehand and all steps are alike, so a pass is planned once and compiled once. Without inferred
+# filters, the next step and the pass's result also read the same shuffle.
+_FIXED_PLAN = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node it is connected to, for undirected edges given as two columns.
@@ -72,12 +82,13 @@ def page_rank(
     errors stop the residual from falling before it reaches the tolerance.
     """
     routes, state = _routes(nodes, edges, damping, rows_per_part)
+    tasks = max(routes.rdd.getNumPartitions(), state.rdd.getNumPartitions(), 1)
     # Kept in the order of the join, the edges are shuffled once and not in every step.
-    routes = routes.repartition("node", "part").sortWithinPartitions("node", "part").persist()
+    routes = routes.repartition(tasks, "node", "part").sortWithinPartitions("node", "part").persist()
     try:
         last_residual = math.inf
         while True:
-            state, residual, worst_residual, total = _best_mix(_walk(state, routes))
+            state, residual, worst_residual, total = _best_mix(_walk(state, routes, tasks))
             if worst_residual is None or worst_residual <= tolerance:
                 return state.select("node", (F.col("x") / F.lit(total)).alias("score"))
             if not residual < last_residual:
@@ -103,24 +114,21 @@ def _routes(nodes: DataFrame, edges: DataFrame, damping: float, rows_per_part: i
     return written(routes), fans.select("node", "parts", F.lit(0.0).alias("x"), F.lit(1.0).alias("step_0"))
 
 
-def _walk(state: DataFrame, routes: DataFrame) -> DataFrame:
+def _walk(state: DataFrame, routes: DataFrame, tasks: int) -> DataFrame:
     """Add the columns from `step_1` on: what arrives at each node when the step before is passed along the edges.
 
     A step moves one number per edge. The steps are put side by side only at the end.
     """
     steps = [state.select("node", "parts", F.lit(0).alias("step"), F.col("step_0").alias("value"))]
-
-    def walked() -> DataFrame:
-        for step in range(1, _STEPS_PER_PASS + 1):
-            senders = steps[-1].selectExpr("node", "value", "explode(sequence(0, parts - 1)) AS part")
-            arrivals = routes.join(senders, ["node", "part"]).groupBy("target", "target_parts")
-            steps.append(written(arrivals.agg(F.lit(step), F.expr("sum(share * value)")).toDF(*steps[0].columns)))
-        values = reduce(DataFrame.union, steps, state.select("node", "parts", F.lit(-1), "x").toDF(*steps[0].columns))
-        names = {-1: "x", **{step: f"step_{step}" for step in range(len(steps))}}
-        sums = [F.expr(f"sum(if(step = {step}, value, 0)) AS {name}") for step, name in names.items()]
-        return values.groupBy("node", "parts").agg(*sums)
-
-    return written_result(state.sparkSession, walked)
+    for step in range(1, _STEPS_PER_PASS + 1):
+        senders = steps[-1].selectExpr("node", "value", "explode(sequence(0, parts - 1)) AS part")
+        arrivals = routes.join(senders, ["node", "part"]).groupBy("target", "target_parts")
+        steps.append(arrivals.agg(F.lit(step), F.expr("sum(share * value)")).toDF(*steps[0].columns))
+    values = reduce(DataFrame.union, steps, state.select("node", "parts", F.lit(-1), "x").toDF(*steps[0].columns))
+    names = {-1: "x", **{step: f"step_{step}" for step in range(len(steps))}}
+    sums = [F.expr(f"sum(if(step = {step}, value, 0)) AS {name}") for step, name in names.items()]
+    with session_settings(state.sparkSession, {**_FIXED_PLAN, "spark.sql.shuffle.partitions": str(tasks)}):
+        return written(values.groupBy("node", "parts").agg(*sums))
 
 
 def _best_mix(walked: DataFrame) -> tuple[DataFrame, float | None, float | None, float | None]:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.measures import mean_parts, merged_mean, round_cents, rounded_percent
+from nightledger.functions.measures import count_true, mean_parts, merged_mean, round_cents, rounded_percent
 from nightledger.functions.parsing import month_start
 from nightledger.operators.filters import in_segment, positive_price
 from nightledger.operators.grouping import group_count
@@ -116,9 +116,11 @@ def monthly_availability(calendar: DataFrame, listings: DataFrame) -> DataFrame:
 
 def night_counts(weight: Column | None = None) -> list[Column]:
     """The `NIGHT_AMOUNTS` of a group of calendar rows, which may have a `weight`."""
-    each = F.lit(1) if weight is None else weight
-    available = F.when(F.col("available"), each).otherwise(0)
-    return [F.sum(each).alias("days"), F.sum(available).alias("available_days"), *mean_parts("price", weight)]
+    if weight is None:
+        days, available = F.count("*"), count_true("available")
+    else:
+        days, available = F.sum(weight), F.sum(F.when(F.col("available"), weight).otherwise(0))
+    return [days.alias("days"), available.alias("available_days"), *mean_parts("price", weight)]
 
 
 def availability_of_counts(counts: DataFrame, copies: Column | int = 1) -> DataFrame:

@@ -16,6 +16,7 @@ from nightledger.functions.columns import named
 from nightledger.llm.batches import WORD
 from nightledger.llm.documents import keyed, text_of, unused_name
 from nightledger.operators.joins import join_groups
+from nightledger.operators.ordered import running_total
 from nightledger.sources.scratch import written, written_result
 
 _MAX_NEWTON_STEPS = 100
@@ -27,10 +28,15 @@ _BANDS_PER_UNIT = 256
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
-    """A `weight` for each `source`: the cycle repeated over the sources in code point order, null last."""
-    sources = docs.select(named(source_col).alias("source")).distinct()
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return sources.withColumn("weight", F.get(F.lit([float(weight) for weight in cycle]), rank % len(cycle)))
+    """A `weight` for each `source`: the cycle repeated over the sources in code point order, null last.
+
+    There may be as many sources as web hosts, so each task ranks one sorted range of them.
+    """
+    sources = docs.select(named(source_col).alias("source")).distinct().orderBy(F.col("source").asc_nulls_last())
+    places = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id(), "sources": F.lit(1)}
+    ranked = running_total(written(sources.withColumns(places)), [], "serial", F.col("range"), "sources")
+    turn = (F.col("total_before") % len(cycle)).cast("int")
+    return ranked.select("source", F.get(F.lit([float(weight) for weight in cycle]), turn).alias("weight"))
 
 
 def _targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:

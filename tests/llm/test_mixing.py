@@ -6,6 +6,7 @@ import pytest
 
 from nightledger.llm import queries
 from nightledger.llm.mixing import cycling_weights, mix_sources, repeat_copies
+from nightledger.session import session_settings
 from nightledger.sources.dataset import load_table
 from nightledger.sources.local import local_rows
 from tests.llm.corpus import collected, table, values, with_clashes, words_of
@@ -65,6 +66,14 @@ def test_weights_cycle_in_code_point_order(spark):
     assert rows_of(cycling_weights(docs, (5, 2, 1))) == [("B", 5), ("a", 2), ("ａ", 1), ("😀", 5), (None, 2)]
 
 
+def test_the_cycle_continues_across_ranges_of_sources(spark):
+    sources = [str(number) for number in range(1000)]
+    docs = table(spark, [(0, "", None, source) for source in (None, *sources)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weights = rows_of(cycling_weights(docs, (5, 2, 1)))
+    assert weights == [(source, (5, 2, 1)[rank % 3]) for rank, source in enumerate([*sorted(sources), None])]
+
+
 def test_odd_rows(spark):
     odd = [
         (0, None, None, "wordless"),

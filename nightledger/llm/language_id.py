@@ -1,5 +1,6 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,11 @@ _BUCKETS = 1 << _BUCKET_BITS
 # The multiplier of 32-bit Fibonacci hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# An unknown language finds all buckets equally likely. Text in a known one has stray names and noise too, so in a
+# comparison of the two, no n-gram counts as less than a tenth as likely in the known one.
+_LOG_UNIFORM = -math.log(_BUCKETS)
+_LOG_STRAY = _LOG_UNIFORM + math.log(0.1)
+
 # Bounds the broadcast matrix, which takes half a megabyte per language.
 MAX_LANGUAGES = 256
 
@@ -102,33 +108,39 @@ def fit_languages(
     counts = np.zeros((len(languages), _BUCKETS + 1))
     counts[pc.index_in(cells["lang"], languages).to_numpy(), cells["bucket"].to_numpy()] = cells["n"].to_numpy()
     ngrams, documents = counts[:, :_BUCKETS], counts[:, _BUCKETS]
-    # A bucket that no language has is no evidence. Smoothing alone would credit it to the smallest language.
+    # A bucket that no language has favours none. Smoothing alone would credit it to the smallest language.
     seen = ngrams.any(axis=0)
     smoothed = ngrams[:, seen] + smoothing
-    log_probabilities = np.zeros(ngrams.shape, np.float32)
+    log_probabilities = np.full(ngrams.shape, _LOG_STRAY, np.float32)
     log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     return LanguageModel(tuple(languages.to_pylist()), np.log(documents / documents.sum()), log_probabilities)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add `lang_pred`, the likeliest language of the whole text, and `score`, its posterior probability.
+    """Add `lang_pred`, the likeliest language of the whole text, `score`, its posterior probability, and `familiarity`.
+
+    Some language always wins, even for a script that none of them uses. `familiarity` is the probability that the
+    text is in that language and not in an unknown one.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if the model knows no language.
+    A text that is null or has no letter is `und` with both numbers 0, as is every text if the model knows no language.
     Of equally likely languages the first by name wins. Each row is judged alone, so repeated rows get equal
     results and an empty table stays empty. Input columns with the names of results are replaced.
     """
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "familiarity": F.lit(0.0)})
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     languages, log_priors = np.array(model.languages, object), model.log_priors
 
-    def predict(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        evidence = np.tile(log_priors, (len(texts), 1))
+    def predict(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        evidence, log_odds = np.tile(log_priors, (len(texts), 1)), np.zeros(len(texts))
         for block, offsets, buckets, counts in _ngram_counts(texts):
             for language, log_probabilities in enumerate(matrix.value):
                 evidence[block, language] += np.add.reduceat(log_probabilities[buckets] * counts, offsets[:-1])
+            best = np.repeat(evidence[block].argmax(axis=1), np.diff(offsets))
+            over_unknown = np.maximum(matrix.value[best, buckets], _LOG_STRAY) - _LOG_UNIFORM
+            log_odds[block] = np.add.reduceat(over_unknown * counts, offsets[:-1])
         posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        known = _has_letter(texts)
-        return np.where(known, languages[evidence.argmax(axis=1)], UNDETERMINED), posterior * known
+        familiarity, known = np.exp(-np.logaddexp(0, -log_odds)), _has_letter(texts)
+        return np.where(known, languages[evidence.argmax(axis=1)], UNDETERMINED), posterior * known, familiarity * known
 
-    return with_results(docs, predict, "lang_pred string, score double", text_of(text_col))
+    return with_results(docs, predict, "lang_pred string, score double, familiarity double", text_of(text_col))

@@ -39,7 +39,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of them are held out of training, to measure the accuracy."""
     docs = load_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
     model = fit_languages(docs.where(~F.col("held_out")))
-    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "familiarity")
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

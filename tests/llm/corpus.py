@@ -17,6 +17,7 @@ BYSTANDERS = ("key", "_key", "_RESULTS", "_positions", "_copy", "row", "id", "na
 
 ENGLISH = ("th", "he", "in", "er", "an", "wh", "ing", "ly", "sh", "ou")
 GERMAN = ("sch", "ung", "keit", "ä", "ü", "pf", "ei", "zu", "ge", "ß")
+CYRILLIC = ("ст", "но", "то", "на", "ен", "ов", "ни", "ра", "во", "ко")
 
 
 def prose(seed: int, length: int, syllables: tuple[str, ...] = ENGLISH) -> str:

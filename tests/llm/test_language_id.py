@@ -8,7 +8,7 @@ import pytest
 from nightledger.llm import queries
 from nightledger.llm.language_id import MAX_LANGUAGES, fit_languages, identify_languages
 from nightledger.sources.dataset import load_table
-from tests.llm.corpus import GERMAN, collected, documents, prose, table, values, with_clashes
+from tests.llm.corpus import CYRILLIC, GERMAN, collected, documents, prose, table, values, with_clashes
 
 
 def ngrams(text):
@@ -39,6 +39,15 @@ def test_held_out_accuracy(spark, data_dir):
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in rows)
     right = [row["lang_pred"] == row["lang"] for row in rows if row["held_out"]]
     assert sum(right) >= 0.98 * len(right) > 0
+    assert all(row["familiarity"] > 0.99 for row in rows if row["lang_pred"] == row["lang"])
+
+
+def test_an_unknown_script_is_unfamiliar_but_a_quotation_in_it_is_not(spark):
+    model = fit_languages(table(spark, [(0, prose(0, 3000), "en"), (1, prose(1, 3000, GERMAN), "de")]))
+    foreign = prose(2, 200, CYRILLIC)
+    texts = [foreign, "山川草木" * 50, f"{prose(3, 200)} {foreign}", "quick brown foxes jump over lazy dogs"]
+    rows = collected(identify_languages(documents(spark, texts), model))
+    assert values(rows, "familiarity") == pytest.approx([0, 0, 1, 1], abs=1e-6)
 
 
 def test_odd_rows(spark):

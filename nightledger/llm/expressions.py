@@ -1,28 +1,49 @@
 """Building blocks for array expressions whose cost must stay close to linear in the length of a text."""
 
+import operator
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CHUNK_BITS = 10
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with the value computed once. Spark would compute it again for each element in a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_totals(numbers: Column) -> Column:
-    """The sums of an integer array up to and including each element.
+def running_totals(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The sums of an integer array up to and including each element, or with `F.greatest` its maxima from 0.
 
     Each pass adds the element twice as far back. Appending to an accumulator would copy it for every element.
     """
 
     def add_earlier(totals: Column, level: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(totals, lambda total, index: total + F.coalesce(F.get(totals, index - distance), F.lit(0)))
+        return F.transform(
+            totals, lambda total, index: combine(total, F.coalesce(F.get(totals, index - distance), F.lit(0)))
+        )
 
     def scan(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)).cast("int"))
         return F.aggregate(levels, values, add_earlier)
 
     return bind(numbers, scan)
+
+
+def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+    """`body(cut)`, where `cut(start, end)` is that range of the text's code points, from 0 and without the end.
+
+    `substr` walks to its start from the beginning each time, so the text is first divided into short chunks.
+    """
+
+    def cut(chunks: Column, start: Column, end: Column) -> Column:
+        first, last = F.shiftright(start, _CHUNK_BITS), F.shiftright(end, _CHUNK_BITS)
+        around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+        return F.substr(around, start - F.shiftleft(first, _CHUNK_BITS) + 1, end - start)
+
+    chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << _CHUNK_BITS}}}+"), 0)
+    return bind(chunked, lambda chunks: body(partial(cut, chunks)))

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.functions.columns import named
 from nightledger.llm.documents import text_of
-from nightledger.llm.expressions import bind, running_totals
+from nightledger.llm.expressions import bind, running_totals, with_slicer
 
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
@@ -165,3 +166,34 @@ def find_personal_data(
     found = F.concat(*[_spans(text, recognizer) for recognizer in recognizers])
     likely = F.filter(found, lambda span: span["score"] >= min_score)
     return docs.withColumn("spans", F.when(text.rlike(trigger), likely).otherwise(F.array().cast(_SPANS)))
+
+
+def mask_spans(docs: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:
+    """Add `masked_text`, in which each span of `find_personal_data` is replaced by its kind, such as `<email>`.
+
+    Spans that overlap become one, of the kind that starts first or else reaches furthest. Null counts as an empty
+    text and as no spans. An input column called `masked_text` is replaced.
+    """
+    text = text_of(text_col)
+
+    def masked(spans: Column, reached: Column, cut: Callable[[Column, Column], Column]) -> Column:
+        def masked_until(index: Column) -> Column:
+            return F.coalesce(F.get(reached, index - 1), F.lit(0))
+
+        def gap_and_mask(span: Column, index: Column) -> Column:
+            piece = F.concat(cut(masked_until(index), span["start"]), F.lit("<"), span["kind"], F.lit(">"))
+            return F.when(span["start"] >= masked_until(index), piece)
+
+        rest = cut(masked_until(F.size(spans)), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, gap_and_mask), ""), rest)
+
+    def mask_sorted(spans: Column) -> Column:
+        ends = running_totals(spans["end"], F.greatest)
+        return bind(ends, lambda reached: with_slicer(text, lambda cut: masked(spans, reached, cut)))
+
+    def sortable(span: Column) -> Column:
+        fields = {"start": span["start"], "longest_first": -span["end"], "kind": span["kind"], "end": span["end"]}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    replaced = bind(F.sort_array(F.transform(named(spans_col), sortable)), mask_sorted)
+    return docs.withColumn("masked_text", F.when(F.size(named(spans_col)) > 0, replaced).otherwise(text))

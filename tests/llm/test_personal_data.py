@@ -4,8 +4,9 @@ import random
 import re
 
 from nightledger.llm import queries
-from nightledger.llm.personal_data import find_personal_data
+from nightledger.llm.personal_data import find_personal_data, mask_spans
 from nightledger.sources.dataset import load_table
+from nightledger.sources.local import local_rows
 from tests.llm.corpus import collected, documents, sha256, table, values, with_clashes
 
 
@@ -82,3 +83,29 @@ def test_odd_rows(spark):
     assert [len(row["spans"]) for row in rows] == [0, 0, 1, 20_000, 1, 1, 1]
     assert {text for _, text, _ in findings(rows[3])} == {"a@b.cc"}
     assert collected(find_personal_data(table(spark, []))) == []
+
+
+def plain_masked(text, spans):
+    pieces, reached = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2], span[0])):
+        if start >= reached:
+            pieces.append(f"{text[reached:start]}<{kind}>")
+        reached = max(reached, end)
+    return "".join(pieces) + text[reached:]
+
+
+def test_masking_equals_plain_slicing_for_overlapping_spans(spark):
+    draw, rows = random.Random(0), []
+    for number, length in enumerate([1, 5, 40, 1023, 1024, 1025, 2048, 5000] * 10):
+        starts = draw.choices(range(length), k=draw.randint(0, 12))
+        spans = [(draw.choice("xy"), start, min(start + draw.choice([1, 3, 30, 1500]), length)) for start in starts]
+        rows.append((number, "".join(draw.choices("ab\r\né😀", k=length)), spans))
+    docs = local_rows(spark, rows, "doc_id long, text string, spans array<struct<kind: string, start: int, end: int>>")
+    assert values(collected(mask_spans(docs)), "masked_text") == [plain_masked(*row[1:]) for row in rows]
+
+
+def test_masking_odd_rows(spark):
+    odd = [(0, None), (1, ""), (2, "é a@b.cc " * 20_000), *[(3, "to root@10.0.0.1!")] * 2, (None, "a@b.c")]
+    rows = collected(mask_spans(find_personal_data(with_clashes(table(spark, odd), "masked_text"))))
+    assert values(rows, "masked_text") == ["", "", "é <email> " * 20_000, "to <email>!", "to <email>!", "<email>"]
+    assert collected(mask_spans(find_personal_data(table(spark, [])))) == []

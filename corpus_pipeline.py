@@ -5,6 +5,8 @@ rows of their input with every column unchanged, whatever its name. Rows that re
 documents, texts are always read whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,18 @@ from nightledger.llm.language_id import UNDETERMINED, fit_languages, identify_la
 from nightledger.llm.mixing import cycling_weights, mix_sources, repeat_copies
 from nightledger.llm.near_dedup import mark_near_duplicates
 from nightledger.llm.queries import SOURCE_WEIGHTS
+from nightledger.session import build_session
 from nightledger.sources.dataset import load_table
-from nightledger.sources.scratch import written
+from nightledger.sources.local import local_rows
+from nightledger.sources.locations import Location
+from nightledger.sources.scratch import scratch_scope, written
+from nightledger.sources.warehouse import Warehouse
 
 MIN_LANGUAGE_SCORE = 0.65
 
+# The warehouse layer that holds a table per stage.
+LAYER = "corpus"
+
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the whole `row` out of the way of its results."""
@@ -33,13 +42,13 @@ def _rows_where(judged: DataFrame, condition: Column) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not clearly in one of them.
 
-    Texts that are null or have no letter go. A null label is no reason to go. If no document is labelled, there is
-    nothing to tell apart, and every text with a letter stays.
+    Texts that are null, have no letter or are in a script that none of the languages uses go. A null label is no
+    reason to go. If no document is labelled, there is nothing to tell apart, and every text with a letter stays.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(text_of("text").rlike(r"\p{L}"))
-    clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") * F.col("familiarity") >= MIN_LANGUAGE_SCORE)
     return _rows_where(identify_languages(_wrapped(docs, "text"), model), clear)
 
 
@@ -88,3 +97,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_corpus(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Like `run`, but keep each stage as the table `corpus.NAME`; report its `row_count` and whether it was `reused`.
+
+    Each table is labelled with the folder that it was made from. A job that has stopped therefore resumes at its
+    first unfinished stage, while another data folder starts afresh. Changes inside a data folder go unnoticed.
+    """
+    docs, origin, report = load_table(spark, data_dir, "documents"), Location(spark, data_dir).uri(), []
+    for name, stage in STAGES:
+        table = warehouse.table(LAYER, name)
+        reused = table.label() == origin
+        if not reused:
+            with scratch_scope():
+                table.replace(stage(spark, docs, data_dir), label=origin)
+        docs, (origin,) = table.read(), table.folders()
+        report.append((name, docs.count(), reused))
+    return local_rows(spark, report, "stage string, row_count bigint, reused boolean")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("warehouse", help="where the stages are stored; give the same folder again to resume")
+    parser.add_argument("--master", help="a Spark master, unless spark-submit names one")
+    arguments = parser.parse_args()
+    spark = build_session(arguments.master)
+    build_corpus(spark, arguments.data, Warehouse(spark, arguments.warehouse)).show()
+
+
+if __name__ == "__main__":
+    main()

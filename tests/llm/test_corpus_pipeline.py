@@ -2,9 +2,10 @@ import pytest
 
 import corpus_pipeline
 from nightledger.sources.scratch import written
-from tests.llm.corpus import GERMAN, collected, documents, prose, table, values, with_clashes
+from nightledger.sources.warehouse import Warehouse
+from tests.llm.corpus import CYRILLIC, GERMAN, collected, documents, prose, table, values, with_clashes
 
-RESULT_NAMES = ("score", "kept", "keep_id", "class_id", "size", "copies")
+RESULT_NAMES = ("score", "familiarity", "kept", "keep_id", "class_id", "size", "copies")
 
 
 def test_each_stage_takes_effect_on_odd_rows(spark):
@@ -43,3 +44,28 @@ def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert "token_ids" in result.columns and result.isEmpty()
+
+
+def test_a_text_in_an_unknown_script_goes(spark):
+    rows = [(0, prose(0, 300), "en"), (1, prose(1, 300, CYRILLIC), None), (2, prose(2, 300), None)]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, rows), "unused")
+    assert values(collected(kept), "doc_id") == [0, 2]
+
+
+def test_a_stopped_build_resumes_at_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
+    def build(data, last_condition):
+        stages = [
+            ("first", lambda spark, docs, data_dir: docs.where("doc_id > 0")),
+            ("last", lambda spark, docs, data_dir: docs.where(last_condition)),
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+        return [tuple(row) for row in corpus_pipeline.build_corpus(spark, str(tmp_path / data), warehouse).collect()]
+
+    for data, texts in {"old": "abc", "new": "abcde"}.items():
+        documents(spark, texts).write.parquet(str(tmp_path / data / "documents.parquet"))
+    with pytest.raises(Exception, match="power cut"):
+        build("old", "raise_error('power cut') IS NULL")
+    assert build("old", "doc_id > 1") == [("first", 2, True), ("last", 1, False)]
+    assert build("old", "doc_id > 1") == [("first", 2, True), ("last", 1, True)]
+    assert build("new", "doc_id > 1") == [("first", 4, False), ("last", 3, False)]

@@ -37,10 +37,14 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 @dataclass(frozen=True)
 class KeyedDocuments:
-    """Documents with a column, named `key`, of distinct 64-bit integers in the order of their ids."""
+    """Documents with a column, named `key`, of distinct 64-bit integers in the order of their ids.
+
+    Unless the rows had to be `renumbered`, the keys are the ids.
+    """
 
     rows: DataFrame
     key: str
+    renumbered: bool = False
 
     def select(self, **columns: Column) -> DataFrame:
         """A frame of the keys, as `key`, and these columns."""
@@ -70,7 +74,7 @@ def keyed(docs: DataFrame, id_col: str, nulls_last: bool = True) -> KeyedDocumen
     ordered = docs.withColumn(key, F.spark_partition_id()).orderBy(
         doc_id.asc_nulls_last() if nulls_last else doc_id.asc_nulls_first(), content, key
     )
-    return KeyedDocuments(written(ordered.withColumn(key, F.monotonically_increasing_id())), key)
+    return KeyedDocuments(written(ordered.withColumn(key, F.monotonically_increasing_id())), key, renumbered=True)
 
 
 def prefer_small_batches(spark: SparkSession) -> None:

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.functions.columns import named
 from nightledger.llm.batches import (
     SPACES,
     WORD,
@@ -117,6 +118,31 @@ def _copied_windows(texts: DataFrame, window: int, first_length: int) -> DataFra
     return local_rows(texts.sparkSession, [], _REPEATS)
 
 
+def _from_smaller_ids(copied: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """The `copied` windows without those that only an earlier row of the same `id` has.
+
+    A window comes from a smaller id exactly if it was also found in the first row of its own id that has it. So only
+    the texts of repeated ids are read again.
+    """
+
+    def hash_windows(batch: pa.StringArray) -> list[pa.ListArray]:
+        words = split_words(batch)
+        hashes = window_hashes(words.hashes(), window)[words.window_starts(window)]
+        return [pa.ListArray.from_arrays(offsets_of(np.maximum(words.counts - window + 1, 0)), hashes.astype(np.int64))]
+
+    repeated_ids = written(texts.groupBy("id").count().where(F.col("count") > 1))
+    tied = with_results(texts.join(repeated_ids, "id", "semi"), hash_windows, "hashes array<long>", F.col("text"))
+    tied = written(tied.drop("text"))
+    windows = tied.select("id", "key", F.explode("hashes").alias("hash"))
+    firsts = windows.groupBy("id", "hash").agg(F.min("key").alias("key"))
+
+    hashed = F.transform("positions", lambda at: F.struct(at.alias("position"), F.get("hashes", at).alias("hash")))
+    found = written(tied.join(copied, "key").select("id", "key", F.inline(hashed)))
+    inherited = written(firsts.join(found, ["id", "hash", "key"], "semi").drop("key"))
+    upheld = found.join(inherited, ["id", "hash"], "semi").groupBy("key").agg(F.collect_list("position"))
+    return copied.join(tied, "key", "anti").union(upheld)
+
+
 def _cut(texts: pa.StringArray, copied: pa.ListArray, window: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Remove the windows at the `copied` positions, also where their document has them again."""
     words, counts = split_words(texts), list_lengths(copied)
@@ -143,12 +169,18 @@ def remove_repeated_passages(
     often it has it. Kept words retain the white space after them, and a text that loses nothing is unchanged.
     `first_length`, the window of the first level, affects only the cost.
 
-    Null is an empty text. A null id is the greatest, and rows that repeat an id are separate documents, of which one
-    comes first. An empty table stays empty, and input columns with the names of results are replaced.
+    Null is an empty text. Rows that share an id are judged separately and lose nothing to each other. Rows without
+    an id come last, in a fixed order among themselves. An empty table stays empty, and input columns with the names
+    of results are replaced.
     """
     documents, positions = keyed(docs, id_col), unused_name(docs, "_positions")
-    texts = documents.select(text=text_of(text_col))
-    copied = written_result(docs.sparkSession, lambda: _copied_windows(texts, window, first_length))
+
+    def search() -> DataFrame:
+        texts = documents.select(id=named(id_col), text=text_of(text_col))
+        found = _copied_windows(texts, window, first_length)
+        return _from_smaller_ids(found, texts, window) if documents.renumbered else found
+
+    copied = written_result(docs.sparkSession, search)
     return with_results(
         documents.attach(copied.withColumnRenamed("positions", positions)),
         partial(_cut, window=window),

@@ -27,6 +27,17 @@ def test_equals_brute_force_on_texts_full_of_repeats(spark, window, first_length
     assert all(row["n_words"] - row["n_removed"] == len(words_of(row["kept_text"])) for row in rows)
 
 
+def test_only_a_smaller_id_takes_words_away(spark):
+    draw = random.Random(0)
+    given = [(draw.randrange(40), " ".join(draw.choices("abcd", k=draw.randint(0, 25)))) for _ in range(90)]
+    given += given[:20]
+    rows = collected(remove_repeated_passages(table(spark, given).repartition(5), window=4, first_length=2))
+    assert sorted(values(rows, "doc_id", "text")) == sorted(given)
+    for row in rows:
+        earlier = [text for doc_id, text in given if doc_id < row["doc_id"]]
+        assert words_of(row["kept_text"]) == list(plain_kept_words([*earlier, row["text"]], 4))[-1]
+
+
 def test_query_matches_sql(spark, data_dir):
     assert_matches_sql(queries.substring_dedup(spark, data_dir), duckdb_sql.WORDS_AFTER_REPEATED_PASSAGES, data_dir)
 
@@ -43,8 +54,7 @@ def test_odd_rows(spark):
         (None, f"{passage} and {passage}"),
     ]
     rows = collected(remove_repeated_passages(with_clashes(table(spark, odd), "n_removed", "positions")))
-    removed = values(rows, "n_removed")
-    assert (removed[:5], sorted(removed[5:7]), removed[7]) == ([0, 0, 0, 50, 0], [0, 60], 100)
+    assert values(rows, "n_removed") == [0, 0, 0, 50, 0, 0, 0, 100]
     assert values(rows, "kept_text")[:3] == [odd[0][1], "", ""] and rows[3]["kept_text"].endswith("\n\nend")
 
 

@@ -6,14 +6,17 @@ word's leftmost pair of least rank until no pair is left. Decoding is an ordered
 
 import base64
 import os
+import sys
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -26,6 +29,9 @@ from nightledger.llm.documents import text_of, with_partition_results
 # How the 50k byte-level vocabularies split a text into words, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A code point that Unicode will never assign.
+_UNASSIGNED = "\uffff"
+
 # Bounds the broadcast vocabulary and merge table.
 MAX_TOKENS = 1_000_000
 
@@ -126,11 +132,34 @@ def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vo
     )
 
 
+@cache
+def _recent_characters() -> str:
+    """The letters and digits that `regex` knows, but not the older Unicode tables of Arrow and tiktoken."""
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+    return "".join(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
+
+
+class _Splitter:
+    """Cuts texts into words. The `recent` characters count as unassigned, as they do in tiktoken."""
+
+    def __init__(self, pattern: str, recent: str) -> None:
+        self._pattern = regex.compile(pattern)
+        self._recent = f"[{recent}{_UNASSIGNED}]"
+        self._hide_recent = dict.fromkeys(map(ord, recent), _UNASSIGNED)
+
+    def words(self, texts: pa.StringArray) -> Iterator[list[str]]:
+        for text, has_recent in zip(texts.to_pylist(), pc.match_substring_regex(texts, self._recent).to_pylist()):
+            if has_recent:
+                yield [text[slice(*word.span())] for word in self._pattern.finditer(text.translate(self._hide_recent))]
+            else:
+                yield self._pattern.findall(text)
+
+
 class _Codec:
     """A task's in-memory database."""
 
-    def __init__(self, tokens: pa.Table, merges: pa.Table, pattern: str) -> None:
-        self._split = regex.compile(pattern).findall
+    def __init__(self, tokens: pa.Table, merges: pa.Table, splitter: _Splitter) -> None:
+        self._splitter = splitter
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(tokens).select("token, content, hex(content) AS digits").create("vocabulary")
         self._database.from_arrow(merges).create("merges")
@@ -140,7 +169,7 @@ class _Codec:
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """Each text's token ids. Only words that the task has not met yet go through the recursive query."""
-        split = [pa.array(self._split(text), pa.string()) for text in texts.to_pylist()]
+        split = [pa.array(words, pa.string()) for words in self._splitter.words(texts)]
         words = pa.concat_arrays(split).dictionary_encode()
         ids = self._encode_words(words.dictionary.cast(pa.binary())).take(words.indices)
         text_starts = offsets_of(np.array([len(pieces) for pieces in split]))
@@ -191,7 +220,8 @@ class _Codec:
 
 
 def _share(docs: DataFrame, vocabulary: Vocabulary) -> Broadcast:
-    return docs.sparkSession.sparkContext.broadcast((vocabulary.tokens, vocabulary.merges, vocabulary.pattern))
+    splitter = _Splitter(vocabulary.pattern, _recent_characters())
+    return docs.sparkSession.sparkContext.broadcast((vocabulary.tokens, vocabulary.merges, splitter))
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", decode: bool = False) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 import random
 import string
+import sys
 
 import pytest
 import tiktoken
@@ -42,6 +43,12 @@ def test_random_texts_and_long_words_get_the_ids_of_tiktoken(spark, file_name):
     assert_encodes_and_decodes(documents(spark, texts).coalesce(2), vocabulary)
 
 
+def test_characters_from_all_of_unicode_split_as_in_tiktoken(spark, vocabulary):
+    points = [point for point in range(0, sys.maxunicode, 23) if not 0xD800 <= point <= 0xDFFF]
+    texts = [" ".join(f"{chr(point)}'s" for point in points[start::100]) for start in range(100)]
+    assert_encodes_and_decodes(documents(spark, texts).coalesce(2), vocabulary)
+
+
 def test_a_task_that_forgets_its_words_encodes_alike(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_SLICE_BYTES", 500)
     monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 0)

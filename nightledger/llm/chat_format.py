@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from nightledger.functions.columns import named
 from nightledger.llm.documents import text_of
 from nightledger.llm.expressions import bind, running_totals
+from nightledger.operators.joins import join_groups
+from nightledger.operators.ordered import running_total
+from nightledger.sources.scratch import written
 
 _OPEN, _AFTER_ROLE, _SEPARATOR, _CLOSE = "### ", ": ", "<sep>", "</turn>\n"
 
@@ -38,6 +41,24 @@ def unescape(value: Column) -> Column:
     return value
 
 
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each `turn`'s `part`, and whether its conversation is `divided`. Each task ranks one range of a long one."""
+    sizes = rows.groupBy("conv_id").count()
+    long = written(sizes.where(F.col("count") > turns_per_part).drop("count"))
+    whole = {"part": F.lit(0).cast("long"), "divided": F.lit(False)}
+    if long.isEmpty():
+        return rows.withColumns(whole)
+
+    # The input partition breaks ties last, so that the sort can divide a flood of equal turns.
+    crowded = join_groups(rows.withColumn("origin", F.spark_partition_id()), long, ["conv_id"], "semi")
+    places = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id(), "turns": F.lit(1)}
+    ordered = written(crowded.orderBy("conv_id", "turn", "origin").withColumns(places))
+    ranked = running_total(ordered, ["conv_id"], "serial", F.col("range"), "turns")
+    part = F.call_function("div", F.col("total_before"), F.lit(turns_per_part))
+    divided = ranked.select("conv_id", "turn", part.alias("part"), F.lit(True).alias("divided"))
+    return join_groups(rows, long, ["conv_id"], "anti").withColumns(whole).unionByName(divided)
+
+
 def _merge_roles(turns: Column) -> Column:
     """The sorted turns as blocks of a `role` and the `texts` that it says in a row."""
 
@@ -96,21 +117,21 @@ def format_chats(
 ) -> DataFrame:
     """A row per `conv_id` and `part`: the `formatted` text and its `loss_spans`, in code points with the end excluded.
 
-    A part holds `turns_per_part` consecutive turn numbers, so an endless conversation is divided among tasks. Its
-    parts, joined in order, are its whole text. The mask covers the texts of `trained_roles` and no markup.
+    A conversation of up to `turns_per_part` turns is one row. A longer one is `divided` among tasks into parts of
+    that many, numbered from 0, however its turns are numbered. Each part is a complete text, and joined in order
+    they are the whole conversation. The mask covers the texts of `trained_roles` and no markup.
 
     Null roles and texts are empty. Turns with equal numbers are ordered by role and then text, and repeated rows all
-    stay. Turns without a number form a last part, and turns without a conversation one conversation. Other input
+    stay. Turns without a number come last, and turns without a conversation form one conversation. Other input
     columns are ignored, and an empty table gives no rows.
     """
     number = F.coalesce(named(turn_col).cast("long"), F.lit(2**63 - 1))
     turn = F.struct(number.alias("turn"), text_of(role_col).alias("role"), text_of(text_col).alias("text"))
-    part = F.call_function("div", number, F.lit(turns_per_part))
-    rows = turns.select(named(id_col).alias("conv_id"), part.alias("part"), turn.alias("turn"))
-    gathered = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    rows = _in_parts(turns.select(named(id_col).alias("conv_id"), turn.alias("turn")), turns_per_part)
+    gathered = rows.groupBy("conv_id", "part", "divided").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     blocks = bind(F.col("turns"), _merge_roles)
     segments = F.flatten(F.transform(blocks, lambda block: _segments(block, trained_roles)))
-    return gathered.select("conv_id", "part", F.inline(F.array(bind(segments, _render))))
+    return gathered.select("conv_id", "part", "divided", F.inline(F.array(bind(segments, _render))))
 
 
 def parse_turns(formatted: Column) -> Column:

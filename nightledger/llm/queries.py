@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nightledger.llm.batches import SPACES
 from nightledger.llm.byte_bpe import encode_texts, load_vocabulary
 from nightledger.llm.chat_format import format_chats, masked_texts, parse_turns
+from nightledger.llm.digests import digest_parts
 from nightledger.llm.documents import text_of
 from nightledger.llm.exact_dedup import mark_exact_duplicates
 from nightledger.llm.language_id import fit_languages, identify_languages
@@ -77,29 +78,14 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format the conversations, and describe the turns and the loss mask that can be read back from each.
-
-    A SHA-256 cannot be computed in pieces, so here, unlike in the formatter, a conversation's parts meet in one task.
-    """
-    parts = format_chats(conversations).withColumn("turns", parse_turns(F.col("formatted")))
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    """Format the conversations, and describe the turns and the loss mask that can be read back from each."""
+    parts = format_chats(conversations).withColumn("parsed", parse_turns(F.col("formatted")))
+    lines = F.transform("parsed", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     loss = masked_texts(F.col("formatted"), F.col("loss_spans"))
-    content = F.struct("part", F.array_join(lines, "").alias("turns"), F.array_join(loss, "").alias("loss"))
-    sizes = (F.size("turns").alias("n_turns"), F.length("formatted").alias("chars"))
-    read_back = parts.select("conv_id", content.alias("content"), *sizes)
-    whole = read_back.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sort_array(F.collect_list("content")).alias("parts"),
-        F.sum("chars").alias("formatted_chars"),
-    )
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        _sha256(F.array_join("parts.turns", "")).alias("turns_sha256"),
-        F.length(F.array_join("parts.loss", "")).cast("long").alias("loss_chars"),
-        _sha256(F.array_join("parts.loss", "")).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    texts = {"turns": F.array_join(lines, ""), "loss": F.array_join(loss, "")}
+    counts = {"n_turns": F.size("parsed"), "loss_chars": F.length("loss"), "formatted_chars": F.length("formatted")}
+    digests = digest_parts(parts.withColumns(texts).withColumns(counts), "conv_id", list(texts), list(counts))
+    return digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,28 @@ def test_an_endless_conversation_is_divided(spark):
     assert len(parts) == 3 and "".join(text for _, text in parts) == format_chats(turns).first().formatted
 
 
+def test_a_short_conversation_is_one_row_however_it_is_numbered(spark):
+    turns = local_rows(spark, [(1, 0, "user", "a"), (1, 10**12, "user", "b"), (1, None, "user", "c")], TURNS)
+    assert rows_of(format_chats(turns), "divided", "formatted") == [(False, "### user: a<sep>b<sep>c</turn>\n")]
+
+
+def test_a_flood_of_turns_with_one_number_is_divided_evenly(spark):
+    turns = local_rows(spark, [*[(None, 0, "assistant", "again")] * 250, (1, 0, "assistant", "once")], TURNS)
+    parts = format_chats(turns.repartition(7), turns_per_part=100).collect()
+    sizes = {(row.conv_id, row.part, row.divided): len(row.loss_spans) for row in parts}
+    assert sizes == {(None, 0, True): 100, (None, 1, True): 100, (None, 2, True): 50, (1, 0, False): 1}
+
+
+def test_divided_conversations_are_read_back_whole(spark):
+    draw = random.Random(1)
+    owners = [*[1] * 3000, *[None] * 1200, *[2] * 512, *[3] * 513, *range(4, 50)]
+    roles = ["user", "assistant", None]
+    turns = [(owner, draw.choice([None, *range(40)]), draw.choice(roles), f"é{draw.randrange(30)}") for owner in owners]
+    turns += [(50, n, "user", "never answered") for n in range(600)]
+    digests = chat_digests(local_rows(spark, turns, TURNS).repartition(5))
+    assert rows_of(digests, *DIGESTS) == list(plain_digests(turns))
+
+
 def test_odd_rows(spark):
     turns = [
         *[(1, 0, "assistant", "twice")] * 2,

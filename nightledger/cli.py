@@ -14,6 +14,7 @@ from nightledger.history import queries as history_queries
 from nightledger.models import queries as model_queries
 from nightledger.plans import bronze, product, refresh
 from nightledger.plans import queries as plan_queries
+from nightledger.plans.clean_store import keeping_clean_tables
 from nightledger.plans.entities import ENTITIES, FILE_NAMES, LISTINGS, REVIEWS
 from nightledger.plans.gold import PRICING
 from nightledger.quality import checks, contract
@@ -147,8 +148,9 @@ class Commands:
 
     def query(self) -> None:
         """Run a job, check, analysis or model over a folder of raw Parquet tables."""
-        query = data_folder_queries()[self.options.name]
-        self._deliver(query(self.spark, self.options.data, **dict(self.options.date)))
+        query, kept = data_folder_queries()[self.options.name], self.options.keep_clean
+        with keeping_clean_tables(Warehouse(self.spark, kept) if kept else None):
+            self._deliver(query(self.spark, self.options.data, **dict(self.options.date)))
 
     def _run_stream(self, name: str, writer: DataStreamWriter) -> None:
         checkpoint = f"{self.options.home}/checkpoints/{name}"
@@ -198,6 +200,7 @@ _ARGUMENTS = {
     "--csv": {"metavar": "FILE", "help": "replaces an earlier export"},
     "--every": {"metavar": "INTERVAL", "help": "such as '1 minute'"},
     "--data": {"required": True, "help": "folder of raw tables, each stored as NAME.parquet"},
+    "--keep-clean": {"metavar": "FOLDER", "help": "store the clean tables here, and reuse them while they are current"},
     "--date": {"type": _named_date, "action": "append", "default": [], "help": "such as snapshot_date=2025-12-09"},
     "--output": {"metavar": "FOLDER", "help": "write the result to this new Parquet folder instead of printing it"},
     "job": {"choices": sorted(jobs.TOPIC_JOBS)},
@@ -224,7 +227,7 @@ _COMMANDS = {
     Commands.compact: ("layer", "table", "--home"),
     Commands.unused: ("--home", "--spare"),
     Commands.sql: ("statement", "--home", "--output"),
-    Commands.query: ("name", "--data", "--date", "--output"),
+    Commands.query: ("name", "--data", "--keep-clean", "--date", "--output"),
 }
 
 

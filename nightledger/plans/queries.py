@@ -16,6 +16,7 @@ from nightledger.operators.filters import in_segment
 from nightledger.operators.grouping import keep_greatest
 from nightledger.operators.messages import POSITION, decode_messages, flatten_text
 from nightledger.plans import bronze, gold, product, refresh, silver
+from nightledger.plans.clean_store import clean_table
 from nightledger.plans.entities import CALENDAR, ENTITIES, FILE_NAMES, LISTINGS, REVIEW_RECORD, REVIEWS, Entity
 from nightledger.quality.contract import PRICING_CONTRACT
 from nightledger.quality.profiles import column_summary, load_summary, per_table
@@ -254,7 +255,7 @@ def clean_listings(spark: SparkSession, data_dir: str, through: str | None = Non
 
     The analyses start here, so that a listing that was scraped twice counts once.
     """
-    return silver.clean_listings(load_table(spark, data_dir, LISTINGS.bronze_table), through)
+    return clean_table(spark, data_dir, LISTINGS, silver.clean_listings, through)
 
 
 def clean_reviews(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
@@ -262,7 +263,7 @@ def clean_reviews(spark: SparkSession, data_dir: str, through: str | None = None
 
     Scrapes overlap, and their repeats would overstate demand.
     """
-    return silver.clean_reviews(load_table(spark, data_dir, REVIEWS.bronze_table), through)
+    return clean_table(spark, data_dir, REVIEWS, silver.clean_reviews, through)
 
 
 def clean_calendar(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
@@ -270,7 +271,7 @@ def clean_calendar(spark: SparkSession, data_dir: str, through: str | None = Non
 
     Hotels send a row per room, which would otherwise outweigh whole neighbourhoods.
     """
-    return silver.clean_calendar(load_table(spark, data_dir, CALENDAR.bronze_table), through)
+    return clean_table(spark, data_dir, CALENDAR, silver.clean_calendar, through)
 
 
 def neighbourhood_pricing(spark: SparkSession, data_dir: str) -> DataFrame:

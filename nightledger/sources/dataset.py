@@ -23,6 +23,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_table_path(data_dir, name))
 
 
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short text that changes when a file of a raw table is added, removed or rewritten. No content is read."""
+    files = spark.read.load(_table_path(data_dir, name), "binaryFile", recursiveFileLookup=True)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files, {digest}"
+
+
 def message_log(spark: SparkSession, data_dir: str) -> MessageLog:
     """The `topic_messages` table as topics."""
     return MessageLog(spark, _table_path(data_dir, "topic_messages"))

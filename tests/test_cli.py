@@ -61,6 +61,11 @@ def test_appending_streams_take_each_record_once(spark, tmp_path, home, delivery
     assert [spark.read.parquet(str(folder / name)).count() for name in ("calendar", "reviews")] == [5, 5]
 
 
+def test_a_query_can_keep_its_clean_tables(data_dir, warehouse):
+    assert main(["query", "guest_cohorts", "--data", data_dir, "--keep-clean", warehouse.root.path]) == 0
+    assert warehouse.read_layer("clean", "reviews").count() > 0
+
+
 def test_a_query_is_found_by_name_takes_dates_and_writes_its_result(spark, data_dir, tmp_path):
     assert {"daily_refresh", "staging_tests", "market_segments"} <= set(data_folder_queries())
     dates = ["--date", "snapshot_date=2025-12-09", "--date", "run_date=2025-12-12"]

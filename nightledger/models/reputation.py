@@ -65,6 +65,8 @@ def superhost_prediction(listings: DataFrame, penalty: float = 10) -> DataFrame:
     else:
         features = feature_vector(train, {name: F.col(name) for name in traits})
         model = LogisticRegression(regParam=penalty / train_count, tol=1e-5).fit(train.withColumn("features", features))
-        scored = model.transform(hosts.withColumn("features", features))
-        scored = scored.withColumn("score", vector_to_array(F.col("probability"))[1])
+        # The model holds its session, which cannot be sent to tasks once it has had an `Observation`.
+        terms = F.zip_with(vector_to_array(F.col("features")), F.lit(model.coefficients.toArray()), lambda x, w: x * w)
+        log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+        scored = hosts.withColumn("features", features).withColumn("score", 1 / (1 + F.exp(-log_odds)))
     return scored.select("host_id", "usage", "is_superhost", "score")

@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from nightledger.analytics.neighbourhoods import monthly_review_counts
@@ -212,3 +213,8 @@ def test_themes_tell_apart_what_two_neighbourhoods_are_praised_for(spark):
     assert sorted(leading.neighbourhood) == list(words) and (leading.lift > 1.5).all()
     assert all(row.theme_terms.split(", ")[0] in words[row.neighbourhood] for row in leading.itertuples())
     assert themes.comment_themes(comments.limit(0)).isEmpty()
+
+
+def test_superhosts_are_scored_in_a_session_that_has_observed_a_job(spark, data_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert all(0 < row.score < 1 for row in queries.superhost_prediction(spark, data_dir).collect())

@@ -2,7 +2,7 @@
 
 Records first go to the bucket of their hash, where equal windows meet. Those found to be shared then go to the bucket
 of their document. A task packs its records for one bucket into one binary value, so that Spark's cost per row isn't
-paid per word. It also settles the repeats within each of its batches and sends only one record for them, so a
+paid per word. It also settles the repeats within each of its batches and sends at most two records for them, so a
 passage that a third of the corpus has does not flood its bucket.
 """
 
@@ -70,7 +70,16 @@ class WindowSearch:
         order = np.argsort(hashes)
         records, hashes = records.take(order), hashes[order]
         shared, leading = self._compare(hashes, records[self.group])
-        yield _homeward(records[shared if self.later_only else shared | ~leading], buckets)
+        if self.later_only:
+            settled = shared
+        elif self.group == "key":
+            settled = shared | ~leading
+        else:
+            # The least group may have rows in other batches, which only the bucket can tell of a second group here.
+            # So a record of the greatest group goes there too. Inverting the bits reverses the order of the groups.
+            leading |= shared & self._compare(hashes, ~records[self.group])[1]
+            settled = ~leading
+        yield _homeward(records[settled], buckets)
         yield _pack(records.compress(leading), _bucket_of(hashes[leading], buckets), settled=False)
 
     def _compare(self, hashes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

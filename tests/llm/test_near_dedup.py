@@ -8,7 +8,7 @@ import pytest
 
 from nightledger.llm import bag_minhash, queries
 from nightledger.llm.bag_minhash import Bags, bag_signatures, shingle_bags
-from nightledger.llm.near_dedup import Similarity, mark_near_duplicates
+from nightledger.llm.near_dedup import Similarity, _linkable, mark_near_duplicates
 from nightledger.sources.dataset import load_table
 from tests.llm.corpus import collected, documents, prose, table, values, with_clashes, words_of
 
@@ -56,6 +56,23 @@ def test_a_signature_depends_on_neither_the_batch_nor_the_horizon(monkeypatch):
     assert np.array_equal(together, alone) and np.isinf(together).any(axis=1).tolist() == [False, True, False, False]
 
 
+@pytest.mark.parametrize("labels", [(1, 1, 9, 5), (9, 9, 1, 5)])
+def test_a_label_that_spans_partitions_hides_no_partner(spark, labels):
+    words = prose(0, 116).split()
+    texts = [*(" ".join(words[start : start + 100]) for start in (8, 0, 16)), prose(1, 100)]
+    rows = [(key, label, 96, text) for key, (label, text) in enumerate(zip(labels, texts))]
+    apart = spark.sparkContext.parallelize([rows[:1], rows[1:]], 2).flatMap(iter)
+    crowded = spark.createDataFrame(apart, "key long, label long, size int, text string")
+    linkable = {row.key for row in _linkable(crowded, sum(map(len, texts)), Similarity()).collect()}
+    links = [
+        (left, right)
+        for left, right in combinations(range(len(texts)), 2)
+        if labels[left] != labels[right] and plain_classes([texts[left], texts[right]]) == [0, 0]
+    ]
+    assert links == [(0, 2)]
+    assert {0, 2} <= linkable and 3 not in linkable
+
+
 def test_crowds_of_many_tiles_lose_no_link(spark):
     draw = random.Random(0)
     loose = [edited(prose(0, 150), draw.randint(2, 3), draw) for _ in range(120)]

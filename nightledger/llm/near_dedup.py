@@ -20,7 +20,6 @@ from nightledger.llm.batches import combine, dense_codes, offsets_of, ranges
 from nightledger.llm.documents import keyed, text_of, with_results
 from nightledger.llm.shared_windows import WindowSearch
 from nightledger.operators.graph import connected_components
-from nightledger.operators.grouping import keep_least
 from nightledger.sources.scratch import written, written_result
 
 # Keeps a similarity that equals the threshold from failing by a rounding error.
@@ -107,7 +106,7 @@ def _merge_similar(bags: Bags, labels: np.ndarray, similarity: Similarity) -> np
 
 
 def _link_tiles(tiled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The connected components of the labels whose `text` is similar in some `leader`'s `tile`."""
+    """Edges that connect the labels whose `text` is similar in some `leader`'s `tile`."""
 
     def link(tile: pa.Table) -> pa.Table:
         labels, bags = tile["label"].to_numpy(), shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words)
@@ -116,11 +115,11 @@ def _link_tiles(tiled: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.table({"label": labels[changed], "merged": merged[changed]})
 
     tiles = tiled.select("leader", "tile", "label", "text").groupBy("leader", "tile")
-    return connected_components(tiles.applyInArrow(link, "label long, merged long"))
+    return tiles.applyInArrow(link, "label long, merged long")
 
 
-def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components, F.col("label") == F.col("node"), "left")
+def _relabelled(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    joined = rows.join(connected_components(edges), F.col("label") == F.col("node"), "left")
     return joined.withColumn("label", F.coalesce("component", "label")).drop("node", "component")
 
 
@@ -141,9 +140,14 @@ def _leader_tiles(candidates: DataFrame) -> DataFrame:
 
 
 def _in_split_crowds(candidates: DataFrame) -> DataFrame:
-    """The documents of crowds with several blocks. Equal texts have the same crowds, so one stands for them all."""
+    """The documents of crowds with several blocks. Equal texts have the same crowds, so one stands for them all.
+
+    They may not have met in any tile so far, so it carries all their labels as `copy_labels`.
+    """
     split = candidates.withColumn("crowds", F.filter("crowds", lambda crowd: crowd["blocks"] > 1))
-    return keep_least(split.where(F.size("crowds") > 0), ["text"], ["key"])
+    copies = split.where(F.size("crowds") > 0).groupBy("text")
+    least = F.min(F.struct("key", "size", "crowds", "label")).alias("least")
+    return copies.agg(least, F.collect_set("label").alias("copy_labels")).select("least.*", "text", "copy_labels")
 
 
 def _linkable(documents: DataFrame, text_bytes: int, similarity: Similarity) -> DataFrame:
@@ -187,8 +191,9 @@ def _similar_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     labelled = _relabelled(candidates, _link_tiles(_leader_tiles(candidates), similarity))
     crowded = written(_in_split_crowds(labelled))
     if text_bytes := crowded.agg(F.sum(F.octet_length("text"))).first()[0]:
-        linkable = written(_linkable(crowded, text_bytes, similarity))
-        labelled = _relabelled(labelled, _link_tiles(_crossing_tiles(linkable, similarity), similarity))
+        linkable = written(_linkable(crowded.drop("copy_labels"), text_bytes, similarity))
+        copies = crowded.select("label", F.explode("copy_labels"))
+        labelled = _relabelled(labelled, _link_tiles(_crossing_tiles(linkable, similarity), similarity).union(copies))
     return labelled.select("key", "label")
 
 

@@ -83,6 +83,17 @@ def test_crowds_of_many_tiles_lose_no_link(spark):
     assert values(rows, "class_id") == plain_classes(texts)
 
 
+def test_copies_that_are_similar_to_no_leader_stay_together(spark):
+    page = prose(1, 200).split()
+    # The excerpts are shorter, so they lead all of the page's crowds, and each falls just short of being similar to it.
+    excerpts = [page[:start] + page[start + 42 :] for start in range(0, 159, 12)] * 10
+    texts = [" ".join(words) for words in [*excerpts, *[page] * 4]]
+    expected = plain_classes(texts)
+    assert expected[len(excerpts) :] == [len(excerpts)] * 4
+    rows = collected(mark_near_duplicates(documents(spark, texts), Similarity(block_documents=1)))
+    assert values(rows, "class_id") == expected
+
+
 def test_query_equals_brute_force(spark, data_dir):
     rows = collected(queries.near_dedup(spark, data_dir).join(load_table(spark, data_dir, "documents"), "doc_id"))
     classes = [rows[number]["doc_id"] for number in plain_classes(values(rows, "text"))]

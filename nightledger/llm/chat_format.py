@@ -41,11 +41,19 @@ def unescape(value: Column) -> Column:
     return value
 
 
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(_OPEN), _escape(role, _ROLE_ESCAPES), F.lit(_AFTER_ROLE))
+
+
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each `turn`'s `part`, and whether its conversation is `divided`. Each task ranks one range of a long one."""
+    """Add each `turn`'s `part`, and whether its conversation is `divided`. Each task ranks one range of a long one.
+
+    For each of its borders, a part also gets a row without a turn that has the `role_before` or `role_after` it.
+    """
     sizes = rows.groupBy("conv_id").count()
     long = written(sizes.where(F.col("count") > turns_per_part).drop("count"))
-    whole = {"part": F.lit(0).cast("long"), "divided": F.lit(False)}
+    no_role = F.lit(None).cast("string")
+    whole = {"part": F.lit(0).cast("long"), "divided": F.lit(False), "role_before": no_role, "role_after": no_role}
     if long.isEmpty():
         return rows.withColumns(whole)
 
@@ -54,8 +62,17 @@ def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     places = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id(), "turns": F.lit(1)}
     ordered = written(crowded.orderBy("conv_id", "turn", "origin").withColumns(places))
     ranked = running_total(ordered, ["conv_id"], "serial", F.col("range"), "turns")
-    part = F.call_function("div", F.col("total_before"), F.lit(turns_per_part))
-    divided = ranked.select("conv_id", "turn", part.alias("part"), F.lit(True).alias("divided"))
+    rank, part, role = F.col("total_before"), F.col("part"), F.col("turn.role")
+    nearby = (F.greatest(rank - 1, F.lit(0)), rank, F.least(rank + 1, F.col("group_total") - 1))
+    earlier, own, later = (F.call_function("div", place, F.lit(turns_per_part)) for place in nearby)
+    divided = ranked.withColumn("part", F.explode(F.sequence(earlier, later))).select(
+        "conv_id",
+        "part",
+        F.lit(True).alias("divided"),
+        F.when(part > own, role).alias("role_before"),
+        F.when(part < own, role).alias("role_after"),
+        F.when(part == own, F.col("turn")).alias("turn"),
+    )
     return join_groups(rows, long, ["conv_id"], "anti").withColumns(whole).unionByName(divided)
 
 
@@ -77,15 +94,14 @@ def _merge_roles(turns: Column) -> Column:
     return bind(F.aggregate(F.sequence(F.lit(1), F.size(turns)), F.array(F.lit(0)), note_change), blocks)
 
 
-def _segments(block: Column, trained_roles: Sequence[str]) -> Column:
+def _segments(block: Column, opens: Column, closes: Column, trained_roles: Sequence[str]) -> Column:
     """A block as a segment per turn: the escaped `body`, the markup `before` and `after` it, and `trained`."""
-    header = F.concat(F.lit(_OPEN), _escape(block["role"], _ROLE_ESCAPES), F.lit(_AFTER_ROLE))
     return F.transform(
         block["texts"],
         lambda text, index: F.struct(
-            F.when(index == 0, header).otherwise("").alias("before"),
+            F.when(opens & (index == 0), _header(block["role"])).otherwise("").alias("before"),
             _escape(text, _TEXT_ESCAPES).alias("body"),
-            F.when(index == F.size(block["texts"]) - 1, _CLOSE).otherwise(_SEPARATOR).alias("after"),
+            F.when(closes & (index == F.size(block["texts"]) - 1), _CLOSE).otherwise(_SEPARATOR).alias("after"),
             block["role"].isin(*trained_roles).alias("trained"),
         ),
     )
@@ -118,8 +134,9 @@ def format_chats(
     """A row per `conv_id` and `part`: the `formatted` text and its `loss_spans`, in code points with the end excluded.
 
     A conversation of up to `turns_per_part` turns is one row. A longer one is `divided` among tasks into parts of
-    that many, numbered from 0, however its turns are numbered. Each part is a complete text, and joined in order
-    they are the whole conversation. The mask covers the texts of `trained_roles` and no markup.
+    that many, numbered from 0, however its turns are numbered. Joined in order, the parts equal the undivided text.
+    A part that begins inside a block has that block's role as `continued_role`, which is null otherwise. The mask
+    covers the texts of `trained_roles` and no markup.
 
     Null roles and texts are empty. Turns with equal numbers are ordered by role and then text, and repeated rows all
     stay. Turns without a number come last, and turns without a conversation form one conversation. Other input
@@ -128,14 +145,29 @@ def format_chats(
     number = F.coalesce(named(turn_col).cast("long"), F.lit(2**63 - 1))
     turn = F.struct(number.alias("turn"), text_of(role_col).alias("role"), text_of(text_col).alias("text"))
     rows = _in_parts(turns.select(named(id_col).alias("conv_id"), turn.alias("turn")), turns_per_part)
-    gathered = rows.groupBy("conv_id", "part", "divided").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    blocks = bind(F.col("turns"), _merge_roles)
-    segments = F.flatten(F.transform(blocks, lambda block: _segments(block, trained_roles)))
-    return gathered.select("conv_id", "part", "divided", F.inline(F.array(bind(segments, _render))))
+    gathered = rows.groupBy("conv_id", "part", "divided").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+        *[F.max(name).alias(name) for name in ("role_before", "role_after")],
+    )
+    continued = F.col("role_before").eqNullSafe(F.element_at("turns", 1)["role"])
+    continues = F.col("role_after").eqNullSafe(F.element_at("turns", -1)["role"])
+
+    def segments_of(blocks: Column) -> Column:
+        def segments(block: Column, index: Column) -> Column:
+            return _segments(block, (index > 0) | ~continued, (index < F.size(blocks) - 1) | ~continues, trained_roles)
+
+        return F.flatten(F.transform(blocks, segments))
+
+    rendered = bind(bind(bind(F.col("turns"), _merge_roles), segments_of), _render)
+    continued_role = F.when(continued, F.col("role_before")).alias("continued_role")
+    return gathered.select("conv_id", "part", "divided", F.inline(F.array(rendered)), continued_role)
 
 
-def parse_turns(formatted: Column) -> Column:
-    """The `role` and `text` of each original turn of a formatted conversation."""
+def parse_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The `role` and `text` of each original turn of a formatted conversation, or a part with its `continued_role`."""
+    if continued_role is not None:
+        # A separator at the very end leads to the next part's first turn.
+        formatted = F.concat_ws("", _header(continued_role), F.regexp_replace(formatted, rf"{_SEPARATOR}\z", ""))
 
     def turns_of(halves: Column) -> Column:
         role = unescape(F.substr(halves[0], F.lit(len(_OPEN) + 1))).alias("role")

@@ -79,7 +79,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format the conversations, and describe the turns and the loss mask that can be read back from each."""
-    parts = format_chats(conversations).withColumn("parsed", parse_turns(F.col("formatted")))
+    parts = format_chats(conversations).withColumn("parsed", parse_turns(F.col("formatted"), F.col("continued_role")))
     lines = F.transform("parsed", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     loss = masked_texts(F.col("formatted"), F.col("loss_spans"))
     texts = {"turns": F.array_join(lines, ""), "loss": F.array_join(loss, "")}

@@ -3,6 +3,8 @@
 import random
 from itertools import groupby
 
+import pytest
+
 from nightledger.llm.chat_format import format_chats
 from nightledger.llm.queries import chat_digests
 from nightledger.sources.local import local_rows
@@ -45,6 +47,28 @@ def test_an_endless_conversation_is_divided(spark):
     assert len(parts) == 3 and "".join(text for _, text in parts) == format_chats(turns).first().formatted
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 4])
+def test_a_block_goes_on_across_the_border_of_a_part(spark, turns_per_part):
+    draw = random.Random(2)
+    said = [(1, n, "assistant", str(n)) for n in range(12)]
+    said += [(None, n, draw.choice(["assistant", None]), draw.choice(["", "<sep>", "é"])) for n in range(41)]
+    turns = local_rows(spark, said, TURNS)
+    parts = sorted(format_chats(turns, turns_per_part=turns_per_part).collect(), key=lambda row: row.part)
+    for whole in format_chats(turns).collect():
+        joined, spans = "", []
+        for part in (part for part in parts if part.conv_id == whole.conv_id):
+            spans += [(len(joined) + start, len(joined) + end) for start, end in part.loss_spans]
+            joined += part.formatted
+        assert (joined, spans) == (whole.formatted, whole.loss_spans)
+
+
+def test_a_divided_block_is_read_back_and_counted_as_one(spark):
+    turns = [(1, n, "a: b", "") for n in range(1025)]
+    length = len("### a\\x3a b: " + "<sep>" * 1024 + "</turn>\n")
+    digests = chat_digests(local_rows(spark, turns, TURNS))
+    assert rows_of(digests, *DIGESTS, "formatted_chars") == [(*next(plain_digests(turns)), length)]
+
+
 def test_a_short_conversation_is_one_row_however_it_is_numbered(spark):
     turns = local_rows(spark, [(1, 0, "user", "a"), (1, 10**12, "user", "b"), (1, None, "user", "c")], TURNS)
     assert rows_of(format_chats(turns), "divided", "formatted") == [(False, "### user: a<sep>b<sep>c</turn>\n")]
